@@ -20,6 +20,7 @@ from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seas
 from tripgrid.operators.fleet import drop_and_pick_events, free_taxis, latest_positions, with_activity_flags
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import on_weekday, trailing_window
+from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
 from tripgrid.plans.common import (
     DEFAULT_AT,
     DEFAULT_FIRST_ANCHOR,
@@ -269,3 +270,188 @@ def seasonal_area_week_profile(
     scores = _seasonal_scores_paired(drops, picks, revenue_rows, by, seasonal).select(*by, *AREA_COLUMNS)
     ranked = top_k(scores, area_order(), k, by)
     return ranked.select("weekday", clock_label(F.col("clock")).alias("clock"), *RANKED_AREA_COLUMNS)
+
+
+# --- reference SQL (DuckDB, default parameters) -----------------------------------
+
+
+_STATUS_SQL = """
+, params AS (SELECT TIMESTAMP '2013-01-01 09:45:00' AS t)
+, drops AS (
+  SELECT medallion, dropoff_datetime, dropoff_x, dropoff_y,
+         row_number() OVER (PARTITION BY medallion ORDER BY dropoff_datetime DESC, dropoff_x, dropoff_y) AS rn
+  FROM prepared, params
+  WHERE dropoff_datetime > t - INTERVAL 30 MINUTE AND dropoff_datetime <= t
+)
+, picks AS (
+  SELECT medallion, max(pickup_datetime) AS last_pickup
+  FROM prepared, params
+  WHERE pickup_datetime > t - INTERVAL 30 MINUTE AND pickup_datetime <= t
+  GROUP BY medallion
+)
+, status AS (
+  SELECT d.medallion, d.dropoff_datetime AS last_dropoff, d.dropoff_x, d.dropoff_y, p.last_pickup
+  FROM drops d LEFT JOIN picks p USING (medallion)
+  WHERE d.rn = 1
+)
+, free AS (SELECT * FROM status WHERE last_pickup IS NULL OR last_pickup <= last_dropoff)
+"""
+
+# State of every taxi with a drop-off in (09:15, 09:45] on 2013-01-01.
+TAXI_STATUS_AT_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + _STATUS_SQL
+    + """
+SELECT medallion, last_dropoff, dropoff_x, dropoff_y, last_pickup,
+       coalesce(last_pickup > last_dropoff, false) AS occupied,
+       coalesce(last_pickup < TIMESTAMP '2013-01-01 09:45:00', false) AS in_use
+FROM status
+"""
+)
+
+FREE_TAXIS_PER_CELL_AT_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + _STATUS_SQL
+    + """
+SELECT dropoff_x AS cell_x, dropoff_y AS cell_y, CAST(count(*) AS BIGINT) AS free_taxis
+FROM free GROUP BY ALL
+"""
+)
+
+_SCORES_SQL = """
+, supply AS (SELECT dropoff_x AS cell_x, dropoff_y AS cell_y, count(*) AS n FROM free GROUP BY ALL)
+, revenue AS (
+  SELECT pickup_x AS cell_x, pickup_y AS cell_y,
+         CAST(sum(fare_amount) AS DOUBLE) / nullif(count(fare_amount), 0)
+           + CAST(sum(tip_amount) AS DOUBLE) / nullif(count(tip_amount), 0) AS revenue
+  FROM prepared, params
+  WHERE dropoff_datetime > t - INTERVAL 15 MINUTE AND dropoff_datetime <= t
+  GROUP BY ALL
+)
+, scored AS (
+  SELECT r.cell_x, r.cell_y, r.revenue, CAST(coalesce(s.n, 0) AS BIGINT) AS free_taxis,
+         r.revenue / (coalesce(s.n, 0) + 1.0) AS score
+  FROM revenue r LEFT JOIN supply s USING (cell_x, cell_y)
+)
+"""
+
+AREA_SCORES_AT_SQL = PREPARED_FARE_TRIPS_SQL + _STATUS_SQL + _SCORES_SQL + "SELECT * FROM scored"
+
+PROFITABLE_AREAS_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + _STATUS_SQL
+    + _SCORES_SQL
+    + """
+SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, cell_x, cell_y) - 1 AS INTEGER) AS rank,
+       cell_x, cell_y, revenue, free_taxis, score
+FROM scored ORDER BY rank LIMIT 10
+"""
+)
+
+
+def _seasonal_areas_sql(taxi_key: str, tiers: str, supply: str, score: str, select: str) -> str:
+    return (
+        PREPARED_FARE_TRIPS_SQL
+        + f"""
+, params AS (SELECT TIMESTAMP '2013-01-22 09:45:00' AS t, 1 AS w)
+, base AS (
+  SELECT prepared.*, params.*,
+         epoch_us(pickup_datetime) % 86400000000 AS tp,
+         epoch_us(dropoff_datetime) % 86400000000 AS td,
+         epoch_us(t) % 86400000000 AS te
+  FROM prepared, params
+  WHERE day_of_week = w
+)
+, drops AS (
+  SELECT {taxi_key}, dropoff_datetime, dropoff_x, dropoff_y, t,
+         row_number() OVER (PARTITION BY {taxi_key} ORDER BY dropoff_datetime DESC, dropoff_x, dropoff_y) AS rn
+  FROM base
+  WHERE CASE WHEN te - 1800000000 >= 0 THEN td BETWEEN te - 1800000000 AND te
+             ELSE td >= te - 1800000000 + 86400000000 OR td <= te END
+)
+, picks AS (
+  SELECT {taxi_key}, max(pickup_datetime) AS last_pickup
+  FROM base
+  WHERE CASE WHEN te - 1800000000 >= 0 THEN tp BETWEEN te - 1800000000 AND te
+             ELSE tp >= te - 1800000000 + 86400000000 OR tp <= te END
+  GROUP BY ALL
+)
+, free AS (
+  SELECT d.*, {tiers.format(ts='d.dropoff_datetime')} AS w8
+  FROM drops d LEFT JOIN picks p USING ({taxi_key})
+  WHERE d.rn = 1 AND (p.last_pickup IS NULL OR p.last_pickup <= d.dropoff_datetime)
+)
+, supply AS (
+  SELECT dropoff_x AS cell_x, dropoff_y AS cell_y, count(*) AS free_count, avg(w8) AS supply_weight
+  FROM free GROUP BY ALL
+)
+, revenue AS (
+  SELECT pickup_x AS cell_x, pickup_y AS cell_y,
+         CAST(sum(fare_amount) AS DOUBLE) / nullif(count(fare_amount), 0) AS mean_fare,
+         CAST(sum(tip_amount) AS DOUBLE) / nullif(count(tip_amount), 0) AS mean_tip,
+         avg({tiers.format(ts='dropoff_datetime')}) AS revenue_weight
+  FROM base
+  WHERE CASE WHEN te - 900000000 >= 0 THEN td BETWEEN te - 900000000 AND te
+             ELSE td >= te - 900000000 + 86400000000 OR td <= te END
+  GROUP BY ALL
+)
+, joined AS (
+  SELECT r.*, (r.mean_fare + r.mean_tip) * r.revenue_weight AS revenue,
+         CAST(coalesce(s.free_count, 0) AS BIGINT) AS free_count, s.supply_weight,
+         {supply} AS free_taxis
+  FROM revenue r LEFT JOIN supply s USING (cell_x, cell_y)
+)
+, scored AS (SELECT *, {score} AS score FROM joined)
+{select}
+"""
+    )
+
+
+_THREE_TIERS_SQL = (
+    "CASE WHEN abs(epoch_us({ts}) - epoch_us(TIMESTAMP '2013-01-22 09:45:00')) < 7 * CAST(86400000000 AS BIGINT)"
+    " THEN 1.0 WHEN abs(epoch_us({ts}) - epoch_us(TIMESTAMP '2013-01-22 09:45:00')) < 14 * CAST(86400000000 AS BIGINT)"
+    " THEN 0.75 WHEN abs(epoch_us({ts}) - epoch_us(TIMESTAMP '2013-01-22 09:45:00')) < 21 * CAST(86400000000 AS BIGINT)"
+    " THEN 0.5 ELSE NULL END"
+)
+_FOUR_TIERS_SQL = _THREE_TIERS_SQL.replace(
+    "THEN 0.5 ELSE NULL END",
+    "THEN 0.5 WHEN abs(epoch_us({ts}) - epoch_us(TIMESTAMP '2013-01-22 09:45:00')) < 28 * CAST(86400000000 AS BIGINT)"
+    " THEN 0.25 ELSE 0.0 END",
+)
+_ROUND_SUPPLY = "CAST(round(CAST(s.free_count AS DOUBLE) * s.supply_weight) AS BIGINT)"
+_RANK_AREAS = """
+SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, cell_x, cell_y) - 1 AS INTEGER) AS rank,
+       cell_x, cell_y, revenue, free_taxis, score
+FROM scored ORDER BY rank LIMIT 10
+"""
+
+SEASONAL_PROFITABLE_AREAS_SQL = _seasonal_areas_sql(
+    "medallion", _THREE_TIERS_SQL, _ROUND_SUPPLY, "revenue / nullif(CAST(free_taxis AS DOUBLE), 0)", _RANK_AREAS
+)
+
+SEASONAL_AREA_COMPONENTS_SQL = _seasonal_areas_sql(
+    "medallion",
+    _THREE_TIERS_SQL,
+    _ROUND_SUPPLY,
+    "revenue / nullif(CAST(free_taxis AS DOUBLE), 0)",
+    """
+SELECT cell_x, cell_y, mean_fare, mean_tip, revenue_weight, revenue, free_count, supply_weight, free_taxis, score
+FROM scored
+""",
+)
+
+SEASONAL_PROFITABLE_AREAS_PER_DAY_SQL = _seasonal_areas_sql(
+    "medallion, pickup_date",
+    _THREE_TIERS_SQL,
+    _ROUND_SUPPLY,
+    "revenue / nullif(CAST(free_taxis AS DOUBLE), 0)",
+    _RANK_AREAS,
+)
+
+SEASONAL_PROFITABLE_AREAS_INTENDED_SQL = _seasonal_areas_sql(
+    "medallion",
+    _FOUR_TIERS_SQL,
+    f"coalesce({_ROUND_SUPPLY}, 0)",
+    "revenue / (free_taxis + 1.0)",
+    _RANK_AREAS,
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, routes
+from tripgrid.plans import areas, ingest, routes
 from tripgrid.plans.common import (
     DEFAULT_AT,
     DEFAULT_MONTH_AT,
@@ -21,10 +21,12 @@ from tripgrid.plans.common import (
     DEFAULT_WEEKDAY,
     TOP_K,
     fare_trips,
+    new_output_path,
     prepared_fare_trips,
     prepared_plain_trips,
     trip_lines,
 )
+from tripgrid.sources.readers import table_path
 
 # --- route rankings ------------------------------------------------------------
 
@@ -157,3 +159,53 @@ def seasonal_area_week_profile(
     return areas.seasonal_area_week_profile(prepared_fare_trips(spark, tables_dir), day, k=k)
 
 
+
+
+# --- ingest, quarantine and checks ------------------------------------------------
+
+
+def ingest_fare_trips(spark: SparkSession, tables_dir: str, out: str | None = None, mode: str = "error"):
+    """Clean and grid the raw fare trips and store them as prepared trips."""
+    out = out or new_output_path(spark, "prepared-fare-trips")
+    fare_trips(spark, tables_dir)
+    return ingest.ingest_fare_trips(spark, table_path(tables_dir, "fare_trips"), out, mode)
+
+
+def ingest_plain_trip_lines(spark: SparkSession, tables_dir: str, out: str | None = None, mode: str = "error"):
+    """Parse, clean and grid the raw trip lines and store them as prepared plain trips."""
+    out = out or new_output_path(spark, "prepared-plain-trips")
+    trip_lines(spark, tables_dir)
+    return ingest.ingest_trip_lines(spark, table_path(tables_dir, "plain_trip_lines"), out, mode)
+
+
+def prepare_trips_uncleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells and weekday for every raw fare trip, without any cleaning."""
+    return ingest.prepare_uncleaned(fare_trips(spark, tables_dir))
+
+
+def rejected_fare_trips(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Quarantine the raw fare trips that cleaning removes, with the rules they break."""
+    out = out or new_output_path(spark, "rejected-fare-trips")
+    return ingest.quarantine_fare_trips(fare_trips(spark, tables_dir), out)
+
+
+def rejected_trip_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Quarantine the raw trip lines that parsing or cleaning removes, with reasons."""
+    out = out or new_output_path(spark, "rejected-trip-lines")
+    return ingest.quarantine_trip_lines(trip_lines(spark, tables_dir), out)
+
+
+def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw, prepared and rejected counts and the rows breaking each cleaning rule."""
+    return ingest.cleaning_summary(fare_trips(spark, tables_dir))
+
+
+def repeated_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw fare trips delivered more than once, with their number of copies."""
+    return ingest.repeated_rows(fare_trips(spark, tables_dir))
+
+
+def export_prepared_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Headerless CSV copy of the prepared fare trips, read back."""
+    out = out or new_output_path(spark, "prepared-csv")
+    return ingest.export_prepared_csv(prepared_fare_trips(spark, tables_dir), out)

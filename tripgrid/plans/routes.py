@@ -26,6 +26,7 @@ from tripgrid.operators.anchors import (
 from tripgrid.operators.ranking import ROUTE, route_order, top_k
 from tripgrid.operators.routes import ROUTE_COLUMNS, route_counts, weighted_route_counts
 from tripgrid.operators.windows import completed_within, in_recurring_window
+from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
 from tripgrid.plans.common import (
     DEFAULT_AT,
     DEFAULT_FIRST_ANCHOR,
@@ -180,3 +181,82 @@ def clock_label(clock: Column) -> Column:
     """'HH:MM' text of a time of day in microseconds."""
     minutes = (F.pmod(clock, F.lit(MICROS_PER_DAY)) / F.lit(60_000_000)).cast("bigint")
     return F.format_string("%02d:%02d", (minutes / 60).cast("int"), (minutes % 60).cast("int"))
+
+
+# --- reference SQL (DuckDB, default parameters) -----------------------------------
+
+
+_ROUTE_RANK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, pickup_x, pickup_y, dropoff_x, dropoff_y) - 1 AS INTEGER)
+         AS rank, pickup_x, pickup_y, dropoff_x, dropoff_y, CAST(frequency AS BIGINT) AS frequency
+FROM counts
+ORDER BY rank
+LIMIT 10
+"""
+
+# Route counts of trips wholly inside [09:15, 09:45] on 2013-01-01.
+ROUTE_COUNTS_AT_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + """
+, counts AS (
+  SELECT pickup_x, pickup_y, dropoff_x, dropoff_y, CAST(count(*) AS BIGINT) AS frequency
+  FROM prepared
+  WHERE pickup_datetime BETWEEN TIMESTAMP '2013-01-01 09:15:00' AND TIMESTAMP '2013-01-01 09:45:00'
+    AND dropoff_datetime BETWEEN TIMESTAMP '2013-01-01 09:15:00' AND TIMESTAMP '2013-01-01 09:45:00'
+  GROUP BY ALL
+)
+"""
+)
+
+FREQUENT_ROUTES_SQL = ROUTE_COUNTS_AT_SQL + _ROUTE_RANK_SQL
+
+
+def _seasonal_routes_sql(clock_filter: str) -> str:
+    return (
+        PREPARED_FARE_TRIPS_SQL
+        + f"""
+, params AS (SELECT TIMESTAMP '2013-01-01 11:00:00' AS t, 1 AS w, CAST(1800000000 AS BIGINT) AS span)
+, clocked AS (
+  SELECT prepared.*, params.*,
+         epoch_us(pickup_datetime) % 86400000000 AS tp,
+         epoch_us(dropoff_datetime) % 86400000000 AS td,
+         epoch_us(t) % 86400000000 AS te
+  FROM prepared, params
+)
+, picked AS (
+  SELECT *, CASE WHEN abs(epoch_us(pickup_datetime) - epoch_us(t)) < 30 * CAST(86400000000 AS BIGINT)
+                 THEN 2 ELSE 1 END AS weight
+  FROM clocked
+  WHERE {clock_filter}
+)
+, counts AS (
+  SELECT pickup_x, pickup_y, dropoff_x, dropoff_y, CAST(sum(weight) AS BIGINT) AS frequency
+  FROM picked GROUP BY ALL
+)
+"""
+        + _ROUTE_RANK_SQL
+    )
+
+
+# Recurring window ending at 11:00 on Tuesdays (weekday of the window's end
+# day), wrapping past midnight when the range starts the day before.
+SEASONAL_FREQUENT_ROUTES_SQL = _seasonal_routes_sql(
+    """
+    CASE WHEN te - span >= 0
+         THEN tp BETWEEN te - span AND te AND td BETWEEN te - span AND te
+         ELSE (tp >= te - span + 86400000000 OR tp <= te) AND (td >= te - span + 86400000000 OR td <= te)
+    END
+    AND (day_of_week + CASE WHEN tp > te THEN 1 ELSE 0 END) % 7 = w
+"""
+)
+
+# The original clock test: the range starts at the time of day of t - 30 min.
+SEASONAL_FREQUENT_ROUTES_NO_WRAP_SQL = _seasonal_routes_sql(
+    """
+    tp BETWEEN epoch_us(t - INTERVAL 30 MINUTE) % 86400000000 AND te
+    AND td BETWEEN epoch_us(t - INTERVAL 30 MINUTE) % 86400000000 AND te
+    AND day_of_week = w
+"""
+)
+
+SEASONAL_FREQUENT_ROUTES_WHOLE_DAY_SQL = _seasonal_routes_sql("day_of_week = w")
