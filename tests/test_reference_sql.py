@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, run_sql
 from tripgrid.plans import areas, ingest, jobs, routes
+from tripgrid.plans import requests as requests_plan
 
 CASES = [
     ("frequent_routes", routes.FREQUENT_ROUTES_SQL),
@@ -37,3 +38,25 @@ def test_job_matches_reference_sql(spark, request, folder, name, sql):
     assert_same_rows(actual, expected, f"{name}@{folder}")
     if name not in ("repeated_trip_rows",):
         assert actual or folder == "odd", f"{name} returned no rows"
+
+
+MANY_ANCHOR_CASES = [
+    ("frequent_routes_every_window", routes.FREQUENT_ROUTES_EVERY_WINDOW_SQL),
+    ("profitable_areas_every_window", areas.PROFITABLE_AREAS_EVERY_WINDOW_SQL),
+    ("seasonal_route_week_profile", routes.SEASONAL_ROUTE_WEEK_PROFILE_SQL),
+    ("answer_route_requests", requests_plan.ANSWER_ROUTE_REQUESTS_SQL),
+    ("answer_area_requests", requests_plan.ANSWER_AREA_REQUESTS_SQL),
+    ("answer_seasonal_route_requests", requests_plan.ANSWER_SEASONAL_ROUTE_REQUESTS_SQL),
+    ("route_report_lines", requests_plan.ROUTE_REPORT_LINES_SQL),
+    ("area_report_lines", requests_plan.AREA_REPORT_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name,sql", MANY_ANCHOR_CASES, ids=[c[0] for c in MANY_ANCHOR_CASES])
+def test_many_anchor_job_matches_reference_sql(spark, request, folder, name, sql):
+    tables_dir = request.getfixturevalue(folder)
+    actual = getattr(jobs, name)(spark, tables_dir).collect()
+    expected = run_sql(tables_dir, sql)
+    assert_same_rows(actual, expected, f"{name}@{folder}")
+    assert actual, f"{name} returned no rows"

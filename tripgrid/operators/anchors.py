@@ -25,6 +25,16 @@ from pyspark.sql import functions as F
 from tripgrid.functions.clock import MICROS_PER_DAY, micros
 from tripgrid.operators.joins import broadcast_if_small
 
+# Anchor tables up to this many rows are broadcast to the trips, which then
+# pair with anchors where they are read, without shuffling any trip.
+MAX_BROADCAST_ANCHORS = 1_000_000
+
+
+def _maybe_broadcast(anchors: DataFrame, broadcast: bool | None) -> DataFrame:
+    if broadcast is None:
+        return broadcast_if_small(anchors, 2 * MAX_BROADCAST_ANCHORS)
+    return F.broadcast(anchors) if broadcast else anchors
+
 
 def floor_div(a: Column, b: int) -> Column:
     """Exact floor division of a bigint column by a positive constant."""
@@ -59,21 +69,21 @@ def pair_with_grid(
 
 
 def pair_with_anchors(
-    rows: DataFrame, lo: Column, hi: Column, anchors: DataFrame, span: int, max_broadcast: int = 2_000_000
+    rows: DataFrame, lo: Column, hi: Column, anchors: DataFrame, span: int, broadcast: bool | None = None
 ) -> DataFrame:
     """Rows paired with every anchor of ``anchors`` that lies in ``[lo, hi]``.
 
     ``anchors`` holds distinct anchors in a timestamp column ``anchor`` (other
     columns ride along); ``span`` bounds ``hi - lo`` in microseconds. The join
     is an equi-join on a bucket of width ``span``. The anchor side is
-    broadcast only after a bounded count shows it has at most
-    ``max_broadcast`` rows; otherwise both sides shuffle on the bucket.
+    broadcast when ``broadcast`` says so, or, when it is None, after a
+    bounded count shows it small; otherwise both sides shuffle on the bucket.
     """
     r = rows.withColumns({"_lo": lo, "_hi": hi}).where(F.col("_lo") <= F.col("_hi"))
     r = r.withColumn("_b", floor_div(F.col("_lo"), span))
     a = anchors.withColumn("_am", micros("anchor"))
     a = a.withColumn("_b", F.explode(F.array(floor_div(F.col("_am"), span) - 1, floor_div(F.col("_am"), span))))
-    a = broadcast_if_small(a, max_broadcast)
+    a = _maybe_broadcast(a, broadcast)
     joined = r.join(a, "_b").where((F.col("_am") >= F.col("_lo")) & (F.col("_am") <= F.col("_hi")))
     return joined.drop("_lo", "_hi", "_b", "_am")
 
@@ -88,13 +98,16 @@ def clock_arc(first: Column, second: Column | None, length: int) -> tuple[Column
     """
     if second is None:
         return first, first + F.lit(length)
-    delta = F.pmod(second - first, F.lit(MICROS_PER_DAY))
-    second_later = delta <= F.lit(length)
-    first_later = F.lit(MICROS_PER_DAY) - delta <= F.lit(length)
-    start = F.when(second_later, second).when(first_later, first)
-    end = F.when(second_later, first + F.lit(length)).when(first_later, second + F.lit(length))
-    # Empty arc: start after end.
-    return F.coalesce(start, F.lit(1)), F.coalesce(end, F.lit(0))
+    day = F.lit(MICROS_PER_DAY)
+    ahead = F.pmod(second - first, day)  # how far the second time is after the first
+    second_later = ahead <= F.lit(length)
+    first_later = day - ahead <= F.lit(length)
+    # Positions unwrapped around the first time, then shifted back into one day.
+    start = F.when(second_later, first + ahead).when(first_later, first)
+    end = F.when(second_later, first + F.lit(length)).when(first_later, first - (day - ahead) + F.lit(length))
+    shift = F.when(start >= day, day).otherwise(F.lit(0))
+    # Empty arc (no window holds both): start after end.
+    return F.coalesce(start - shift, F.lit(1)), F.coalesce(end - shift, F.lit(0))
 
 
 def pair_with_clock_grid(rows: DataFrame, start: Column, end: Column, step: int, name: str = "clock") -> DataFrame:
@@ -107,7 +120,7 @@ def pair_with_clock_grid(rows: DataFrame, start: Column, end: Column, step: int,
 
 
 def pair_with_clock_anchors(
-    rows: DataFrame, start: Column, end: Column, anchors: DataFrame, span: int, max_broadcast: int = 2_000_000
+    rows: DataFrame, start: Column, end: Column, anchors: DataFrame, span: int, broadcast: bool | None = None
 ) -> DataFrame:
     """Rows paired with every anchor whose ``clock`` (micros of day) is in the arc.
 
@@ -129,7 +142,7 @@ def pair_with_clock_anchors(
             )
         ),
     )
-    a = broadcast_if_small(a, max_broadcast)
+    a = _maybe_broadcast(a, broadcast)
     c = F.col("clock")
     inside = ((c >= F.col("_s")) & (c <= F.col("_e"))) | (
         (c + F.lit(MICROS_PER_DAY) >= F.col("_s")) & (c + F.lit(MICROS_PER_DAY) <= F.col("_e"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import in_clock_window, in_trailing_window, micros, time_of_day, to_micros
 from tripgrid.operators.anchors import (
+    MAX_BROADCAST_ANCHORS,
     clock_arc,
     pair_with_anchors,
     pair_with_clock_anchors,
@@ -18,6 +19,7 @@ from tripgrid.operators.anchors import (
 )
 from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seasonal_components
 from tripgrid.operators.fleet import drop_and_pick_events, free_taxis, latest_positions, with_activity_flags
+from tripgrid.operators.joins import has_at_most
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import on_weekday, trailing_window
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
@@ -194,11 +196,12 @@ def profitable_areas_at_anchors(
             "fare_amount", "tip_amount"]
     rows = trips.select(*cols)
     a = anchors.select("anchor")
+    small = has_at_most(a, MAX_BROADCAST_ANCHORS)
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
     sw, rw = _span(supply_window), _span(revenue_window)
-    drops = pair_with_anchors(rows, d, d + F.lit(sw - 1), a, sw)
-    picks = pair_with_anchors(rows, p, p + F.lit(sw - 1), a, sw)
-    revenue_rows = pair_with_anchors(rows, d, d + F.lit(rw - 1), a, rw)
+    drops = pair_with_anchors(rows, d, d + F.lit(sw - 1), a, sw, small)
+    picks = pair_with_anchors(rows, p, p + F.lit(sw - 1), a, sw, small)
+    revenue_rows = pair_with_anchors(rows, d, d + F.lit(rw - 1), a, rw, small)
     scores = _recent_scores_paired(drops, picks, revenue_rows, ["anchor"])
     return top_k(scores, area_order(), k, ["anchor"]).select("anchor", *RANKED_AREA_COLUMNS)
 
@@ -229,9 +232,10 @@ def seasonal_areas_at_anchors(
     sw, rw = _span(supply_window), _span(revenue_window)
     td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
     same_day = F.col("day_of_week") == F.col("weekday")
-    drops = pair_with_clock_anchors(rows, *clock_arc(td, None, sw), keyed, sw).where(same_day)
-    picks = pair_with_clock_anchors(rows, *clock_arc(tp, None, sw), keyed, sw).where(same_day)
-    revenue_rows = pair_with_clock_anchors(rows, *clock_arc(td, None, rw), keyed, rw).where(same_day)
+    small = has_at_most(keyed, MAX_BROADCAST_ANCHORS)
+    drops = pair_with_clock_anchors(rows, *clock_arc(td, None, sw), keyed, sw, small).where(same_day)
+    picks = pair_with_clock_anchors(rows, *clock_arc(tp, None, sw), keyed, sw, small).where(same_day)
+    revenue_rows = pair_with_clock_anchors(rows, *clock_arc(td, None, rw), keyed, rw, small).where(same_day)
     by = ["anchor", "weekday"]
     scores = _seasonal_scores_paired(drops, picks, revenue_rows, by, seasonal).select(*by, *AREA_COLUMNS)
     return top_k(scores, area_order(), k, by).select(*by, *RANKED_AREA_COLUMNS)
@@ -455,3 +459,59 @@ SEASONAL_PROFITABLE_AREAS_INTENDED_SQL = _seasonal_areas_sql(
     "revenue / (free_taxis + 1.0)",
     _RANK_AREAS,
 )
+
+
+def areas_at_anchors_sql(anchors_sql: str) -> str:
+    """Reference SQL: top ten profitable cells for every anchor of ``anchors_sql``."""
+    return (
+        PREPARED_FARE_TRIPS_SQL
+        + f"""
+, anchors AS ({anchors_sql})
+, drops AS (
+  SELECT a.anchor, p.medallion, p.dropoff_datetime, p.dropoff_x, p.dropoff_y,
+         row_number() OVER (PARTITION BY a.anchor, p.medallion
+                            ORDER BY p.dropoff_datetime DESC, p.dropoff_x, p.dropoff_y) AS rn
+  FROM anchors a JOIN prepared p
+    ON p.dropoff_datetime > a.anchor - INTERVAL 30 MINUTE AND p.dropoff_datetime <= a.anchor
+)
+, picks AS (
+  SELECT a.anchor, p.medallion, max(p.pickup_datetime) AS last_pickup
+  FROM anchors a JOIN prepared p
+    ON p.pickup_datetime > a.anchor - INTERVAL 30 MINUTE AND p.pickup_datetime <= a.anchor
+  GROUP BY ALL
+)
+, free AS (
+  SELECT d.* FROM drops d LEFT JOIN picks k USING (anchor, medallion)
+  WHERE d.rn = 1 AND (k.last_pickup IS NULL OR k.last_pickup <= d.dropoff_datetime)
+)
+, supply AS (SELECT anchor, dropoff_x AS cell_x, dropoff_y AS cell_y, count(*) AS n FROM free GROUP BY ALL)
+, revenue AS (
+  SELECT a.anchor, p.pickup_x AS cell_x, p.pickup_y AS cell_y,
+         CAST(sum(p.fare_amount) AS DOUBLE) / nullif(count(p.fare_amount), 0)
+           + CAST(sum(p.tip_amount) AS DOUBLE) / nullif(count(p.tip_amount), 0) AS revenue
+  FROM anchors a JOIN prepared p
+    ON p.dropoff_datetime > a.anchor - INTERVAL 15 MINUTE AND p.dropoff_datetime <= a.anchor
+  GROUP BY ALL
+)
+, scored AS (
+  SELECT r.anchor, r.cell_x, r.cell_y, r.revenue, CAST(coalesce(s.n, 0) AS BIGINT) AS free_taxis,
+         r.revenue / (coalesce(s.n, 0) + 1.0) AS score
+  FROM revenue r LEFT JOIN supply s USING (anchor, cell_x, cell_y)
+)
+, ranked AS (
+  SELECT anchor,
+         CAST(row_number() OVER (PARTITION BY anchor ORDER BY score DESC NULLS LAST, cell_x, cell_y) - 1 AS INTEGER)
+           AS rank, cell_x, cell_y, revenue, free_taxis, score
+  FROM scored
+)
+"""
+    )
+
+
+PROFITABLE_AREAS_EVERY_WINDOW_SQL = (
+    areas_at_anchors_sql(
+        "SELECT unnest(generate_series(TIMESTAMP '2013-01-01 00:30:00', TIMESTAMP '2013-04-01 00:00:00',"
+        " INTERVAL 30 MINUTE)) AS anchor"
+    )
+    + "SELECT * FROM ranked WHERE rank < 10"
+)

@@ -10,10 +10,11 @@ the stored result read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, ingest, routes
+from tripgrid.plans import areas, ingest, requests, routes
 from tripgrid.plans.common import (
     DEFAULT_AT,
     DEFAULT_MONTH_AT,
@@ -24,9 +25,11 @@ from tripgrid.plans.common import (
     new_output_path,
     prepared_fare_trips,
     prepared_plain_trips,
+    request_table,
     trip_lines,
 )
 from tripgrid.sources.readers import table_path
+from tripgrid.sources.writers import append_text, write_table
 
 # --- route rankings ------------------------------------------------------------
 
@@ -209,3 +212,90 @@ def export_prepared_csv(spark: SparkSession, tables_dir: str, out: str | None =
     """Headerless CSV copy of the prepared fare trips, read back."""
     out = out or new_output_path(spark, "prepared-csv")
     return ingest.export_prepared_csv(prepared_fare_trips(spark, tables_dir), out)
+
+
+# --- many requests in one job --------------------------------------------------------
+
+
+def _route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_table(spark, tables_dir, "route_requests")
+
+
+def _seasonal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_table(spark, tables_dir, "seasonal_requests")
+
+
+def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request of both request tables parsed into anchors, with validity flags."""
+    return requests.request_validation(_route_requests(spark, tables_dir), _seasonal_requests(spark, tables_dir))
+
+
+def answer_route_requests(
+    spark: SparkSession, tables_dir: str, k: int = TOP_K, invalid_out: str | None = None
+) -> DataFrame:
+    """Top routes for every valid route request; invalid requests go to a report table."""
+    reqs = _route_requests(spark, tables_dir)
+    report = requests.parse_route_requests(reqs).where(F.col("anchor").isNull())
+    write_table(report, invalid_out or new_output_path(spark, "invalid-route-requests"))
+    return requests.answer_route_requests(prepared_fare_trips(spark, tables_dir), reqs, k)
+
+
+def answer_area_requests(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Top profitable cells for every valid route request."""
+    return requests.answer_area_requests(prepared_fare_trips(spark, tables_dir), _route_requests(spark, tables_dir), k)
+
+
+def answer_seasonal_route_requests(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Recurring-window top routes for every valid seasonal request."""
+    trips = prepared_fare_trips(spark, tables_dir)
+    return requests.answer_seasonal_route_requests(trips, _seasonal_requests(spark, tables_dir), k)
+
+
+def answer_seasonal_area_requests(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Recurring-window top cells for every valid seasonal request."""
+    trips = prepared_fare_trips(spark, tables_dir)
+    return requests.answer_seasonal_area_requests(trips, _seasonal_requests(spark, tables_dir), k)
+
+
+def _reported(spark: SparkSession, lines: DataFrame, out: str | None, purpose: str) -> DataFrame:
+    """Store the lines once, append them to the text folder, return the stored copy."""
+    stored = new_output_path(spark, purpose + "-table")
+    write_table(lines, stored)
+    result = spark.read.parquet(stored)
+    append_text(result, out or new_output_path(spark, purpose))
+    return result
+
+
+def route_report_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One report line per valid route request, appended to a text folder."""
+    trips = prepared_fare_trips(spark, tables_dir)
+    lines = requests.route_report_lines(trips, _route_requests(spark, tables_dir))
+    return _reported(spark, lines, out, "route-report")
+
+
+def area_report_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One report line per valid area request (cells as y, x), appended to a text folder."""
+    trips = prepared_fare_trips(spark, tables_dir)
+    lines = requests.area_report_lines(trips, _route_requests(spark, tables_dir))
+    return _reported(spark, lines, out, "area-report")
+
+
+def seasonal_route_report_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One report line per valid seasonal route request, with clock-time bounds."""
+    trips = prepared_fare_trips(spark, tables_dir)
+    lines = requests.seasonal_route_report_lines(trips, _seasonal_requests(spark, tables_dir))
+    return _reported(spark, lines, out, "seasonal-route-report")
+
+
+def seasonal_area_report_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One report line per valid seasonal area request (cells as y, x)."""
+    trips = prepared_fare_trips(spark, tables_dir)
+    lines = requests.seasonal_area_report_lines(trips, _seasonal_requests(spark, tables_dir))
+    return _reported(spark, lines, out, "seasonal-area-report")
+
+
+def taxi_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each taxi's prepared trips numbered from its latest pickup backwards."""
+    from tripgrid.operators.fleet import taxi_timeline as numbered
+
+    return numbered(prepared_fare_trips(spark, tables_dir))

@@ -17,12 +17,14 @@ from tripgrid.functions.clock import (
     to_micros,
 )
 from tripgrid.operators.anchors import (
+    MAX_BROADCAST_ANCHORS,
     clock_arc,
     pair_with_anchors,
     pair_with_clock_anchors,
     pair_with_clock_grid,
     pair_with_grid,
 )
+from tripgrid.operators.joins import has_at_most
 from tripgrid.operators.ranking import ROUTE, route_order, top_k
 from tripgrid.operators.routes import ROUTE_COLUMNS, route_counts, weighted_route_counts
 from tripgrid.operators.windows import completed_within, in_recurring_window
@@ -114,7 +116,8 @@ def frequent_routes_at_anchors(
     """
     lo, hi = _completion_interval(window)
     rows = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime")
-    paired = pair_with_anchors(rows, lo, hi, anchors.select("anchor"), to_micros(window))
+    small = has_at_most(anchors, MAX_BROADCAST_ANCHORS)
+    paired = pair_with_anchors(rows, lo, hi, anchors.select("anchor"), to_micros(window), small)
     counts = route_counts(paired, ["anchor"])
     return top_k(counts, route_order(), k, ["anchor"]).select("anchor", *RANKED_ROUTE_COLUMNS)
 
@@ -144,7 +147,8 @@ def seasonal_routes_at_anchors(
     start, end, _ = _trip_arc(window)
     rows = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime")
     keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
-    paired = pair_with_clock_anchors(rows, start, end, keyed, to_micros(window))
+    small = has_at_most(anchors, MAX_BROADCAST_ANCHORS)
+    paired = pair_with_clock_anchors(rows, start, end, keyed, to_micros(window), small)
     paired = paired.where(_end_weekday(F.col("clock")) == F.col("weekday"))
     weight = month_relevance("pickup_datetime", F.col("anchor"), relevance_days)
     counts = weighted_route_counts(paired, weight, ["anchor", "weekday"])
@@ -260,3 +264,85 @@ SEASONAL_FREQUENT_ROUTES_NO_WRAP_SQL = _seasonal_routes_sql(
 )
 
 SEASONAL_FREQUENT_ROUTES_WHOLE_DAY_SQL = _seasonal_routes_sql("day_of_week = w")
+
+
+def routes_at_anchors_sql(anchors_sql: str) -> str:
+    """Reference SQL: top ten routes for every anchor of ``anchors_sql`` (one column ``anchor``)."""
+    return (
+        PREPARED_FARE_TRIPS_SQL
+        + f"""
+, anchors AS ({anchors_sql})
+, counts AS (
+  SELECT a.anchor, p.pickup_x, p.pickup_y, p.dropoff_x, p.dropoff_y, count(*) AS frequency
+  FROM anchors a JOIN prepared p
+    ON p.pickup_datetime BETWEEN a.anchor - INTERVAL 30 MINUTE AND a.anchor
+   AND p.dropoff_datetime BETWEEN a.anchor - INTERVAL 30 MINUTE AND a.anchor
+  GROUP BY ALL
+)
+, ranked AS (
+  SELECT anchor,
+         CAST(row_number() OVER (PARTITION BY anchor
+              ORDER BY frequency DESC, pickup_x, pickup_y, dropoff_x, dropoff_y) - 1 AS INTEGER) AS rank,
+         pickup_x, pickup_y, dropoff_x, dropoff_y, CAST(frequency AS BIGINT) AS frequency
+  FROM counts
+)
+"""
+    )
+
+
+# Half-hour anchors from 2013-01-01 00:30 to 2013-04-01 00:00, both included.
+EVERY_HALF_HOUR_SQL = (
+    "SELECT unnest(generate_series(TIMESTAMP '2013-01-01 00:30:00', TIMESTAMP '2013-04-01 00:00:00',"
+    " INTERVAL 30 MINUTE)) AS anchor"
+)
+
+FREQUENT_ROUTES_EVERY_WINDOW_SQL = routes_at_anchors_sql(EVERY_HALF_HOUR_SQL) + "SELECT * FROM ranked WHERE rank < 10"
+
+
+def seasonal_routes_at_clock_anchors_sql(anchors_sql: str) -> str:
+    """Reference SQL: recurring-window top ten routes per (anchor, weekday) of ``anchors_sql``."""
+    return (
+        PREPARED_FARE_TRIPS_SQL
+        + f"""
+, anchors AS (SELECT anchor, weekday, epoch_us(anchor) % 86400000000 AS te FROM ({anchors_sql}))
+, clocked AS (
+  SELECT *, epoch_us(pickup_datetime) % 86400000000 AS tp, epoch_us(dropoff_datetime) % 86400000000 AS td
+  FROM prepared
+)
+, picked AS (
+  SELECT a.anchor, a.weekday, c.pickup_x, c.pickup_y, c.dropoff_x, c.dropoff_y,
+         CASE WHEN abs(epoch_us(c.pickup_datetime) - epoch_us(a.anchor)) < 30 * CAST(86400000000 AS BIGINT)
+              THEN 2 ELSE 1 END AS weight
+  FROM anchors a JOIN clocked c ON
+    CASE WHEN a.te - 1800000000 >= 0
+         THEN c.tp BETWEEN a.te - 1800000000 AND a.te AND c.td BETWEEN a.te - 1800000000 AND a.te
+         ELSE (c.tp >= a.te - 1800000000 + 86400000000 OR c.tp <= a.te)
+          AND (c.td >= a.te - 1800000000 + 86400000000 OR c.td <= a.te)
+    END
+    AND (c.day_of_week + CASE WHEN c.tp > a.te THEN 1 ELSE 0 END) % 7 = a.weekday
+)
+, counts AS (
+  SELECT anchor, weekday, pickup_x, pickup_y, dropoff_x, dropoff_y, sum(weight) AS frequency
+  FROM picked GROUP BY ALL
+)
+, ranked AS (
+  SELECT anchor, weekday,
+         CAST(row_number() OVER (PARTITION BY anchor, weekday
+              ORDER BY frequency DESC, pickup_x, pickup_y, dropoff_x, dropoff_y) - 1 AS INTEGER) AS rank,
+         pickup_x, pickup_y, dropoff_x, dropoff_y, CAST(frequency AS BIGINT) AS frequency
+  FROM counts
+)
+"""
+    )
+
+
+# Every weekday and every half hour of the day, anchored on 2013-01-01.
+WEEK_OF_HALF_HOURS_SQL = (
+    "SELECT TIMESTAMP '2013-01-01 00:00:00' + h * INTERVAL 30 MINUTE AS anchor, CAST(w AS INTEGER) AS weekday"
+    " FROM range(48) AS t(h), range(7) AS u(w)"
+)
+
+SEASONAL_ROUTE_WEEK_PROFILE_SQL = seasonal_routes_at_clock_anchors_sql(WEEK_OF_HALF_HOURS_SQL) + """
+SELECT weekday, strftime(anchor, '%H:%M') AS clock, rank, pickup_x, pickup_y, dropoff_x, dropoff_y, frequency
+FROM ranked WHERE rank < 10
+"""
