@@ -90,20 +90,23 @@ def rejected_trips(raw: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
 def rejected_lines(flagged: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
     """Parsed lines (with ``is_header``/``unparseable`` flags) that ingest drops.
 
-    ``failed_rules`` lists header, unparseable and then the plain cleaning
-    rules judged on the parsed values, every broken one in that order.
+    A line is dropped when it breaks a plain cleaning rule on its parsed
+    values. ``failed_rules`` then lists header and unparseable (as the causes
+    of the nulls) followed by every broken cleaning rule, in that order. A
+    line whose unparseable field no rule tests is kept, so it is not listed.
     """
-    rules = F.concat(
+    broken = broken_rules(PLAIN_RULES, grid)
+    causes = F.filter(
         F.array(
             F.when(F.col("is_header"), F.lit("header")),
             F.when(F.col("unparseable"), F.lit("unparseable")),
         ),
-        broken_rules(PLAIN_RULES, grid),
+        lambda x: x.isNotNull(),
     )
     return (
-        flagged.withColumn("failed_rules", F.filter(rules, lambda x: x.isNotNull()))
-        .where(F.size("failed_rules") > 0)
-        .select("source_file", "line_no", "failed_rules")
+        flagged.withColumn("_broken", broken)
+        .where(F.size("_broken") > 0)
+        .select("source_file", "line_no", F.concat(causes, F.col("_broken")).alias("failed_rules"))
     )
 
 

@@ -51,7 +51,11 @@ def _as_text(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Headerless CSV copy: times as ``yyyy-MM-dd HH:mm:ss``, nulls as empty fields."""
+    """Headerless CSV copy: times as ``yyyy-MM-dd HH:mm:ss``, nulls as empty fields.
+
+    Blanks around text are kept (the writer trims them by default), so text
+    such as a medallion with a trailing blank survives the round trip.
+    """
     (
         _as_text(df)
         .write.mode(mode)
@@ -59,6 +63,8 @@ def export_csv(df: DataFrame, path: str, mode: str = "error") -> None:
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -71,6 +77,8 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
