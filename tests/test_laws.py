@@ -73,3 +73,25 @@ def test_from_lines_equals_plain_on_clean_lines(spark, sf001):
     assert plain
     from_lines = jobs.frequent_routes_from_lines(spark, sf001).collect()
     assert len(from_lines) >= len(plain) or from_lines[0].frequency >= plain[0].frequency
+
+
+def test_resumable_ingest_survives_a_stop(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tripgrid.plans.common import trip_lines
+
+    out = str(tmp_path / "resumable")
+    lines = trip_lines(spark, odd)
+    files = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
+    assert len(files) > 1
+    # A first run that stopped after storing one file, plus a crashed run that
+    # left a half-written staging folder behind.
+    ingest.ingest_trip_lines_resumable(spark, lines.where(F.col("source_file") == files[0]), out)
+    half = lines.where(F.col("source_file") == files[1]).limit(5)
+    ingest._write_by_file(ingest.prepare_plain_trips(ingest.parse_trip_lines(half)), f"{out}/_staging/crashed")
+    resumed = ingest.ingest_trip_lines_resumable(spark, lines, out)
+    again = ingest.ingest_trip_lines_resumable(spark, lines, out)
+    single = jobs.ingest_plain_trip_lines(spark, odd)
+    assert_same_rows(resumed.collect(), single.collect(), "resumed")
+    assert_same_rows(again.collect(), single.collect(), "rerun")
+    assert resumed.groupBy("source_file", "line_no").count().where("count > 1").count() == 0

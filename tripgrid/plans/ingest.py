@@ -6,6 +6,9 @@ the jobs compute; the tests run them on DuckDB and compare.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,17 @@ from tripgrid.operators.prepare import (
 )
 from tripgrid.sources.lines import parse_trip_lines
 from tripgrid.sources.readers import read_fare_trips, read_prepared, read_trip_lines
-from tripgrid.sources.schemas import FARE_TRIP_COLUMNS, PREPARED_FARE_SCHEMA
-from tripgrid.sources.writers import export_csv, read_exported_csv, write_prepared, write_table
+from tripgrid.sources.schemas import FARE_TRIP_COLUMNS, PREPARED_FARE_SCHEMA, PREPARED_PLAIN_COLUMNS
+from tripgrid.sources.writers import (
+    export_csv,
+    list_folders,
+    publish,
+    read_exported_csv,
+    remove_folder,
+    use_micros_timestamps,
+    write_prepared,
+    write_table,
+)
 
 # Cleaned fare trips with cells, weekday and pickup date, as the first CTE of
 # every reference query over prepared trips. Times are read as UTC wall clock.
@@ -213,3 +225,49 @@ def export_prepared_csv(prepared: DataFrame, out: str) -> DataFrame:
     """Write prepared trips as headerless CSV and return the files read back."""
     export_csv(prepared, out)
     return read_exported_csv(prepared.sparkSession, out, PREPARED_FARE_SCHEMA)
+
+
+def ingest_trip_lines_resumable(
+    spark: SparkSession, lines: DataFrame, out: str, grid: Grid = NYC_GRID, staging_id: str | None = None
+) -> DataFrame:
+    """Ingest raw trip lines so that a stop and a rerun equal one clean run.
+
+    Layout under ``out``::
+
+        files/source_file=<name>/pickup_date=<date>/part-*.parquet   published
+        _staging/<run id>/source_file=<name>/...                      in progress
+
+    A source file counts as stored exactly when its folder exists under
+    ``files``; it gets there by one rename of a fully written folder, so
+    readers of ``files`` never see part of a file. Each run lists the stored
+    files, prepares only the lines of the other files in one job, writes them
+    to its own staging folder and publishes file by file. A run stopped at
+    any point leaves only whole published files (and an unused staging
+    folder that readers never see); the next run resumes with the rest.
+    Returns the stored table with the columns of the plain-trip ingest.
+    """
+    files_root = f"{out.rstrip('/')}/files"
+    stored = sorted(
+        unquote(name.split("=", 1)[1]) for name in list_folders(spark, files_root) if name.startswith("source_file=")
+    )
+    todo = lines.where(~F.col("source_file").isin(stored)) if stored else lines
+    prepared = prepare_plain_trips(parse_trip_lines(todo), grid)
+    run_id = staging_id or uuid.uuid4().hex
+    staging = f"{out.rstrip('/')}/_staging/{run_id}"
+    _write_by_file(prepared, staging)
+    for name in list_folders(spark, staging):
+        if name.startswith("source_file="):
+            publish(spark, f"{staging}/{name}", f"{files_root}/{name}")
+    remove_folder(spark, staging)
+    result = spark.read.option("basePath", files_root).parquet(files_root)
+    return result.select(*PREPARED_PLAIN_COLUMNS)
+
+
+def _write_by_file(prepared: DataFrame, path: str) -> None:
+    spark = prepared.sparkSession
+    use_micros_timestamps(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = prepared.repartitionByRange(n, "source_file", "pickup_date", "line_no").sortWithinPartitions(
+        "source_file", "pickup_date", "line_no"
+    )
+    ordered.write.mode("error").partitionBy("source_file", "pickup_date").parquet(path)

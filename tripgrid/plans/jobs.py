@@ -299,3 +299,13 @@ def taxi_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripgrid.operators.fleet import taxi_timeline as numbered
 
     return numbered(prepared_fare_trips(spark, tables_dir))
+
+
+def ingest_restart_after_stop(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Resumable ingest of the trip lines: rerun after any stop to finish the table.
+
+    Running it again on the same ``out`` stores only the files not yet
+    published; the result always equals one uninterrupted ingest.
+    """
+    out = out or new_output_path(spark, "resumable-plain-trips")
+    return ingest.ingest_trip_lines_resumable(spark, trip_lines(spark, tables_dir), out)

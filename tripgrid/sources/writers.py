@@ -10,7 +10,8 @@ from pyspark.sql.types import DecimalType, StructType
 from tripgrid.sources.readers import TIMESTAMP_FORMAT
 
 
-def _timestamps_as_micros(spark: SparkSession) -> None:
+def use_micros_timestamps(spark: SparkSession) -> None:
+    """Write timestamps as microsecond Parquet timestamps."""
     # INT96 timestamps carry no min/max statistics, so time filters could not
     # skip row groups; microsecond timestamps do.
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -25,7 +26,7 @@ def write_prepared(trips: DataFrame, path: str, mode: str = "error", partitions:
     tasks instead of one. ``mode='error'`` refuses an existing ``path``.
     """
     spark = trips.sparkSession
-    _timestamps_as_micros(spark)
+    use_micros_timestamps(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = trips.repartitionByRange(n, "pickup_date", "pickup_datetime").sortWithinPartitions(
         "pickup_date", "pickup_datetime"
@@ -35,7 +36,7 @@ def write_prepared(trips: DataFrame, path: str, mode: str = "error", partitions:
 
 def write_table(df: DataFrame, path: str, mode: str = "error") -> None:
     """Store any result as Snappy Parquet (used for quarantine tables)."""
-    _timestamps_as_micros(df.sparkSession)
+    use_micros_timestamps(df.sparkSession)
     df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
@@ -122,3 +123,10 @@ def publish(spark: SparkSession, staged: str, final: str) -> bool:
         return False
     return bool(fs.rename(src, dst))
 
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders the calling run created itself."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
