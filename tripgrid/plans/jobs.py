@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, ingest, requests, routes
+from tripgrid.plans import areas, flow, forecast, ingest, requests, routes, sketches
 from tripgrid.streaming import jobs as streaming
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -359,3 +359,31 @@ def stream_profitable_areas(spark: SparkSession, tables_dir: str, out: str | Non
     out = _stream_out(spark, out, "stream-areas")
     streaming.start_live_areas(streaming.fare_trip_stream(spark, tables_dir), out).awaitTermination()
     return streaming.live_area_rankings(spark, out)
+
+
+# --- whole-period summaries ----------------------------------------------------------------
+
+
+def approx_distinct_taxis_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct taxis and exact trips per pickup cell over the whole period."""
+    return sketches.approx_distinct_taxis_per_cell(prepared_fare_trips(spark, tables_dir))
+
+
+def approx_route_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes carrying at least a thousandth of all prepared trips."""
+    return sketches.route_heavy_hitters(prepared_fare_trips(spark, tables_dir))
+
+
+def approx_fare_quantiles_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per pickup cell."""
+    return sketches.approx_fare_quantiles_per_cell(prepared_fare_trips(spark, tables_dir))
+
+
+def cell_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-run share of taxi flow each cell attracts through the trip graph."""
+    return flow.cell_flow_rank(prepared_fare_trips(spark, tables_dir))
+
+
+def demand_forecast_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup cell and half hour forecast for the week after the data."""
+    return forecast.demand_forecast_by_cell(prepared_fare_trips(spark, tables_dir))
