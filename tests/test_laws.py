@@ -95,3 +95,19 @@ def test_resumable_ingest_survives_a_stop(spark, odd, tmp_path):
     assert_same_rows(resumed.collect(), single.collect(), "resumed")
     assert_same_rows(again.collect(), single.collect(), "rerun")
     assert resumed.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
+
+
+def test_csv_files_ingest_and_sql_view(spark, sf0001, tmp_path):
+    import glob
+
+    from tripgrid.sources.readers import query_trips_sql
+    from tripgrid.sources.writers import export_csv
+
+    raw = spark.read.parquet(f"{sf0001}/fare_trips.parquet")
+    export_csv(raw.repartition(2), str(tmp_path / "csv"))
+    paths = sorted(glob.glob(str(tmp_path / "csv" / "part-*.csv")))
+    assert len(paths) == 2
+    stored = ingest.ingest_files(spark, paths, str(tmp_path / "out"))
+    assert_same_rows(stored.collect(), run_sql(sf0001, ingest.INGEST_FARE_TRIPS_SQL), "csv ingest")
+    n = query_trips_sql(stored, "SELECT count(*) AS n FROM trips WHERE day_of_week = 1").first().n
+    assert n == stored.where("day_of_week = 1").count()

@@ -126,3 +126,8 @@ def cleaning_counts(raw: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
         F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("bigint").alias("rows")) for m in measures])
     )
     return wide.select(stacked.alias("m")).select("m.measure", "m.rows")
+
+
+def trip_count(trips: DataFrame) -> DataFrame:
+    """One-row global count (partial counts per task, no row shuffle)."""
+    return trips.agg(F.count(F.lit(1)).alias("trips"))

@@ -271,3 +271,12 @@ def _write_by_file(prepared: DataFrame, path: str) -> None:
         "source_file", "pickup_date", "line_no"
     )
     ordered.write.mode("error").partitionBy("source_file", "pickup_date").parquet(path)
+
+
+def ingest_files(
+    spark: SparkSession, paths: list[str], out: str, mode: str = "error", header: bool = False, grid: Grid = NYC_GRID
+) -> DataFrame:
+    """Ingest many raw 17-column CSV files in one job (one scan over all paths)."""
+    prepared = prepare_trips(read_fare_trips(spark, paths, format="csv", header=header), grid)
+    write_prepared(prepared, out, mode)
+    return read_prepared(spark, out).select(*PREPARED_FARE_SCHEMA.fieldNames())

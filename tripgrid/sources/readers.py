@@ -79,3 +79,9 @@ def read_prepared_many(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     frames = [read_prepared(spark, p) for p in paths]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def query_trips_sql(trips: DataFrame, sql: str, name: str = "trips") -> DataFrame:
+    """Run Spark SQL over trips registered as temporary view ``name``."""
+    trips.createOrReplaceTempView(name)
+    return trips.sparkSession.sql(sql)
