@@ -3,11 +3,10 @@ over the cell-to-cell trip graph (with random jumps), by power iteration.
 
 The edge table (one row per route with its trip count) stays distributed;
 each step joins it with the current vector and sums contributions per
-destination cell. The vector has one row per cell that appears in a trip,
-at most the grid's cell count for prepared trips, so it is broadcast. Each
-vector is checkpointed to the shared folder, which cuts the lineage; the
-driver only sees two scalars per step (largest change and the mass of cells
-without outgoing trips).
+destination cell. The links are partitioned once by source cell, so a step
+shuffles only the vector (one row per cell that appears in a trip). Blocks
+of steps end in a checkpoint to the shared folder, which cuts the lineage;
+the driver only sees a few scalars per block (sums and the largest change).
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.grid import NYC_GRID
 from tripgrid.plans.common import shared_folder
 
 DAMPING = 0.85
@@ -46,50 +44,72 @@ def trip_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, nodes
 
 
+def _step(x: DataFrame, links: DataFrame, n: int, damping: float) -> DataFrame:
+    """One step of x <- 1/n + damping * P^T x; keeps the previous value as ``_old``.
+
+    ``links`` holds every edge plus a zero-weight self link per cell, so
+    joining the vector (by source cell) and summing per destination keeps
+    every cell and carries its previous value along. The vector is read
+    once per step, so chained steps grow the plan linearly.
+    """
+    vec = x.select(F.col("cell_x").alias("src_x"), F.col("cell_y").alias("src_y"), "x")
+    joined = links.join(vec, ["src_x", "src_y"])
+    per_cell = joined.groupBy(F.col("dst_x").alias("cell_x"), F.col("dst_y").alias("cell_y")).agg(
+        F.sum(F.col("p") * F.col("x")).alias("inflow"),
+        F.max(F.when(F.col("self"), F.col("x"))).alias("_old"),
+    )
+    return per_cell.select("cell_x", "cell_y", (F.lit(1.0 / n) + F.lit(damping) * F.col("inflow")).alias("x"), "_old")
+
+
 def cell_flow_rank(
-    trips: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS
+    trips: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    max_steps: int = MAX_STEPS,
+    steps_per_job: int = 10,
 ) -> DataFrame:
-    """Stationary flow share per cell (sums to 1), iterated until no value moves more than ``tolerance``."""
+    """Stationary flow share per cell (sums to 1), iterated until no share moves more than ``tolerance``.
+
+    With uniform jumps, and cells without outgoing trips jumping uniformly,
+    the stationary vector is proportional to the solution of
+    ``x = 1/n + damping * P^T x`` where ``P`` has empty rows for those cells
+    (the jump mass is the same for every cell, so it only scales the
+    solution). That map needs no global sum per step; shares are ``x / sum(x)``.
+
+    Steps run in blocks of ``steps_per_job`` lazily chained steps; each block
+    ends with a checkpoint to the shared folder (cutting the lineage) and one
+    small aggregate for the largest change of the block's last step.
+    """
     spark = trips.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/tripgrid-checkpoints")
     edges, nodes = trip_graph(trips)
-    edges = edges.checkpoint()
     nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("cell_x", "cell_y", F.lit(0.0).alias("flow"))
-    # The vector has one row per cell: at most the grid's cells for prepared
-    # trips. It is broadcast only when the node count shows it that small.
-    small = n <= NYC_GRID.max_cells
-    flow = nodes.withColumn("flow", F.lit(1.0 / n)).checkpoint()
-    dangling = flow.where(~F.col("has_out")).agg(F.coalesce(F.sum("flow"), F.lit(0.0))).first()[0]
-    for _ in range(max_steps):
-        vec = flow.select(F.col("cell_x").alias("src_x"), F.col("cell_y").alias("src_y"), "flow")
-        vec = F.broadcast(vec) if small else vec
-        incoming = (
-            edges.join(vec, ["src_x", "src_y"])
-            .groupBy(F.col("dst_x").alias("cell_x"), F.col("dst_y").alias("cell_y"))
-            .agg(F.sum(F.col("p") * F.col("flow")).alias("inflow"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            flow.join(incoming, ["cell_x", "cell_y"], "left")
-            .select(
-                "cell_x",
-                "cell_y",
-                "has_out",
-                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("flow"),
-                F.col("flow").alias("_old"),
-            )
-            .checkpoint()
-        )
-        stats = new.agg(
-            F.max(F.abs(F.col("flow") - F.col("_old"))).alias("change"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("flow"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        flow = new.drop("_old")
-        dangling = stats["dangling"]
-        if stats["change"] <= tolerance:
+    selfs = nodes.select(
+        F.col("cell_x").alias("src_x"), F.col("cell_y").alias("src_y"),
+        F.col("cell_x").alias("dst_x"), F.col("cell_y").alias("dst_y"),
+        F.lit(0.0).alias("p"), F.lit(True).alias("self"),
+    )
+    links = edges.withColumn("self", F.lit(False)).unionByName(selfs)
+    # Links are stored partitioned by source cell, so a step shuffles only the
+    # vector (one row per cell) to meet them; no step broadcasts.
+    links = links.repartition("src_x", "src_y").checkpoint()
+    x = nodes.select("cell_x", "cell_y", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_steps:
+        block = min(steps_per_job, max_steps - done)
+        for _ in range(block):
+            x = _step(x.select("cell_x", "cell_y", "x"), links, n, damping)
+        x = x.checkpoint()
+        done += block
+        totals = x.agg(F.sum("x").alias("now"), F.sum("_old").alias("before")).first()
+        change = x.agg(
+            F.max(F.abs(F.col("x") / F.lit(totals["now"]) - F.col("_old") / F.lit(totals["before"])))
+        ).first()[0]
+        if change <= tolerance:
             break
-    return flow.select("cell_x", "cell_y", "flow")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("cell_x", "cell_y", (F.col("x") / F.lit(total)).alias("flow"))

@@ -78,16 +78,26 @@ def slot_shares(counts: DataFrame) -> DataFrame:
     return per_slot.select(*SLOT, (F.col("n") / F.lit(float(total))).alias("share"))
 
 
+def _weekly(trips: DataFrame) -> tuple[list[date], DataFrame]:
+    """Complete weeks and the counts of those weeks, stored once for reuse."""
+    weeks = complete_weeks(trips)
+    counts = weekly_slot_counts(trips).where(F.col("week").isin(weeks)) if weeks else None
+    return weeks, (counts.checkpoint() if counts is not None else None)
+
+
 def backtest(trips: DataFrame, decays: tuple[float, ...] = DECAYS) -> list[tuple[float, float]]:
     """(decay, mean squared error) of forecasting the last complete week from the earlier ones.
 
     The mean runs over every cell-and-slot pair of the cells seen in either
     part, zero counts included.
     """
-    weeks = complete_weeks(trips)
+    weeks, counts = _weekly(trips)
+    return _backtest(counts, weeks, decays)
+
+
+def _backtest(counts: DataFrame, weeks: list[date], decays: tuple[float, ...]) -> list[tuple[float, float]]:
     if len(weeks) < 2:
         return []
-    counts = weekly_slot_counts(trips).where(F.col("week").isin(weeks))
     train, held = weeks[:-1], weeks[-1]
     past = counts.where(F.col("week").isin(train))
     actual = counts.where(F.col("week") == F.lit(held))
@@ -124,12 +134,11 @@ def demand_forecast_by_cell(trips: DataFrame, decays: tuple[float, ...] = DECAYS
     Columns: week_start, cell_x, cell_y, weekday, slot ('HH:MM'),
     expected_trips, decay (the learned one) and backtest_mse.
     """
-    weeks = complete_weeks(trips)
+    weeks, counts = _weekly(trips)
     if not weeks:
         raise ValueError("forecasting needs at least one complete week of trips")
-    scores = backtest(trips, decays)
+    scores = _backtest(counts, weeks, decays)
     decay, mse = min(scores, key=lambda s: (s[1], s[0])) if scores else (decays[len(decays) // 2], None)
-    counts = weekly_slot_counts(trips).where(F.col("week").isin(weeks))
     rates = cell_rates(counts, weeks, F.lit(decay))
     # At most 7 x 48 shares, whatever the data size: expanded per cell from a
     # literal array, so each cell row turns into its own slot rows in place.
