@@ -49,6 +49,11 @@ MANY_ANCHOR_CASES = [
     ("answer_seasonal_route_requests", requests_plan.ANSWER_SEASONAL_ROUTE_REQUESTS_SQL),
     ("route_report_lines", requests_plan.ROUTE_REPORT_LINES_SQL),
     ("area_report_lines", requests_plan.AREA_REPORT_LINES_SQL),
+    ("answer_seasonal_area_requests", requests_plan.ANSWER_SEASONAL_AREA_REQUESTS_SQL),
+    ("seasonal_area_week_profile", areas.SEASONAL_AREA_WEEK_PROFILE_SQL),
+    ("seasonal_route_report_lines", requests_plan.SEASONAL_ROUTE_REPORT_LINES_SQL),
+    ("seasonal_area_report_lines", requests_plan.SEASONAL_AREA_REPORT_LINES_SQL),
+    ("taxi_timeline", ingest.TAXI_TIMELINE_SQL),
 ]
 
 

@@ -515,3 +515,83 @@ PROFITABLE_AREAS_EVERY_WINDOW_SQL = (
     )
     + "SELECT * FROM ranked WHERE rank < 10"
 )
+
+
+def _clock_in(t: str, te: str, span_us: int) -> str:
+    return (
+        f"CASE WHEN {te} - {span_us} >= 0 THEN {t} BETWEEN {te} - {span_us} AND {te}"
+        f" ELSE {t} >= {te} - {span_us} + 86400000000 OR {t} <= {te} END"
+    )
+
+
+def _tier(ts: str, at: str) -> str:
+    gap = f"abs(epoch_us({ts}) - epoch_us({at}))"
+    day = "CAST(86400000000 AS BIGINT)"
+    return (
+        f"CASE WHEN {gap} < 7 * {day} THEN 1.0 WHEN {gap} < 14 * {day} THEN 0.75"
+        f" WHEN {gap} < 21 * {day} THEN 0.5 ELSE NULL END"
+    )
+
+
+def seasonal_areas_at_clock_anchors_sql(anchors_sql: str) -> str:
+    """Reference SQL: recurring-window top ten cells per (anchor, weekday) of ``anchors_sql``."""
+    return (
+        PREPARED_FARE_TRIPS_SQL
+        + f"""
+, anchors AS (SELECT anchor, weekday, epoch_us(anchor) % 86400000000 AS te FROM ({anchors_sql}))
+, base AS (
+  SELECT *, epoch_us(pickup_datetime) % 86400000000 AS tp, epoch_us(dropoff_datetime) % 86400000000 AS td
+  FROM prepared
+)
+, drops AS (
+  SELECT a.anchor, a.weekday, b.medallion, b.dropoff_datetime, b.dropoff_x, b.dropoff_y,
+         row_number() OVER (PARTITION BY a.anchor, a.weekday, b.medallion
+                            ORDER BY b.dropoff_datetime DESC, b.dropoff_x, b.dropoff_y) AS rn
+  FROM anchors a JOIN base b ON b.day_of_week = a.weekday AND {_clock_in("b.td", "a.te", 1800000000)}
+)
+, picks AS (
+  SELECT a.anchor, a.weekday, b.medallion, max(b.pickup_datetime) AS last_pickup
+  FROM anchors a JOIN base b ON b.day_of_week = a.weekday AND {_clock_in("b.tp", "a.te", 1800000000)}
+  GROUP BY ALL
+)
+, free AS (
+  SELECT d.*, {_tier("d.dropoff_datetime", "d.anchor")} AS w8
+  FROM drops d LEFT JOIN picks p USING (anchor, weekday, medallion)
+  WHERE d.rn = 1 AND (p.last_pickup IS NULL OR p.last_pickup <= d.dropoff_datetime)
+)
+, supply AS (
+  SELECT anchor, weekday, dropoff_x AS cell_x, dropoff_y AS cell_y, count(*) AS free_count, avg(w8) AS supply_weight
+  FROM free GROUP BY ALL
+)
+, revenue AS (
+  SELECT a.anchor, a.weekday, b.pickup_x AS cell_x, b.pickup_y AS cell_y,
+         CAST(sum(b.fare_amount) AS DOUBLE) / nullif(count(b.fare_amount), 0) AS mean_fare,
+         CAST(sum(b.tip_amount) AS DOUBLE) / nullif(count(b.tip_amount), 0) AS mean_tip,
+         avg({_tier("b.dropoff_datetime", "a.anchor")}) AS revenue_weight
+  FROM anchors a JOIN base b ON b.day_of_week = a.weekday AND {_clock_in("b.td", "a.te", 900000000)}
+  GROUP BY ALL
+)
+, scored AS (
+  SELECT r.anchor, r.weekday, r.cell_x, r.cell_y, (r.mean_fare + r.mean_tip) * r.revenue_weight AS revenue,
+         CAST(round(CAST(s.free_count AS DOUBLE) * s.supply_weight) AS BIGINT) AS free_taxis
+  FROM revenue r LEFT JOIN supply s USING (anchor, weekday, cell_x, cell_y)
+)
+, ranked AS (
+  SELECT anchor, weekday,
+         CAST(row_number() OVER (PARTITION BY anchor, weekday
+              ORDER BY revenue / nullif(CAST(free_taxis AS DOUBLE), 0) DESC NULLS LAST, cell_x, cell_y) - 1 AS INTEGER)
+           AS rank, cell_x, cell_y, revenue, free_taxis, revenue / nullif(CAST(free_taxis AS DOUBLE), 0) AS score
+  FROM scored
+)
+"""
+    )
+
+
+# Every weekday and every half hour of the day, anchored on 2013-01-22.
+SEASONAL_AREA_WEEK_PROFILE_SQL = seasonal_areas_at_clock_anchors_sql(
+    "SELECT TIMESTAMP '2013-01-22 00:00:00' + h * INTERVAL 30 MINUTE AS anchor, CAST(w AS INTEGER) AS weekday"
+    " FROM range(48) AS t(h), range(7) AS u(w)"
+) + """
+SELECT weekday, strftime(anchor, '%H:%M') AS clock, rank, cell_x, cell_y, revenue, free_taxis, score
+FROM ranked WHERE rank < 10
+"""

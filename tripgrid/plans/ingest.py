@@ -280,3 +280,16 @@ def ingest_files(
     prepared = prepare_trips(read_fare_trips(spark, paths, format="csv", header=header), grid)
     write_prepared(prepared, out, mode)
     return read_prepared(spark, out).select(*PREPARED_FARE_SCHEMA.fieldNames())
+
+
+# Each taxi's prepared trips numbered from its latest pickup backwards.
+TAXI_TIMELINE_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + """
+SELECT medallion,
+       CAST(row_number() OVER (PARTITION BY medallion ORDER BY pickup_datetime DESC, dropoff_datetime DESC,
+                               pickup_x, pickup_y, dropoff_x, dropoff_y) AS INTEGER) AS seq,
+       pickup_datetime, dropoff_datetime, pickup_x, pickup_y, dropoff_x, dropoff_y
+FROM prepared
+"""
+)

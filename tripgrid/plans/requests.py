@@ -20,6 +20,7 @@ from tripgrid.plans.areas import (
     areas_at_anchors_sql,
     profitable_areas_at_anchors,
     seasonal_areas_at_anchors,
+    seasonal_areas_at_clock_anchors_sql,
 )
 from tripgrid.plans.routes import (
     RANKED_ROUTE_COLUMNS,
@@ -345,3 +346,57 @@ AREA_REPORT_LINES_SQL = (
 SELECT q.request_id, l.line FROM ({ROUTE_REQUEST_ANCHORS_SQL}) q JOIN lines l USING (anchor)
 """
 )
+
+ANSWER_SEASONAL_AREA_REQUESTS_SQL = (
+    seasonal_areas_at_clock_anchors_sql(
+        f"SELECT DISTINCT anchor, weekday FROM ({SEASONAL_REQUEST_ANCHORS_SQL})"
+        " WHERE anchor IS NOT NULL AND weekday IS NOT NULL"
+    )
+    + f"""
+SELECT q.request_id, k.rank, k.cell_x, k.cell_y, k.revenue, k.free_taxis, k.score
+FROM (SELECT request_id, anchor, weekday FROM ({SEASONAL_REQUEST_ANCHORS_SQL})) q
+JOIN ranked k USING (anchor, weekday)
+WHERE k.rank < 10
+"""
+)
+
+SEASONAL_ROUTE_REPORT_LINES_SQL = (
+    seasonal_routes_at_clock_anchors_sql(
+        f"SELECT DISTINCT month_anchor AS anchor, weekday FROM ({SEASONAL_REQUEST_ANCHORS_SQL})"
+        " WHERE month_anchor IS NOT NULL AND weekday IS NOT NULL"
+    )
+    + f"""
+, lines AS (
+  SELECT a.anchor, a.weekday,
+         strftime(a.anchor - INTERVAL 30 MINUTE, '%H:%M:%S') || ', ' || strftime(a.anchor, '%H:%M:%S') || ', '
+           || coalesce(string_agg(
+              k.rank || ': (' || k.pickup_x || ', ' || k.pickup_y || ') (' || k.dropoff_x || ', ' || k.dropoff_y || '), ',
+              '' ORDER BY k.rank), '') AS line
+  FROM anchors a LEFT JOIN (SELECT * FROM ranked WHERE rank < 10) k USING (anchor, weekday)
+  GROUP BY a.anchor, a.weekday
+)
+SELECT q.request_id, l.line
+FROM (SELECT request_id, month_anchor AS anchor, weekday FROM ({SEASONAL_REQUEST_ANCHORS_SQL})) q
+JOIN lines l USING (anchor, weekday)
+"""
+)
+
+SEASONAL_AREA_REPORT_LINES_SQL = (
+    seasonal_areas_at_clock_anchors_sql(
+        f"SELECT DISTINCT anchor, weekday FROM ({SEASONAL_REQUEST_ANCHORS_SQL})"
+        " WHERE anchor IS NOT NULL AND weekday IS NOT NULL"
+    )
+    + f"""
+, lines AS (
+  SELECT a.anchor, a.weekday,
+         strftime(a.anchor - INTERVAL 30 MINUTE, '%Y-%m-%d %H:%M:%S') || ', ' || strftime(a.anchor, '%Y-%m-%d %H:%M:%S')
+           || ', ' || coalesce(string_agg(k.rank || ': (' || k.cell_y || ', ' || k.cell_x || ') ', '' ORDER BY k.rank), '')
+           AS line
+  FROM anchors a LEFT JOIN (SELECT * FROM ranked WHERE rank < 10) k USING (anchor, weekday)
+  GROUP BY a.anchor, a.weekday
+)
+SELECT q.request_id, l.line
+FROM (SELECT request_id, anchor, weekday FROM ({SEASONAL_REQUEST_ANCHORS_SQL})) q
+JOIN lines l USING (anchor, weekday)
+"""
+)
