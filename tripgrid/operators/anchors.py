@@ -99,15 +99,17 @@ def clock_arc(first: Column, second: Column | None, length: int) -> tuple[Column
     if second is None:
         return first, first + F.lit(length)
     day = F.lit(MICROS_PER_DAY)
+    span = F.lit(length)
     ahead = F.pmod(second - first, day)  # how far the second time is after the first
-    second_later = ahead <= F.lit(length)
-    first_later = day - ahead <= F.lit(length)
-    # Positions unwrapped around the first time, then shifted back into one day.
-    start = F.when(second_later, first + ahead).when(first_later, first)
-    end = F.when(second_later, first + F.lit(length)).when(first_later, first - (day - ahead) + F.lit(length))
-    shift = F.when(start >= day, day).otherwise(F.lit(0))
+    second_later = ahead <= span
+    fits = second_later | (ahead >= day - span)
+    # Positions unwrapped around the first time ...
+    start = first + F.when(second_later, ahead).otherwise(F.lit(0))
+    end = first + span + F.when(second_later, F.lit(0)).otherwise(ahead - day)
+    # ... then shifted back into one day (only a later second time can pass midnight).
+    shift = F.when(second_later & (first + ahead >= day), day).otherwise(F.lit(0))
     # Empty arc (no window holds both): start after end.
-    return F.coalesce(start - shift, F.lit(1)), F.coalesce(end - shift, F.lit(0))
+    return F.when(fits, start - shift).otherwise(F.lit(1)), F.when(fits, end - shift).otherwise(F.lit(0))
 
 
 def pair_with_clock_grid(rows: DataFrame, start: Column, end: Column, step: int, name: str = "clock") -> DataFrame:
@@ -120,19 +122,29 @@ def pair_with_clock_grid(rows: DataFrame, start: Column, end: Column, step: int,
 
 
 def pair_with_clock_anchors(
-    rows: DataFrame, start: Column, end: Column, anchors: DataFrame, span: int, broadcast: bool | None = None
+    rows: DataFrame,
+    start: Column,
+    end: Column,
+    anchors: DataFrame,
+    span: int,
+    broadcast: bool | None = None,
+    on: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rows paired with every anchor whose ``clock`` (micros of day) is in the arc.
 
     The arc may run past midnight; an anchor matches at ``clock`` or at
     ``clock + day``. Equi-join on a wrapped bucket of width ``span`` (the
-    longest arc), then the exact test.
+    longest arc) and on the columns ``on`` present in both sides (such as a
+    weekday), then the exact test.
     """
     if MICROS_PER_DAY % span:
         raise ValueError("span must divide a day")
     buckets = MICROS_PER_DAY // span
-    r = rows.withColumns({"_s": start, "_e": end}).where(F.col("_s") <= F.col("_e"))
-    r = r.withColumn("_b", floor_div(F.col("_s"), span))
+    # No prefilter on the arc: an empty arc matches no anchor anyway, and a
+    # filter here would be pushed into the scan with the arc inlined. The
+    # bucket is non-nullable, so no null check on it is inferred either.
+    r = rows.withColumns({"_s": start, "_e": end})
+    r = r.withColumn("_b", F.coalesce(floor_div(F.col("_s"), span), F.lit(0).cast("bigint")))
     a = anchors.withColumn(
         "_b",
         F.explode(
@@ -147,4 +159,4 @@ def pair_with_clock_anchors(
     inside = ((c >= F.col("_s")) & (c <= F.col("_e"))) | (
         (c + F.lit(MICROS_PER_DAY) >= F.col("_s")) & (c + F.lit(MICROS_PER_DAY) <= F.col("_e"))
     )
-    return r.join(a, "_b").where(inside).drop("_s", "_e", "_b")
+    return r.join(a, ["_b", *on]).where(inside).drop("_s", "_e", "_b")

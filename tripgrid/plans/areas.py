@@ -19,7 +19,7 @@ from tripgrid.operators.anchors import (
 )
 from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seasonal_components
 from tripgrid.operators.fleet import drop_and_pick_events, free_taxis, latest_positions, with_activity_flags
-from tripgrid.operators.joins import has_at_most
+from tripgrid.operators.joins import has_at_most, spread
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import on_weekday, trailing_window
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
@@ -174,7 +174,7 @@ def profitable_areas_every_window(
     f, l, s = to_micros(first), to_micros(last), to_micros(step)
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount"]
-    rows = trips.select(*cols)
+    rows = spread(trips.select(*cols))
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
     sw, rw = _span(supply_window), _span(revenue_window)
     drops = pair_with_grid(rows, d, d + F.lit(sw - 1), f, l, s)
@@ -194,7 +194,7 @@ def profitable_areas_at_anchors(
     """``profitable_areas`` for every distinct ``anchor`` of a table, in one pass."""
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount"]
-    rows = trips.select(*cols)
+    rows = spread(trips.select(*cols))
     a = anchors.select("anchor")
     small = has_at_most(a, MAX_BROADCAST_ANCHORS)
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
@@ -227,15 +227,16 @@ def seasonal_areas_at_anchors(
     """
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount", "day_of_week"]
-    rows = trips.select(*cols)
+    # The weekday tested is the pickup's own, so it joins as a key.
+    rows = spread(trips.select(*cols)).withColumnRenamed("day_of_week", "weekday")
     keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
     sw, rw = _span(supply_window), _span(revenue_window)
     td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
-    same_day = F.col("day_of_week") == F.col("weekday")
     small = has_at_most(keyed, MAX_BROADCAST_ANCHORS)
-    drops = pair_with_clock_anchors(rows, *clock_arc(td, None, sw), keyed, sw, small).where(same_day)
-    picks = pair_with_clock_anchors(rows, *clock_arc(tp, None, sw), keyed, sw, small).where(same_day)
-    revenue_rows = pair_with_clock_anchors(rows, *clock_arc(td, None, rw), keyed, rw, small).where(same_day)
+    on = ("weekday",)
+    drops = pair_with_clock_anchors(rows, *clock_arc(td, None, sw), keyed, sw, small, on)
+    picks = pair_with_clock_anchors(rows, *clock_arc(tp, None, sw), keyed, sw, small, on)
+    revenue_rows = pair_with_clock_anchors(rows, *clock_arc(td, None, rw), keyed, rw, small, on)
     by = ["anchor", "weekday"]
     scores = _seasonal_scores_paired(drops, picks, revenue_rows, by, seasonal).select(*by, *AREA_COLUMNS)
     return top_k(scores, area_order(), k, by).select(*by, *RANKED_AREA_COLUMNS)
@@ -258,7 +259,7 @@ def seasonal_area_week_profile(
     """
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount", "day_of_week"]
-    rows = trips.select(*cols).withColumnRenamed("day_of_week", "weekday")
+    rows = spread(trips.select(*cols)).withColumnRenamed("day_of_week", "weekday")
     sw, rw, st = _span(supply_window), _span(revenue_window), to_micros(step)
     td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
     base = F.lit(to_micros(day))
