@@ -111,3 +111,29 @@ def test_csv_files_ingest_and_sql_view(spark, sf0001, tmp_path):
     assert_same_rows(stored.collect(), run_sql(sf0001, ingest.INGEST_FARE_TRIPS_SQL), "csv ingest")
     n = query_trips_sql(stored, "SELECT count(*) AS n FROM trips WHERE day_of_week = 1").first().n
     assert n == stored.where("day_of_week = 1").count()
+
+
+def test_csv_lines_route_ranking_equals_table_version(spark, sf001, tmp_path):
+    from tripgrid.plans import routes
+    from tripgrid.plans.common import trip_lines
+    from tripgrid.sources.lines import FIELDS
+
+    lines = trip_lines(spark, sf001)
+    # Raw text fields written back as headerless CSV, then read with the fixed schema.
+    lines.orderBy("source_file", "line_no").select(*FIELDS).write.option("header", "false").option(
+        "nullValue", None).option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false").csv(str(tmp_path / "csv"))
+    from_csv = routes.frequent_routes_from_csv(spark, str(tmp_path / "csv"), clean=True).collect()
+    assert_same_rows(from_csv, jobs.frequent_routes_plain(spark, sf001).collect(), "csv routes")
+
+
+def test_report_of_ranked_rows(spark, sf001):
+    from tripgrid.plans import routes
+
+    trips = prepared_fare_trips(spark, sf001)
+    ranked = routes.frequent_routes_every_window(trips)
+    lines = requests.route_report(ranked).collect()
+    assert len(lines) == ranked.select("anchor").distinct().count()
+    one = [r.line for r in lines if r.anchor.hour == 9 and r.anchor.minute == 30 and r.anchor.day == 1
+           and r.anchor.month == 1]
+    assert one and one[0].startswith("2013-01-01 09:00:00, 2013-01-01 09:30:00, 0: (")

@@ -30,6 +30,9 @@ from tripgrid.plans.common import (
     trip_lines,
     use_wall_clock,
 )
+from tripgrid.operators.fleet import taxi_timeline as numbered_timeline
+from tripgrid.operators.prepare import prepare_plain_trips
+from tripgrid.sources.lines import parse_trip_lines
 from tripgrid.sources.readers import table_path
 from tripgrid.sources.writers import append_text, write_table
 
@@ -81,9 +84,6 @@ def seasonal_frequent_routes_plain(
 
 def frequent_routes_from_lines(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT, k: int = TOP_K):
     """``frequent_routes`` straight from raw lines: parsed, gridded, never cleaned."""
-    from tripgrid.operators.prepare import prepare_plain_trips
-    from tripgrid.sources.lines import parse_trip_lines
-
     trips = prepare_plain_trips(parse_trip_lines(trip_lines(spark, tables_dir)), clean=False)
     return routes.frequent_routes(trips, at, k=k)
 
@@ -298,9 +298,7 @@ def seasonal_area_report_lines(spark: SparkSession, tables_dir: str, out: str |
 
 def taxi_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each taxi's prepared trips numbered from its latest pickup backwards."""
-    from tripgrid.operators.fleet import taxi_timeline as numbered
-
-    return numbered(prepared_fare_trips(spark, tables_dir))
+    return numbered_timeline(prepared_fare_trips(spark, tables_dir))
 
 
 def ingest_restart_after_stop(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -197,6 +197,24 @@ def _lines(anchors: DataFrame, ranked: DataFrame, keys: list[str], entry: Column
     return joined.select(*keys, F.concat(start, F.lit(", "), end, F.lit(", "), body).alias("line"))
 
 
+def route_report(ranked: DataFrame, clock_only: bool = False, keys: tuple[str, ...] = ("anchor",)) -> DataFrame:
+    """One report line per anchor of ranked routes (columns ``keys``, rank, route).
+
+    Entries read ``rank: (pickup_x, pickup_y) (dropoff_x, dropoff_y), ``; the
+    bounds are ``anchor - 30 min`` and ``anchor`` (times of day only with
+    ``clock_only``). Anchors without rows are not listed; use the request
+    jobs to report those too.
+    """
+    anchors = ranked.select(*keys).distinct()
+    return _lines(anchors, ranked, list(keys), _route_entry(), clock_only)
+
+
+def area_report(ranked: DataFrame, keys: tuple[str, ...] = ("anchor",)) -> DataFrame:
+    """One report line per anchor of ranked cells, cells printed as (y, x)."""
+    anchors = ranked.select(*keys).distinct()
+    return _lines(anchors, ranked, list(keys), _area_entry(), clock_only=False)
+
+
 def _small_lines(anchors: DataFrame, lines: DataFrame) -> DataFrame:
     # One line per distinct anchor.
     return F.broadcast(lines) if has_at_most(anchors, MAX_BROADCAST_ANSWERS) else lines

@@ -25,10 +25,12 @@ from tripgrid.operators.anchors import (
     pair_with_grid,
 )
 from tripgrid.operators.joins import has_at_most, spread
+from tripgrid.operators.prepare import prepare_plain_trips
 from tripgrid.operators.ranking import ROUTE, route_order, top_k
 from tripgrid.operators.routes import ROUTE_COLUMNS, route_counts, weighted_route_counts
 from tripgrid.operators.windows import completed_within, in_recurring_window
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
+from tripgrid.sources.readers import read_plain_trips
 from tripgrid.plans.common import (
     DEFAULT_AT,
     DEFAULT_FIRST_ANCHOR,
@@ -81,6 +83,19 @@ def seasonal_frequent_routes(
     return top_k(counts, route_order(), k).select(*RANKED_ROUTE_COLUMNS)
 
 
+def frequent_routes_from_csv(
+    spark, paths: str | list[str], at: str | datetime = DEFAULT_AT, clean: bool = False, k: int = TOP_K,
+    header: bool = False,
+) -> DataFrame:
+    """``frequent_routes`` straight from raw 13-column CSV files, in one plan.
+
+    Without ``clean`` no cleaning rule or grid box applies: rows with null
+    cells form their own routes, as the one-file script does.
+    """
+    trips = prepare_plain_trips(read_plain_trips(spark, paths, header=header), clean=clean)
+    return frequent_routes(trips, at, k=k)
+
+
 def _completion_interval(window: timedelta) -> tuple[Column, Column]:
     """Anchors whose closed window holds both pickup and drop-off."""
     p, d = micros("pickup_datetime"), micros("dropoff_datetime")
