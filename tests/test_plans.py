@@ -56,3 +56,19 @@ def test_stored_table_is_pruned_by_pickup_date(spark, sf0001, tmp_path):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(pickup_date" in plan and "2013-01-01" in plan
     assert df.collect() == jobs.frequent_routes(spark, sf0001).collect()
+
+
+def test_recurring_window_prunes_stored_dates_by_weekday(spark, sf0001, tmp_path):
+    from tripgrid.plans import areas, routes
+    from tripgrid.sources.readers import read_prepared
+
+    out = str(tmp_path / "prepared")
+    jobs.ingest_fare_trips(spark, sf0001, out)
+    stored = read_prepared(spark, out)
+    for df, same in (
+        (routes.seasonal_frequent_routes(stored), jobs.seasonal_frequent_routes(spark, sf0001)),
+        (areas.seasonal_profitable_areas(stored), jobs.seasonal_profitable_areas(spark, sf0001)),
+    ):
+        plan = _plan(df)
+        assert "PartitionFilters: [" in plan and "weekday(pickup_date" in plan
+        assert df.collect() == same.collect()

@@ -81,3 +81,9 @@ def shared_folder(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run."""
     return f"{shared_folder(spark)}/tripgrid/{purpose}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point reliable checkpoints at the shared folder when none is set yet."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/tripgrid-checkpoints")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.plans.common import shared_folder
+from tripgrid.plans.common import ensure_checkpoint_dir
 
 DAMPING = 0.85
 TOLERANCE = 1e-12
@@ -80,9 +80,7 @@ def cell_flow_rank(
     ends with a checkpoint to the shared folder (cutting the lineage) and one
     small aggregate for the largest change of the block's last step.
     """
-    spark = trips.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/tripgrid-checkpoints")
+    ensure_checkpoint_dir(trips.sparkSession)
     edges, nodes = trip_graph(trips)
     nodes = nodes.checkpoint()
     n = nodes.count()

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import time_of_day
+from tripgrid.plans.common import ensure_checkpoint_dir
 from tripgrid.plans.routes import clock_label
 
 SLOT_MICROS = 30 * 60 * 1_000_000
@@ -80,6 +81,7 @@ def slot_shares(counts: DataFrame) -> DataFrame:
 
 def _weekly(trips: DataFrame) -> tuple[list[date], DataFrame]:
     """Complete weeks and the counts of those weeks, stored once for reuse."""
+    ensure_checkpoint_dir(trips.sparkSession)
     weeks = complete_weeks(trips)
     counts = weekly_slot_counts(trips).where(F.col("week").isin(weeks)) if weeks else None
     return weeks, (counts.checkpoint() if counts is not None else None)
