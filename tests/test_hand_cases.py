@@ -135,3 +135,51 @@ def test_effective_supply_rounds_half_up_and_ignores_null_weights(spark):
     df = spark.createDataFrame([(1, 0.5), (2, 1.0)], "n bigint, w double")
     got = [r.s for r in df.select(effective_supply(F.col("n"), F.col("w")).alias("s")).collect()]
     assert got == [1, 2]
+
+
+def test_route_request_parsing(spark):
+    from tripgrid.plans.requests import parse_route_requests
+
+    # Made-up requests covering accepted and rejected spellings.
+    rows = [
+        (1, "2013-01-01", "09:45", datetime(2013, 1, 1, 9, 45)),
+        (2, "2013-1-5", " 9:05", datetime(2013, 1, 5, 9, 5)),
+        (3, "2013-01-01", "9:45 ", None),
+        (4, "2013-01-01", "24:00", None),
+        (5, "2013-02-30", "10:00", None),
+        (6, "05/01/2013", "10:00", None),
+        (7, " 2013-01-01", "10:00", None),
+        (8, None, "10:00", None),
+        (9, "2013-01-01", "", None),
+        (10, "2012-02-29", "23:59", datetime(2012, 2, 29, 23, 59)),
+    ]
+    df = spark.createDataFrame([r[:3] for r in rows], "request_id long, request_date string, request_time string")
+    got = {r.request_id: (r.anchor, r.reason) for r in parse_route_requests(df).collect()}
+    for request_id, _, _, anchor in rows:
+        assert got[request_id][0] == anchor, request_id
+        assert (got[request_id][1] is None) == (anchor is not None), request_id
+
+
+def test_seasonal_request_parsing(spark):
+    from tripgrid.plans.requests import parse_seasonal_requests
+
+    # Made-up requests: names in any case, accents optional, blanks and
+    # decomposed accents rejected, day checked only for the dated anchor.
+    rows = [
+        (1, 2013, "Enero", 22, "MARTES", "09:45", 1, datetime(2013, 1, 1, 9, 45), datetime(2013, 1, 22, 9, 45)),
+        (2, 2013, "febrero", 30, "miércoles", "10:00", 2, datetime(2013, 2, 1, 10), None),
+        (3, 2013, "marzo", 2, "MIERCOLES", "10:00", 2, datetime(2013, 3, 1, 10), datetime(2013, 3, 2, 10)),
+        (4, 2013, "marzo", 2, "mie\u0301rcoles", "10:00", None, datetime(2013, 3, 1, 10), datetime(2013, 3, 2, 10)),
+        (5, 2013, " enero", 2, "sábado", "10:00", 5, None, None),
+        (6, None, "enero", 2, "sabado", "10:00", 5, None, None),
+        (7, 2013, "enero", None, "domingo", "7:30", 6, datetime(2013, 1, 1, 7, 30), None),
+        (8, 2013, "mar", 2, "lunes", "10:00", 0, None, None),
+    ]
+    df = spark.createDataFrame(
+        [r[:6] for r in rows],
+        "request_id long, year int, month_name string, day int, weekday_name string, request_time string",
+    )
+    got = {r.request_id: r for r in parse_seasonal_requests(df).collect()}
+    for request_id, *_, weekday, month_anchor, anchor in rows:
+        r = got[request_id]
+        assert (r.weekday, r.month_anchor, r.anchor) == (weekday, month_anchor, anchor), request_id
