@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from tripgrid.functions.clock import in_clock_window, in_trailing_window, micros, time_of_day, to_micros
 from tripgrid.operators.anchors import (
     MAX_BROADCAST_ANCHORS,
-    clock_arc,
     pair_with_anchors,
     pair_with_clock_anchors,
     pair_with_clock_grid,
     pair_with_grid,
 )
 from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seasonal_components
-from tripgrid.operators.fleet import drop_and_pick_events, free_taxis, latest_positions, with_activity_flags
+from tripgrid.operators.fleet import free_taxis, latest_positions, with_activity_flags
 from tripgrid.operators.joins import has_at_most, spread
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import on_weekday, trailing_window
@@ -149,10 +148,27 @@ def _span(window: timedelta) -> int:
     return to_micros(window)
 
 
-def _recent_scores_paired(drops, picks, revenue_rows, by: list[str]) -> DataFrame:
-    events = drop_and_pick_events(drops, picks, [*by, "medallion"])
-    status = latest_positions(events, F.col("_is_drop"), F.col("_is_pick"), [*by, "medallion"])
-    return recent_scores(free_taxis(status), revenue_rows, by)
+def _tagged_events(rows: DataFrame, first: Column, second: Column, supply: int, revenue: int) -> DataFrame:
+    """Each trip as three tagged events with the interval of anchors that see it.
+
+    kind 'drop' (drop-off in the supply window), 'pick' (pickup in the supply
+    window) and 'rev' (drop-off in the revenue window). ``first`` and
+    ``second`` are the drop-off and pickup positions (instants or clock
+    times); intervals are ``[t, t + window)`` as closed ``[lo, hi]``. One
+    pairing step then serves the taxi state and the revenue alike.
+    """
+    def ev(kind: str, t: Column, width: int) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), t.alias("lo"), (t + F.lit(width)).alias("hi"))
+
+    events = F.array(ev("drop", first, supply - 1), ev("pick", second, supply - 1), ev("rev", first, revenue - 1))
+    return rows.select("*", F.explode(events).alias("_ev")).select("*", "_ev.*").drop("_ev")
+
+
+def _split(paired: DataFrame, by: list[str]):
+    """(free taxis, revenue rows) from tagged, anchor-paired events."""
+    kind = F.col("kind")
+    status = latest_positions(paired, kind == F.lit("drop"), kind == F.lit("pick"), [*by, "medallion"])
+    return free_taxis(status), paired.where(kind == F.lit("rev"))
 
 
 def profitable_areas_every_window(
@@ -176,11 +192,10 @@ def profitable_areas_every_window(
             "fare_amount", "tip_amount"]
     rows = spread(trips.select(*cols))
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
-    sw, rw = _span(supply_window), _span(revenue_window)
-    drops = pair_with_grid(rows, d, d + F.lit(sw - 1), f, l, s)
-    picks = pair_with_grid(rows, p, p + F.lit(sw - 1), f, l, s)
-    revenue_rows = pair_with_grid(rows, d, d + F.lit(rw - 1), f, l, s)
-    scores = _recent_scores_paired(drops, picks, revenue_rows, ["anchor"])
+    events = _tagged_events(rows, d, p, _span(supply_window), _span(revenue_window))
+    paired = pair_with_grid(events, F.col("lo"), F.col("hi"), f, l, s)
+    free, revenue_rows = _split(paired, ["anchor"])
+    scores = recent_scores(free, revenue_rows, ["anchor"])
     return top_k(scores, area_order(), k, ["anchor"]).select("anchor", *RANKED_AREA_COLUMNS)
 
 
@@ -199,17 +214,16 @@ def profitable_areas_at_anchors(
     small = has_at_most(a, MAX_BROADCAST_ANCHORS)
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
     sw, rw = _span(supply_window), _span(revenue_window)
-    drops = pair_with_anchors(rows, d, d + F.lit(sw - 1), a, sw, small)
-    picks = pair_with_anchors(rows, p, p + F.lit(sw - 1), a, sw, small)
-    revenue_rows = pair_with_anchors(rows, d, d + F.lit(rw - 1), a, rw, small)
-    scores = _recent_scores_paired(drops, picks, revenue_rows, ["anchor"])
+    events = _tagged_events(rows, d, p, sw, rw)
+    paired = pair_with_anchors(events, F.col("lo"), F.col("hi"), a, max(sw, rw), small)
+    free, revenue_rows = _split(paired, ["anchor"])
+    scores = recent_scores(free, revenue_rows, ["anchor"])
     return top_k(scores, area_order(), k, ["anchor"]).select("anchor", *RANKED_AREA_COLUMNS)
 
 
-def _seasonal_scores_paired(drops, picks, revenue_rows, by: list[str], seasonal: Seasonal) -> DataFrame:
-    events = drop_and_pick_events(drops, picks, [*by, "medallion"])
-    status = latest_positions(events, F.col("_is_drop"), F.col("_is_pick"), [*by, "medallion"])
-    return seasonal_components(free_taxis(status), revenue_rows, F.col("anchor"), seasonal, by)
+def _seasonal_scores_paired(paired: DataFrame, by: list[str], seasonal: Seasonal) -> DataFrame:
+    free, revenue_rows = _split(paired, by)
+    return seasonal_components(free, revenue_rows, F.col("anchor"), seasonal, by)
 
 
 def seasonal_areas_at_anchors(
@@ -231,14 +245,11 @@ def seasonal_areas_at_anchors(
     rows = spread(trips.select(*cols)).withColumnRenamed("day_of_week", "weekday")
     keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
     sw, rw = _span(supply_window), _span(revenue_window)
-    td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
     small = has_at_most(keyed, MAX_BROADCAST_ANCHORS)
-    on = ("weekday",)
-    drops = pair_with_clock_anchors(rows, *clock_arc(td, None, sw), keyed, sw, small, on)
-    picks = pair_with_clock_anchors(rows, *clock_arc(tp, None, sw), keyed, sw, small, on)
-    revenue_rows = pair_with_clock_anchors(rows, *clock_arc(td, None, rw), keyed, rw, small, on)
+    events = _tagged_events(rows, time_of_day("dropoff_datetime"), time_of_day("pickup_datetime"), sw + 1, rw + 1)
+    paired = pair_with_clock_anchors(events, F.col("lo"), F.col("hi"), keyed, max(sw, rw), small, ("weekday",))
     by = ["anchor", "weekday"]
-    scores = _seasonal_scores_paired(drops, picks, revenue_rows, by, seasonal).select(*by, *AREA_COLUMNS)
+    scores = _seasonal_scores_paired(paired, by, seasonal).select(*by, *AREA_COLUMNS)
     return top_k(scores, area_order(), k, by).select(*by, *RANKED_AREA_COLUMNS)
 
 
@@ -261,18 +272,11 @@ def seasonal_area_week_profile(
             "fare_amount", "tip_amount", "day_of_week"]
     rows = spread(trips.select(*cols)).withColumnRenamed("day_of_week", "weekday")
     sw, rw, st = _span(supply_window), _span(revenue_window), to_micros(step)
-    td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
-    base = F.lit(to_micros(day))
-
-    def paired(arc):
-        out = pair_with_clock_grid(rows, *arc, st, "clock")
-        return out.withColumn("anchor", F.timestamp_micros(base + F.col("clock")))
-
-    drops = paired(clock_arc(td, None, sw))
-    picks = paired(clock_arc(tp, None, sw))
-    revenue_rows = paired(clock_arc(td, None, rw))
+    events = _tagged_events(rows, time_of_day("dropoff_datetime"), time_of_day("pickup_datetime"), sw + 1, rw + 1)
+    paired = pair_with_clock_grid(events, F.col("lo"), F.col("hi"), st, "clock")
+    paired = paired.withColumn("anchor", F.timestamp_micros(F.lit(to_micros(day)) + F.col("clock")))
     by = ["weekday", "clock", "anchor"]
-    scores = _seasonal_scores_paired(drops, picks, revenue_rows, by, seasonal).select(*by, *AREA_COLUMNS)
+    scores = _seasonal_scores_paired(paired, by, seasonal).select(*by, *AREA_COLUMNS)
     ranked = top_k(scores, area_order(), k, by)
     return ranked.select("weekday", clock_label(F.col("clock")).alias("clock"), *RANKED_AREA_COLUMNS)
 
