@@ -72,7 +72,7 @@ def free_taxis(status: DataFrame) -> DataFrame:
     return status.where(~occupied(status))
 
 
-def with_activity_flags(status: DataFrame, at: Column) -> DataFrame:
+def taxi_activity_flags(status: DataFrame, at: Column) -> DataFrame:
     """Add ``occupied`` and ``in_use`` (last pickup strictly before ``at``)."""
     return status.withColumns(
         {

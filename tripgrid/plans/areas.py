@@ -17,7 +17,7 @@ from tripgrid.operators.anchors import (
     pair_with_grid,
 )
 from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seasonal_components
-from tripgrid.operators.fleet import free_taxis, latest_positions, with_activity_flags
+from tripgrid.operators.fleet import free_taxis, latest_positions, taxi_activity_flags
 from tripgrid.operators.joins import has_at_most, spread
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import on_weekday, trailing_window
@@ -56,7 +56,7 @@ def taxi_status(trips: DataFrame, at: str | datetime | Column = DEFAULT_AT, wind
 
 def taxi_status_at(trips: DataFrame, at: str | datetime | Column = DEFAULT_AT, window: timedelta = HALF_HOUR):
     """``taxi_status`` with ``occupied`` and ``in_use`` flags."""
-    return with_activity_flags(taxi_status(trips, at, window), as_instant(at))
+    return taxi_activity_flags(taxi_status(trips, at, window), as_instant(at))
 
 
 def free_taxis_per_cell_at(

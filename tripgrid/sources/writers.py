@@ -27,10 +27,11 @@ def write_prepared(trips: DataFrame, path: str, mode: str = "error", partitions:
     """
     spark = trips.sparkSession
     use_micros_timestamps(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = trips.repartitionByRange(n, "pickup_date", "pickup_datetime").sortWithinPartitions(
-        "pickup_date", "pickup_datetime"
-    )
+    keys = ("pickup_date", "pickup_datetime")
+    # Without an explicit count, adaptive execution sizes the write tasks to
+    # the data (up to spark.sql.shuffle.partitions ranges).
+    ranged = trips.repartitionByRange(partitions, *keys) if partitions else trips.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     ordered.write.mode(mode).option("compression", "snappy").partitionBy("pickup_date").parquet(path)
 
 
