@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DROP = "struct<t:timestamp,nx:bigint,ny:bigint>"
-
 
 def _drop_struct() -> Column:
     # Negated cells: the max picks the latest time, then the smallest x and y.
