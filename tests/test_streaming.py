@@ -100,15 +100,23 @@ def test_status_and_rule_counts_with_restart(spark, odd, arriving, tmp_path):
     assert_same_rows(streaming.rule_counts_table(spark, out).collect(), counts.collect(), "rule counts")
 
 
-def test_live_rankings_equal_batch_replay(spark, sf0001, arriving, tmp_path):
+@pytest.mark.parametrize("compact_every", [streaming.COMPACT_EVERY, 1])
+def test_live_rankings_equal_batch_replay(spark, sf0001, arriving, tmp_path, compact_every):
     folder, add = arriving(sf0001, "fare_trips", parts=3)
     out = str(tmp_path / "out")
+
+    def run():
+        stream = streaming.fare_trip_stream(spark, folder, files_per_batch=1)
+        streaming.start_live_routes(stream, out, compact_every=compact_every).awaitTermination()
+        stream = streaming.fare_trip_stream(spark, folder, files_per_batch=1)
+        streaming.start_live_areas(stream, out, compact_every=compact_every).awaitTermination()
+
     add(1)
-    streaming.start_live_routes(streaming.fare_trip_stream(spark, folder, files_per_batch=1), out).awaitTermination()
-    streaming.start_live_areas(streaming.fare_trip_stream(spark, folder, files_per_batch=1), out).awaitTermination()
+    run()
     add(2)
-    streaming.start_live_routes(streaming.fare_trip_stream(spark, folder, files_per_batch=1), out).awaitTermination()
-    streaming.start_live_areas(streaming.fare_trip_stream(spark, folder, files_per_batch=1), out).awaitTermination()
+    run()
+    if compact_every == 1:
+        assert os.path.isdir(os.path.join(out, "route_counts", "_compacted", "upto=2"))
 
     trips = prepared_fare_trips(spark, sf0001)
     first, last = streaming.LIVE_FIRST_ANCHOR, streaming.LIVE_LAST_ANCHOR

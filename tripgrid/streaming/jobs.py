@@ -45,13 +45,15 @@ from tripgrid.operators.ranking import ROUTE, area_order, route_order, top_k
 from tripgrid.operators.routes import route_counts
 from tripgrid.sources.lines import parse_trip_lines
 from tripgrid.sources.schemas import FARE_TRIP_SCHEMA, TRIP_LINE_SCHEMA
-from tripgrid.streaming.logs import latest_batch_rows, latest_per_key, read_log, write_batch
+from tripgrid.streaming.logs import compact, latest_batch_rows, latest_per_key, read_current, read_log, write_batch
 
 FIVE_MINUTES = timedelta(minutes=5)
 HALF_HOUR = timedelta(minutes=30)
 QUARTER_HOUR = timedelta(minutes=15)
 LIVE_FIRST_ANCHOR = "2013-01-01 00:05:00"
 LIVE_LAST_ANCHOR = "2013-04-01 00:00:00"
+# Live-ranking logs are folded into a snapshot every this many batches.
+COMPACT_EVERY = 50
 
 
 # --- sources -----------------------------------------------------------------------
@@ -265,7 +267,15 @@ def _touched(partial: DataFrame) -> DataFrame:
     return F.broadcast(partial.select("anchor").distinct())
 
 
-def _route_batch(out: str, first: int, last: int, step: int, window: timedelta, k: int):
+def _merge_route_counts(log: DataFrame) -> DataFrame:
+    return log.groupBy("anchor", *ROUTE).agg(F.sum("frequency").alias("frequency"))
+
+
+def _newest_rankings(log: DataFrame) -> DataFrame:
+    return latest_batch_rows(log, "anchor")
+
+
+def _route_batch(out: str, first: int, last: int, step: int, window: timedelta, k: int, compact_every: int):
     counts_root, ranks_root = f"{out}/route_counts", f"{out}/route_rankings"
     span = to_micros(window)
 
@@ -276,9 +286,11 @@ def _route_batch(out: str, first: int, last: int, step: int, window: timedelta,
         paired = pair_with_grid(rows, F.greatest(p, d), F.least(p, d) + F.lit(span), first, last, step)
         write_batch(route_counts(paired, ["anchor"]), counts_root, batch_id)
         mine = read_log(spark, counts_root, ROUTE_PARTIAL_SCHEMA).where(F.col("batch_id") == batch_id)
-        log = read_log(spark, counts_root, ROUTE_PARTIAL_SCHEMA).join(_touched(mine), "anchor")
-        merged = log.groupBy("anchor", *ROUTE).agg(F.sum("frequency").alias("frequency"))
-        write_batch(top_k(merged, route_order(), k, ["anchor"]), ranks_root, batch_id)
+        log = read_current(spark, counts_root, ROUTE_PARTIAL_SCHEMA).join(_touched(mine), "anchor")
+        write_batch(top_k(_merge_route_counts(log), route_order(), k, ["anchor"]), ranks_root, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, counts_root, ROUTE_PARTIAL_SCHEMA, _merge_route_counts, batch_id)
+            compact(spark, ranks_root, RANKED_ROUTE_SCHEMA, _newest_rankings, batch_id)
 
     return run
 
@@ -293,10 +305,11 @@ def start_live_routes(
     window: timedelta = HALF_HOUR,
     k: int = 10,
     grid: Grid = NYC_GRID,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Live top-k routes for every anchor on the step grid, re-ranked as trips arrive."""
     prepared = prepare_trips(stream, grid)
-    run = _route_batch(out, to_micros(first), to_micros(last), to_micros(step), window, k)
+    run = _route_batch(out, to_micros(first), to_micros(last), to_micros(step), window, k, compact_every)
     return _trigger(
         prepared.writeStream.option("checkpointLocation", f"{out}/_checkpoints/routes").foreachBatch(run), once
     ).start()
@@ -304,11 +317,24 @@ def start_live_routes(
 
 def live_route_rankings(spark: SparkSession, out: str) -> DataFrame:
     """The latest emitted ranking of every anchor."""
-    log = read_log(spark, f"{out}/route_rankings", RANKED_ROUTE_SCHEMA)
+    log = read_current(spark, f"{out}/route_rankings", RANKED_ROUTE_SCHEMA)
     return latest_batch_rows(log, "anchor").select(*RANKED_ROUTE_SCHEMA.fieldNames())
 
 
-def _area_batch(out: str, first: int, last: int, step: int, supply: timedelta, revenue: timedelta, k: int):
+def _merge_taxi_partials(log: DataFrame) -> DataFrame:
+    return log.groupBy("anchor", "medallion").agg(F.max("_d").alias("_d"), F.max("last_pickup").alias("last_pickup"))
+
+
+def _merge_revenue_partials(log: DataFrame) -> DataFrame:
+    return log.groupBy("anchor", "cell_x", "cell_y").agg(
+        F.sum("_fs").cast("decimal(20,2)").alias("_fs"), F.sum("_fc").alias("_fc"),
+        F.sum("_ts").cast("decimal(20,2)").alias("_ts"), F.sum("_tc").alias("_tc"),
+    )
+
+
+def _area_batch(
+    out: str, first: int, last: int, step: int, supply: timedelta, revenue: timedelta, k: int, compact_every: int
+):
     status_root, revenue_root, ranks_root = f"{out}/taxi_partials", f"{out}/revenue_partials", f"{out}/area_rankings"
     sw, rw = to_micros(supply), to_micros(revenue)
 
@@ -336,14 +362,18 @@ def _area_batch(out: str, first: int, last: int, step: int, supply: timedelta, r
         )
         write_batch(status_part, status_root, batch_id)
         write_batch(revenue_part, revenue_root, batch_id)
-        s_log = read_log(spark, status_root, STATUS_PARTIAL_SCHEMA)
-        r_log = read_log(spark, revenue_root, REVENUE_PARTIAL_SCHEMA)
+        s_log = read_current(spark, status_root, STATUS_PARTIAL_SCHEMA)
+        r_log = read_current(spark, revenue_root, REVENUE_PARTIAL_SCHEMA)
         touched = F.broadcast(
             s_log.where(F.col("batch_id") == batch_id).select("anchor")
             .union(r_log.where(F.col("batch_id") == batch_id).select("anchor"))
             .distinct()
         )
         write_batch(_rank_areas(s_log.join(touched, "anchor"), r_log.join(touched, "anchor"), k), ranks_root, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, status_root, STATUS_PARTIAL_SCHEMA, _merge_taxi_partials, batch_id)
+            compact(spark, revenue_root, REVENUE_PARTIAL_SCHEMA, _merge_revenue_partials, batch_id)
+            compact(spark, ranks_root, RANKED_AREA_SCHEMA, _newest_rankings, batch_id)
 
     return run
 
@@ -385,11 +415,12 @@ def start_live_areas(
     revenue_window: timedelta = QUARTER_HOUR,
     k: int = 10,
     grid: Grid = NYC_GRID,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Live top-k profitable cells per anchor, with per-taxi state kept as partial maxima."""
     prepared = prepare_trips(stream, grid)
     run = _area_batch(
-        out, to_micros(first), to_micros(last), to_micros(step), supply_window, revenue_window, k
+        out, to_micros(first), to_micros(last), to_micros(step), supply_window, revenue_window, k, compact_every
     )
     return _trigger(
         prepared.writeStream.option("checkpointLocation", f"{out}/_checkpoints/areas").foreachBatch(run), once
@@ -398,5 +429,5 @@ def start_live_areas(
 
 def live_area_rankings(spark: SparkSession, out: str) -> DataFrame:
     """The latest emitted area ranking of every anchor."""
-    log = read_log(spark, f"{out}/area_rankings", RANKED_AREA_SCHEMA)
+    log = read_current(spark, f"{out}/area_rankings", RANKED_AREA_SCHEMA)
     return latest_batch_rows(log, "anchor").select(*RANKED_AREA_SCHEMA.fieldNames())

@@ -5,6 +5,12 @@ writes its rows to a staging folder and publishes it by one rename as
 ``<root>/batch_id=<n>``; a batch whose folder already exists was published
 by an earlier attempt and is skipped. Readers of ``<root>`` see whole batches
 only (folders starting with ``_`` are ignored by Spark's file readers).
+
+Logs of mergeable partials are compacted now and then: the batches up to
+``n`` are folded into one snapshot ``<root>/_compacted/upto=<n>``, published
+the same way. Readers take the newest snapshot plus the batches after it,
+which Spark prunes by the ``batch_id`` folder names, so the work per read
+stays bounded by the live data rather than by the history of batches.
 """
 
 from __future__ import annotations
@@ -15,16 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tripgrid.sources.writers import path_exists, publish, remove_folder, use_micros_timestamps
+from collections.abc import Callable
+
+from tripgrid.sources.writers import list_folders, path_exists, publish, remove_folder, use_micros_timestamps
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Publish one micro-batch's rows as ``<root>/batch_id=<batch_id>``, once."""
+    _publish_once(df, root, f"{root.rstrip('/')}/batch_id={batch_id}", str(batch_id))
+
+
+def _publish_once(df: DataFrame, root: str, final: str, tag: str) -> None:
     spark = df.sparkSession
-    final = f"{root.rstrip('/')}/batch_id={batch_id}"
     if path_exists(spark, final):
         return
-    staging = f"{root.rstrip('/')}/_staging/{batch_id}-{uuid.uuid4().hex}"
+    staging = f"{root.rstrip('/')}/_staging/{tag}-{uuid.uuid4().hex}"
     use_micros_timestamps(spark)
     df.write.mode("error").parquet(staging)
     if not publish(spark, staging, final):
@@ -55,3 +66,35 @@ def latest_batch_rows(log: DataFrame, key: str) -> DataFrame:
     newest = log.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, [key, "batch_id"]).drop("batch_id")
 
+
+
+def _snapshots(root: str) -> str:
+    return f"{root.rstrip('/')}/_compacted"
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Highest batch id folded into a published snapshot, if any."""
+    ids = [int(n.split("=", 1)[1]) for n in list_folders(spark, _snapshots(root)) if n.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The newest snapshot (as batch ``upto``) plus every batch published after it."""
+    upto = latest_snapshot(spark, root)
+    log = read_log(spark, root, schema)
+    if upto is None:
+        return log
+    snap = spark.read.schema(schema).parquet(f"{_snapshots(root)}/upto={upto}")
+    return snap.withColumn("batch_id", F.lit(upto)).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+
+
+def compact(
+    spark: SparkSession, root: str, schema: StructType, merge: Callable[[DataFrame], DataFrame], upto: int
+) -> None:
+    """Fold everything up to batch ``upto`` into one snapshot, published once.
+
+    ``merge`` turns rows with ``batch_id`` into merged rows of ``schema``
+    (sums of counts, maxima of states, the newest ranking per anchor).
+    """
+    merged = merge(read_current(spark, root, schema).where(F.col("batch_id") <= F.lit(upto)))
+    _publish_once(merged.select(*schema.fieldNames()), root, f"{_snapshots(root)}/upto={upto}", f"upto-{upto}")
