@@ -65,3 +65,28 @@ def test_many_anchor_job_matches_reference_sql(spark, request, folder, name, sql
     expected = run_sql(tables_dir, sql)
     assert_same_rows(actual, expected, f"{name}@{folder}")
     assert actual, f"{name} returned no rows"
+
+
+LINE_AND_STREAM_CASES = [
+    ("ingest_plain_trip_lines", ingest.INGEST_PLAIN_TRIP_LINES_SQL),
+    ("ingest_restart_after_stop", ingest.INGEST_PLAIN_TRIP_LINES_SQL),
+    ("frequent_routes_plain", routes.FREQUENT_ROUTES_PLAIN_SQL),
+    ("frequent_routes_from_lines", routes.FREQUENT_ROUTES_FROM_LINES_SQL),
+    ("stream_ingest_fare_trips", ingest.INGEST_FARE_TRIPS_SQL),
+    ("stream_ingest_trip_lines", ingest.STREAM_INGEST_TRIP_LINES_SQL),
+    ("stream_rejected_trip_counts", ingest.STREAM_REJECTED_TRIP_COUNTS_SQL),
+    ("stream_taxi_status_upsert", ingest.STREAM_TAXI_STATUS_UPSERT_SQL),
+    ("stream_frequent_routes", routes.STREAM_FREQUENT_ROUTES_SQL),
+    ("stream_profitable_areas", areas.STREAM_PROFITABLE_AREAS_SQL),
+    ("rejected_trip_lines", ingest.REJECTED_TRIP_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name,sql", LINE_AND_STREAM_CASES, ids=[c[0] for c in LINE_AND_STREAM_CASES])
+def test_line_and_stream_jobs_match_reference_sql(spark, request, folder, name, sql):
+    tables_dir = request.getfixturevalue(folder)
+    actual = getattr(jobs, name)(spark, tables_dir).collect()
+    expected = run_sql(tables_dir, sql)
+    assert_same_rows(actual, expected, f"{name}@{folder}")
+    assert actual, f"{name} returned no rows"

@@ -600,3 +600,12 @@ SEASONAL_AREA_WEEK_PROFILE_SQL = seasonal_areas_at_clock_anchors_sql(
 SELECT weekday, strftime(anchor, '%H:%M') AS clock, rank, cell_x, cell_y, revenue, free_taxis, score
 FROM ranked WHERE rank < 10
 """
+
+
+STREAM_PROFITABLE_AREAS_SQL = (
+    areas_at_anchors_sql(
+        "SELECT unnest(generate_series(TIMESTAMP '2013-01-01 00:05:00', TIMESTAMP '2013-04-01 00:00:00',"
+        " INTERVAL 5 MINUTE)) AS anchor"
+    )
+    + "SELECT * FROM ranked WHERE rank < 10"
+)

@@ -293,3 +293,129 @@ SELECT medallion,
 FROM prepared
 """
 )
+
+
+# Raw trip lines parsed strictly: text fields empty -> null; datetimes only as
+# yyyy-MM-dd HH:mm:ss; integers as plain digits; decimals in BigDecimal syntax.
+_TS = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') " \
+      "THEN TRY_STRPTIME({c}, '%Y-%m-%d %H:%M:%S') END"
+_INT = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+_DEC = "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') " \
+       "THEN TRY_CAST({c} AS DECIMAL({p},{s})) END"
+
+PARSED_TRIP_LINES_SQL = f"""
+WITH parsed AS (
+  SELECT source_file, line_no,
+    nullif(medallion, '') AS medallion, nullif(hack_license, '') AS hack_license,
+    nullif(vendor_id, '') AS vendor_id, nullif(rate_code, '') AS rate_code,
+    nullif(store_and_fwd_flag, '') AS store_and_fwd_flag,
+    {_TS.format(c="pickup_datetime")} AS pickup_datetime,
+    {_TS.format(c="dropoff_datetime")} AS dropoff_datetime,
+    {_INT.format(c="trip_time_in_secs")} AS trip_time_in_secs,
+    {_DEC.format(c="trip_distance", p=10, s=2)} AS trip_distance,
+    {_DEC.format(c="pickup_longitude", p=18, s=14)} AS pickup_longitude,
+    {_DEC.format(c="pickup_latitude", p=18, s=14)} AS pickup_latitude,
+    {_DEC.format(c="dropoff_longitude", p=18, s=14)} AS dropoff_longitude,
+    {_DEC.format(c="dropoff_latitude", p=18, s=14)} AS dropoff_latitude
+  FROM plain_trip_lines
+),
+gridded AS (
+  SELECT *,
+    CAST(floor(abs(-74.916578e0 - CAST(pickup_longitude AS DOUBLE)) / 0.005986e0) + 1 AS BIGINT) AS pickup_x,
+    CAST(floor((41.477182778e0 - CAST(pickup_latitude AS DOUBLE)) / 0.004491556e0) + 1 AS BIGINT) AS pickup_y,
+    CAST(floor(abs(-74.916578e0 - CAST(dropoff_longitude AS DOUBLE)) / 0.005986e0) + 1 AS BIGINT) AS dropoff_x,
+    CAST(floor((41.477182778e0 - CAST(dropoff_latitude AS DOUBLE)) / 0.004491556e0) + 1 AS BIGINT) AS dropoff_y,
+    CAST(isodow(pickup_datetime) - 1 AS INTEGER) AS day_of_week,
+    CAST(pickup_datetime AS DATE) AS pickup_date
+  FROM parsed
+),
+prepared AS (
+  SELECT * FROM gridded
+  WHERE medallion IS NOT NULL AND medallion <> ''
+    AND hack_license IS NOT NULL AND hack_license <> ''
+    AND pickup_datetime <> dropoff_datetime
+    AND trip_time_in_secs > 0
+    AND pickup_longitude <> dropoff_longitude
+    AND pickup_latitude <> dropoff_latitude
+    AND pickup_longitude BETWEEN -74.916578 AND -73.120778
+    AND dropoff_longitude BETWEEN -74.916578 AND -73.120778
+    AND pickup_latitude BETWEEN 40.129715978 AND 41.477182778
+    AND dropoff_latitude BETWEEN 40.129715978 AND 41.477182778
+)
+"""
+
+INGEST_PLAIN_TRIP_LINES_SQL = PARSED_TRIP_LINES_SQL + "SELECT * FROM prepared"
+
+STREAM_INGEST_TRIP_LINES_SQL = PARSED_TRIP_LINES_SQL + """
+SELECT source_file, line_no, medallion, hack_license, pickup_datetime, dropoff_datetime,
+       pickup_x, pickup_y, dropoff_x, dropoff_y, day_of_week, pickup_date
+FROM prepared
+"""
+
+# Rule counts per pickup hour over the raw fare trips.
+STREAM_REJECTED_TRIP_COUNTS_SQL = f"""
+WITH raw AS (
+  SELECT * REPLACE (timezone('UTC', pickup_datetime) AS pickup_datetime,
+                    timezone('UTC', dropoff_datetime) AS dropoff_datetime)
+  FROM fare_trips
+),
+judged AS (SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, {_RULES_SQL} AS failed_rules FROM raw)
+SELECT pickup_hour, rule, CAST(count(*) AS BIGINT) AS rows
+FROM judged, unnest(failed_rules) AS t(rule)
+GROUP BY ALL
+"""
+
+# Final state of the taxi status table: latest drop-off (ties by cell) and pickup per taxi.
+STREAM_TAXI_STATUS_UPSERT_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + """
+, drops AS (
+  SELECT medallion, dropoff_datetime, dropoff_x, dropoff_y,
+         row_number() OVER (PARTITION BY medallion ORDER BY dropoff_datetime DESC, dropoff_x, dropoff_y) AS rn
+  FROM prepared
+)
+, picks AS (SELECT medallion, max(pickup_datetime) AS last_pickup FROM prepared GROUP BY medallion)
+SELECT d.medallion, d.dropoff_datetime AS last_dropoff, d.dropoff_x, d.dropoff_y, p.last_pickup,
+       coalesce(p.last_pickup > d.dropoff_datetime, false) AS occupied
+FROM drops d JOIN picks p USING (medallion)
+WHERE d.rn = 1
+"""
+)
+
+
+_LINE_FIELDS = (
+    "medallion", "hack_license", "vendor_id", "rate_code", "store_and_fwd_flag", "pickup_datetime",
+    "dropoff_datetime", "trip_time_in_secs", "trip_distance", "pickup_longitude", "pickup_latitude",
+    "dropoff_longitude", "dropoff_latitude",
+)
+_TYPED_LINE_FIELDS = _LINE_FIELDS[5:]
+
+# Dropped lines with their reasons: header and unparseable flags first, then
+# every plain cleaning rule broken by the parsed values.
+REJECTED_TRIP_LINES_SQL = PARSED_TRIP_LINES_SQL + f"""
+, flags AS (
+  SELECT l.source_file, l.line_no,
+    {" AND ".join(f"coalesce(l.{c} = '{c}', false)" for c in _LINE_FIELDS)} AS is_header,
+    {" OR ".join(f"(l.{c} IS NOT NULL AND l.{c} <> '' AND g.{c} IS NULL)" for c in _TYPED_LINE_FIELDS)}
+      AS unparseable,
+    list_filter([
+      CASE WHEN coalesce(g.medallion IS NOT NULL AND g.medallion <> '', false) THEN NULL ELSE 'medallion' END,
+      CASE WHEN coalesce(g.hack_license IS NOT NULL AND g.hack_license <> '', false) THEN NULL ELSE 'hack_license' END,
+      CASE WHEN coalesce(g.pickup_datetime <> g.dropoff_datetime, false) THEN NULL ELSE 'same_time' END,
+      CASE WHEN coalesce(g.trip_time_in_secs > 0, false) THEN NULL ELSE 'duration' END,
+      CASE WHEN coalesce(g.pickup_longitude <> g.dropoff_longitude, false) THEN NULL ELSE 'same_longitude' END,
+      CASE WHEN coalesce(g.pickup_latitude <> g.dropoff_latitude, false) THEN NULL ELSE 'same_latitude' END,
+      CASE WHEN coalesce(g.pickup_longitude BETWEEN -74.916578 AND -73.120778
+                         AND g.dropoff_longitude BETWEEN -74.916578 AND -73.120778
+                         AND g.pickup_latitude BETWEEN 40.129715978 AND 41.477182778
+                         AND g.dropoff_latitude BETWEEN 40.129715978 AND 41.477182778, false)
+           THEN NULL ELSE 'outside_grid' END
+    ], lambda x: x IS NOT NULL) AS broken
+  FROM plain_trip_lines l JOIN gridded g USING (source_file, line_no)
+)
+SELECT source_file, line_no,
+       list_concat(list_filter([CASE WHEN is_header THEN 'header' END, CASE WHEN unparseable THEN 'unparseable' END],
+                               lambda x: x IS NOT NULL), broken) AS failed_rules
+FROM flags
+WHERE len(broken) > 0
+"""

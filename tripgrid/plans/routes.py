@@ -29,7 +29,7 @@ from tripgrid.operators.prepare import prepare_plain_trips
 from tripgrid.operators.ranking import ROUTE, route_order, top_k
 from tripgrid.operators.routes import ROUTE_COLUMNS, route_counts, weighted_route_counts
 from tripgrid.operators.windows import completed_within, in_recurring_window
-from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
+from tripgrid.plans.ingest import PARSED_TRIP_LINES_SQL, PREPARED_FARE_TRIPS_SQL
 from tripgrid.sources.readers import read_plain_trips
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -367,3 +367,49 @@ SEASONAL_ROUTE_WEEK_PROFILE_SQL = seasonal_routes_at_clock_anchors_sql(WEEK_OF_H
 SELECT weekday, strftime(anchor, '%H:%M') AS clock, rank, pickup_x, pickup_y, dropoff_x, dropoff_y, frequency
 FROM ranked WHERE rank < 10
 """
+
+
+def _plain_routes_sql(body: str) -> str:
+    return PARSED_TRIP_LINES_SQL + body
+
+
+FREQUENT_ROUTES_PLAIN_SQL = _plain_routes_sql(
+    """
+, counts AS (
+  SELECT pickup_x, pickup_y, dropoff_x, dropoff_y, CAST(count(*) AS BIGINT) AS frequency
+  FROM prepared
+  WHERE pickup_datetime BETWEEN TIMESTAMP '2013-01-01 09:15:00' AND TIMESTAMP '2013-01-01 09:45:00'
+    AND dropoff_datetime BETWEEN TIMESTAMP '2013-01-01 09:15:00' AND TIMESTAMP '2013-01-01 09:45:00'
+  GROUP BY ALL
+)
+"""
+    + _ROUTE_RANK_SQL
+)
+
+# Routes straight from the raw lines: no cleaning, null cells are their own
+# routes and sort first.
+FREQUENT_ROUTES_FROM_LINES_SQL = _plain_routes_sql(
+    """
+, counts AS (
+  SELECT pickup_x, pickup_y, dropoff_x, dropoff_y, CAST(count(*) AS BIGINT) AS frequency
+  FROM gridded
+  WHERE pickup_datetime BETWEEN TIMESTAMP '2013-01-01 09:15:00' AND TIMESTAMP '2013-01-01 09:45:00'
+    AND dropoff_datetime BETWEEN TIMESTAMP '2013-01-01 09:15:00' AND TIMESTAMP '2013-01-01 09:45:00'
+  GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, pickup_x NULLS FIRST, pickup_y NULLS FIRST,
+                               dropoff_x NULLS FIRST, dropoff_y NULLS FIRST) - 1 AS INTEGER) AS rank,
+       pickup_x, pickup_y, dropoff_x, dropoff_y, frequency
+FROM counts
+ORDER BY rank
+LIMIT 10
+"""
+)
+
+# Every five-minute anchor from 2013-01-01 00:05 to 2013-04-01 00:00.
+EVERY_FIVE_MINUTES_SQL = (
+    "SELECT unnest(generate_series(TIMESTAMP '2013-01-01 00:05:00', TIMESTAMP '2013-04-01 00:00:00',"
+    " INTERVAL 5 MINUTE)) AS anchor"
+)
+
+STREAM_FREQUENT_ROUTES_SQL = routes_at_anchors_sql(EVERY_FIVE_MINUTES_SQL) + "SELECT * FROM ranked WHERE rank < 10"
