@@ -71,6 +71,7 @@ LINE_AND_STREAM_CASES = [
     ("ingest_plain_trip_lines", ingest.INGEST_PLAIN_TRIP_LINES_SQL),
     ("ingest_restart_after_stop", ingest.INGEST_PLAIN_TRIP_LINES_SQL),
     ("frequent_routes_plain", routes.FREQUENT_ROUTES_PLAIN_SQL),
+    ("seasonal_frequent_routes_plain", routes.SEASONAL_FREQUENT_ROUTES_PLAIN_SQL),
     ("frequent_routes_from_lines", routes.FREQUENT_ROUTES_FROM_LINES_SQL),
     ("stream_ingest_fare_trips", ingest.INGEST_FARE_TRIPS_SQL),
     ("stream_ingest_trip_lines", ingest.STREAM_INGEST_TRIP_LINES_SQL),

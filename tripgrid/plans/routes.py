@@ -236,9 +236,9 @@ ROUTE_COUNTS_AT_SQL = (
 FREQUENT_ROUTES_SQL = ROUTE_COUNTS_AT_SQL + _ROUTE_RANK_SQL
 
 
-def _seasonal_routes_sql(clock_filter: str) -> str:
+def _seasonal_routes_sql(clock_filter: str, prepared_sql: str = PREPARED_FARE_TRIPS_SQL) -> str:
     return (
-        PREPARED_FARE_TRIPS_SQL
+        prepared_sql
         + f"""
 , params AS (SELECT TIMESTAMP '2013-01-01 11:00:00' AS t, 1 AS w, CAST(1800000000 AS BIGINT) AS span)
 , clocked AS (
@@ -413,3 +413,15 @@ EVERY_FIVE_MINUTES_SQL = (
 )
 
 STREAM_FREQUENT_ROUTES_SQL = routes_at_anchors_sql(EVERY_FIVE_MINUTES_SQL) + "SELECT * FROM ranked WHERE rank < 10"
+
+
+SEASONAL_FREQUENT_ROUTES_PLAIN_SQL = _seasonal_routes_sql(
+    """
+    CASE WHEN te - span >= 0
+         THEN tp BETWEEN te - span AND te AND td BETWEEN te - span AND te
+         ELSE (tp >= te - span + 86400000000 OR tp <= te) AND (td >= te - span + 86400000000 OR td <= te)
+    END
+    AND (day_of_week + CASE WHEN tp > te THEN 1 ELSE 0 END) % 7 = w
+""",
+    PARSED_TRIP_LINES_SQL,
+)
