@@ -4,6 +4,7 @@ the forecast's held-out accuracy."""
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tripgrid.plans import flow, forecast, jobs, sketches
@@ -40,12 +41,14 @@ def test_fare_quantiles_rank_error(spark, sf001):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
-def test_heavy_hitters_bounds(spark, sf001):
-    trips = prepared_fare_trips(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0001", "sf001"])
+def test_heavy_hitters_bounds(spark, request, folder):
+    trips = prepared_fare_trips(spark, request.getfixturevalue(folder))
     n = trips.count()
     got = {tuple(r)[:4]: r.est_trips for r in sketches.route_heavy_hitters(trips).collect()}
     exact = {tuple(r)[:4]: r["count"] for r in trips.groupBy("pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
              .count().collect()}
+    assert got or folder == "sf001"
     for route, c in exact.items():
         if c >= 0.001 * n:
             assert abs(got[route] - c) <= 0.0001 * n
