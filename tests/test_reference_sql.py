@@ -26,6 +26,7 @@ CASES = [
     ("rejected_fare_trips", ingest.REJECTED_FARE_TRIPS_SQL),
     ("cleaning_summary", ingest.CLEANING_SUMMARY_SQL),
     ("repeated_trip_rows", ingest.REPEATED_TRIP_ROWS_SQL),
+    ("meter_duration_mismatch", ingest.METER_DURATION_MISMATCH_SQL),
 ]
 
 

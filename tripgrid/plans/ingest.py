@@ -419,3 +419,40 @@ SELECT source_file, line_no,
 FROM flags
 WHERE len(broken) > 0
 """
+
+
+# Seconds of disagreement between the meter's duration and the trip's own
+# times above which a prepared trip is reported.
+DURATION_TOLERANCE_SECS = 60
+
+
+def meter_duration_mismatch(prepared: DataFrame, tolerance_secs: int = DURATION_TOLERANCE_SECS) -> DataFrame:
+    """Prepared trips whose meter duration disagrees with drop-off minus pickup.
+
+    Cleaning keeps drop-offs before pickups and meters that ran for days, so
+    this lists them for inspection: clock_secs is drop-off minus pickup in
+    whole seconds and gap_secs its difference from trip_time_in_secs. A
+    narrow filter, no shuffle. Seconds are truncated toward zero.
+    """
+    clock = (F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")) / F.lit(1_000_000)
+    return (
+        prepared.select(
+            "medallion", "pickup_datetime", "dropoff_datetime", "trip_time_in_secs",
+            clock.cast("bigint").alias("clock_secs"),
+        )
+        .withColumn("gap_secs", F.col("clock_secs") - F.col("trip_time_in_secs"))
+        .where(F.abs(F.col("gap_secs")) > F.lit(tolerance_secs))
+    )
+
+
+METER_DURATION_MISMATCH_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + """
+, clocked AS (
+  SELECT medallion, pickup_datetime, dropoff_datetime, trip_time_in_secs,
+         CAST(trunc((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1000000.0) AS BIGINT) AS clock_secs
+  FROM prepared
+)
+SELECT *, clock_secs - trip_time_in_secs AS gap_secs FROM clocked WHERE abs(clock_secs - trip_time_in_secs) > 60
+"""
+)

@@ -385,3 +385,8 @@ def cell_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def demand_forecast_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per pickup cell and half hour forecast for the week after the data."""
     return forecast.demand_forecast_by_cell(prepared_fare_trips(spark, tables_dir))
+
+
+def meter_duration_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared trips whose meter duration disagrees with their own times by over a minute."""
+    return ingest.meter_duration_mismatch(prepared_fare_trips(spark, tables_dir))
