@@ -264,6 +264,9 @@ RANKED_AREA_SCHEMA = StructType(
 
 
 def _touched(partial: DataFrame) -> DataFrame:
+    # Anchors lie on the grid first..last by step (25,920 five-minute anchors
+    # for the default quarter), so the set a batch touches is bounded by the
+    # parameters, not by the data.
     return F.broadcast(partial.select("anchor").distinct())
 
 
@@ -364,6 +367,7 @@ def _area_batch(
         write_batch(revenue_part, revenue_root, batch_id)
         s_log = read_current(spark, status_root, STATUS_PARTIAL_SCHEMA)
         r_log = read_current(spark, revenue_root, REVENUE_PARTIAL_SCHEMA)
+        # Bounded by the anchor grid, as in _touched.
         touched = F.broadcast(
             s_log.where(F.col("batch_id") == batch_id).select("anchor")
             .union(r_log.where(F.col("batch_id") == batch_id).select("anchor"))
