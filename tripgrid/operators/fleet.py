@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgrid.operators.joins import broadcast_if_small
+
+# Offsets tables up to this many rows are broadcast in the timeline numbering.
+MAX_OFFSET_ROWS = 2_000_000
+
 
 def _drop_struct() -> Column:
     # Negated cells: the max picks the latest time, then the smallest x and y.
@@ -91,7 +96,7 @@ def taxi_timeline(trips: DataFrame, partitions: int | None = None) -> DataFrame:
     id, so even identical rows spread), numbered by position inside each
     partition, and shifted by the number of the same taxi's rows in earlier
     partitions. The offsets table has at most one row per (taxi, partition)
-    a taxi spans.
+    a taxi spans. Needs a reliable checkpoint folder on the session.
     """
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y"]
     order = [
@@ -107,13 +112,19 @@ def taxi_timeline(trips: DataFrame, partitions: int | None = None) -> DataFrame:
     rows = trips.select(*cols).withColumn("_tb", F.monotonically_increasing_id())
     n = partitions or int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    pos = ranged.withColumn("_pos", F.monotonically_increasing_id()).withColumn(
-        "_pid", F.shiftright("_pos", 33)
+    # Stored once (reliable checkpoint): both the offsets and the numbering
+    # read the same positions, and the lineage back to the scan is cut.
+    pos = (
+        ranged.withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_pos", 33))
+        .checkpoint()
     )
     spans = pos.groupBy("medallion", "_pid").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("medallion").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = pos.join(offsets, ["medallion", "_pid"])
+    # One row per (taxi, partition) a taxi spans: broadcast when counted small,
+    # so the numbered rows are joined where they lie.
+    numbered = pos.join(broadcast_if_small(offsets, MAX_OFFSET_ROWS), ["medallion", "_pid"])
     return numbered.select(
         "medallion",
         (F.col("_pos") - F.col("_first") + F.col("_off") + 1).cast("int").alias("seq"),

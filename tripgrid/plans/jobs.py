@@ -22,6 +22,7 @@ from tripgrid.plans.common import (
     DEFAULT_SEASONAL_AT,
     DEFAULT_WEEKDAY,
     TOP_K,
+    ensure_checkpoint_dir,
     fare_trips,
     new_output_path,
     prepared_fare_trips,
@@ -298,6 +299,7 @@ def seasonal_area_report_lines(spark: SparkSession, tables_dir: str, out: str |
 
 def taxi_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each taxi's prepared trips numbered from its latest pickup backwards."""
+    ensure_checkpoint_dir(spark)
     return numbered_timeline(prepared_fare_trips(spark, tables_dir))
 
 
