@@ -148,27 +148,33 @@ def _span(window: timedelta) -> int:
     return to_micros(window)
 
 
-def _tagged_events(rows: DataFrame, first: Column, second: Column, supply: int, revenue: int) -> DataFrame:
-    """Each trip as three tagged events with the interval of anchors that see it.
+def _tagged_events(
+    rows: DataFrame, first: Column, second: Column, supply: int, revenue: int, kinds: tuple[str, ...]
+) -> DataFrame:
+    """Trips as tagged events with the interval of anchors that see them.
 
     kind 'drop' (drop-off in the supply window), 'pick' (pickup in the supply
-    window) and 'rev' (drop-off in the revenue window). ``first`` and
-    ``second`` are the drop-off and pickup positions (instants or clock
-    times); intervals are ``[t, t + window)`` as closed ``[lo, hi]``. One
-    pairing step then serves the taxi state and the revenue alike.
+    window) and 'rev' (drop-off in the revenue window); only ``kinds`` are
+    made. ``first`` and ``second`` are the drop-off and pickup positions
+    (instants or clock times); intervals are ``[t, t + window)`` as closed
+    ``[lo, hi]``. Drops and picks pair in one step for the taxi state.
     """
     def ev(kind: str, t: Column, width: int) -> Column:
         return F.struct(F.lit(kind).alias("kind"), t.alias("lo"), (t + F.lit(width)).alias("hi"))
 
-    events = F.array(ev("drop", first, supply - 1), ev("pick", second, supply - 1), ev("rev", first, revenue - 1))
+    made = {"drop": ev("drop", first, supply - 1), "pick": ev("pick", second, supply - 1),
+            "rev": ev("rev", first, revenue - 1)}
+    events = F.array(*[made[k] for k in kinds])
     return rows.select("*", F.explode(events).alias("_ev")).select("*", "_ev.*").drop("_ev")
 
 
-def _split(paired: DataFrame, by: list[str]):
-    """(free taxis, revenue rows) from tagged, anchor-paired events."""
+def _paired(rows: DataFrame, first: Column, second: Column, supply: int, revenue: int, pair, by: list[str]):
+    """(free taxis, revenue rows) for anchor keys ``by``; ``pair`` attaches anchors to events."""
+    status_events = pair(_tagged_events(rows, first, second, supply, revenue, ("drop", "pick")))
+    revenue_rows = pair(_tagged_events(rows, first, second, supply, revenue, ("rev",)))
     kind = F.col("kind")
-    status = latest_positions(paired, kind == F.lit("drop"), kind == F.lit("pick"), [*by, "medallion"])
-    return free_taxis(status), paired.where(kind == F.lit("rev"))
+    status = latest_positions(status_events, kind == F.lit("drop"), kind == F.lit("pick"), [*by, "medallion"])
+    return free_taxis(status), revenue_rows
 
 
 def profitable_areas_every_window(
@@ -192,9 +198,11 @@ def profitable_areas_every_window(
             "fare_amount", "tip_amount"]
     rows = spread(trips.select(*cols))
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
-    events = _tagged_events(rows, d, p, _span(supply_window), _span(revenue_window))
-    paired = pair_with_grid(events, F.col("lo"), F.col("hi"), f, l, s)
-    free, revenue_rows = _split(paired, ["anchor"])
+
+    def pair(events: DataFrame) -> DataFrame:
+        return pair_with_grid(events, F.col("lo"), F.col("hi"), f, l, s)
+
+    free, revenue_rows = _paired(rows, d, p, _span(supply_window), _span(revenue_window), pair, ["anchor"])
     scores = recent_scores(free, revenue_rows, ["anchor"])
     return top_k(scores, area_order(), k, ["anchor"]).select("anchor", *RANKED_AREA_COLUMNS)
 
@@ -214,15 +222,19 @@ def profitable_areas_at_anchors(
     small = has_at_most(a, MAX_BROADCAST_ANCHORS)
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
     sw, rw = _span(supply_window), _span(revenue_window)
-    events = _tagged_events(rows, d, p, sw, rw)
-    paired = pair_with_anchors(events, F.col("lo"), F.col("hi"), a, max(sw, rw), small)
-    free, revenue_rows = _split(paired, ["anchor"])
+
+    def pair(events: DataFrame) -> DataFrame:
+        return pair_with_anchors(events, F.col("lo"), F.col("hi"), a, max(sw, rw), small)
+
+    free, revenue_rows = _paired(rows, d, p, sw, rw, pair, ["anchor"])
     scores = recent_scores(free, revenue_rows, ["anchor"])
     return top_k(scores, area_order(), k, ["anchor"]).select("anchor", *RANKED_AREA_COLUMNS)
 
 
-def _seasonal_scores_paired(paired: DataFrame, by: list[str], seasonal: Seasonal) -> DataFrame:
-    free, revenue_rows = _split(paired, by)
+def _seasonal_scores(rows: DataFrame, sw: int, rw: int, pair, by: list[str], seasonal: Seasonal) -> DataFrame:
+    td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
+    # Clock windows are closed at both ends: [t, t + window].
+    free, revenue_rows = _paired(rows, td, tp, sw + 1, rw + 1, pair, by)
     return seasonal_components(free, revenue_rows, F.col("anchor"), seasonal, by)
 
 
@@ -246,10 +258,12 @@ def seasonal_areas_at_anchors(
     keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
     sw, rw = _span(supply_window), _span(revenue_window)
     small = has_at_most(keyed, MAX_BROADCAST_ANCHORS)
-    events = _tagged_events(rows, time_of_day("dropoff_datetime"), time_of_day("pickup_datetime"), sw + 1, rw + 1)
-    paired = pair_with_clock_anchors(events, F.col("lo"), F.col("hi"), keyed, max(sw, rw), small, ("weekday",))
+
+    def pair(events: DataFrame) -> DataFrame:
+        return pair_with_clock_anchors(events, F.col("lo"), F.col("hi"), keyed, max(sw, rw), small, ("weekday",))
+
     by = ["anchor", "weekday"]
-    scores = _seasonal_scores_paired(paired, by, seasonal).select(*by, *AREA_COLUMNS)
+    scores = _seasonal_scores(rows, sw, rw, pair, by, seasonal).select(*by, *AREA_COLUMNS)
     return top_k(scores, area_order(), k, by).select(*by, *RANKED_AREA_COLUMNS)
 
 
@@ -272,11 +286,13 @@ def seasonal_area_week_profile(
             "fare_amount", "tip_amount", "day_of_week"]
     rows = spread(trips.select(*cols)).withColumnRenamed("day_of_week", "weekday")
     sw, rw, st = _span(supply_window), _span(revenue_window), to_micros(step)
-    events = _tagged_events(rows, time_of_day("dropoff_datetime"), time_of_day("pickup_datetime"), sw + 1, rw + 1)
-    paired = pair_with_clock_grid(events, F.col("lo"), F.col("hi"), st, "clock")
-    paired = paired.withColumn("anchor", F.timestamp_micros(F.lit(to_micros(day)) + F.col("clock")))
+
+    def pair(events: DataFrame) -> DataFrame:
+        paired = pair_with_clock_grid(events, F.col("lo"), F.col("hi"), st, "clock")
+        return paired.withColumn("anchor", F.timestamp_micros(F.lit(to_micros(day)) + F.col("clock")))
+
     by = ["weekday", "clock", "anchor"]
-    scores = _seasonal_scores_paired(paired, by, seasonal).select(*by, *AREA_COLUMNS)
+    scores = _seasonal_scores(rows, sw, rw, pair, by, seasonal).select(*by, *AREA_COLUMNS)
     ranked = top_k(scores, area_order(), k, by)
     return ranked.select("weekday", clock_label(F.col("clock")).alias("clock"), *RANKED_AREA_COLUMNS)
 
