@@ -66,7 +66,7 @@ def cell_flow_rank(
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
     max_steps: int = MAX_STEPS,
-    steps_per_job: int = 10,
+    steps_per_job: int = 20,
 ) -> DataFrame:
     """Stationary flow share per cell (sums to 1), iterated until no share moves more than ``tolerance``.
 
