@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.helpers import assert_same_rows, run_sql
 from tripgrid.plans import areas, ingest, jobs, requests
 from tripgrid.plans.common import prepared_fare_trips, request_table
@@ -137,3 +139,13 @@ def test_report_of_ranked_rows(spark, sf001):
     one = [r.line for r in lines if r.anchor.hour == 9 and r.anchor.minute == 30 and r.anchor.day == 1
            and r.anchor.month == 1]
     assert one and one[0].startswith("2013-01-01 09:00:00, 2013-01-01 09:30:00, 0: (")
+
+
+def test_ingest_refuses_to_overwrite_unless_asked(spark, sf0001, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    out = str(tmp_path / "prepared")
+    first = jobs.ingest_fare_trips(spark, sf0001, out).count()
+    with pytest.raises(AnalysisException):
+        jobs.ingest_fare_trips(spark, sf0001, out)
+    assert jobs.ingest_fare_trips(spark, sf0001, out, mode="overwrite").count() == first
