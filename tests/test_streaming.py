@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tripgrid.functions.rules import FARE_RULES, broken_rules
 from tripgrid.operators.fleet import latest_positions
+from tripgrid.operators.prepare import rejected_lines
 from tripgrid.plans import areas, routes
-from tripgrid.plans.common import fare_trips, prepared_fare_trips, prepared_plain_trips
+from tripgrid.plans.common import fare_trips, prepared_fare_trips, prepared_plain_trips, trip_lines
+from tripgrid.sources.lines import parse_trip_lines
 from tripgrid.streaming import jobs as streaming
 
 FIVE = timedelta(minutes=5)
@@ -75,6 +77,9 @@ def test_line_ingest_stream_with_restart(spark, odd, arriving, tmp_path):
     stored = streaming.ingest_trip_line_stream(spark, folder, out, files_per_batch=1)
     expected = prepared_plain_trips(spark, odd).select(*streaming.STREAMED_LINE_COLUMNS)
     assert_same_rows(stored.collect(), expected.collect(), "stream lines")
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("source_file", "line_no", "failed_rules")
+    batch = rejected_lines(parse_trip_lines(trip_lines(spark, odd), keep_flags=True))
+    assert_same_rows(quarantined.collect(), batch.collect(), "stream quarantine")
 
 
 def test_status_and_rule_counts_with_restart(spark, odd, arriving, tmp_path):
