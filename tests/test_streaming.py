@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tripgrid.functions.rules import FARE_RULES, broken_rules
 from tripgrid.operators.fleet import latest_positions
-from tripgrid.operators.prepare import rejected_lines
+from tripgrid.operators.prepare import rejected_lines, rejected_trips
 from tripgrid.plans import areas, routes
 from tripgrid.plans.common import fare_trips, prepared_fare_trips, prepared_plain_trips, trip_lines
 from tripgrid.sources.lines import parse_trip_lines
@@ -66,6 +66,7 @@ def test_fare_ingest_stream_with_restart(spark, odd, arriving, tmp_path):
                      prepared_fare_trips(spark, odd).collect(), "stream ingest")
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert stored.count() + quarantine.count() == fare_trips(spark, odd).count()
+    assert_same_rows(quarantine.collect(), rejected_trips(fare_trips(spark, odd)).collect(), "stream quarantine")
 
 
 def test_line_ingest_stream_with_restart(spark, odd, arriving, tmp_path):
