@@ -41,7 +41,9 @@ def test_seasonal_report_lines_cover_every_valid_request(spark, sf001):
     assert all(line.line[2] == ":" and line.line[8:10] == ", " and line.line[18:20] == ", " for line in lines)
 
 
-def test_request_validation_flags(spark, odd):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_request_validation_flags(spark, request, folder):
+    odd = request.getfixturevalue(folder)
     rows = {(r.request_table, r.request_id): r for r in jobs.request_validation(spark, odd).collect()}
     expected = run_sql(odd, requests.ROUTE_REQUEST_ANCHORS_SQL)
     for request_id, anchor in expected:
