@@ -43,14 +43,14 @@ def test_seasonal_report_lines_cover_every_valid_request(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_request_validation_flags(spark, request, folder):
-    odd = request.getfixturevalue(folder)
-    rows = {(r.request_table, r.request_id): r for r in jobs.request_validation(spark, odd).collect()}
-    expected = run_sql(odd, requests.ROUTE_REQUEST_ANCHORS_SQL)
+    tables = request.getfixturevalue(folder)
+    rows = {(r.request_table, r.request_id): r for r in jobs.request_validation(spark, tables).collect()}
+    expected = run_sql(tables, requests.ROUTE_REQUEST_ANCHORS_SQL)
     for request_id, anchor in expected:
         r = rows[("route_requests", request_id)]
         assert r.anchor == anchor and r.valid_routes == (anchor is not None)
         assert (r.reason is None) == (anchor is not None)
-    seasonal = run_sql(odd, requests.SEASONAL_REQUEST_ANCHORS_SQL)
+    seasonal = run_sql(tables, requests.SEASONAL_REQUEST_ANCHORS_SQL)
     for request_id, weekday, month_anchor, anchor in seasonal:
         r = rows[("seasonal_requests", request_id)]
         assert (r.weekday, r.month_anchor, r.anchor) == (weekday, month_anchor, anchor)
