@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.llm.contamination import benchmark_passages
+from tripgrid.llm.fingerprints import compare_with_next
 from tripgrid.llm.language import languages_by_holdout
 from tripgrid.llm.mixing import mix_sources
+from tripgrid.llm.rendering import render_pages
 from tripgrid.llm.shards import place_on_shards
 from tripgrid.llm.similar import similar_documents
+from tripgrid.llm.token_files import token_round_trip
 from tripgrid.sources.readers import read_table
 
 
@@ -35,3 +40,22 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of each document."""
     return languages_by_holdout(read_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, written to files and read back.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; by default the environment's TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_round_trip(read_table(spark, tables_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return render_pages(read_table(spark, tables_dir, "pages"))
