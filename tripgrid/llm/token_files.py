@@ -12,7 +12,9 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -126,20 +128,30 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if new := list(set(words).difference(self.known)):
+        if new := set(words).difference(self.known):
             if len(self.known) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, ID).tobytes()
+                # Words still in use return from the older half.
+                self.known, self.older, new = {}, self.known, set(words)
+            self.known.update((w, self.older[w]) for w in new if w in self.older)
+            unseen = list(new.difference(self.known))
+            for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One for all tasks of a Python worker, so that later tasks find known words."""
+    return WordEncoder(tokenizer)
+
+
 def _write(tokenizer: object, end_id: int, folder: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordEncoder(tokenizer.value), np.array([end_id], ID).tobytes()
+        encode, end = _encoder(tokenizer.value), np.array([end_id], ID).tobytes()
         part = TaskContext.get().partitionId()
         store, at = FileSystem.from_uri(folder)
         store.create_dir(at)
