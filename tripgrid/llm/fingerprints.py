@@ -60,12 +60,12 @@ def _length(chunks: np.ndarray) -> int:
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Length of the shared chunks against the shorter text's: 1 if one holds the other.
+    """How much of text ``a``, by length, is in ``b``: 1 if all of it is.
 
     Two empty texts are alike; an empty and another text are not.
     """
-    least = min(_length(a), _length(b))
-    return _length(np.intersect1d(a, b, assume_unique=True)) / least if least else float(len(a) == len(b))
+    whole = _length(a)
+    return _length(np.intersect1d(a, b, assume_unique=True)) / whole if whole else float(not len(b))
 
 
 def _as_text(chunks: np.ndarray) -> str:
@@ -106,9 +106,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     doc_id, after the last the first; rows that repeat a doc_id follow each
     other in the order of their texts, and null ids come first. Returns a row
     per input row: ``doc_id``, ``n_chars`` (code points; null texts are empty),
-    ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, and the
-    containment of the text's fingerprint with the edited text's
-    (``near_edited``) and the next document's (``near_next``).
+    ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, and how much of
+    the text, by its fingerprint, is in the edited text (``near_edited``) and in
+    the next document (``near_next``).
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
