@@ -13,7 +13,7 @@ from tests.helpers import assert_same_rows
 from tripgrid.functions.rules import FARE_RULES, broken_rules
 from tripgrid.operators.fleet import latest_positions
 from tripgrid.operators.prepare import rejected_lines, rejected_trips
-from tripgrid.plans import areas, routes
+from tripgrid.plans import areas, jobs, routes
 from tripgrid.plans.common import fare_trips, prepared_fare_trips, prepared_plain_trips, trip_lines
 from tripgrid.sources.lines import parse_trip_lines
 from tripgrid.streaming import jobs as streaming
@@ -130,3 +130,17 @@ def test_live_rankings_equal_batch_replay(spark, sf0001, arriving, tmp_path, com
     assert_same_rows(streaming.live_route_rankings(spark, out).collect(), batch_routes.collect(), "live routes")
     batch_areas = areas.profitable_areas_every_window(trips, first, last, step=FIVE)
     assert_same_rows(streaming.live_area_rankings(spark, out).collect(), batch_areas.collect(), "live areas")
+
+
+def test_streams_read_a_table_of_parts_and_nothing_beside_it(spark, sf0001, tmp_path):
+    """One file and a folder of parts give the same rows; a table with a similar name is ignored."""
+    table = spark.read.parquet(f"{sf0001}/fare_trips.parquet")
+    parts, single = tmp_path / "parts", tmp_path / "single"
+    table.repartition(8).write.parquet(str(parts / "fare_trips.parquet"))
+    single.mkdir()
+    for name in ("fare_trips.parquet", "fare_trips_old.parquet"):
+        pq.write_table(pq.read_table(f"{sf0001}/fare_trips.parquet"), single / name)
+    for job in (jobs.stream_ingest_fare_trips, jobs.stream_taxi_status_upsert, jobs.stream_rejected_trip_counts):
+        a, b = job(spark, str(parts)).collect(), job(spark, str(single)).collect()
+        assert len(a) > 0
+        assert_same_rows(a, b, job.__name__)

@@ -40,8 +40,8 @@ WEEKDAY_NAMES = (
     ("domingo", 6),
 )
 
-_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_TIME = r"^[ \t]*([0-9]{1,2}):([0-9]{1,2})$"
+_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_TIME = r"^[ \t]*([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:

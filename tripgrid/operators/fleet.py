@@ -1,9 +1,9 @@
 """Per-taxi state: last drop-off, last pickup, free or occupied, and timelines.
 
-The latest row per taxi is taken with a ``max`` over a struct whose first
-field is the time, not with a sort: ``max`` has a map-side partial phase, so a
-taxi holding a large share of all rows collapses to one row per task before
-any shuffle.
+The latest row per taxi is taken with a ``max`` over one number that holds the
+time and the cell, not with a sort: such a ``max`` runs as a hash aggregate with
+a map-side phase, so a taxi holding a large share of all rows collapses to one
+row per task before any shuffle.
 """
 
 from __future__ import annotations
@@ -19,13 +19,28 @@ from tripgrid.operators.joins import broadcast_if_small
 MAX_OFFSET_ROWS = 2_000_000
 
 
-def _drop_struct() -> Column:
-    # Negated cells: the max picks the latest time, then the smallest x and y.
-    return F.struct(
-        F.col("dropoff_datetime").alias("t"),
-        (-F.col("dropoff_x")).alias("nx"),
-        (-F.col("dropoff_y")).alias("ny"),
-    )
+# Microseconds from year 0 to 1970, so that packed times are never negative.
+_YEAR_ZERO = 62_167_219_200_000_000
+# Cell numbers lie well within this distance of 0 (a grid has a few hundred a side).
+_CELL_LIMIT = 500_000_000
+
+
+def packed_drop() -> Column:
+    """A drop-off's time and cell as one number: the largest is the latest, then the smallest x and y."""
+    when = (F.unix_micros("dropoff_datetime") + F.lit(_YEAR_ZERO)).cast("decimal(18,0)")
+    cell = (F.lit(_CELL_LIMIT) - F.col("dropoff_x")) * (2 * _CELL_LIMIT) + F.lit(_CELL_LIMIT) - F.col("dropoff_y")
+    return (when * F.lit(10**18).cast("decimal(19,0)") + cell.cast("decimal(18,0)")).cast("decimal(38,0)")
+
+
+def unpack_drop(packed: str) -> list[Column]:
+    """last_dropoff, dropoff_x and dropoff_y of a packed drop-off."""
+    cell = F.expr(f"CAST({packed} % CAST(1000000000000000000 AS DECIMAL(19,0)) AS BIGINT)")
+    when = F.expr(f"{packed} div CAST(1000000000000000000 AS DECIMAL(19,0))") - F.lit(_YEAR_ZERO)
+    return [
+        F.timestamp_micros(when).alias("last_dropoff"),
+        (F.lit(_CELL_LIMIT) - F.expr(f"CAST({packed} % CAST(1000000000000000000 AS DECIMAL(19,0)) AS BIGINT) div {2 * _CELL_LIMIT}")).cast("bigint").alias("dropoff_x"),
+        (F.lit(_CELL_LIMIT) - F.pmod(cell, F.lit(2 * _CELL_LIMIT))).cast("bigint").alias("dropoff_y"),
+    ]
 
 
 def latest_positions(rows: DataFrame, is_drop: Column, is_pick: Column, by: Sequence[str]) -> DataFrame:
@@ -38,14 +53,12 @@ def latest_positions(rows: DataFrame, is_drop: Column, is_pick: Column, by: Sequ
     last_dropoff, dropoff_x, dropoff_y, last_pickup.
     """
     agg = rows.where(is_drop | is_pick).groupBy(*by).agg(
-        F.max(F.when(is_drop, _drop_struct())).alias("_d"),
+        F.max(F.when(is_drop, packed_drop())).alias("_d"),
         F.max(F.when(is_pick, F.col("pickup_datetime"))).alias("last_pickup"),
     )
     return agg.where(F.col("_d").isNotNull()).select(
         *by,
-        F.col("_d.t").alias("last_dropoff"),
-        (-F.col("_d.nx")).alias("dropoff_x"),
-        (-F.col("_d.ny")).alias("dropoff_y"),
+        *unpack_drop("_d"),
         "last_pickup",
     )
 

@@ -21,15 +21,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     sides (with adaptive execution free to re-plan at run time).
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a DataFrame that arrives in fewer partitions than there are cores.
-
-    A small table stored as one row group is read by a single task, leaving
-    the other cores idle for the row-expanding work that follows. Large
-    inputs already arrive in many splits and pass through unchanged, so this
-    never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -3,8 +3,8 @@ over the cell-to-cell trip graph (with random jumps), by power iteration.
 
 The edge table (one row per route with its trip count) stays distributed;
 each step joins it with the current vector and sums contributions per
-destination cell. The links are partitioned once by source cell, so a step
-shuffles only the vector (one row per cell that appears in a trip). Blocks
+destination cell. The vector has a row per cell of the grid at most, so it
+goes to every task and a step shuffles only partial sums. Blocks
 of steps end in a checkpoint to the shared folder, which cuts the lineage;
 the driver only sees a few scalars per block (sums and the largest change).
 """
@@ -53,7 +53,7 @@ def _step(x: DataFrame, links: DataFrame, n: int, damping: float) -> DataFrame:
     once per step, so chained steps grow the plan linearly.
     """
     vec = x.select(F.col("cell_x").alias("src_x"), F.col("cell_y").alias("src_y"), "x")
-    joined = links.join(vec, ["src_x", "src_y"])
+    joined = links.join(F.broadcast(vec), ["src_x", "src_y"])
     per_cell = joined.groupBy(F.col("dst_x").alias("cell_x"), F.col("dst_y").alias("cell_y")).agg(
         F.sum(F.col("p") * F.col("x")).alias("inflow"),
         F.max(F.when(F.col("self"), F.col("x"))).alias("_old"),
@@ -78,7 +78,8 @@ def cell_flow_rank(
 
     Steps run in blocks of ``steps_per_job`` lazily chained steps; each block
     ends with a checkpoint to the shared folder (cutting the lineage) and one
-    small aggregate for the largest change of the block's last step.
+    small aggregate for the largest change of the block's last step. Raises an
+    error if ``max_steps`` steps do not suffice.
     """
     ensure_checkpoint_dir(trips.sparkSession)
     edges, nodes = trip_graph(trips)
@@ -92,9 +93,7 @@ def cell_flow_rank(
         F.lit(0.0).alias("p"), F.lit(True).alias("self"),
     )
     links = edges.withColumn("self", F.lit(False)).unionByName(selfs)
-    # Links are stored partitioned by source cell, so a step shuffles only the
-    # vector (one row per cell) to meet them; no step broadcasts.
-    links = links.repartition("src_x", "src_y").checkpoint()
+    links = links.checkpoint()
     x = nodes.select("cell_x", "cell_y", F.lit(1.0 / n).alias("x"))
     done = 0
     while done < max_steps:
@@ -109,5 +108,7 @@ def cell_flow_rank(
         ).first()[0]
         if change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"shares still change by more than {tolerance} after {max_steps} steps; damping {damping} is too near 1")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("cell_x", "cell_y", (F.col("x") / F.lit(total)).alias("flow"))

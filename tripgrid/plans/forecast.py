@@ -29,6 +29,8 @@ from tripgrid.plans.routes import clock_label
 SLOT_MICROS = 30 * 60 * 1_000_000
 SLOTS_PER_WEEK = 7 * 48
 DECAYS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+# Dates with less than this share of a typical date's trips are stray.
+BUSY_SHARE = 0.1
 CELL = ["cell_x", "cell_y"]
 SLOT = ["weekday", "slot"]
 KEY = CELL + SLOT
@@ -46,8 +48,14 @@ def weekly_slot_counts(trips: DataFrame) -> DataFrame:
 
 
 def complete_weeks(trips: DataFrame) -> list[date]:
-    """Mondays of the weeks fully covered by the trips' pickup dates."""
-    lo, hi = trips.agg(F.min("pickup_date"), F.max("pickup_date")).first()
+    """Mondays of the weeks fully covered by the trips' pickup dates.
+
+    Stray trips do not count: a date needs a tenth of the trips of a typical
+    date, the one that half of all trips lie at or above.
+    """
+    per_date = trips.groupBy("pickup_date").count()
+    typical = per_date.agg(F.percentile("count", F.lit(0.5), F.col("count"))).first()[0] or 0
+    lo, hi = per_date.where(F.col("count") >= BUSY_SHARE * typical).agg(F.min("pickup_date"), F.max("pickup_date")).first()
     if lo is None:
         return []
     first = lo + timedelta(days=(7 - lo.weekday()) % 7)

@@ -7,7 +7,7 @@ the jobs compute; the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,12 @@ from tripgrid.operators.prepare import (
     rejected_trips,
 )
 from tripgrid.sources.lines import parse_trip_lines
-from tripgrid.sources.readers import read_fare_trips, read_prepared, read_trip_lines
-from tripgrid.sources.schemas import FARE_TRIP_COLUMNS, PREPARED_FARE_SCHEMA, PREPARED_PLAIN_COLUMNS
+from tripgrid.sources.readers import read_fare_trips, read_trip_lines
+from tripgrid.sources.schemas import FARE_TRIP_COLUMNS, PREPARED_FARE_SCHEMA, PREPARED_PLAIN_SCHEMA
 from tripgrid.sources.writers import (
     export_csv,
     list_folders,
+    make_folder,
     publish,
     read_exported_csv,
     remove_folder,
@@ -172,7 +173,7 @@ def ingest_fare_trips(
     """
     prepared = prepare_trips(read_fare_trips(spark, sources, format=format), grid)
     write_prepared(prepared, out, mode)
-    return read_prepared(spark, out).select(*PREPARED_FARE_SCHEMA.fieldNames())
+    return spark.read.schema(PREPARED_FARE_SCHEMA).parquet(out)
 
 
 def prepare_uncleaned(raw: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
@@ -186,21 +187,21 @@ def ingest_trip_lines(
     """Parse, clean, grid and store raw trip lines of all files in one job."""
     prepared = prepare_plain_trips(parse_trip_lines(read_trip_lines(spark, lines_path)), grid)
     write_prepared(prepared, out, mode)
-    return spark.read.parquet(out).select(*prepared.columns)
+    return spark.read.schema(PREPARED_PLAIN_SCHEMA).parquet(out)
 
 
 def quarantine_fare_trips(raw: DataFrame, out: str, mode: str = "error", grid: Grid = NYC_GRID) -> DataFrame:
     """Write the raw rows that cleaning removes, with their broken rules; return them."""
     rejected = rejected_trips(raw, grid)
     write_table(rejected, out, mode)
-    return raw.sparkSession.read.parquet(out).select(*FARE_TRIP_COLUMNS, "failed_rules")
+    return raw.sparkSession.read.schema(rejected.schema).parquet(out).select(*FARE_TRIP_COLUMNS, "failed_rules")
 
 
 def quarantine_trip_lines(lines: DataFrame, out: str, mode: str = "error", grid: Grid = NYC_GRID) -> DataFrame:
     """Write the raw lines that parsing or cleaning removes, with reasons; return them."""
     rejected = rejected_lines(parse_trip_lines(lines, keep_flags=True), grid)
     write_table(rejected, out, mode)
-    return lines.sparkSession.read.parquet(out).select("source_file", "line_no", "failed_rules")
+    return lines.sparkSession.read.schema(rejected.schema).parquet(out).select("source_file", "line_no", "failed_rules")
 
 
 def cleaning_summary(raw: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
@@ -211,11 +212,15 @@ def cleaning_summary(raw: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
 def repeated_rows(raw: DataFrame) -> DataFrame:
     """Raw rows delivered more than once (equal in all 17 columns, nulls equal).
 
-    A grouped count with map-side combine: a group of many identical rows
-    costs one partial row per task.
+    Nearly all rows are unique, so a 64-bit hash of each row is counted first;
+    only rows whose hash repeats are then grouped in full. Both counts are
+    pre-aggregated: many identical rows cost one partial row per task.
     """
+    hashed = raw.withColumn("_hash", F.xxhash64(*FARE_TRIP_COLUMNS))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
     return (
-        raw.groupBy(*FARE_TRIP_COLUMNS)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*FARE_TRIP_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -235,22 +240,24 @@ def ingest_trip_lines_resumable(
     Layout under ``out``::
 
         files/source_file=<name>/pickup_date=<date>/part-*.parquet   published
+        done/source_file=<name>                                      finished
         _staging/<run id>/source_file=<name>/...                      in progress
 
-    A source file counts as stored exactly when its folder exists under
-    ``files``; it gets there by one rename of a fully written folder, so
-    readers of ``files`` never see part of a file. Each run lists the stored
-    files, prepares only the lines of the other files in one job, writes them
+    A source file reaches ``files`` by one rename of a fully written folder, so
+    readers of ``files`` never see part of a file. Then a small record under
+    ``done`` says that it is fully stored, even if no line of it was kept. Each
+    run lists these records and the stored files, prepares only the lines of the other files in one job, writes them
     to its own staging folder and publishes file by file. A run stopped at
     any point leaves only whole published files (and an unused staging
     folder that readers never see); the next run resumes with the rest.
     Returns the stored table with the columns of the plain-trip ingest.
     """
     files_root = f"{out.rstrip('/')}/files"
-    stored = sorted(
-        unquote(name.split("=", 1)[1]) for name in list_folders(spark, files_root) if name.startswith("source_file=")
-    )
+    done_root = f"{out.rstrip('/')}/done"
+    folders = {*list_folders(spark, files_root), *list_folders(spark, done_root)}
+    stored = sorted(unquote(name.split("=", 1)[1]) for name in folders if name.startswith("source_file="))
     todo = lines.where(~F.col("source_file").isin(stored)) if stored else lines
+    names = [r[0] for r in todo.where("source_file is not null").select("source_file").distinct().collect()]
     prepared = prepare_plain_trips(parse_trip_lines(todo), grid)
     run_id = staging_id or uuid.uuid4().hex
     staging = f"{out.rstrip('/')}/_staging/{run_id}"
@@ -258,9 +265,11 @@ def ingest_trip_lines_resumable(
     for name in list_folders(spark, staging):
         if name.startswith("source_file="):
             publish(spark, f"{staging}/{name}", f"{files_root}/{name}")
+    for name in names:
+        make_folder(spark, f"{done_root}/source_file={quote(name, safe='')}")
     remove_folder(spark, staging)
-    result = spark.read.option("basePath", files_root).parquet(files_root)
-    return result.select(*PREPARED_PLAIN_COLUMNS)
+    make_folder(spark, files_root)
+    return spark.read.schema(PREPARED_PLAIN_SCHEMA).option("basePath", files_root).parquet(files_root)
 
 
 def _write_by_file(prepared: DataFrame, path: str) -> None:
@@ -279,7 +288,7 @@ def ingest_files(
     """Ingest many raw 17-column CSV files in one job (one scan over all paths)."""
     prepared = prepare_trips(read_fare_trips(spark, paths, format="csv", header=header), grid)
     write_prepared(prepared, out, mode)
-    return read_prepared(spark, out).select(*PREPARED_FARE_SCHEMA.fieldNames())
+    return spark.read.schema(PREPARED_FARE_SCHEMA).parquet(out)
 
 
 # Each taxi's prepared trips numbered from its latest pickup backwards.

@@ -324,40 +324,40 @@ def _stream_out(spark: SparkSession, out: str | None, purpose: str) -> str:
 def stream_ingest_fare_trips(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Continuous clean-and-grid ingest of arriving fare trips; returns the stored table."""
     out = _stream_out(spark, out, "stream-prepared-fare-trips")
-    return streaming.ingest_fare_trip_stream(spark, tables_dir, out)
+    return streaming.ingest_fare_trip_stream(spark, table_path(tables_dir, "fare_trips"), out)
 
 
 def stream_ingest_trip_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Continuous parse-clean-store of arriving trip lines; returns the stored table."""
     out = _stream_out(spark, out, "stream-prepared-plain-trips")
-    return streaming.ingest_trip_line_stream(spark, tables_dir, out)
+    return streaming.ingest_trip_line_stream(spark, table_path(tables_dir, "plain_trip_lines"), out)
 
 
 def stream_taxi_status_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each taxi's latest drop-off and pickup, upserted as trips arrive."""
     out = _stream_out(spark, out, "stream-taxi-status")
-    streaming.start_taxi_status(streaming.fare_trip_stream(spark, tables_dir), out).awaitTermination()
+    streaming.start_taxi_status(streaming.fare_trip_stream(spark, table_path(tables_dir, "fare_trips")), out).awaitTermination()
     return streaming.taxi_status_table(spark, out)
 
 
 def stream_rejected_trip_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running counts of raw trips breaking each cleaning rule, per pickup hour."""
     out = _stream_out(spark, out, "stream-rule-counts")
-    streaming.start_rule_counts(streaming.fare_trip_stream(spark, tables_dir), out).awaitTermination()
+    streaming.start_rule_counts(streaming.fare_trip_stream(spark, table_path(tables_dir, "fare_trips")), out).awaitTermination()
     return streaming.rule_counts_table(spark, out)
 
 
 def stream_frequent_routes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Live top routes for every five-minute anchor, re-ranked as trips arrive."""
     out = _stream_out(spark, out, "stream-routes")
-    streaming.start_live_routes(streaming.fare_trip_stream(spark, tables_dir), out).awaitTermination()
+    streaming.start_live_routes(streaming.fare_trip_stream(spark, table_path(tables_dir, "fare_trips")), out).awaitTermination()
     return streaming.live_route_rankings(spark, out)
 
 
 def stream_profitable_areas(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Live top profitable cells for every five-minute anchor, re-ranked as trips arrive."""
     out = _stream_out(spark, out, "stream-areas")
-    streaming.start_live_areas(streaming.fare_trip_stream(spark, tables_dir), out).awaitTermination()
+    streaming.start_live_areas(streaming.fare_trip_stream(spark, table_path(tables_dir, "fare_trips")), out).awaitTermination()
     return streaming.live_area_rankings(spark, out)
 
 

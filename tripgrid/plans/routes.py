@@ -24,7 +24,7 @@ from tripgrid.operators.anchors import (
     pair_with_clock_grid,
     pair_with_grid,
 )
-from tripgrid.operators.joins import has_at_most, spread
+from tripgrid.operators.joins import has_at_most
 from tripgrid.operators.prepare import prepare_plain_trips
 from tripgrid.operators.ranking import ROUTE, route_order, top_k
 from tripgrid.operators.routes import ROUTE_COLUMNS, route_counts, weighted_route_counts
@@ -116,7 +116,7 @@ def frequent_routes_every_window(
     anchors whose window holds it, then counted per anchor and route.
     """
     lo, hi = _completion_interval(window)
-    rows = spread(trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime"))
+    rows = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime")
     paired = pair_with_grid(rows, lo, hi, to_micros(first), to_micros(last), to_micros(step))
     counts = route_counts(paired, ["anchor"])
     return top_k(counts, route_order(), k, ["anchor"]).select("anchor", *RANKED_ROUTE_COLUMNS)
@@ -130,7 +130,7 @@ def frequent_routes_at_anchors(
     Columns: anchor, rank, the route and frequency.
     """
     lo, hi = _completion_interval(window)
-    rows = spread(trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime"))
+    rows = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime")
     small = has_at_most(anchors, MAX_BROADCAST_ANCHORS)
     paired = pair_with_anchors(rows, lo, hi, anchors.select("anchor"), to_micros(window), small)
     counts = route_counts(paired, ["anchor"])
@@ -164,7 +164,7 @@ def seasonal_routes_at_anchors(
     # both weekdays join as keys, and the exact one is checked after.
     dow = day_of_week("pickup_datetime")
     candidates = F.array(dow, F.pmod(dow + F.lit(1), F.lit(7)).cast("int"))
-    rows = spread(trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime")).select(
+    rows = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime").select(
         "*", F.explode(candidates).alias("weekday")
     )
     keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
@@ -192,7 +192,7 @@ def seasonal_route_week_profile(
     ('HH:MM'), rank, the route and frequency.
     """
     start, end, _ = _trip_arc(window)
-    rows = spread(trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime"))
+    rows = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime")
     paired = pair_with_clock_grid(rows, start, end, to_micros(step), "clock")
     anchor = F.timestamp_micros(F.lit(to_micros(month_start)) + F.col("clock"))
     paired = paired.withColumns({"weekday": _end_weekday(F.col("clock")), "anchor": anchor})

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripgrid.sources.schemas import (
     FARE_TRIP_SCHEMA,
     PLAIN_TRIP_SCHEMA,
+    PREPARED_FARE_SCHEMA,
     TRIP_LINE_SCHEMA,
     canonical_columns,
 )
@@ -67,8 +69,17 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
-    """Scan one prepared-trips dataset, accepting legacy column names."""
-    return canonical_columns(spark.read.parquet(path))
+    """Scan one prepared-trips dataset, accepting legacy column names.
+
+    A dataset that no trip survived has no files to take columns from; it
+    reads as an empty table of prepared fare trips.
+    """
+    try:
+        return canonical_columns(spark.read.parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], PREPARED_FARE_SCHEMA)
 
 
 def read_prepared_many(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -86,6 +86,10 @@ PREPARED_FARE_SCHEMA = StructType(
     + [StructField("day_of_week", IntegerType()), StructField("pickup_date", DateType())]
 )
 
+PREPARED_PLAIN_SCHEMA = StructType(
+    TRIP_LINE_SCHEMA.fields[:2] + PLAIN_TRIP_SCHEMA.fields + PREPARED_FARE_SCHEMA.fields[-len(DERIVED_COLUMNS) :]
+)
+
 # Column names used by older prepared tables (Spanish and half-English ones),
 # mapped to the names used throughout this package.
 LEGACY_COLUMN_NAMES = {

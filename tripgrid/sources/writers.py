@@ -79,6 +79,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -103,6 +104,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isFile()
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -126,6 +133,12 @@ def publish(spark: SparkSession, staged: str, final: str) -> bool:
 
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder; only for folders the calling run created itself."""
     fs, p = _fs(spark, path)

@@ -44,7 +44,8 @@ from tripgrid.operators.prepare import prepare_plain_trips, prepare_trips, rejec
 from tripgrid.operators.ranking import ROUTE, area_order, route_order, top_k
 from tripgrid.operators.routes import route_counts
 from tripgrid.sources.lines import parse_trip_lines
-from tripgrid.sources.schemas import FARE_TRIP_SCHEMA, TRIP_LINE_SCHEMA
+from tripgrid.sources.schemas import FARE_TRIP_SCHEMA, PREPARED_FARE_SCHEMA, PREPARED_PLAIN_SCHEMA, TRIP_LINE_SCHEMA
+from tripgrid.sources.writers import is_file, make_folder, use_micros_timestamps
 from tripgrid.streaming.logs import compact, latest_batch_rows, latest_per_key, read_current, read_log, write_batch
 
 FIVE_MINUTES = timedelta(minutes=5)
@@ -59,26 +60,26 @@ COMPACT_EVERY = 50
 # --- sources -----------------------------------------------------------------------
 
 
-def trip_file_stream(
-    spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally those matching ``pattern``)."""
+def trip_file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a Parquet table: all files of a folder as they arrive, or one single file."""
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if is_file(spark, path):
+        # Streams read folders; the exact name leaves out the file's neighbours.
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path)
 
 
-def fare_trip_stream(spark, folder, pattern="fare_trips*.parquet", files_per_batch=None) -> DataFrame:
+def fare_trip_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw fare trips as a stream, with the fixed 17-column schema."""
-    return trip_file_stream(spark, folder, FARE_TRIP_SCHEMA, pattern, files_per_batch)
+    return trip_file_stream(spark, path, FARE_TRIP_SCHEMA, files_per_batch)
 
 
-def trip_line_stream(spark, folder, pattern="plain_trip_lines*.parquet", files_per_batch=None) -> DataFrame:
+def trip_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw 13-field trip lines as a stream."""
-    return trip_file_stream(spark, folder, TRIP_LINE_SCHEMA, pattern, files_per_batch)
+    return trip_file_stream(spark, path, TRIP_LINE_SCHEMA, files_per_batch)
 
 
 def _run(queries: list[StreamingQuery]) -> None:
@@ -101,6 +102,7 @@ def start_fare_trip_ingest(
     Each row is judged alone, so neither sink needs state; the file sinks'
     commit logs make every batch land exactly once across restarts.
     """
+    use_micros_timestamps(stream.sparkSession)
     prepared = prepare_trips(stream, grid)
     rejected = rejected_trips(stream, grid)
     q1 = _trigger(
@@ -119,10 +121,11 @@ def start_fare_trip_ingest(
     return [q1, q2]
 
 
-def ingest_fare_trip_stream(spark: SparkSession, folder: str, out: str, files_per_batch: int | None = None):
+def ingest_fare_trip_stream(spark: SparkSession, path: str, out: str, files_per_batch: int | None = None):
     """Run the fare-trip ingest stream over what has arrived; return the stored table."""
-    _run(start_fare_trip_ingest(fare_trip_stream(spark, folder, files_per_batch=files_per_batch), out))
-    return spark.read.parquet(f"{out}/prepared")
+    _run(start_fare_trip_ingest(fare_trip_stream(spark, path, files_per_batch), out))
+    make_folder(spark, f"{out}/prepared")
+    return spark.read.schema(PREPARED_FARE_SCHEMA).parquet(f"{out}/prepared")
 
 
 # Columns the continuous plain-line ingest stores.
@@ -136,6 +139,7 @@ def start_trip_line_ingest(
     stream: DataFrame, out: str, once: bool = True, grid: Grid = NYC_GRID
 ) -> list[StreamingQuery]:
     """Parsed, cleaned lines to ``out/prepared``; dropped lines with reasons to ``out/quarantine``."""
+    use_micros_timestamps(stream.sparkSession)
     flagged = parse_trip_lines(stream, keep_flags=True)
     prepared = prepare_plain_trips(flagged, grid).select(*STREAMED_LINE_COLUMNS)
     rejected = rejected_lines(flagged, grid)
@@ -155,10 +159,11 @@ def start_trip_line_ingest(
     return [q1, q2]
 
 
-def ingest_trip_line_stream(spark: SparkSession, folder: str, out: str, files_per_batch: int | None = None):
+def ingest_trip_line_stream(spark: SparkSession, path: str, out: str, files_per_batch: int | None = None):
     """Run the trip-line ingest stream over what has arrived; return the stored table."""
-    _run(start_trip_line_ingest(trip_line_stream(spark, folder, files_per_batch=files_per_batch), out))
-    return spark.read.parquet(f"{out}/prepared").select(*STREAMED_LINE_COLUMNS)
+    _run(start_trip_line_ingest(trip_line_stream(spark, path, files_per_batch), out))
+    make_folder(spark, f"{out}/prepared")
+    return spark.read.schema(PREPARED_PLAIN_SCHEMA).parquet(f"{out}/prepared").select(*STREAMED_LINE_COLUMNS)
 
 
 # --- state kept by Spark: taxi status and rule counts -----------------------------------
