@@ -92,7 +92,7 @@ def test_resumable_ingest_survives_a_stop(spark, odd, tmp_path):
     # left a half-written staging folder behind.
     ingest.ingest_trip_lines_resumable(spark, lines.where(F.col("source_file") == files[0]), out)
     half = lines.where(F.col("source_file") == files[1]).limit(5)
-    ingest._write_by_file(ingest.prepare_plain_trips(ingest.parse_trip_lines(half)), f"{out}/_staging/crashed")
+    ingest.write_by_file(ingest.prepare_plain_trips(ingest.parse_trip_lines(half)), f"{out}/_staging/crashed")
     resumed = ingest.ingest_trip_lines_resumable(spark, lines, out)
     again = ingest.ingest_trip_lines_resumable(spark, lines, out)
     single = jobs.ingest_plain_trip_lines(spark, odd)

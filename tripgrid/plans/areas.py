@@ -32,9 +32,12 @@ from tripgrid.plans.common import (
     QUARTER_HOUR,
     TOP_K,
     as_instant,
+    stored_copy,
 )
 from tripgrid.plans.routes import clock_label
+from tripgrid.sources.schemas import require_columns
 
+FARES = ("fare_amount", "tip_amount")
 RANKED_AREA_COLUMNS = ("rank",) + AREA_COLUMNS
 STATUS_COLUMNS = ("medallion", "last_dropoff", "dropoff_x", "dropoff_y", "last_pickup")
 
@@ -79,6 +82,7 @@ def area_scores_at(
 
     score = (mean fare + mean tip) / (free taxis in the cell + 1).
     """
+    require_columns(trips, FARES, "a ranking of profitable areas")
     at = as_instant(at)
     free = free_taxis(taxi_status(trips, at, supply_window))
     revenue_rows = trailing_window(trips, "dropoff_datetime", at, revenue_window)
@@ -116,6 +120,7 @@ def seasonal_area_components(
     ``tod(at)`` (per taxi and pickup date with ``per_day``); supply and
     revenue are weighted by closeness of the drop-off to ``at``.
     """
+    require_columns(trips, FARES, "a ranking of profitable areas")
     at = as_instant(at)
     base = on_weekday(trips, weekday)
     is_drop = in_clock_window("dropoff_datetime", at, supply_window)
@@ -217,7 +222,8 @@ def profitable_areas_at_anchors(
     """``profitable_areas`` for every distinct ``anchor`` of a table, in one pass."""
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount"]
-    rows = trips.select(*cols)
+    # Taxi state and revenue are paired apart; both read this narrow copy, not the trips.
+    rows = stored_copy(trips.select(*cols), "area-trips")
     a = anchors.select("anchor")
     small = has_at_most(a, MAX_BROADCAST_ANCHORS)
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
@@ -254,7 +260,7 @@ def seasonal_areas_at_anchors(
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount", "day_of_week"]
     # The weekday tested is the pickup's own, so it joins as a key.
-    rows = trips.select(*cols).withColumnRenamed("day_of_week", "weekday")
+    rows = stored_copy(trips.select(*cols).withColumnRenamed("day_of_week", "weekday"), "area-trips")
     keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
     sw, rw = _span(supply_window), _span(revenue_window)
     small = has_at_most(keyed, MAX_BROADCAST_ANCHORS)

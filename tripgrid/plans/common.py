@@ -83,6 +83,14 @@ def new_output_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tripgrid/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored_copy(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that several branches share one computation."""
+    spark = df.sparkSession
+    path = new_output_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point reliable checkpoints at the shared folder when none is set yet."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -261,7 +261,7 @@ def ingest_trip_lines_resumable(
     prepared = prepare_plain_trips(parse_trip_lines(todo), grid)
     run_id = staging_id or uuid.uuid4().hex
     staging = f"{out.rstrip('/')}/_staging/{run_id}"
-    _write_by_file(prepared, staging)
+    write_by_file(prepared, staging)
     for name in list_folders(spark, staging):
         if name.startswith("source_file="):
             publish(spark, f"{staging}/{name}", f"{files_root}/{name}")
@@ -269,10 +269,12 @@ def ingest_trip_lines_resumable(
         make_folder(spark, f"{done_root}/source_file={quote(name, safe='')}")
     remove_folder(spark, staging)
     make_folder(spark, files_root)
-    return spark.read.schema(PREPARED_PLAIN_SCHEMA).option("basePath", files_root).parquet(files_root)
+    stored = spark.read.schema(PREPARED_PLAIN_SCHEMA).option("basePath", files_root).parquet(files_root)
+    return stored.select(*PREPARED_PLAIN_SCHEMA.fieldNames())
 
 
-def _write_by_file(prepared: DataFrame, path: str) -> None:
+def write_by_file(prepared: DataFrame, path: str) -> None:
+    """Store prepared lines in a folder per source file, and inside it per pickup date."""
     spark = prepared.sparkSession
     use_micros_timestamps(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))

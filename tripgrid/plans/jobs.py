@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, flow, forecast, ingest, requests, routes, sketches
+from tripgrid.plans import areas, flow, forecast, ingest, requests, routes, sketches, stored
 from tripgrid.streaming import jobs as streaming
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -361,6 +361,24 @@ def stream_profitable_areas(spark: SparkSession, tables_dir: str, out: str | Non
     return streaming.live_area_rankings(spark, out)
 
 
+# --- stored prepared tables ------------------------------------------------------------------
+
+
+def stored_prepared_queries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store the prepared trips once and answer all four rankings from them."""
+    use_wall_clock(spark)
+    out = out or new_output_path(spark, "stored-trips")
+    ingest.ingest_fare_trips(spark, table_path(tables_dir, "fare_trips"), out)
+    return stored.stored_rankings(spark, out)
+
+
+def unified_prepared_trips(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Fare trips and the lines of every source file, stored apart and read as one table."""
+    out = out or new_output_path(spark, "datasets")
+    datasets = stored.store_datasets(spark, table_path(tables_dir, "fare_trips"), trip_lines(spark, tables_dir), out)
+    return stored.unified_trips(spark, datasets)
+
+
 # --- whole-period summaries ----------------------------------------------------------------
 
 

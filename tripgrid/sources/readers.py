@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripgrid.sources.schemas import (
     FARE_TRIP_SCHEMA,
@@ -82,13 +83,15 @@ def read_prepared(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], PREPARED_FARE_SCHEMA)
 
 
-def read_prepared_many(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_prepared_many(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
     """Scan several prepared datasets as one table, keeping duplicate rows.
 
+    ``datasets`` gives the folder of each by name; column ``dataset`` holds the name.
+
     Datasets are unioned by name, so separately written roots with different
     partition layouts or column orders still combine.
     """
-    frames = [read_prepared(spark, p) for p in paths]
+    frames = [read_prepared(spark, path).withColumn("dataset", F.lit(name)) for name, path in datasets.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
