@@ -25,12 +25,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm.blocks import find_words, hash_spans, mix, not_whitespace, text_blocks, texts_of, windows_of
 from tripgrid.llm.components import connected_components
-from tripgrid.plans.common import new_output_path
+from tripgrid.plans.common import stored_copy
 
 SLOT_BITS, CHUNK = 18, 1 << 12
 HOT_TIMES, HOT_LEAST = 4, 64
@@ -267,14 +267,6 @@ def _link_blocks(percent: int) -> Callable:
     return run
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder and read it back."""
-    spark: SparkSession = df.sparkSession
-    path = new_output_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """Link documents whose sets of ``words``-word n-grams have a Jaccard similarity of ``percent`` or more.
 
@@ -292,14 +284,14 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = _stored(texts.mapInArrow(_classify(words), "doc_id long, class long, n long, chunk int, counts binary"), "gram-classes")
+    rows = stored_copy(texts.mapInArrow(_classify(words), "doc_id long, class long, n long, chunk int, counts binary"), "gram-classes")
     common = _common_slots(rows)
     rows = rows.where("chunk is null").select("doc_id", "class", "n")
 
     spread = texts.select("doc_id", "text").mapInArrow(_spread_grams(words, common, parts), PACKED)
     shared = spread.repartitionById(parts, F.col("part")).mapInArrow(_count_classes(parts), PACKED)
     sets = shared.repartitionById(parts, F.col("part")).mapInArrow(_sets_with_partners(percent), "class long, n long, grams binary, probes array<long>")
-    sets = _stored(sets, "gram-sets")
+    sets = stored_copy(sets, "gram-sets")
 
     probes = sets.select("class", F.explode("probes").alias("gram"))
     hubs = probes.groupBy("gram").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub < last").select("gram", "hub")
@@ -330,9 +322,11 @@ def one_of_each_group(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     All columns stay. Of repeated rows with that doc_id one remains; documents
     without words and those without a doc_id all stay.
     """
-    found = similar_documents(docs, percent, words)
+    found = stored_copy(similar_documents(docs, percent, words), "similar-documents")
     dropped = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id")).where("component_id < doc_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    repeated = found.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("n_shingles > 0").groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
