@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripgrid.llm.contamination import benchmark_passages, without_contaminated
@@ -22,7 +23,7 @@ from tripgrid.llm.mixing import mix_sources, mixed_documents
 from tripgrid.llm.quotes import link_quotes
 from tripgrid.llm.rendering import render, render_pages
 from tripgrid.llm.shards import fill_slots, place_on_shards
-from tripgrid.llm.similar import one_of_each_group, similar_documents
+from tripgrid.llm.similar import link_blocks, one_of_each_group, similar_documents
 from tripgrid.llm.token_files import TokenFileReader, TokenFileWriter, token_round_trip
 from tripgrid.llm.url_lists import judge_captures
 
@@ -76,6 +77,14 @@ def test_similar_documents_equal_all_pairs(docs, empty):
     assert similar_documents(empty).collect() == []
 
 
+def test_links_of_a_block_do_not_depend_on_row_order():
+    sets = [np.arange(k, 100 + k, dtype=np.uint64).tobytes() for k in range(8)]
+    same = {"n": [100] * 8, "block": [0] * 8, "i": [0] * 8, "j": [0] * 8}
+    table = pa.table({"class": list(range(8)), "grams": pa.array(sets, pa.binary()), **same})
+    links = link_blocks(75)(table)
+    assert links.num_rows == 7 and links == link_blocks(75)(table.take([5, 2, 7, 0, 1, 6, 4, 3]))
+
+
 def test_one_document_of_each_group_stays(docs, empty):
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns

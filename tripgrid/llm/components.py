@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     """
     ensure_checkpoint_dir(links.sparkSession)
     a, b = F.col(left), F.col(right)
-    edges = links.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
+    # Stored first: a round reads the links twice and must see the same ones.
+    edges = links.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
     before = None
     while True:
         ends = edges.union(edges.select("lo", "hi")).toDF("node", "other")

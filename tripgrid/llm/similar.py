@@ -234,9 +234,10 @@ def tree_links(left: list[np.ndarray], right: list[np.ndarray], left_n: np.ndarr
     return np.array(found, np.int64).reshape(-1, 2)
 
 
-def _link_blocks(percent: int) -> Callable:
+def link_blocks(percent: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        """Links that connect all similar sets of a pair of blocks."""
+        """Links that connect all similar sets of a pair of blocks, the same for any order of rows."""
+        table = table.sort_by("class")
         classes, n = table.column("class").to_numpy(), table.column("n").to_numpy()
         block, i, j = (table.column(k).to_numpy() for k in ("block", "i", "j"))
         # Common n-grams first, in an order that all sets of the group share: long common paths.
@@ -304,7 +305,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
         .select("class", "group", "block", other.alias("other"))
         .select("class", "group", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
-    links = sets.select("class", "n", "grams").join(placed, "class").groupBy("group", "i", "j").applyInArrow(_link_blocks(percent), "a long, b long")
+    links = sets.select("class", "n", "grams").join(placed, "class").groupBy("group", "i", "j").applyInArrow(link_blocks(percent), "a long, b long")
     joined = connected_components(links).toDF("class", "component")
 
     first = rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first"))
