@@ -308,13 +308,28 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     links = sets.select("class", "n", "grams").join(placed, "class").groupBy("group", "i", "j").applyInArrow(link_blocks(percent), "a long, b long")
     joined = connected_components(links).toDF("class", "component")
 
-    first = rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first"))
+    first = rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     linked = joined.join(first, "class")
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     merged = linked.join(lowest, "component").select("class", "lowest")
-    least = first.join(merged, "class", "left").select("class", F.coalesce("lowest", "first").alias("component_id"))
+    least = first.join(merged, "class", "left").select("class", F.coalesce("lowest", "first").alias("component_id"), "copies")
     alone = rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return rows.where("n > 0").join(least, "class").select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone)
+    found = _join_classes(rows.where("n > 0"), stored_copy(least, "class-components"), parts)
+    return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone)
+
+
+def _join_classes(rows: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
+    """Join rows with the table of their classes, which counts each one's ``copies``.
+
+    A class of many copies would fill one task. Fewer than ``4 * parts``
+    classes can hold more than their share of the rows, so these are sent to
+    the rows instead.
+    """
+    total = classes.agg(F.sum("copies")).first()[0] or 0
+    many = F.col("copies") * 4 * parts > total
+    large = F.broadcast(classes.where(many))
+    rest = rows.join(large, "class", "left_anti").join(classes.where(~many), "class")
+    return rows.join(large, "class").unionByName(rest)
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
