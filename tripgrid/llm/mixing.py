@@ -188,10 +188,13 @@ def mix_sources(docs: DataFrame, levels: int = 6) -> DataFrame:
 def mixed_documents(docs: DataFrame, levels: int = 6) -> DataFrame:
     """The mix itself: documents as often as it takes them, shuffled within each shard.
 
-    All columns stay. Rows that repeat a doc_id are taken once each.
+    All columns stay. Rows that repeat a doc_id are taken once each. A shard
+    is dealt by chance over several tasks, more of them the more shuffle
+    partitions the session has, so no task holds a whole shard of a large mix.
     """
     copies = mix_sources(docs, levels).groupBy("doc_id").agg(F.first("shards").alias("shards")).toDF("mix id", "mix shards")
     found = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mix id")))
     each = found.select(*docs.columns, F.posexplode("mix shards").alias("mix copy", "mix shard"))
     order = F.xxhash64(F.col("mix shard"), F.col("doc_id"), F.col("mix copy"))
-    return each.repartition("mix shard").sortWithinPartitions("mix shard", order).select(docs.columns)
+    pieces = math.ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2**levels)
+    return each.repartition("mix shard", F.pmod(order, F.lit(pieces))).sortWithinPartitions("mix shard", order).select(docs.columns)
