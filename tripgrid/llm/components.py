@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.llm.joins import join_counted
 from tripgrid.plans.common import ensure_checkpoint_dir
 
 
@@ -17,23 +18,24 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     Each round points every node's larger neighbours, then its smaller ones,
     at the least neighbour (large-star and small-star steps). The table never
     grows beyond the given links, and the number of rounds grows with the
-    logarithm of its size. Minima are pre-aggregated, so a node with very many
-    links costs no task more than others.
+    logarithm of its size. Minima are pre-aggregated and nodes with very many
+    links joined apart, so such a node costs no task more than others.
     """
     ensure_checkpoint_dir(links.sparkSession)
     a, b = F.col(left), F.col(right)
     # Stored first: a round reads the links twice and must see the same ones.
     edges = links.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
-    before = None
+    measure = lambda: edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
+    before = measure()
     while True:
         ends = edges.union(edges.select("lo", "hi")).toDF("node", "other")
-        least = ends.groupBy("node").agg(F.min("other").alias("least"))
-        least = least.select("node", F.least("node", "least").alias("least"))
-        large = ends.where("other > node").join(least, "node").select(F.col("other").alias("hi"), F.col("least").alias("lo")).distinct()
+        least = ends.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("copies"))
+        least = least.select("node", F.least("node", "least").alias("least"), "copies")
+        large = join_counted(ends.where("other > node"), least, "node", 2 * before[0]).select(F.col("other").alias("hi"), F.col("least").alias("lo")).distinct()
         floor = large.groupBy("hi").agg(F.min("lo").alias("floor"))
         small = large.join(floor, "hi").select(F.explode(F.array(F.struct("hi", F.col("floor").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("floor").alias("lo")))).alias("e"))
         edges = small.select("e.*").where("hi != lo").distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
+        now = measure()
         if now == before:
             break
         before = now

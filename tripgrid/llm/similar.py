@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.llm.blocks import find_words, hash_spans, mix, not_whitespace, text_blocks, texts_of, windows_of
 from tripgrid.llm.components import connected_components
+from tripgrid.llm.joins import join_counted
 from tripgrid.plans.common import stored_copy
 
 SLOT_BITS, CHUNK = 18, 1 << 12
@@ -314,24 +315,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     merged = linked.join(lowest, "component").select("class", "lowest")
     least = first.join(merged, "class", "left").select("class", F.coalesce("lowest", "first").alias("component_id"), "copies")
     alone = rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    found = _join_classes(rows.where("n > 0"), stored_copy(least, "class-components"), parts)
+    least = stored_copy(least, "class-components")
+    found = join_counted(rows.where("n > 0"), least, "class", least.agg(F.sum("copies")).first()[0] or 0)
     return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone)
 
 
-def _join_classes(rows: DataFrame, classes: DataFrame, parts: int) -> DataFrame:
-    """Join rows with the table of their classes, which counts each one's ``copies``.
-
-    A class of many copies would fill one task. Fewer than ``4 * parts``
-    classes can hold more than their share of the rows, so these are sent to
-    the rows instead.
-    """
-    total = classes.agg(F.sum("copies")).first()[0] or 0
-    many = F.col("copies") * 4 * parts > total
-    large = F.broadcast(classes.where(many))
-    rest = rows.join(large, "class", "left_anti").join(classes.where(~many), "class")
-    return rows.join(large, "class").unionByName(rest)
-
-
 def one_of_each_group(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """Keep one document of each group of similar documents, the one with the smallest doc_id.
 
