@@ -83,15 +83,18 @@ def test_line_ingest_stream_with_restart(spark, odd, arriving, tmp_path):
     assert_same_rows(quarantined.collect(), batch.collect(), "stream quarantine")
 
 
-def test_status_and_rule_counts_with_restart(spark, odd, arriving, tmp_path):
+@pytest.mark.parametrize("compact_every", [streaming.COMPACT_EVERY, 2])
+def test_status_and_rule_counts_with_restart(spark, odd, arriving, tmp_path, compact_every):
     folder, add = arriving(odd, "fare_trips")
     out = str(tmp_path / "out")
-    add(2)
-    streaming.start_taxi_status(streaming.fare_trip_stream(spark, folder, files_per_batch=1), out).awaitTermination()
-    streaming.start_rule_counts(streaming.fare_trip_stream(spark, folder, files_per_batch=1), out).awaitTermination()
-    add(2)
-    streaming.start_taxi_status(streaming.fare_trip_stream(spark, folder, files_per_batch=1), out).awaitTermination()
-    streaming.start_rule_counts(streaming.fare_trip_stream(spark, folder, files_per_batch=1), out).awaitTermination()
+    for _ in range(2):
+        add(2)
+        for start in (streaming.start_taxi_status, streaming.start_rule_counts):
+            stream = streaming.fare_trip_stream(spark, folder, files_per_batch=1)
+            start(stream, out, compact_every=compact_every).awaitTermination()
+    if compact_every == 2:
+        assert os.path.isdir(os.path.join(out, "status", "_compacted", "upto=2"))
+        assert os.path.isdir(os.path.join(out, "rule_counts", "_compacted", "upto=2"))
 
     prepared = prepared_fare_trips(spark, odd)
     status = latest_positions(prepared, F.lit(True), F.lit(True), ["medallion"]).withColumn(

@@ -53,7 +53,7 @@ HALF_HOUR = timedelta(minutes=30)
 QUARTER_HOUR = timedelta(minutes=15)
 LIVE_FIRST_ANCHOR = "2013-01-01 00:05:00"
 LIVE_LAST_ANCHOR = "2013-04-01 00:00:00"
-# Live-ranking logs are folded into a snapshot every this many batches.
+# Batch logs are folded into a snapshot every this many batches.
 COMPACT_EVERY = 50
 
 
@@ -179,7 +179,20 @@ RULE_COUNT_SCHEMA = StructType(
 )
 
 
-def start_taxi_status(stream: DataFrame, out: str, once: bool = True, grid: Grid = NYC_GRID) -> StreamingQuery:
+def _upsert(root: str, schema: StructType, keys: list[str], compact_every: int):
+    """Publish each batch's changed rows; now and then fold the log into one row per key."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, root, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, root, schema, lambda log: latest_per_key(log, keys), batch_id)
+
+    return run
+
+
+def start_taxi_status(
+    stream: DataFrame, out: str, once: bool = True, grid: Grid = NYC_GRID, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep each taxi's latest drop-off (with cell) and latest pickup in Spark state.
 
     Every batch emits the taxis it changed (update mode); they are upserted
@@ -200,14 +213,14 @@ def start_taxi_status(stream: DataFrame, out: str, once: bool = True, grid: Grid
     return _trigger(
         state.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoints/status")
-        .foreachBatch(lambda df, batch_id: write_batch(df, root, batch_id)),
+        .foreachBatch(_upsert(root, STATUS_LOG_SCHEMA, ["medallion"], compact_every)),
         once,
     ).start()
 
 
 def taxi_status_table(spark: SparkSession, out: str) -> DataFrame:
     """The upserted status table: one row per medallion seen so far."""
-    current = latest_per_key(read_log(spark, f"{out}/status", STATUS_LOG_SCHEMA), ["medallion"])
+    current = latest_per_key(read_current(spark, f"{out}/status", STATUS_LOG_SCHEMA), ["medallion"])
     return current.select(
         "medallion",
         F.col("_d.t").alias("last_dropoff"),
@@ -218,7 +231,9 @@ def taxi_status_table(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def start_rule_counts(stream: DataFrame, out: str, once: bool = True, grid: Grid = NYC_GRID) -> StreamingQuery:
+def start_rule_counts(
+    stream: DataFrame, out: str, once: bool = True, grid: Grid = NYC_GRID, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Running counts of raw rows breaking each rule, per pickup hour (Spark state)."""
     flagged = stream.select(
         F.date_trunc("hour", "pickup_datetime").alias("pickup_hour"),
@@ -229,14 +244,14 @@ def start_rule_counts(stream: DataFrame, out: str, once: bool = True, grid: Grid
     return _trigger(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoints/rule_counts")
-        .foreachBatch(lambda df, batch_id: write_batch(df, root, batch_id)),
+        .foreachBatch(_upsert(root, RULE_COUNT_SCHEMA, ["pickup_hour", "rule"], compact_every)),
         once,
     ).start()
 
 
 def rule_counts_table(spark: SparkSession, out: str) -> DataFrame:
     """Current count per (pickup_hour, rule)."""
-    log = read_log(spark, f"{out}/rule_counts", RULE_COUNT_SCHEMA)
+    log = read_current(spark, f"{out}/rule_counts", RULE_COUNT_SCHEMA)
     return latest_per_key(log, ["pickup_hour", "rule"]).select("pickup_hour", "rule", "rows")
 
 
