@@ -18,7 +18,7 @@ import pytest
 
 from tripgrid.llm.contamination import benchmark_passages, without_contaminated
 from tripgrid.llm.fingerprints import compare_with_next
-from tripgrid.llm.language import languages_by_holdout, learn_languages, predict_languages
+from tripgrid.llm.language import languages_by_holdout, learn_languages, predict_languages, without_unknown_language
 from tripgrid.llm.mixing import mix_sources, mixed_documents
 from tripgrid.llm.quotes import link_quotes
 from tripgrid.llm.rendering import render, render_pages
@@ -92,6 +92,8 @@ def test_one_document_of_each_group_stays(docs, empty):
     ids = [r.doc_id for r in kept.where("doc_id is not null").collect()]
     assert groups <= set(ids) and ids.count(0) == 1
     assert {6, 7, 8} <= set(ids)
+    # Two unlike texts share the id 3; the row without an id is a copy of row 0.
+    assert ids.count(3) == 2 and kept.where("doc_id is null").count() == 0
     assert one_of_each_group(empty).collect() == []
 
 
@@ -117,8 +119,8 @@ def test_benchmark_passages_equal_scan_of_windows(spark, docs, empty):
         want.append((doc_id, len(w), n, len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), n > 0 and 20 * n >= len(w)))
     got = benchmark_passages(docs, bench)
     assert ordered(r[:6] for r in got.collect()) == ordered(want)
-    bad = {x[0] for x in want if x[5]}
-    assert {r.doc_id for r in without_contaminated(docs, bench).collect()} == {r[0] for r in sample()} - (bad - {None})
+    clean = [row for row, x in zip(sample(), want) if not x[5]]
+    assert ordered(without_contaminated(docs, bench).collect()) == ordered(clean)
     assert benchmark_passages(empty, bench).count() == 0
     assert benchmark_passages(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
@@ -137,6 +139,8 @@ def test_language_of_held_out_texts(spark, sf001, docs, empty):
     assert len(odd) == len({r[0] for r in sample()})
     assert all(odd[k].lang_pred == "und" and odd[k].score == 0 for k in (6, 7, 8, 10))
     assert languages_by_holdout(empty).collect() == []
+    assert ordered(without_unknown_language(docs).collect()) == ordered(r for r in sample() if any(map(str.isalpha, r[1] or "")))
+    assert without_unknown_language(empty).collect() == []
     assert predict_languages(docs, learn_languages(empty)).where("lang_pred != 'und'").count() == 0
 
 

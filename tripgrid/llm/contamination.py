@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.llm.blocks import ALPHANUMERIC, find_words, hash_spans, text_blocks, texts_of
+from tripgrid.llm.blocks import ALPHANUMERIC, Words, find_words, hash_spans, text_blocks, texts_of
 
 MAX_ITEM_BYTES = 200_000_000
 
@@ -134,26 +134,39 @@ def _automaton(items: tuple[tuple[str, str], ...], window: int) -> Benchmark:
     return Benchmark(automaton, known, min((min(len(p), window) for p in parts if p), default=window))
 
 
+class Hits(NamedTuple):
+    """Which words of some texts are hit, how many of each text, and the items found in it."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    items: dict[int, set[str]]
+
+
+def _hits(benchmark: Benchmark, found: Words, hashes: np.ndarray) -> Hits:
+    automaton, known, shortest = benchmark
+    at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
+    ids = np.where(known[at] == hashes, at, -1) if len(known) else np.full(len(hashes), -1)
+    hit = np.zeros(len(ids), bool)
+    held: dict[int, set[str]] = {}
+    # Stretches of known words inside one text.
+    breaks = np.unique(np.concatenate([found.first, np.flatnonzero(ids < 0), np.flatnonzero(ids < 0) + 1]))
+    long = np.flatnonzero(np.diff(breaks) >= shortest)
+    for a, b in zip(breaks[long], breaks[long + 1]):
+        if ids[a] < 0:
+            continue
+        for first, end, which in automaton.passages(ids[a:b].tolist()):
+            hit[a + first : a + end] = True
+            held.setdefault(int(np.searchsorted(found.first, a, side="right")) - 1, set()).update(which)
+    total = np.concatenate([[0], np.cumsum(hit)])
+    return Hits(hit, total[found.first[1:]] - total[found.first[:-1]], held)
+
+
 def _find(items: object, window: int, cut: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, known, shortest = _automaton(items.value, window)
+        benchmark = _automaton(items.value, window)
         for batch in text_blocks(batches):
             texts, found, hashes = _words(batch)
-            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            ids = np.where(known[at] == hashes, at, -1) if len(known) else np.full(len(hashes), -1)
-            hit = np.zeros(len(ids), bool)
-            held: dict[int, set[str]] = {}
-            # Stretches of known words inside one text.
-            breaks = np.unique(np.concatenate([found.first, np.flatnonzero(ids < 0), np.flatnonzero(ids < 0) + 1]))
-            long = np.flatnonzero(np.diff(breaks) >= shortest)
-            for a, b in zip(breaks[long], breaks[long + 1]):
-                if ids[a] < 0:
-                    continue
-                for first, end, which in automaton.passages(ids[a:b].tolist()):
-                    hit[a + first : a + end] = True
-                    held.setdefault(int(np.searchsorted(found.first, a, side="right")) - 1, set()).update(which)
-            total = np.concatenate([[0], np.cumsum(hit)])
-            n_hit = total[found.first[1:]] - total[found.first[:-1]]
+            hit, n_hit, held = _hits(benchmark, found, hashes)
             which = [sorted(held.get(k, ())) for k in range(batch.num_rows)]
             columns = {
                 "doc_id": batch.column("doc_id"), "n_words": pa.array(np.diff(found.first)), "n_hit": pa.array(n_hit),
@@ -178,6 +191,14 @@ def _without(texts: tuple, found: tuple, hit: np.ndarray, k: int) -> str:
     return b"".join([*kept, texts.data[at : texts.bounds[k + 1]].tobytes()]).decode()
 
 
+def _held_items(benchmark: DataFrame) -> object:
+    """The items' ids and texts on every executor, once their size is checked."""
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
+    if (size := items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_ITEM_BYTES:
+        raise ValueError(f"benchmark texts of {size} bytes are too large to hold on each executor")
+    return benchmark.sparkSession.sparkContext.broadcast(tuple(sorted(tuple(r) for r in items.distinct().collect())))
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, cut: bool = False) -> DataFrame:
     """Find words of documents that belong to passages of benchmark items.
 
@@ -197,12 +218,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     written by people, so their text fits in memory; it is held on every
     executor, and more than ``MAX_ITEM_BYTES`` of it raises an error.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
-    if (size := items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_ITEM_BYTES:
-        raise ValueError(f"benchmark texts of {size} bytes are too large to hold on each executor")
-    held = docs.sparkSession.sparkContext.broadcast(tuple(sorted(tuple(r) for r in items.distinct().collect())))
     schema = "doc_id long, n_words long, n_hit long, n_items long, item_ids array<string>, items_sha256 string" + ", rest string" * cut
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_find(held, window, cut), schema)
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_find(_held_items(benchmark), window, cut), schema)
     judged = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
     first = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256"]
     return found.select(*first, judged.alias("contaminated"), "item_ids", *["rest"] * cut)
@@ -211,7 +228,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """Drop documents of which benchmark passages are at least ``percent`` %.
 
-    All columns stay, and so do documents without a doc_id.
+    All columns stay. Each row is judged by its own text, so repeated or null
+    ids do not matter.
     """
-    found = benchmark_passages(docs, benchmark, window, percent)
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    held = _held_items(benchmark)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            _, found, hashes = _words(batch)
+            n_hit = _hits(_automaton(held.value, window), found, hashes).counts
+            yield batch.filter(pa.array((n_hit == 0) | (100 * n_hit < percent * np.diff(found.first))))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -123,29 +123,34 @@ def _score_words(model: LanguageModel, hashes: np.ndarray, word_at: Callable[[in
     return scores
 
 
+def _languages_of(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's language, -1 if it has none, and how certain that is."""
+    texts: Texts = texts_of(pc.utf8_lower(pc.fill_null(column, "")))
+    spans = find_words(texts, LETTERS)
+    if not len(spans.starts) or not model.languages:
+        return np.full(len(column), -1), np.zeros(len(column))
+    hashes, some, which = np.unique(hash_spans(texts.data, spans.starts, spans.ends, LETTERS), return_index=True, return_inverse=True)
+    scores = _score_words(model, hashes, lambda k: texts.data[spans.starts[some[k]] : spans.ends[some[k]]].tobytes().decode())
+    counts = np.diff(spans.first)
+    sums = np.zeros((len(which) + 1, len(model.languages)))
+    np.cumsum(scores[which], axis=0, out=sums[1:])
+    means = (sums[spans.first[1:]] - sums[spans.first[:-1]]) / np.maximum(counts, 1)[:, None]
+    best = means.argmax(axis=1)
+    shares = np.exp((means - means.max(axis=1, keepdims=True)) * np.minimum(counts, SURE_WORDS)[:, None])
+    sure = 1 / shares.sum(axis=1)
+    plain = np.concatenate([[0], np.cumsum(texts.data[spans.starts] < 0x80)])
+    for k in np.flatnonzero(plain[spans.first[1:]] == plain[spans.first[:-1]]):
+        # Only characters beyond ASCII start its words: they may all be signs.
+        if not any(map(str.isalpha, texts.data[texts.bounds[k] : texts.bounds[k + 1]].tobytes().decode())):
+            best[k], sure[k] = -1, 0
+    return best, sure
+
+
 def _predict(held: object) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: LanguageModel = held.value
+        names = [*held.value.languages, UNKNOWN]
         for batch in text_blocks(batches):
-            texts: Texts = texts_of(pc.utf8_lower(pc.fill_null(batch.column("text"), "")))
-            spans = find_words(texts, LETTERS)
-            best, sure = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            if len(spans.starts) and model.languages:
-                hashes, some, which = np.unique(hash_spans(texts.data, spans.starts, spans.ends, LETTERS), return_index=True, return_inverse=True)
-                scores = _score_words(model, hashes, lambda k: texts.data[spans.starts[some[k]] : spans.ends[some[k]]].tobytes().decode())
-                counts = np.diff(spans.first)
-                sums = np.zeros((len(which) + 1, len(model.languages)))
-                np.cumsum(scores[which], axis=0, out=sums[1:])
-                means = (sums[spans.first[1:]] - sums[spans.first[:-1]]) / np.maximum(counts, 1)[:, None]
-                best = means.argmax(axis=1)
-                shares = np.exp((means - means.max(axis=1, keepdims=True)) * np.minimum(counts, SURE_WORDS)[:, None])
-                sure = 1 / shares.sum(axis=1)
-                plain = np.concatenate([[0], np.cumsum(texts.data[spans.starts] < 0x80)])
-                for k in np.flatnonzero(plain[spans.first[1:]] == plain[spans.first[:-1]]):
-                    # Only characters beyond ASCII start its words: they may all be signs.
-                    if not any(map(str.isalpha, texts.data[texts.bounds[k] : texts.bounds[k + 1]].tobytes().decode())):
-                        best[k], sure[k] = -1, 0
-            names = [*model.languages, UNKNOWN]
+            best, sure = _languages_of(held.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([names[k] for k in best], pa.string()), pa.array(sure)], ["doc_id", "lang_pred", "score"])
 
     return run
@@ -168,17 +173,32 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
+def _learn_from_rest(docs: DataFrame) -> LanguageModel:
+    return learn_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
+
+
 def languages_by_holdout(docs: DataFrame) -> DataFrame:
     """Learn from four fifths of the documents and predict all.
 
     Returns ``doc_id``, ``held_out``, ``lang_pred`` and ``score``. Rows with a
     null doc_id are predicted but not learned from.
     """
-    model = learn_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
-    return predict_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return predict_languages(docs, _learn_from_rest(docs)).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def without_unknown_language(docs: DataFrame) -> DataFrame:
-    """Drop documents that have no letter; all columns stay, and so do documents without a doc_id."""
-    unknown = languages_by_holdout(docs).where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents in no language: null texts and those without a letter.
+
+    All columns stay. Each row is judged by its own text, so repeated or null
+    ids do not matter. Without any labelled document no row is dropped.
+    """
+    model = _learn_from_rest(docs)
+    if not model.languages:
+        return docs
+    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            yield batch.filter(pa.array(_languages_of(held.value, batch.column("text"))[0] >= 0))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -36,6 +36,11 @@ def _uniform(*keys: Column) -> Column:
     return (F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) + 0.5) / (1 << 52)
 
 
+def _block() -> Column:
+    """The block of a document within its source."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
+
+
 def _log_factorial(n: Column) -> Column:
     x = F.greatest(n, F.lit(1)).cast("double")
     series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * F.pow(x, 3)) + 1 / (1260 * F.pow(x, 5))
@@ -165,6 +170,15 @@ def plan_mix(sized: DataFrame, levels: int) -> DataFrame:
     return each.select("source", F.col("b.block").alias("block"), "source_size", "target", shards.alias("shards"))
 
 
+def _sizes_and_plan(docs: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
+    """The size and block of every document, stored, and the plan for the blocks."""
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    path = new_output_path(docs.sparkSession, "document-sizes")
+    docs.select("doc_id", "source", size.alias("size"), _block().alias("block")).write.parquet(path)
+    sized = docs.sparkSession.read.parquet(path)
+    return sized, plan_mix(sized, levels).withColumnsRenamed({"source": "mix source", "block": "mix block", "shards": "mix shards"})
+
+
 def mix_sources(docs: DataFrame, levels: int = 6) -> DataFrame:
     """Take words of each source near its target (see ``source_targets``).
 
@@ -175,25 +189,22 @@ def mix_sources(docs: DataFrame, levels: int = 6) -> DataFrame:
     one of 2 ** ``levels``. Reruns give the same. Rows that repeat a doc_id are
     taken together; documents without words follow their block and add nothing.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
-    path = new_output_path(docs.sparkSession, "document-sizes")
-    docs.select("doc_id", "source", size.alias("size"), block.alias("block")).write.parquet(path)
-    sized = docs.sparkSession.read.parquet(path)
-    plan = plan_mix(sized, levels).withColumnsRenamed({"source": "s", "block": "b"})
-    taken = sized.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-    return taken.select("doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"), "shards")
+    sized, plan = _sizes_and_plan(docs, levels)
+    taken = sized.join(plan, F.col("source").eqNullSafe(F.col("mix source")) & (F.col("block") == F.col("mix block")))
+    shards = F.col("mix shards")
+    return taken.select("doc_id", "size", "source_size", "target", (F.size(shards) * F.col("size")).alias("taken"), shards.alias("shards"))
 
 
 def mixed_documents(docs: DataFrame, levels: int = 6) -> DataFrame:
     """The mix itself: documents as often as it takes them, shuffled within each shard.
 
-    All columns stay. Rows that repeat a doc_id are taken once each. A shard
-    is dealt by chance over several tasks, more of them the more shuffle
+    All columns stay. Rows that repeat a doc_id are taken as often as each
+    other within a source. Documents meet the plan by source and block, so the
+    texts need no shuffle of their own to learn how often they are taken. A shard is dealt by chance over several tasks, more of them the more shuffle
     partitions the session has, so no task holds a whole shard of a large mix.
     """
-    copies = mix_sources(docs, levels).groupBy("doc_id").agg(F.first("shards").alias("shards")).toDF("mix id", "mix shards")
-    found = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mix id")))
+    plan = _sizes_and_plan(docs, levels)[1].select("mix source", "mix block", "mix shards")
+    found = docs.join(plan, docs["source"].eqNullSafe(F.col("mix source")) & (_block() == F.col("mix block")))
     each = found.select(*docs.columns, F.posexplode("mix shards").alias("mix copy", "mix shard"))
     order = F.xxhash64(F.col("mix shard"), F.col("doc_id"), F.col("mix copy"))
     pieces = math.ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2**levels)

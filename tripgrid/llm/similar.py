@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm.blocks import find_words, hash_spans, mix, not_whitespace, text_blocks, texts_of, windows_of
@@ -61,15 +61,15 @@ def _slots(grams: np.ndarray) -> np.ndarray:
 def _classify(words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per document, then the task's part of the count sketch."""
-        names = ["doc_id", "class", "n", "chunk", "counts"]
+        names = ["doc_id", "text_id", "class", "n", "chunk", "counts"]
         counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in text_blocks(batches, size=BLOCK_BYTES):
             grams, sizes, classes = _gram_sets(batch, words)
             counts += np.bincount(_slots(grams), minlength=len(counts))
             rest = [pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(classes), pa.array(sizes), *rest], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), pa.array(classes), pa.array(sizes), *rest], names)
         chunks = [k for k in range(len(counts) // CHUNK) if counts[k * CHUNK : (k + 1) * CHUNK].any()]
-        rest = [pa.nulls(len(chunks), pa.int64())] * 3
+        rest = [pa.nulls(len(chunks), pa.int64())] * 4
         packed = pa.array([counts[k * CHUNK : (k + 1) * CHUNK].astype(np.uint32).tobytes() for k in chunks], pa.binary())
         yield pa.RecordBatch.from_arrays([*rest, pa.array(chunks, pa.int32()), packed], names)
 
@@ -283,12 +283,25 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     with a null doc_id takes its group's smallest doc_id, null if it has none.
     N-grams are compared by 64-bit hashes.
     """
+    return _grouped(docs, percent, words).select("doc_id", "n_shingles", "component_id")
+
+
+def _text_id() -> Column:
+    return F.xxhash64("text")
+
+
+def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """As ``similar_documents``, with ``text_id`` (a hash of the text) and ``group_id``.
+
+    Rows of one group share ``group_id``, whatever their doc_ids; it is null
+    for texts without words.
+    """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = stored_copy(texts.mapInArrow(_classify(words), "doc_id long, class long, n long, chunk int, counts binary"), "gram-classes")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _text_id().alias("text_id"))
+    rows = stored_copy(texts.mapInArrow(_classify(words), "doc_id long, text_id long, class long, n long, chunk int, counts binary"), "gram-classes")
     common = _common_slots(rows)
-    rows = rows.where("chunk is null").select("doc_id", "class", "n")
+    rows = rows.where("chunk is null").select("doc_id", "text_id", "class", "n")
 
     spread = texts.select("doc_id", "text").mapInArrow(_spread_grams(words, common, parts), PACKED)
     shared = spread.repartitionById(parts, F.col("part")).mapInArrow(_count_classes(parts), PACKED)
@@ -312,25 +325,29 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     first = rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     linked = joined.join(first, "class")
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
-    merged = linked.join(lowest, "component").select("class", "lowest")
-    least = first.join(merged, "class", "left").select("class", F.coalesce("lowest", "first").alias("component_id"), "copies")
-    alone = rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    merged = linked.join(lowest, "component").select("class", "lowest", "component")
+    least = first.join(merged, "class", "left").select("class", F.coalesce("lowest", "first").alias("component_id"), F.coalesce("component", "class").alias("group_id"), "copies")
+    alone = rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "text_id", F.lit(None).cast("long").alias("group_id"))
     least = stored_copy(least, "class-components")
     found = join_counted(rows.where("n > 0"), least, "class", least.agg(F.sum("copies")).first()[0] or 0)
-    return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone)
+    return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id", "text_id", "group_id").union(alone)
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
     """Keep one document of each group of similar documents, the one with the smallest doc_id.
 
-    All columns stay. Of repeated rows with that doc_id one remains; documents
-    without words and those without a doc_id all stay.
+    All columns stay. Rows are told apart by doc_id and text: different texts
+    under one doc_id are judged each for itself, and of repeated rows one
+    remains. Null ids come last. Documents without words all stay.
     """
-    found = stored_copy(similar_documents(docs, percent, words), "similar-documents")
-    dropped = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id")).where("component_id < doc_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("n_shingles > 0").groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
+    found = stored_copy(_grouped(docs, percent, words), "similar-documents")
+    heads = found.where("n_shingles > 0 and doc_id <=> component_id").groupBy("group_id")
+    chosen = stored_copy(heads.agg(F.min("doc_id").alias("kept id"), F.min("text_id").alias("kept text"), F.count("*").alias("rows")), "kept-documents")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("kept id")) & (_text_id() == F.col("kept text"))
+    wordless = found.where("n_shingles = 0").select("doc_id", "text_id")
+    single = chosen.where("rows = 1").select("kept id", "kept text").union(wordless)
+    kept = docs.join(single, same, "left_semi")
+    repeated = chosen.where("rows > 1").select("kept id", "kept text")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
