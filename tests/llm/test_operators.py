@@ -152,7 +152,8 @@ def test_mix_comes_near_targets_and_repeats_itself(spark, sf001, docs, empty):
     assert (rows.taken <= 3 * rows["size"]).all() and by.target.sum() == pytest.approx(by["size"].sum())
     assert ordered(mix_sources(docs).collect()) == ordered(mix_sources(docs.repartition(3)).collect())
     assert mix_sources(docs).count() == docs.count() and mix_sources(empty).collect() == []
-    assert mixed_documents(docs).columns == docs.columns
+    mixed, copies = mixed_documents(docs), sum(len(r.shards) for r in mix_sources(docs).collect())
+    assert mixed.columns == docs.columns and mixed.count() == copies
 
 
 def test_targets_stop_at_three_times_the_source(spark):
@@ -223,6 +224,14 @@ def test_replies_follow_what_they_quote(spark):
     assert ordered(found.collect()) == ordered([(1, 1, None, 0, "Hi all\nfriends"), (2, 1, 1, 1, "Yes"), (3, 1, 2, 2, "No"), (4, 4, None, 0, "What?"), (5, 5, None, 0, "")])
 
 
+def test_long_conversations_keep_their_order(spark):
+    # Made-up messages: each quotes the one before it.
+    rows = [(k, f"> words {k - 1}\nwords {k}" if k % 40 else f"words {k}") for k in range(120)]
+    found = link_quotes(spark.createDataFrame(rows, "message_id long, text string"))
+    want = [(k, k - k % 40, k - 1 if k % 40 else None, k % 40, f"words {k}") for k in range(120)]
+    assert ordered(found.collect()) == ordered(want)
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     captures = [(1, "http://a.b.org/x", "2024-01-05"), (2, "https://B.org.", "2024-02-01"), (3, None, None), (4, "http://c.org", "2024-01-05"), (5, "//u@a.b.org:80", "2024-03-01")]
     changes = [("bad", "b.org", "2024-01-01", True), ("bad", "b.org", "2024-02-01", False), ("spam", "a.b.org", "2024-01-05", True), (None, "c.org", "2024-01-01", True)]

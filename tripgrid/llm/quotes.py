@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.llm.joins import join_counted
 from tripgrid.plans.common import ensure_checkpoint_dir
 
 MARKS = r"^(?:[ \t]*>)+"
@@ -46,8 +47,20 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     )
 
 
-def _originals(parsed: DataFrame, key: str, name: str) -> DataFrame:
-    return parsed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"{name} key")).agg(F.min("message_id").alias(name))
+def _parents(parsed: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id`` of every message whose quote is another's own words.
+
+    Only hashes and ids are shuffled. A passage that very many messages quote
+    is joined apart, so it fills no task.
+    """
+    kinds = [("own_deep", False, True), ("own", False, False), ("quoted_deep", True, True), ("quoted", True, False)]
+    each = F.explode(F.array(*[F.struct(F.col(c).alias("passage"), F.lit(asks).alias("asks"), F.lit(deep).alias("deep")) for c, asks, deep in kinds]))
+    rows = parsed.select("message_id", each.alias("p")).select("message_id", "p.*").where("passage is not null")
+    known = rows.groupBy("passage").agg(F.min(F.when(~F.col("asks"), F.col("message_id"))).alias("original"), F.count(F.when(F.col("asks"), 1)).alias("copies"))
+    known = known.where("original is not null and copies > 0").checkpoint()
+    found = join_counted(rows.where("asks"), known, "passage", known.agg(F.sum("copies")).first()[0] or 0).where("original < message_id")
+    exact, loose = (F.min(F.when(F.col("deep") == deep, F.col("original"))) for deep in (True, False))
+    return found.groupBy("message_id").agg(F.coalesce(exact, loose).alias("parent_id"))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -67,15 +80,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(messages.sparkSession)
     single = messages.where("message_id is not null").groupBy("message_id").agg(F.min("text").alias("text"))
     parsed = parse_quotes(single).checkpoint()
-    exact, loose = _originals(parsed, "own_deep", "exact"), _originals(parsed, "own", "loose")
-    found = parsed.join(exact, F.col("quoted_deep") == F.col("exact key"), "left").join(loose, F.col("quoted") == F.col("loose key"), "left")
-    earlier = lambda name: F.when(F.col(name) < F.col("message_id"), F.col(name))
-    linked = found.select("message_id", F.coalesce(earlier("exact"), earlier("loose")).alias("parent_id"), "text")
-    # Every round doubles how far each message looks back.
-    steps = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("up"), F.col("parent_id").isNotNull().cast("long").alias("depth")).checkpoint()
-    before = None
-    while (now := steps.agg(F.sum("depth")).first()[0]) != before:
-        before = now
-        above = steps.where("depth > 0").toDF("up", "further", "more")
-        steps = steps.join(above, "up", "left").select("message_id", F.coalesce("further", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).checkpoint()
-    return linked.join(steps, "message_id").select("message_id", F.col("up").alias("conversation_id"), "parent_id", "depth", "text")
+    # Every round doubles how far a message looks back, until it sees the first of its conversation.
+    steps = _parents(parsed).select("*", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended")).checkpoint()
+    while not (looking := steps.where("not ended")).isEmpty():
+        above = steps.select(F.col("message_id").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"), F.col("ended").alias("last"))
+        moved = looking.join(above, "up", "left").select(
+            "message_id", "parent_id", F.coalesce("further", "up").alias("up"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("last", F.lit(True)).alias("ended"),
+        )
+        steps = steps.where("ended").union(moved).checkpoint()
+    found = parsed.select("message_id", "text").join(steps, "message_id", "left")
+    first, depth = F.coalesce("up", "message_id"), F.coalesce("depth", F.lit(0).cast("long"))
+    return found.select("message_id", first.alias("conversation_id"), "parent_id", depth.alias("depth"), "text")
