@@ -102,6 +102,17 @@ def window_end_weekday(pickup: Column | str, at: Column) -> Column:
     return F.pmod(day_of_week(pickup) + shift, F.lit(7)).cast("int")
 
 
+def window_day(ts: Column | str, clock: Column) -> Column:
+    """One instant for all times in the clock window that ends at ``clock`` on the same day.
+
+    It is the window's end for a time exactly there, and a microsecond less
+    for earlier ones: both are then less than a number of days from an anchor
+    at ``clock`` whenever the time itself is.
+    """
+    ahead = F.pmod(clock - time_of_day(ts), F.lit(MICROS_PER_DAY))
+    return F.timestamp_micros(micros(ts) + F.when(ahead > 0, ahead - 1).otherwise(F.lit(0)))
+
+
 def month_relevance(ts: Column | str, at: Column, days: int = 30) -> Column:
     """2 if ``ts`` is strictly less than ``days`` x 24 hours from ``at``, else 1."""
     gap = F.abs(micros(ts) - micros(at))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.clock import THREE_WEEK_TIERS, tiered_influence
+from tripgrid.functions.clock import THREE_WEEK_TIERS, tiered_influence, window_day
 from tripgrid.functions.scores import effective_supply, mean_of, profit_per_taxi, shared_profit
 
 AREA_COLUMNS = ("cell_x", "cell_y", "revenue", "free_taxis", "score")
@@ -110,6 +110,43 @@ def seasonal_components(
     revenue_w = tiered_influence("dropoff_datetime", at, seasonal.tiers, seasonal.otherwise)
     supply = free_taxis_per_cell(free, by, supply_w)
     revenue = cell_revenue(revenue_rows, by, revenue_w)
+    return _seasonal_factors(revenue, supply, seasonal, by)
+
+
+def seasonal_components_by_day(
+    free: DataFrame, revenue_rows: DataFrame, anchors: DataFrame, seasonal: Seasonal = Seasonal()
+) -> DataFrame:
+    """``seasonal_components`` for every ``anchor`` and ``weekday`` of a table, from rows paired by clock time.
+
+    ``free`` and ``revenue_rows`` carry ``weekday`` and ``clock``, so anchors
+    that differ in their date alone share them. They are summed per cell and
+    day first; each anchor then weighs these sums by the distance of the day.
+    """
+    when, clock, cell = ["weekday", "clock"], F.col("clock"), ["cell_x", "cell_y"]
+    by = ["anchor", "weekday"]
+    taxis = free.groupBy(
+        *when, F.col("dropoff_x").alias("cell_x"), F.col("dropoff_y").alias("cell_y"), window_day("last_dropoff", clock).alias("_day")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    takings = revenue_rows.groupBy(
+        *when, F.col("pickup_x").alias("cell_x"), F.col("pickup_y").alias("cell_y"), window_day("dropoff_datetime", clock).alias("_day")
+    ).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("fare_amount").alias("_fs"), F.count("fare_amount").alias("_fc"),
+        F.sum("tip_amount").alias("_ts"), F.count("tip_amount").alias("_tc"),
+    )
+    weight = tiered_influence("_day", F.col("anchor"), seasonal.tiers, seasonal.otherwise)
+    mean_weight = F.try_divide(F.sum(F.col("_w") * F.col("_n")), F.sum(F.when(F.col("_w").isNotNull(), F.col("_n"))))
+    supply = taxis.join(anchors, when).withColumn("_w", weight).groupBy(*by, *cell).agg(
+        F.sum("_n").alias("free_count"), mean_weight.alias("supply_weight")
+    )
+    sums = takings.join(anchors, when).withColumn("_w", weight).groupBy(*by, *cell).agg(
+        *[F.sum(c).alias(c) for c in ("_fs", "_fc", "_ts", "_tc")], mean_weight.alias("revenue_weight")
+    )
+    means = {"mean_fare": mean_of(F.col("_fs"), F.col("_fc")), "mean_tip": mean_of(F.col("_ts"), F.col("_tc"))}
+    revenue = sums.withColumns(means).withColumn("revenue", (F.col("mean_fare") + F.col("mean_tip")) * F.col("revenue_weight"))
+    return _seasonal_factors(revenue, supply, seasonal, by)
+
+
+def _seasonal_factors(revenue: DataFrame, supply: DataFrame, seasonal: Seasonal, by: Sequence[str]) -> DataFrame:
     joined = revenue_with_supply(revenue, supply, by)
     taxis = effective_supply(F.col("free_count"), F.col("supply_weight"))
     if seasonal.smooth:

@@ -16,7 +16,7 @@ from tripgrid.operators.anchors import (
     pair_with_clock_grid,
     pair_with_grid,
 )
-from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seasonal_components
+from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seasonal_components, seasonal_components_by_day
 from tripgrid.operators.fleet import free_taxis, latest_positions, taxi_activity_flags
 from tripgrid.operators.joins import has_at_most
 from tripgrid.operators.ranking import area_order, top_k
@@ -254,8 +254,9 @@ def seasonal_areas_at_anchors(
 ) -> DataFrame:
     """``seasonal_profitable_areas`` for every distinct (anchor, weekday) of a table.
 
-    Rows are paired with anchors through a wrapped clock-bucket join; the
-    weekday tested is the pickup's. Columns: anchor, weekday, rank, areas.
+    Rows are paired with the anchors' clock times through a wrapped
+    clock-bucket join, so the state of the taxis is found once for all dates;
+    the weekday tested is the pickup's. Columns: anchor, weekday, rank, areas.
     """
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount", "day_of_week"]
@@ -264,12 +265,16 @@ def seasonal_areas_at_anchors(
     keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
     sw, rw = _span(supply_window), _span(revenue_window)
     small = has_at_most(keyed, MAX_BROADCAST_ANCHORS)
+    clocks = keyed.select("weekday", "clock").distinct()
 
     def pair(events: DataFrame) -> DataFrame:
-        return pair_with_clock_anchors(events, F.col("lo"), F.col("hi"), keyed, max(sw, rw), small, ("weekday",))
+        return pair_with_clock_anchors(events, F.col("lo"), F.col("hi"), clocks, max(sw, rw), small, ("weekday",))
 
+    td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
+    # Clock windows are closed at both ends: [t, t + window].
+    free, revenue_rows = _paired(rows, td, tp, sw + 1, rw + 1, pair, ["weekday", "clock"])
     by = ["anchor", "weekday"]
-    scores = _seasonal_scores(rows, sw, rw, pair, by, seasonal).select(*by, *AREA_COLUMNS)
+    scores = seasonal_components_by_day(free, revenue_rows, keyed, seasonal).select(*by, *AREA_COLUMNS)
     return top_k(scores, area_order(), k, by).select(*by, *RANKED_AREA_COLUMNS)
 
 
