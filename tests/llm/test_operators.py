@@ -63,13 +63,15 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
     for _, text, *_ in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
+                links[i] += 1
+                links[j] += 1
     least = {g: min((r[0] for r, h in zip(rows, group) if h == g and r[0] is not None), default=None) for g in group}
-    return ordered((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group))
+    return ordered((r[0], len(s), least[g], n) for r, s, g, n in zip(rows, sets, group, links))
 
 
 def test_similar_documents_equal_all_pairs(docs, empty):
@@ -79,16 +81,27 @@ def test_similar_documents_equal_all_pairs(docs, empty):
 
 def test_links_of_a_block_do_not_depend_on_row_order():
     sets = [np.arange(k, 100 + k, dtype=np.uint64).tobytes() for k in range(8)]
-    same = {"n": [100] * 8, "block": [0] * 8, "i": [0] * 8, "j": [0] * 8}
+    same = {"n": [100] * 8, "copies": [1] * 7 + [3], "block": [0] * 8, "i": [0] * 8, "j": [0] * 8}
     table = pa.table({"class": list(range(8)), "grams": pa.array(sets, pa.binary()), **same})
     links = link_blocks(75)(table)
-    assert links.num_rows == 7 and links == link_blocks(75)(table.take([5, 2, 7, 0, 1, 6, 4, 3]))
+    assert links == link_blocks(75)(table.take([5, 2, 7, 0, 1, 6, 4, 3]))
+    rows = [tuple(r.values()) for r in links.to_pylist()]
+    assert len([r for r in rows if r[0] != r[1]]) == 7
+    assert [r for r in rows if r[0] == r[1]] == [(k, k, 9 if k < 7 else 7) for k in range(8)]
+
+
+def test_links_are_counted_across_blocks(spark):
+    # 150 texts that differ in one word each, so all are similar, and one copy.
+    base = words(200, 3)
+    rows = [(k, " ".join([*base, f"end{k}"])) for k in [*range(150), 0]]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.select("component_id", "n_links").distinct().collect() == [(0, 150)]
 
 
 def test_one_document_of_each_group_stays(docs, empty):
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns
-    groups = {c for d, n, c in expected_groups(sample()) if n and d is not None}
+    groups = {c for d, n, c, _ in expected_groups(sample()) if n and d is not None}
     ids = [r.doc_id for r in kept.where("doc_id is not null").collect()]
     assert groups <= set(ids) and ids.count(0) == 1
     assert {6, 7, 8} <= set(ids)

@@ -237,7 +237,10 @@ def tree_links(left: list[np.ndarray], right: list[np.ndarray], left_n: np.ndarr
 
 def link_blocks(percent: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        """Links that connect all similar sets of a pair of blocks, the same for any order of rows."""
+        """Links that connect all similar sets of a pair of blocks, the same for any order of rows.
+
+        Each class with similar ones is also linked to itself, with the number of their documents.
+        """
         table = table.sort_by("class")
         classes, n = table.column("class").to_numpy(), table.column("n").to_numpy()
         block, i, j = (table.column(k).to_numpy() for k in ("block", "i", "j"))
@@ -259,12 +262,20 @@ def link_blocks(percent: int) -> Callable:
                 root[x] = x = root[root[x]]
             return x
 
-        links = []
+        links, copies = [], table.column("copies").to_numpy()
+        similar = np.zeros(len(sets), np.int64)
+        x, y = left[pairs[:, 0]], right[pairs[:, 1]]
+        np.add.at(similar, x[x != y], copies[y[x != y]])
+        if not np.array_equal(left, right):
+            # Within one block, each pair is found from both sides.
+            np.add.at(similar, y, copies[x])
         for x, y in zip(left[pairs[:, 0]], right[pairs[:, 1]]):
             if (p := find(x)) != (q := find(y)):
                 root[p] = q
                 links.append((classes[x], classes[y]))
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+        some = np.flatnonzero(similar)
+        ends = np.concatenate([np.array(links, np.int64).reshape(-1, 2), np.stack([classes[some]] * 2, axis=1)])
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1], "similar": np.concatenate([np.zeros(len(links), np.int64), similar[some]])})
 
     return run
 
@@ -273,8 +284,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     """Link documents whose sets of ``words``-word n-grams have a Jaccard similarity of ``percent`` or more.
 
     Needs the columns ``doc_id`` and ``text``; others are ignored. Returns a
-    row per input row: ``doc_id``, ``n_shingles`` (size of its set) and
-    ``component_id``, the smallest doc_id reachable by links, its own included.
+    row per input row: ``doc_id``, ``n_shingles`` (size of its set),
+    ``component_id``, the smallest doc_id reachable by links, its own included,
+    and ``n_links``, the number of other rows it is linked with.
 
     A-Z read as a-z; words are runs of characters other than blanks and the
     controls 09 to 0D. A text with fewer words than ``words`` has one n-gram,
@@ -283,7 +295,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
     with a null doc_id takes its group's smallest doc_id, null if it has none.
     N-grams are compared by 64-bit hashes.
     """
-    return _grouped(docs, percent, words).select("doc_id", "n_shingles", "component_id")
+    return _grouped(docs, percent, words).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def _text_id() -> Column:
@@ -319,18 +331,23 @@ def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
         .select("class", "group", "block", other.alias("other"))
         .select("class", "group", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
-    links = sets.select("class", "n", "grams").join(placed, "class").groupBy("group", "i", "j").applyInArrow(link_blocks(percent), "a long, b long")
+    first = rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    compared = sets.select("class", "n", "grams").join(placed.join(first.select("class", "copies"), "class"), "class")
+    links = stored_copy(compared.groupBy("group", "i", "j").applyInArrow(link_blocks(percent), "a long, b long, similar long"), "similar-classes")
     joined = connected_components(links).toDF("class", "component")
+    similar = links.where("a = b").groupBy(F.col("a").alias("class")).agg(F.sum("similar").alias("similar"))
 
-    first = rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    linked = joined.join(first, "class")
+    linked = joined.join(first, "class").join(similar, "class")
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
-    merged = linked.join(lowest, "component").select("class", "lowest", "component")
-    least = first.join(merged, "class", "left").select("class", F.coalesce("lowest", "first").alias("component_id"), F.coalesce("component", "class").alias("group_id"), "copies")
-    alone = rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "text_id", F.lit(None).cast("long").alias("group_id"))
+    merged = linked.join(lowest, "component").select("class", "lowest", "component", "similar")
+    n_links = F.col("copies") - 1 + F.coalesce("similar", F.lit(0))
+    least = first.join(merged, "class", "left").select(
+        "class", F.coalesce("lowest", "first").alias("component_id"), F.coalesce("component", "class").alias("group_id"), n_links.alias("n_links"), "copies"
+    )
+    alone = rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"), "text_id", F.lit(None).cast("long").alias("group_id"))
     least = stored_copy(least, "class-components")
     found = join_counted(rows.where("n > 0"), least, "class", least.agg(F.sum("copies")).first()[0] or 0)
-    return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id", "text_id", "group_id").union(alone)
+    return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id", "n_links", "text_id", "group_id").union(alone)
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
