@@ -48,43 +48,70 @@ def _code_points(words: list[str]) -> np.ndarray:
     return np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
 
 
-def _table(hashes: np.ndarray, language: np.ndarray, counts: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
+def _table(hashes: np.ndarray, language: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log shares of ``totals``. What a language lacks costs all the same, so that one with few words gains nothing."""
     known, at = np.unique(hashes, return_inverse=True)
-    seen = np.zeros((len(known), languages))
+    seen = np.zeros((len(known), len(totals)))
     np.add.at(seen, (at, language), counts)
-    return known, np.log(np.maximum(seen, ABSENT) / np.maximum(seen.sum(axis=0), 1)).astype(np.float32)
+    return known, np.log(np.maximum(seen / np.maximum(totals, 1), ABSENT / max(totals.max(), 1))).astype(np.float32)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words (size 0) and of their n-grams, by hash."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        words, counts = batch.column("word").to_pylist(), batch.column("count").to_numpy()
+        languages, language = np.unique(batch.column("lang").to_numpy(zero_copy_only=False), return_inverse=True)
+        texts = texts_of(pa.array([" ".join(words)]))
+        spans = find_words(texts, LETTERS)
+        found = [(0, hash_spans(texts.data, spans.starts, spans.ends, LETTERS), np.arange(len(words)))]
+        letters = _code_points(words)
+        gaps = np.flatnonzero(letters == ord(" "))
+        for size in range(1, LONGEST_GRAM + 1):
+            hashes, word, inside = _grams(letters, gaps, size)
+            found.append((size, hashes[inside], word[inside]))
+        for size, hashes, word in found:
+            order = np.lexsort((hashes, language[word]))
+            h, k = hashes[order], language[word][order]
+            if not len(h):
+                continue
+            starts = np.flatnonzero(np.insert((h[1:] != h[:-1]) | (k[1:] != k[:-1]), 0, True))
+            sums = np.add.reduceat(counts[word][order], starts)
+            columns = [pa.array(languages[k[starts]], pa.string()), pa.array(np.full(len(starts), size, np.int32)), pa.array(h[starts].view(np.int64)), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "hash", "count"])
 
 
 def learn_languages(labelled: DataFrame, texts_each: int = 2000, least: int = 2) -> LanguageModel:
     """Fit a model on the columns ``text`` and ``lang``; rows with a null in either are left out.
 
-    About ``texts_each`` texts of each language are read, chosen by a hash of
-    the text, and their words kept that occur ``least`` times; n-grams come
-    from these words. So the model stays small enough for every executor,
-    however many rows are labelled. No labelled rows give a model without
-    languages.
+    About ``texts_each`` different texts of each language are read, chosen by a
+    hash of the text. Words are kept that occur ``least`` times; n-grams come
+    from all words, so languages whose words hardly repeat are known by them.
+    Every language with a word is in the model. No labelled rows give a model
+    without languages.
     """
     known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    rows = dict(known.groupBy("lang").count().collect())
+    rows = dict(known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect())
     if not rows:
         return LanguageModel([], [])
-    share = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, texts_each / n))])
+    share = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, texts_each / max(n, 1)))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     chosen = known.where(place < share[F.col("lang")]).distinct()
     words = chosen.select("lang", F.explode(F.split(F.lower("text"), NOT_LETTERS)).alias("word")).where("word != ''")
-    found = words.groupBy("lang", "word").count().where(F.col("count") >= least).toArrow()
+    grams = words.groupBy("lang", "word").count().mapInArrow(_count_grams, "lang string, size int, hash long, count long")
+    found = grams.groupBy("lang", "size", "hash").agg(F.sum("count").alias("count")).toArrow()
     if not found.num_rows:
         return LanguageModel([], [])
-    words, counts = found.column("word").to_pylist(), found.column("count").to_numpy().astype(float)
-    languages, language = np.unique(found.column("lang").to_numpy(), return_inverse=True)
-    texts = texts_of(pa.array([" ".join(words)]))
-    spans = find_words(texts, LETTERS)
-    tables = [_table(hash_spans(texts.data, spans.starts, spans.ends, LETTERS), language, counts, len(languages))]
-    letters = _code_points(words)
-    gaps = np.flatnonzero(letters == ord(" "))
-    for size in range(1, LONGEST_GRAM + 1):
-        hashes, word, inside = _grams(letters, gaps, size)
-        tables.append(_table(hashes[inside], language[word[inside]], counts[word[inside]], len(languages)))
+    coded = found.column("lang").combine_chunks().dictionary_encode()
+    languages, places = np.unique(coded.dictionary.to_numpy(zero_copy_only=False), return_inverse=True)
+    language = places[coded.indices.to_numpy()]
+    size, hashes, counts = (found.column(k).to_numpy() for k in ("size", "hash", "count"))
+    tables = []
+    for k in range(LONGEST_GRAM + 1):
+        totals = np.bincount(language[size == k], weights=counts[size == k], minlength=len(languages))
+        used = (size == k) & ((k > 0) | (counts >= least))
+        tables.append(_table(hashes[used].view(np.uint64), language[used], counts[used], totals))
     return LanguageModel([str(x) for x in languages], tables)
 
 
@@ -98,6 +125,8 @@ def _grams(letters: np.ndarray, gaps: np.ndarray, size: int) -> tuple[np.ndarray
 
 def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which hashes the table has, and their places in it."""
+    if not len(table[0]):
+        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
     at = np.minimum(np.searchsorted(table[0], hashes), len(table[0]) - 1)
     return table[0][at] == hashes, at
 
