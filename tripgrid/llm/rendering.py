@@ -19,7 +19,10 @@ UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)",
 # Elements by how HTML treats them.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe noframes xmp".split())
-HIDDEN = frozenset("head script style template noscript iframe noframes title datalist object svg math audio video canvas".split())
+HIDDEN = frozenset("head script style template noscript iframe noframes title datalist object audio video canvas".split())
+# Formulas and drawings, and what they hold but do not show.
+DRAWN = frozenset({"svg", "math"})
+UNDRAWN = frozenset("annotation annotation-xml mphantom clippath defs desc marker mask metadata pattern symbol".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr".split())
 BLOCKS = APART | frozenset("address article aside body center dd details div dt fieldset figcaption footer form header html legend li main menu nav option section summary tr caption".split())
 # An opening tag ends these elements if they are open, up to the nearest of the borders.
@@ -74,6 +77,9 @@ def build_tree(html: str) -> Node:
             close({"p"}, CELL_BORDERS)
         node = Node(tag, {a[1].lower(): unescape(a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(m[3])})
         open_nodes[-1].children.append(node)
+        if m[3].endswith("/") and (tag in DRAWN or next((x.tag for x in reversed(open_nodes) if x.tag in DRAWN or x.tag == "foreignobject"), "") in DRAWN):
+            # Only formulas and drawings have elements that end themselves.
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>|\Z", re.I).search(html, at)
             node.children.append(html[at : end.start()])
@@ -133,7 +139,7 @@ def _aligned(rows: list[list[str]]) -> Iterator[str]:
 def render(html: str) -> str:
     """All visible text of a page: paragraphs apart, lists marked and indented, table cells aligned."""
     page, pages, tables, counts = Page(), [], [], []
-    kept = 0
+    kept = drawn = 0
     todo: list[tuple] = [(build_tree(html), False)]
     while todo:
         node, leaving = todo.pop()
@@ -142,7 +148,7 @@ def render(html: str) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if is_hidden(node):
+            if is_hidden(node) or (drawn and tag in UNDRAWN):
                 continue
             if tag == "br":
                 page.end(True)
@@ -169,6 +175,10 @@ def render(html: str) -> str:
                 page.indent += " " * len(page.mark)
             elif tag == "pre":
                 kept += 1
+            elif tag in DRAWN:
+                drawn += 1
+            elif tag == "text" and drawn:
+                page.write(" ", False)
             todo.append((node, True))
             todo += [(x, False) for x in reversed(node.children)]
             continue
@@ -198,6 +208,10 @@ def render(html: str) -> str:
             page.indent, page.mark = page.indent[:-width], ""
         elif tag == "pre":
             kept -= 1
+        elif tag in DRAWN:
+            drawn -= 1
+        elif tag == "text" and drawn:
+            page.write(" ", False)
         page.gap |= tag in APART and not (tag in ("ul", "ol") and counts)
     page.end()
     return "\n".join(page.lines)
