@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripgrid.llm.language import learn_languages, predict_languages
+from tripgrid.llm.language import learn_languages, predict_languages, without_unknown_language
 
 
 def test_languages_without_repeated_words_are_known(spark):
@@ -15,3 +15,8 @@ def test_languages_without_repeated_words_are_known(spark):
     docs = [(1, "我们今天去公园"), (2, "ともだちとえいがをみました"), (3, "อากาศดี"), (4, "tywydd braf"), (5, "the dog slept and the cat went to a houseboat")]
     found = predict_languages(spark.createDataFrame(docs, "doc_id long, text string"), model).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {1: "zh", 2: "ja", 3: "th", 4: "cy", 5: "en"}
+
+
+def test_texts_without_letters_go_without_labels_too(spark):
+    docs = spark.createDataFrame([(1, None, None), (2, "12 !?", None), (3, "é", None), (4, "a1", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in without_unknown_language(docs).collect()) == [3, 4]

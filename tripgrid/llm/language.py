@@ -219,11 +219,11 @@ def without_unknown_language(docs: DataFrame) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter.
 
     All columns stay. Each row is judged by its own text, so repeated or null
-    ids do not matter. Without any labelled document no row is dropped.
+    ids do not matter, nor does it whether any document is labelled.
     """
     model = _learn_from_rest(docs)
     if not model.languages:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
