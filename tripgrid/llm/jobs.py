@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripgrid.llm.alignment import align_tokens
 from tripgrid.llm.contamination import benchmark_passages
 from tripgrid.llm.fingerprints import compare_with_next
 from tripgrid.llm.language import languages_by_holdout
 from tripgrid.llm.mixing import mix_sources
 from tripgrid.llm.rendering import render_pages
+from tripgrid.llm.repeated_lines import drop_repeated_lines
 from tripgrid.llm.shards import place_on_shards
 from tripgrid.llm.similar import similar_documents
 from tripgrid.llm.token_files import token_round_trip
@@ -59,3 +62,19 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return render_pages(read_table(spark, tables_dir, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by default the environment's TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, tables_dir, "documents")
+    return align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that every document loses as others repeat them, and a digest of what stays."""
+    kept = drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
