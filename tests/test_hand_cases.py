@@ -160,6 +160,26 @@ def test_route_request_parsing(spark):
         assert (got[request_id][1] is None) == (anchor is not None), request_id
 
 
+def test_seasonal_areas_count_late_pickups_for_the_next_day(spark):
+    # Made-up trips around midnight: from Monday evening into Tuesday, on Tuesday, and on Tuesday evening.
+    nights = [("t1", 0, "23:50", 1, "00:05", A, B, "10", "2"), ("t2", 1, "00:02", 1, "00:10", B, A, "8", "1"), ("t3", 1, "23:50", 2, "00:05", C, B, "30", "3")]
+    rows = []
+    for taxi, day, pick, to, drop, src, dst, fare, tip in nights:
+        p, d = (datetime.fromisoformat(f"2013-01-{7 + k:02d} {t}:00") for k, t in ((day, pick), (to, drop)))
+        rows.append(
+            (taxi, "lic", p, d, 60, Decimal("-73.9"), Decimal("40.7"), Decimal("-73.8"), Decimal("40.8"), "CSH",
+             Decimal(fare), Decimal(tip), Decimal("1"), *src, *dst, p.weekday(), p.date())
+        )
+    trips = spark.createDataFrame(rows, PREPARED_FARE_SCHEMA)
+    cells = lambda found: {(r.cell_x, r.cell_y): (r.revenue, r.free_taxis) for r in found}
+    tuesday = cells(areas.seasonal_profitable_areas(trips, "2013-01-08 00:15:00", 1).collect())
+    assert tuesday == {A: (12.0, 1), B: (9.0, 1)}
+    anchors = spark.sql("SELECT TIMESTAMP '2013-01-08 00:15:00' AS anchor, CAST(d AS INT) AS weekday FROM VALUES (0), (1), (2) AS t(d)")
+    many = areas.seasonal_areas_at_anchors(trips, anchors).collect()
+    assert cells(r for r in many if r.weekday == 1) == tuesday
+    assert cells(r for r in many if r.weekday == 2) == {C: (33.0, None)} and not [r for r in many if r.weekday == 0]
+
+
 def test_seasonal_request_parsing(spark):
     from tripgrid.plans.requests import parse_seasonal_requests
 

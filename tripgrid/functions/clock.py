@@ -102,6 +102,17 @@ def window_end_weekday(pickup: Column | str, at: Column) -> Column:
     return F.pmod(day_of_week(pickup) + shift, F.lit(7)).cast("int")
 
 
+def counted_weekday(own: Column, pickup: Column, clock: Column, window: int) -> Column:
+    """Weekday for which a trip counts in the recurring area ranking that ends at ``clock``.
+
+    ``own`` is the pickup's weekday; ``pickup`` and ``clock`` are times of day
+    and ``window`` a length, all in microseconds. Where the window reaches back
+    over midnight, a pickup later in the day than ``clock`` counts for the next day.
+    """
+    late = (clock < F.lit(window)) & (pickup > clock)
+    return F.when(late, F.pmod(own + 1, F.lit(7))).otherwise(own).cast("int")
+
+
 def window_day(ts: Column | str, clock: Column) -> Column:
     """One instant for all times in the clock window that ends at ``clock`` on the same day.
 

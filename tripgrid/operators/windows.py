@@ -11,6 +11,8 @@ from tripgrid.functions.clock import (
     in_clock_window,
     in_closed_window,
     in_trailing_window,
+    time_of_day,
+    to_micros,
     window_end_weekday,
 )
 
@@ -45,6 +47,22 @@ def on_weekday(trips: DataFrame, weekday: int) -> DataFrame:
     return trips.where((F.col("day_of_week") == F.lit(weekday)) & (F.weekday("pickup_date") == F.lit(weekday)))
 
 
+def counted_on_weekday(trips: DataFrame, at: Column, weekday: int, window: timedelta = HALF_HOUR) -> DataFrame:
+    """Trips that count for ``weekday`` in the area ranking whose windows end at ``tod(at)``.
+
+    The same rule as ``counted_weekday``, written so that a fixed ``at`` leaves
+    plain tests of the weekday: of a table stored by date, only that weekday is
+    read, and the day before if the window reaches back over midnight.
+    """
+    def own(day: int) -> Column:
+        return (F.col("day_of_week") == F.lit(day)) & (F.weekday("pickup_date") == F.lit(day))
+
+    over_midnight = time_of_day(at) < F.lit(to_micros(window))
+    late = time_of_day("pickup_datetime") > time_of_day(at)
+    on_time = own(weekday) & (~over_midnight | ~late)
+    return trips.where(on_time | (over_midnight & late & own((weekday - 1) % 7)))
+
+
 def in_recurring_window(
     trips: DataFrame, at: Column, weekday: int, window: timedelta | None = HALF_HOUR, wrap: bool = True
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.clock import in_clock_window, in_trailing_window, micros, time_of_day, to_micros
+from tripgrid.functions.clock import MICROS_PER_DAY, counted_weekday, in_clock_window, in_trailing_window, micros, time_of_day, to_micros
 from tripgrid.operators.anchors import (
     MAX_BROADCAST_ANCHORS,
     pair_with_anchors,
@@ -20,7 +20,7 @@ from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seas
 from tripgrid.operators.fleet import free_taxis, latest_positions, taxi_activity_flags
 from tripgrid.operators.joins import has_at_most
 from tripgrid.operators.ranking import area_order, top_k
-from tripgrid.operators.windows import on_weekday, trailing_window
+from tripgrid.operators.windows import counted_on_weekday, trailing_window
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -115,14 +115,15 @@ def seasonal_area_components(
 ) -> DataFrame:
     """Every factor of the recurring-window score, per pickup cell.
 
-    Over trips picked up on ``weekday``: each taxi's last drop-off and pickup
+    Over trips picked up on ``weekday`` (see ``counted_weekday`` for windows
+    that reach back over midnight): each taxi's last drop-off and pickup
     over all dates whose time of day lies in the clock range ending at
     ``tod(at)`` (per taxi and pickup date with ``per_day``); supply and
     revenue are weighted by closeness of the drop-off to ``at``.
     """
     require_columns(trips, FARES, "a ranking of profitable areas")
     at = as_instant(at)
-    base = on_weekday(trips, weekday)
+    base = counted_on_weekday(trips, at, weekday, supply_window)
     is_drop = in_clock_window("dropoff_datetime", at, supply_window)
     is_pick = in_clock_window("pickup_datetime", at, supply_window)
     by = ["medallion", "pickup_date"] if per_day else ["medallion"]
@@ -255,22 +256,27 @@ def seasonal_areas_at_anchors(
     """``seasonal_profitable_areas`` for every distinct (anchor, weekday) of a table.
 
     Rows are paired with the anchors' clock times through a wrapped
-    clock-bucket join, so the state of the taxis is found once for all dates;
-    the weekday tested is the pickup's. Columns: anchor, weekday, rank, areas.
+    clock-bucket join, so the state of the taxis is found once for all dates.
+    Columns: anchor, weekday, rank, areas.
     """
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount", "day_of_week"]
-    # The weekday tested is the pickup's own, so it joins as a key.
-    rows = stored_copy(trips.select(*cols).withColumnRenamed("day_of_week", "weekday"), "area-trips")
-    keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
     sw, rw = _span(supply_window), _span(revenue_window)
+    td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
+    # The weekday joins as a key. Windows that reach back over midnight may
+    # count a trip for the next day: trips with an end near midnight take part for both.
+    near = F.least(F.pmod(td + sw, F.lit(MICROS_PER_DAY)), F.pmod(tp + sw, F.lit(MICROS_PER_DAY))) < 2 * sw
+    own = F.col("day_of_week")
+    days = F.when(near, F.array(own, F.pmod(own + 1, F.lit(7)))).otherwise(F.array(own))
+    rows = stored_copy(trips.select(*cols, F.explode(days).alias("weekday")), "area-trips")
+    keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
     small = has_at_most(keyed, MAX_BROADCAST_ANCHORS)
     clocks = keyed.select("weekday", "clock").distinct()
 
     def pair(events: DataFrame) -> DataFrame:
-        return pair_with_clock_anchors(events, F.col("lo"), F.col("hi"), clocks, max(sw, rw), small, ("weekday",))
+        paired = pair_with_clock_anchors(events, F.col("lo"), F.col("hi"), clocks, max(sw, rw), small, ("weekday",))
+        return paired.where(F.col("weekday") == counted_weekday(own, tp, F.col("clock"), sw))
 
-    td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
     # Clock windows are closed at both ends: [t, t + window].
     free, revenue_rows = _paired(rows, td, tp, sw + 1, rw + 1, pair, ["weekday", "clock"])
     by = ["anchor", "weekday"]
@@ -289,18 +295,19 @@ def seasonal_area_week_profile(
 ) -> DataFrame:
     """``seasonal_profitable_areas`` for every weekday and clock step, anchored on ``day``.
 
-    The anchor of clock ``h`` is ``day + h``; the weekday of a row is its
-    pickup's, so rows are only repeated over clock steps. Columns: weekday,
-    clock ('HH:MM'), rank and the area columns.
+    The anchor of clock ``h`` is ``day + h``; a row counts for one weekday at
+    each clock time, so rows are only repeated over clock steps. Columns:
+    weekday, clock ('HH:MM'), rank and the area columns.
     """
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount", "day_of_week"]
-    rows = trips.select(*cols).withColumnRenamed("day_of_week", "weekday")
+    rows = trips.select(*cols)
     sw, rw, st = _span(supply_window), _span(revenue_window), to_micros(step)
 
     def pair(events: DataFrame) -> DataFrame:
         paired = pair_with_clock_grid(events, F.col("lo"), F.col("hi"), st, "clock")
-        return paired.withColumn("anchor", F.timestamp_micros(F.lit(to_micros(day)) + F.col("clock")))
+        day_of = counted_weekday(F.col("day_of_week"), time_of_day("pickup_datetime"), F.col("clock"), sw)
+        return paired.withColumn("weekday", day_of).withColumn("anchor", F.timestamp_micros(F.lit(to_micros(day)) + F.col("clock")))
 
     by = ["weekday", "clock", "anchor"]
     scores = _seasonal_scores(rows, sw, rw, pair, by, seasonal).select(*by, *AREA_COLUMNS)
@@ -385,6 +392,11 @@ FROM scored ORDER BY rank LIMIT 10
 )
 
 
+def _counted_weekday_sql(own: str, pickup: str, clock: str) -> str:
+    """Weekday a trip counts for: the next one for late pickups if the half hour up to ``clock`` starts before midnight."""
+    return f"({own} + CASE WHEN {clock} < 1800000000 AND {pickup} > {clock} THEN 1 ELSE 0 END) % 7"
+
+
 def _seasonal_areas_sql(taxi_key: str, tiers: str, supply: str, score: str, select: str) -> str:
     return (
         PREPARED_FARE_TRIPS_SQL
@@ -396,7 +408,7 @@ def _seasonal_areas_sql(taxi_key: str, tiers: str, supply: str, score: str, sele
          epoch_us(dropoff_datetime) % 86400000000 AS td,
          epoch_us(t) % 86400000000 AS te
   FROM prepared, params
-  WHERE day_of_week = w
+  WHERE {_counted_weekday_sql("day_of_week", "epoch_us(pickup_datetime) % 86400000000", "epoch_us(t) % 86400000000")} = w
 )
 , drops AS (
   SELECT {taxi_key}, dropoff_datetime, dropoff_x, dropoff_y, t,
@@ -579,11 +591,11 @@ def seasonal_areas_at_clock_anchors_sql(anchors_sql: str) -> str:
   SELECT a.anchor, a.weekday, b.medallion, b.dropoff_datetime, b.dropoff_x, b.dropoff_y,
          row_number() OVER (PARTITION BY a.anchor, a.weekday, b.medallion
                             ORDER BY b.dropoff_datetime DESC, b.dropoff_x, b.dropoff_y) AS rn
-  FROM anchors a JOIN base b ON b.day_of_week = a.weekday AND {_clock_in("b.td", "a.te", 1800000000)}
+  FROM anchors a JOIN base b ON {_counted_weekday_sql("b.day_of_week", "b.tp", "a.te")} = a.weekday AND {_clock_in("b.td", "a.te", 1800000000)}
 )
 , picks AS (
   SELECT a.anchor, a.weekday, b.medallion, max(b.pickup_datetime) AS last_pickup
-  FROM anchors a JOIN base b ON b.day_of_week = a.weekday AND {_clock_in("b.tp", "a.te", 1800000000)}
+  FROM anchors a JOIN base b ON {_counted_weekday_sql("b.day_of_week", "b.tp", "a.te")} = a.weekday AND {_clock_in("b.tp", "a.te", 1800000000)}
   GROUP BY ALL
 )
 , free AS (
@@ -600,7 +612,7 @@ def seasonal_areas_at_clock_anchors_sql(anchors_sql: str) -> str:
          CAST(sum(b.fare_amount) AS DOUBLE) / nullif(count(b.fare_amount), 0) AS mean_fare,
          CAST(sum(b.tip_amount) AS DOUBLE) / nullif(count(b.tip_amount), 0) AS mean_tip,
          avg({_tier("b.dropoff_datetime", "a.anchor")}) AS revenue_weight
-  FROM anchors a JOIN base b ON b.day_of_week = a.weekday AND {_clock_in("b.td", "a.te", 900000000)}
+  FROM anchors a JOIN base b ON {_counted_weekday_sql("b.day_of_week", "b.tp", "a.te")} = a.weekday AND {_clock_in("b.td", "a.te", 900000000)}
   GROUP BY ALL
 )
 , scored AS (
