@@ -126,6 +126,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     long = lambda line: F.char_length(line) >= min_chars
     once = F.array_distinct(F.transform(F.filter(_keys(F.col("text")), long), _hashes))
     shared = rows.select(F.explode(once).alias("k")).groupBy("k.line_a", "k.line_b").count().where(F.col("count") >= min_docs)
+    # Stored, so that the join can split a line that very many documents hold.
+    shared = stored_copy(shared.select(*KEY), "shared-keys")
     numbered = F.transform(_keys(F.col("text")), lambda line, k: F.struct(k.alias("line"), F.when(long(line), _hashes(line)).alias("k")))
     lines = rows.select("at", "mark", F.explode(F.filter(numbered, lambda x: x["k"].isNotNull())).alias("x"))
     held = stored_copy(lines.select("at", "mark", "x.line", "x.k.*").join(shared, KEY, "left_semi"), "shared-lines")
