@@ -37,7 +37,7 @@ SLOT_BITS, CHUNK = 18, 1 << 12
 HOT_TIMES, HOT_LEAST = 4, 64
 HOT_RANK = np.uint32(1 << 31)
 BLOCK_SETS = 64
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 PACKED = "part int, grams binary, owners binary, classes binary, sizes binary, ranks binary"
 
 
