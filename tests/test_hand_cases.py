@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import instant, month_relevance, tiered_influence
-from tripgrid.functions.grid import cell_x, cell_y, inside_box
+from tripgrid.functions.grid import cell_x, cell_y, grid_cells, inside_box
 from tripgrid.operators.areas import cell_revenue
 from tripgrid.functions.scores import effective_supply
 from tripgrid.plans import areas, routes
+from tripgrid.plans.maps import trip_map_levels
 from tripgrid.sources.schemas import PREPARED_FARE_SCHEMA
 
 A, B, C = (155, 160), (156, 160), (157, 160)
@@ -160,6 +161,17 @@ def test_route_request_parsing(spark):
         assert (got[request_id][1] is None) == (anchor is not None), request_id
 
 
+def test_map_tiles_start_at_the_corners_of_their_cells(spark):
+    levels = trip_map_levels(_trips(spark, WINDOW_TRIPS), levels=4)
+    totals = levels.groupBy("level").agg(F.sum("pickups"), F.sum("dropoffs")).collect()
+    assert sorted(map(tuple, totals)) == [(k, 8, 8) for k in range(4)]
+    first = F.expr("shiftleft(1, level)")
+    cells = grid_cells(spark).withColumnsRenamed({"cell_x": "x", "cell_y": "y"})
+    corners = levels.join(cells, (F.col("x") == F.col("tile_x") * first + 1) & (F.col("y") == F.col("tile_y") * first + 1)).collect()
+    assert len(corners) == levels.count()
+    assert all(abs(r.west - float(r.west_longitude)) < 1e-8 and abs(r.north - float(r.north_latitude)) < 1e-8 for r in corners)
+
+
 def test_seasonal_areas_count_late_pickups_for_the_next_day(spark):
     # Made-up trips around midnight: from Monday evening into Tuesday, on Tuesday, and on Tuesday evening.
     nights = [("t1", 0, "23:50", 1, "00:05", A, B, "10", "2"), ("t2", 1, "00:02", 1, "00:10", B, A, "8", "1"), ("t3", 1, "23:50", 2, "00:05", C, B, "30", "3")]

@@ -96,6 +96,13 @@ def inside_box(lon: Column | str, lat: Column | str, grid: Grid = NYC_GRID) -> C
     )
 
 
+def tile_corner(tile_x: Column, tile_y: Column, size: Column, grid: Grid = NYC_GRID) -> tuple[Column, Column]:
+    """West and north edge of a tile of ``size`` x ``size`` cells; tiles are numbered from 0."""
+    west = F.lit(float(grid.west)) + tile_x * size * F.lit(float(grid.lon_step))
+    north = F.lit(float(grid.north)) - tile_y * size * F.lit(float(grid.lat_step))
+    return west, north
+
+
 def grid_cells(spark: SparkSession, grid: Grid = NYC_GRID) -> DataFrame:
     """Catalogue of all size x size cells with their north-west corner.
 

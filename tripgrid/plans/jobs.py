@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, flow, forecast, ingest, requests, routes, sketches, stored
+from tripgrid.plans import areas, fares, flow, forecast, ingest, maps, requests, routes, sketches, stored, waits
 from tripgrid.streaming import jobs as streaming
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -379,6 +379,24 @@ def unified_prepared_trips(spark: SparkSession, tables_dir: str, out: str | None
     return stored.unified_trips(spark, datasets)
 
 
+# --- what drivers and planners ask --------------------------------------------------------
+
+
+def wait_for_next_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting time for the next passenger after a drop-off, per cell and hour of day."""
+    return waits.wait_for_next_pickup(prepared_fare_trips(spark, tables_dir))
+
+
+def trip_map_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups, drop-offs and takings per map tile at every zoom level, weekday and hour."""
+    return maps.trip_map_levels(prepared_fare_trips(spark, tables_dir))
+
+
+def estimate_trip_fare(spark: SparkSession, tables_dir: str, cut: str = fares.DEFAULT_CUT, out: str | None = None) -> DataFrame:
+    """Fares quoted before the ride for all trips from ``cut`` on, learned from those before it."""
+    return fares.estimate_trip_fare(spark, prepared_fare_trips(spark, tables_dir), out or new_output_path(spark, "fare-quotes"), cut)
+
+
 # --- whole-period summaries ----------------------------------------------------------------
 
 
