@@ -5,7 +5,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
-from tripgrid.llm.alignment import Aligner, align_tokens, common_groups
+from tripgrid.llm.alignment import Aligner, align_tokens, common_ends
 
 PARTS = [" ", "  ", "\n", "\n\n", "\t", "a", "the", "Thing", "'s", "!", "1234", "é", "中文", "😀", " ", "▁", "\0", "\x1c", "<s>", "<|endoftext|>", "<0x0A>", "́"]
 
@@ -78,4 +78,10 @@ def test_no_documents(spark):
 
 
 def test_groups_end_where_both_sides_end():
-    assert list(common_groups([1, 2, 3], [8, 9], [2, 3, 5], [3, 5])) == [([1, 2], [8]), ([3], [9])]
+    assert [x.tolist() for x in common_ends([2, 3, 5], [3, 5])] == [[2, 3], [1, 2]]
+
+
+def test_large_groups_are_counted_by_their_ids(spark, monkeypatch):
+    monkeypatch.setattr("tripgrid.llm.alignment.LARGE_GROUP", 1)
+    rows = [(k, f"Thing 1234 unbelievable {k} 中文 ééé the\nend") for k in range(30)]
+    assert found(spark, rows) == plain(rows)

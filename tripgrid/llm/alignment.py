@@ -14,11 +14,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, chain, product
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from tripgrid.plans.common import stored_copy
 
 BLOCK_BYTES = 1 << 20
 CACHED_WORDS = 250_000
+# Groups with more links than this are counted by their different ids.
+LARGE_GROUP = 4_096
 # Up to this many pairs of ids are sent to all tasks.
 FREQUENT_PAIRS = 400_000
 SPACE = "▁"
@@ -52,21 +54,43 @@ def _piece_bytes(piece: str) -> bytes:
     return piece.replace(SPACE, " ").encode()
 
 
-def common_groups(a: list[int], b: list[int], a_ends: Iterable[int], b_ends: Iterable[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """Slices of both id lists between the byte offsets where a token of each ends."""
+def common_ends(a_ends: Iterable[int], b_ends: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where both id lists are cut: for each byte offset at which a token of each ends, how many tokens end by then."""
     a_at = {end: k for k, end in enumerate(a_ends, 1)}
     b_at = {end: k for k, end in enumerate(b_ends, 1)}
-    i = j = 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        yield a[i : a_at[end]], b[j : b_at[end]]
-        i, j = a_at[end], b_at[end]
+    both = sorted(a_at.keys() & b_at.keys())
+    return tuple(np.fromiter(map(at.__getitem__, both), np.int64, len(both)) for at in (a_at, b_at))
 
 
-def _links(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """Each pair of ids of a group as one number, and how often it occurs."""
-    if len(a) == 1 or len(b) == 1 or len(a) * len(b) < 64:
-        return ((x << 32 | y, 1) for x, y in product(a, b))
-    return ((x << 32 | y, m * n) for (x, m), (y, n) in product(Counter(a).items(), Counter(b).items()))
+class Side(NamedTuple):
+    """Tokens of one tokenizer: their ids, and for each group its first token and how many it has."""
+
+    ids: np.ndarray
+    first: np.ndarray
+    sizes: np.ndarray
+
+
+def _expand(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions start, start + 1, ... of runs with these sizes, and the run of each."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(run)) + (starts - np.cumsum(sizes) + sizes)[run], run
+
+
+def _links(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked pairs of ids as one number each, how often each occurs, and its group."""
+    large = np.flatnonzero(a.sizes * b.sizes > LARGE_GROUP)
+    sizes = a.sizes * b.sizes
+    sizes[large] = 0
+    k, group = _expand(np.zeros(len(sizes), np.int64), sizes)
+    pairs = a.ids[a.first[group] + k // b.sizes[group]] << 32 | b.ids[b.first[group] + k % b.sizes[group]]
+    found = [(pairs, np.ones(len(pairs), np.int64), group)]
+    for g in large:
+        # Few different ids make up such a group.
+        (x, m), (y, n) = (np.unique(s.ids[s.first[g] : s.first[g] + s.sizes[g]], return_counts=True) for s in (a, b))
+        found.append(((x[:, None] << 32 | y).ravel(), np.outer(m, n).ravel(), np.full(len(x) * len(y), g)))
+    pairs, times, group = map(np.concatenate, zip(*found))
+    order = np.argsort(group, kind="stable") if len(large) else slice(None)
+    return pairs[order], times[order], group[order]
 
 
 class Aligner:
@@ -85,6 +109,7 @@ class Aligner:
         self.a_bytes = [b"" if k in special else bytes(letters[c] for c in word) for k, word in enumerate(words)]
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = list(map(_piece_bytes, pieces))
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
         cuts = json.loads(tokenizer)["pre_tokenizer"] or {}
         #: Whether no token of either reaches over a word's end.
         self.apart = cuts.get("type") == "ByteLevel" and cuts["use_regex"] and self.b.piece_to_id("<0x0A>") != self.b.unk_id()
@@ -108,25 +133,54 @@ class Aligner:
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")[1:]
 
     def learn(self, words: list[str]) -> None:
-        """Align words not met before."""
+        """Align words not met before, all in one go."""
         # A model of pieces puts a blank before a text; behind a line feed, words stay as they are.
-        pieces = self.b.encode(["\n" + w for w in words] if self.apart else [w[1:] for w in words], num_threads=1)
-        for word, found, b in zip(words, self.a.encode_batch_fast(words, add_special_tokens=False), pieces):
-            a, b = found.ids, b[2:] if self.apart else b
-            a_bytes, b_bytes = [self.a_bytes[k] for k in a], [self.b_bytes[k] for k in b]
-            self.known[word] = len(self.groups)
-            if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
+        b_ids = self.b.encode(["\n" + w for w in words] if self.apart else [w[1:] for w in words], num_threads=1)
+        b_ids = [b[2:] for b in b_ids] if self.apart else b_ids
+        a_ids = [found.ids for found in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        spelt = lambda tokens, ids: b"".join(map(tokens.__getitem__, ids))
+        texts = [w.encode() for w in words]
+        if not spelt(self.a_bytes, chain.from_iterable(a_ids)) == spelt(self.b_bytes, chain.from_iterable(b_ids)) == b"".join(texts):
+            good = [spelt(self.a_bytes, a) == spelt(self.b_bytes, b) == t for a, b, t in zip(a_ids, b_ids, texts)]
+            for word in (w for w, ok in zip(words, good) if not ok):
+                self.known[word] = len(self.groups)
                 self.groups.append("")
                 self.counts.extend((0, 0, 0, 0, 1))
-            else:
-                groups = list(common_groups(a, b, accumulate(map(len, a_bytes)), accumulate(map(len, b_bytes))))
-                self.groups.append(";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups]))
-                self.counts.extend((len(a), len(b), len(groups), sum([len(x) * len(y) for x, y in groups]), 0))
-                for x, y in groups:
-                    for pair, times in _links(x, y):
-                        self.linked.append(self.pairs.setdefault(pair, len(self.pairs)))
-                        self.times.append(times)
-            self.first.append(len(self.linked))
+                self.first.append(len(self.linked))
+            words, texts, a_ids, b_ids = ([x for x, ok in zip(xs, good) if ok] for xs in (words, texts, a_ids, b_ids))
+        if not words:
+            return
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        i, j = common_ends(a_ends.tolist(), b_ends.tolist())
+        a_side, b_side = (Side(ids, np.append(0, ends[:-1]), np.diff(ends, prepend=0)) for ids, ends in ((a, i), (b, j)))
+        # Both tokenizers end at each word's end, so groups do not reach over it.
+        word_ends = np.searchsorted(a_ends[i - 1], np.cumsum(list(map(len, texts))), side="right")
+        pairs, times, group = _links(a_side, b_side)
+        links = np.searchsorted(group, np.append(0, word_ends))
+        different, at = np.unique(pairs, return_inverse=True)
+        numbers = np.fromiter((self.pairs.setdefault(p, len(self.pairs)) for p in different.tolist()), np.int32, len(different))
+        all_times = np.append(0, np.cumsum(times))
+        tokens_a, tokens_b = i[word_ends - 1], j[word_ends - 1]
+        totals = [np.diff(x, prepend=0) for x in (tokens_a, tokens_b, word_ends)]
+        self.counts.frombytes(np.stack([*totals, np.diff(all_times[links]), np.zeros(len(words), np.int64)], axis=1).astype(np.int64).tobytes())
+        self.first.frombytes((len(self.linked) + links[1:]).astype(np.int64).tobytes())
+        self.linked.frombytes(numbers[at].tobytes())
+        self.times.frombytes(times.tobytes())
+        written = self._written(a_side, b_side)
+        ends = (tokens_a + tokens_b).tolist()
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += ["".join(written[x:y]) for x, y in zip([0, *ends], ends)]
+
+    def _written(self, a: Side, b: Side) -> list[str]:
+        """The tokens in writing: first A's of a group, then B's, each with the sign that follows it."""
+        out = np.empty(len(a.ids) + len(b.ids), object)
+        for side, other, inner, last in ((a, np.zeros(len(a.sizes), np.int64), ",", "|"), (b, a.sizes, ",", ";")):
+            at, _ = _expand(a.first + b.first + other, side.sizes)
+            ends = np.zeros(len(side.ids), bool)
+            ends[side.first + side.sizes - 1] = True
+            out[at] = [f"{k}{last if end else inner}" for k, end in zip(side.ids.tolist(), ends.tolist())]
+        return out.tolist()
 
     def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """Counts, groups and different linked pairs of each text."""
@@ -137,24 +191,25 @@ class Aligner:
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
         doc = np.repeat(np.arange(len(split)), sizes)
-        counts = np.zeros((5, len(split)), np.int64)
-        for k, column in enumerate(np.array(self.counts).reshape(-1, 5)[words].T):
-            np.add.at(counts[k], doc, column)
+        bounds = np.append(0, np.cumsum(sizes))
+        sums = np.zeros((len(words) + 1, 5), np.int64)
+        np.cumsum(np.array(self.counts).reshape(-1, 5)[words], axis=0, out=sums[1:])
+        counts = (sums[bounds[1:]] - sums[bounds[:-1]]).T.copy()
         good = counts[4] == 0
         counts[:, ~good] = 0
         # All links of all words, then one number for a text and a pair.
         words, doc = words[good[doc]], doc[good[doc]]
         first = np.array(self.first)
-        runs = first[words + 1] - first[words]
-        at = np.arange(runs.sum()) + np.repeat(first[words] - np.cumsum(runs) + runs, runs)
-        keys = np.repeat(doc, runs) << 32 | np.array(self.linked)[at]
+        at, run = _expand(first[words], first[words + 1] - first[words])
+        keys = doc[run] << 32 | np.array(self.linked)[at]
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         begins = np.flatnonzero(np.diff(keys, prepend=-1))
         times = np.add.reduceat(np.array(self.times)[at[order]], begins) if len(keys) else np.zeros(0, np.int64)
         pairs = np.fromiter(self.pairs, np.int64, len(self.pairs))[keys[begins] & 0xFFFFFFFF]
         bounds = np.searchsorted(keys[begins] >> 32, np.arange(len(split) + 1)).astype(np.int32)
-        digests = [sha256(";".join(map(self.groups.__getitem__, map(self.known.__getitem__, s))).encode()).hexdigest() if s and ok else "" for s, ok in zip(split, good)]
+        written = ("".join(map(self.groups.__getitem__, map(self.known.__getitem__, s)))[:-1] for s in split)
+        digests = [sha256(w.encode()).hexdigest() if s and ok else "" for w, s, ok in zip(written, split, good)]
         return {
             **dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, counts[:4]))),
             "groups_sha256": pa.array(digests, pa.string()),
