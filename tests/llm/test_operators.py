@@ -138,6 +138,15 @@ def test_benchmark_passages_equal_scan_of_windows(spark, docs, empty):
     assert benchmark_passages(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_benchmark_in_parts_gives_the_same_result(spark, docs, monkeypatch):
+    items = [(k, " ".join(words(200, 1)[20 + k : 40 + k])) for k in range(9)] + [(9, "one two"), (10, " ".join(words(9, 5)))]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    whole, kept = ordered(benchmark_passages(docs, bench, cut=True).collect()), ordered(without_contaminated(docs, bench).collect())
+    monkeypatch.setattr("tripgrid.llm.contamination.PART_BYTES", 400)
+    assert ordered(benchmark_passages(docs, bench, cut=True).collect()) == whole
+    assert ordered(without_contaminated(docs, bench).collect()) == kept
+
+
 def test_passages_are_cut_out(spark):
     docs = spark.createDataFrame([(1, "Start, one two. End")], "doc_id long, text string")
     bench = spark.createDataFrame([("x", "ONE two")], "item_id string, text string")

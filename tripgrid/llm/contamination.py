@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.llm.blocks import ALPHANUMERIC, Words, find_words, hash_spans, text_blocks, texts_of
+from tripgrid.plans.common import stored_copy
 
-MAX_ITEM_BYTES = 200_000_000
+# Text of benchmark items in one automaton; it takes about a hundred times as much memory.
+PART_BYTES = 1 << 20
+MARKED = "doc_id long, text string, hit binary, item_ids array<string>"
 
 
 class SuffixAutomaton:
@@ -161,12 +164,41 @@ def _hits(benchmark: Benchmark, found: Words, hashes: np.ndarray) -> Hits:
     return Hits(hit, total[found.first[1:]] - total[found.first[:-1]], held)
 
 
+def _all_hits(benchmark: Benchmark, batch: pa.RecordBatch, found: Words, hashes: np.ndarray) -> Hits:
+    """Hits of this benchmark, and those that earlier parts of it left in the batch."""
+    hits = _hits(benchmark, found, hashes)
+    if "hit" not in batch.schema.names:
+        return hits
+    bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(batch.column("hit").to_pylist(), np.diff(found.first))]
+    words = hits.words | np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool)
+    for k, items in enumerate(batch.column("item_ids").to_pylist()):
+        if items:
+            hits.items.setdefault(k, set()).update(items)
+    total = np.append(0, np.cumsum(words))
+    return Hits(words, total[found.first[1:]] - total[found.first[:-1]], hits.items)
+
+
+def _mark(items: object, window: int) -> Callable:
+    """Add to each row which of its words are hit so far, and the items found."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            _, found, hashes = _words(batch)
+            hits = _all_hits(_automaton(items.value, window), batch, found, hashes)
+            bits = [np.packbits(hits.words[a:b]).tobytes() for a, b in zip(found.first[:-1], found.first[1:])]
+            which = pa.array([sorted(hits.items.get(k, ())) for k in range(batch.num_rows)], pa.list_(pa.string()))
+            kept = [c for c in batch.schema.names if c not in ("hit", "item_ids")]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(bits, pa.binary()), which], [*kept, "hit", "item_ids"])
+
+    return run
+
+
 def _find(items: object, window: int, cut: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         benchmark = _automaton(items.value, window)
         for batch in text_blocks(batches):
             texts, found, hashes = _words(batch)
-            hit, n_hit, held = _hits(benchmark, found, hashes)
+            hit, n_hit, held = _all_hits(benchmark, batch, found, hashes)
             which = [sorted(held.get(k, ())) for k in range(batch.num_rows)]
             columns = {
                 "doc_id": batch.column("doc_id"), "n_words": pa.array(np.diff(found.first)), "n_hit": pa.array(n_hit),
@@ -191,12 +223,16 @@ def _without(texts: tuple, found: tuple, hit: np.ndarray, k: int) -> str:
     return b"".join([*kept, texts.data[at : texts.bounds[k + 1]].tobytes()]).decode()
 
 
-def _held_items(benchmark: DataFrame) -> object:
-    """The items' ids and texts on every executor, once their size is checked."""
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
-    if (size := items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_ITEM_BYTES:
-        raise ValueError(f"benchmark texts of {size} bytes are too large to hold on each executor")
-    return benchmark.sparkSession.sparkContext.broadcast(tuple(sorted(tuple(r) for r in items.distinct().collect())))
+def _parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The items' ids and texts in parts of about ``PART_BYTES``."""
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text").distinct()
+    parts = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k) for k in range(parts)]
+
+
+def _held(part: DataFrame) -> object:
+    """A part of the items on every executor."""
+    return part.sparkSession.sparkContext.broadcast(tuple(sorted(tuple(r) for r in part.collect())))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, cut: bool = False) -> DataFrame:
@@ -214,12 +250,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     its passages, null where there are none.
 
     Null texts have no words. Items that are null or have no words match
-    nothing; rows that repeat an item id count as one item. Test items are
-    written by people, so their text fits in memory; it is held on every
-    executor, and more than ``MAX_ITEM_BYTES`` of it raises an error.
+    nothing; rows that repeat an item id count as one item. A large benchmark
+    is searched for in parts, one after another, so memory does not grow with it.
     """
     schema = "doc_id long, n_words long, n_hit long, n_items long, item_ids array<string>, items_sha256 string" + ", rest string" * cut
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_find(_held_items(benchmark), window, cut), schema)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    *earlier, last = _parts(benchmark)
+    for part in earlier:
+        items = _held(part)
+        rows = stored_copy(rows.mapInArrow(_mark(items, window), MARKED), "benchmark-hits")
+        items.unpersist()
+    found = rows.mapInArrow(_find(_held(last), window, cut), schema)
     judged = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
     first = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256"]
     return found.select(*first, judged.alias("contaminated"), "item_ids", *["rest"] * cut)
@@ -231,7 +272,13 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13
     All columns stay. Each row is judged by its own text, so repeated or null
     ids do not matter.
     """
-    held = _held_items(benchmark)
+    parts = _parts(benchmark)
+    if len(parts) > 1:
+        # Texts that a large benchmark contaminates, without their rows' other columns.
+        judged = benchmark_passages(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark, window, percent)
+        bad = stored_copy(judged.where("contaminated").select(F.col("doc_id").alias("bad text")).distinct(), "contaminated-texts")
+        return docs.join(bad, F.xxhash64("text") == F.col("bad text"), "left_anti")
+    held = _held(parts[0])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
