@@ -29,7 +29,7 @@ from tripgrid.llm.blocks import text_blocks
 from tripgrid.plans.common import stored_copy
 
 BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 # Groups with more links than this are counted by their different ids.
 LARGE_GROUP = 4_096
 # Up to this many pairs of ids are sent to all tasks.
