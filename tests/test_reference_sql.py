@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, run_sql
-from tripgrid.plans import areas, ingest, jobs, maps, routes, waits
+from tripgrid.plans import areas, dispatch, ingest, jobs, maps, routes, waits
 from tripgrid.plans import requests as requests_plan
 
 CASES = [
@@ -29,6 +29,7 @@ CASES = [
     ("meter_duration_mismatch", ingest.METER_DURATION_MISMATCH_SQL),
     ("wait_for_next_pickup", waits.WAIT_FOR_NEXT_PICKUP_SQL),
     ("trip_map_levels", maps.TRIP_MAP_LEVELS_SQL),
+    ("nearest_free_taxis", dispatch.NEAREST_FREE_TAXIS_SQL),
 ]
 
 

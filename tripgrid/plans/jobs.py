@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, fares, flow, forecast, ingest, maps, requests, routes, sketches, stored, waits
+from tripgrid.plans import areas, dispatch, fares, flow, forecast, ingest, maps, requests, routes, sketches, stored, waits
 from tripgrid.streaming import jobs as streaming
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -387,6 +387,11 @@ def wait_for_next_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return waits.wait_for_next_pickup(prepared_fare_trips(spark, tables_dir))
 
 
+def nearest_free_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three nearest free taxis at the time and place of every pickup."""
+    return dispatch.nearest_free_taxis(prepared_fare_trips(spark, tables_dir))
+
+
 def trip_map_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups, drop-offs and takings per map tile at every zoom level, weekday and hour."""
     return maps.trip_map_levels(prepared_fare_trips(spark, tables_dir))
