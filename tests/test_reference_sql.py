@@ -30,6 +30,7 @@ CASES = [
     ("wait_for_next_pickup", waits.WAIT_FOR_NEXT_PICKUP_SQL),
     ("trip_map_levels", maps.TRIP_MAP_LEVELS_SQL),
     ("nearest_free_taxis", dispatch.NEAREST_FREE_TAXIS_SQL),
+    ("live_free_taxis", dispatch.LIVE_FREE_TAXIS_SQL),
 ]
 
 

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_sql
 from tripgrid.functions.rules import FARE_RULES, broken_rules
 from tripgrid.operators.fleet import latest_positions
 from tripgrid.operators.prepare import rejected_lines, rejected_trips
-from tripgrid.plans import areas, jobs, routes
+from tripgrid.plans import areas, dispatch, jobs, routes
 from tripgrid.plans.common import fare_trips, prepared_fare_trips, prepared_plain_trips, trip_lines
 from tripgrid.sources.lines import parse_trip_lines
 from tripgrid.streaming import jobs as streaming
@@ -89,7 +89,7 @@ def test_status_and_rule_counts_with_restart(spark, odd, arriving, tmp_path, com
     out = str(tmp_path / "out")
     for _ in range(2):
         add(2)
-        for start in (streaming.start_taxi_status, streaming.start_rule_counts):
+        for start in (streaming.start_taxi_status, streaming.start_free_periods, streaming.start_rule_counts):
             stream = streaming.fare_trip_stream(spark, folder, files_per_batch=1)
             start(stream, out, compact_every=compact_every).awaitTermination()
     if compact_every == 2:
@@ -102,6 +102,8 @@ def test_status_and_rule_counts_with_restart(spark, odd, arriving, tmp_path, com
     )
     assert_same_rows(streaming.taxi_status_table(spark, out).collect(), status.collect(), "status")
 
+    assert_same_rows(streaming.free_periods_table(spark, out).collect(), run_sql(odd, dispatch.LIVE_FREE_TAXIS_SQL), "free periods")
+
     raw = fare_trips(spark, odd)
     counts = raw.select(
         F.date_trunc("hour", "pickup_datetime").alias("pickup_hour"), F.explode(broken_rules(FARE_RULES)).alias("rule")

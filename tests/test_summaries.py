@@ -3,12 +3,14 @@ the forecast's held-out accuracy."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tripgrid.plans import flow, forecast, jobs, sketches
-from tripgrid.plans.common import prepared_fare_trips
+from tripgrid.plans.common import new_output_path, prepared_fare_trips
 
 
 def test_distinct_taxis_within_error(spark, sf001):
@@ -23,6 +25,38 @@ def test_distinct_taxis_within_error(spark, sf001):
     assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
 
 
+def _exact_active_taxis(trips) -> dict:
+    taxis, days = {}, set()
+    for r in trips.select("pickup_date", "pickup_x", "pickup_y", "medallion").distinct().collect():
+        taxis.setdefault((r.pickup_x, r.pickup_y), []).append((r.pickup_date, r.medallion))
+        days.add(r.pickup_date)
+    out = {}
+    for n in range((max(days) - min(days)).days + 1):
+        day = min(days) + timedelta(days=n)
+        for cell, seen in taxis.items():
+            counts = [len({m for d, m in seen if 0 <= (day - d).days < span}) for span in (1, 7, 28)]
+            if counts[-1]:
+                out[(day, *cell)] = counts
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_active_taxis_from_summaries_stored_in_two_steps(spark, request, folder):
+    trips, out = prepared_fare_trips(spark, request.getfixturevalue(folder)), new_output_path(spark, "daily-taxis")
+    active = lambda: {tuple(r)[:3]: tuple(r)[3:] for r in sketches.active_taxis_by_period(sketches.read_daily_taxis(spark, out)).collect()}
+    sketches.store_daily_taxis(trips.where("pickup_date < '2013-02-15'"), out)
+    before = active()
+    # The later dates come with trips of a stored date once more.
+    sketches.store_daily_taxis(trips.where("pickup_date >= '2013-02-14'"), out)
+    got, exact = active(), _exact_active_taxis(trips)
+    assert got.keys() == exact.keys()
+    assert before.items() <= got.items()
+    for k in range(3):
+        off = [abs(got[key][k] - exact[key][k]) / max(exact[key][k], 1) for key in exact]
+        assert max(off) <= 0.15 and sum(x <= 0.05 for x in off) >= 0.95 * len(off)
+        assert all(got[key][k] == 0 for key in exact if exact[key][k] == 0)
+
+
 def test_fare_quantiles_rank_error(spark, sf001):
     trips = prepared_fare_trips(spark, sf001)
     got = {(r.cell_x, r.cell_y): r for r in sketches.approx_fare_quantiles_per_cell(trips).collect()}

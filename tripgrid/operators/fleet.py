@@ -9,10 +9,12 @@ row per task before any shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgrid.functions.clock import micros, to_micros
 from tripgrid.operators.joins import broadcast_if_small
 
 # Offsets tables up to this many rows are broadcast in the timeline numbering.
@@ -143,3 +145,51 @@ def taxi_timeline(trips: DataFrame, partitions: int | None = None) -> DataFrame:
         (F.col("_pos") - F.col("_first") + F.col("_off") + 1).cast("int").alias("seq"),
         *cols[1:],
     )
+
+
+def taxi_events(trips: DataFrame, limit: timedelta) -> DataFrame:
+    """Pickups and drop-offs dealt by taxi and span of time, each span as long as ``limit``.
+
+    Whatever ends a free period lies in the span of its drop-off or in the next
+    one, so every event also goes to the span before its own. Columns: medallion,
+    span and event (at, picked, home, cell_x, cell_y); ``home`` marks a drop-off in
+    its own span.
+    """
+    length = F.lit(to_micros(limit))
+
+    def event(at: Column, back: int, picked: bool) -> Column:
+        home = not picked and back == 0
+        cell = [(F.col(c) if home else F.lit(None).cast("bigint")).alias(n) for c, n in (("dropoff_x", "cell_x"), ("dropoff_y", "cell_y"))]
+        return F.struct(
+            (F.floor(at / length) - back).alias("span"),
+            F.struct(at.alias("at"), F.lit(picked).alias("picked"), F.lit(home).alias("home"), *cell).alias("event"),
+        )
+
+    pickup, dropoff = micros("pickup_datetime"), micros("dropoff_datetime")
+    dealt = F.array(*[event(at, back, picked) for at, picked in ((pickup, True), (dropoff, False)) for back in (0, 1)])
+    return trips.select("medallion", F.explode(dealt).alias("e")).select("medallion", "e.span", "e.event")
+
+
+def free_periods_of_spans(spans: DataFrame, limit: timedelta) -> DataFrame:
+    """When and where taxis stand free, from all ``events`` of a taxi in a span.
+
+    One row per taxi and time of a drop-off, at the smallest cell if several tie.
+    A period ends with the taxi's next pickup or drop-off after it, or after
+    ``limit``; of ends at the same time, ``ended_by`` names the first in this order.
+    Columns: medallion, free_from, cell_x, cell_y, free_until, ended_by.
+    """
+    times = spans.select("medallion", "span", F.explode("events").alias("e")).groupBy("medallion", "span", "e.at").agg(
+        F.max("e.picked").alias("picked"), F.min(F.when(F.col("e.home"), F.struct("e.cell_x", "e.cell_y"))).alias("cell")
+    )
+    order = Window.partitionBy("medallion", "span").orderBy("at")
+    timeout = F.col("at") + F.lit(to_micros(limit))
+    ended = times.withColumns({"next": F.lead("at").over(order), "next_picked": F.lead("picked").over(order)}).where("cell IS NOT NULL")
+    ended_by = F.when(F.coalesce(F.col("next") > timeout, F.lit(True)), "timeout").when(F.col("next_picked"), "pickup").otherwise("dropoff")
+    return ended.select(
+        "medallion",
+        F.timestamp_micros("at").alias("free_from"),
+        "cell.cell_x",
+        "cell.cell_y",
+        F.timestamp_micros(F.least("next", timeout)).alias("free_until"),
+        ended_by.alias("ended_by"),
+    )

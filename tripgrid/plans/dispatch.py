@@ -131,3 +131,27 @@ SELECT t AS pickup_datetime, lon AS pickup_longitude, lat AS pickup_latitude, ra
 FROM ranked WHERE rank < 3
 """
 )
+
+# Each drop-off with the taxi's earliest later event; the event's kind is the last digit.
+LIVE_FREE_TAXIS_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + """
+, drops AS (
+  SELECT medallion, dropoff_datetime AS free_from, min({'x': dropoff_x, 'y': dropoff_y}) AS cell FROM prepared GROUP BY ALL
+)
+, events AS (
+  SELECT medallion, pickup_datetime AS at, 0 AS kind FROM prepared
+  UNION SELECT medallion, dropoff_datetime, 1 FROM prepared
+)
+, ends AS (
+  SELECT d.medallion, free_from, cell, min(epoch_us(e.at) * 10 + e.kind) AS next
+  FROM drops d LEFT JOIN events e
+    ON e.medallion = d.medallion AND e.at > free_from AND e.at <= free_from + INTERVAL 30 MINUTE
+  GROUP BY ALL
+)
+SELECT medallion, free_from, cell.x AS cell_x, cell.y AS cell_y,
+       coalesce(make_timestamp(next // 10), free_from + INTERVAL 30 MINUTE) AS free_until,
+       CASE next % 10 WHEN 0 THEN 'pickup' WHEN 1 THEN 'dropoff' ELSE 'timeout' END AS ended_by
+FROM ends
+"""
+)

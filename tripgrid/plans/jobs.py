@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, dispatch, fares, flow, forecast, ingest, maps, requests, routes, sketches, stored, waits
+from tripgrid.plans import areas, chains, dispatch, fares, flow, forecast, ingest, maps, requests, routes, sketches, stored, waits
 from tripgrid.streaming import jobs as streaming
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -340,6 +340,13 @@ def stream_taxi_status_upsert(spark: SparkSession, tables_dir: str, out: str | N
     return streaming.taxi_status_table(spark, out)
 
 
+def live_free_taxis(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """When and where each taxi becomes free and stops being free, kept up as trips arrive."""
+    out = _stream_out(spark, out, "stream-free-taxis")
+    streaming.start_free_periods(streaming.fare_trip_stream(spark, table_path(tables_dir, "fare_trips")), out).awaitTermination()
+    return streaming.free_periods_table(spark, out)
+
+
 def stream_rejected_trip_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running counts of raw trips breaking each cleaning rule, per pickup hour."""
     out = _stream_out(spark, out, "stream-rule-counts")
@@ -392,6 +399,11 @@ def nearest_free_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dispatch.nearest_free_taxis(prepared_fare_trips(spark, tables_dir))
 
 
+def frequent_cell_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chains of pickup cells that a tenth of all taxis serve one after another within a day."""
+    return chains.frequent_cell_sequences(prepared_fare_trips(spark, tables_dir))
+
+
 def trip_map_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups, drop-offs and takings per map tile at every zoom level, weekday and hour."""
     return maps.trip_map_levels(prepared_fare_trips(spark, tables_dir))
@@ -410,6 +422,13 @@ def approx_distinct_taxis_per_cell(spark: SparkSession, tables_dir: str) -> Data
     return sketches.approx_distinct_taxis_per_cell(prepared_fare_trips(spark, tables_dir))
 
 
+def active_taxis_by_period(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Different taxis per cell in the day, week and four weeks up to each day, from stored daily summaries."""
+    out = out or new_output_path(spark, "daily-taxis")
+    sketches.store_daily_taxis(prepared_fare_trips(spark, tables_dir), out)
+    return sketches.active_taxis_by_period(sketches.read_daily_taxis(spark, out))
+
+
 def approx_route_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes carrying at least a thousandth of all prepared trips."""
     return sketches.route_heavy_hitters(prepared_fare_trips(spark, tables_dir))

@@ -6,7 +6,7 @@ a stopped stream resumes where it stopped, without losing or repeating rows:
 
 * ingest streams append to Parquet file sinks, which commit each batch
   exactly once;
-* state kept by Spark (taxi status, rule counts) lives in the checkpoint's
+* state kept by Spark (taxi status, free periods, rule counts) lives in the checkpoint's
   state store and is emitted in update mode;
 * live rankings keep mergeable partial aggregates per batch (counts, sums,
   maxima) in batch logs (see ``tripgrid.streaming.logs``), and re-rank only
@@ -39,7 +39,7 @@ from tripgrid.functions.grid import NYC_GRID, Grid
 from tripgrid.functions.rules import FARE_RULES, broken_rules
 from tripgrid.functions.scores import mean_of, shared_profit
 from tripgrid.operators.anchors import pair_with_grid
-from tripgrid.operators.fleet import drop_and_pick_events, free_taxis
+from tripgrid.operators.fleet import drop_and_pick_events, free_periods_of_spans, free_taxis, taxi_events
 from tripgrid.operators.prepare import prepare_plain_trips, prepare_trips, rejected_lines, rejected_trips
 from tripgrid.operators.ranking import ROUTE, area_order, route_order, top_k
 from tripgrid.operators.routes import route_counts
@@ -166,7 +166,7 @@ def ingest_trip_line_stream(spark: SparkSession, path: str, out: str, files_per_
     return spark.read.schema(PREPARED_PLAIN_SCHEMA).parquet(f"{out}/prepared").select(*STREAMED_LINE_COLUMNS)
 
 
-# --- state kept by Spark: taxi status and rule counts -----------------------------------
+# --- state kept by Spark: taxi status, free periods and rule counts -----------------------------------
 
 _DROP = StructType(
     [StructField("t", TimestampType()), StructField("nx", LongType()), StructField("ny", LongType())]
@@ -174,6 +174,10 @@ _DROP = StructType(
 STATUS_LOG_SCHEMA = StructType(
     [StructField("medallion", StringType()), StructField("_d", _DROP), StructField("last_pickup", TimestampType())]
 )
+FREE_PERIOD_SCHEMA = StructType(
+    [StructField("medallion", StringType()), StructField("free_from", TimestampType()), StructField("cell_x", LongType()),
+     StructField("cell_y", LongType()), StructField("free_until", TimestampType()), StructField("ended_by", StringType())]
+)
 RULE_COUNT_SCHEMA = StructType(
     [StructField("pickup_hour", TimestampType()), StructField("rule", StringType()), StructField("rows", LongType())]
 )
@@ -231,6 +235,39 @@ def taxi_status_table(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def start_free_periods(
+    stream: DataFrame,
+    out: str,
+    once: bool = True,
+    grid: Grid = NYC_GRID,
+    limit: timedelta = HALF_HOUR,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Keep a record of when and where each taxi becomes free and stops being free.
+
+    Spark's state holds the distinct events of a taxi in each span of time, a
+    bounded number. Every batch works out the periods of the spans it changed and
+    upserts them by taxi and drop-off time, so late trips correct what they affect.
+
+    A new period is written at once with its latest possible end. It therefore
+    runs out on time even if the taxi, or the whole feed, sends nothing more.
+    """
+    state = taxi_events(prepare_trips(stream, grid), limit).groupBy("medallion", "span").agg(F.collect_set("event").alias("events"))
+    upsert = _upsert(f"{out}/free_periods", FREE_PERIOD_SCHEMA, ["medallion", "free_from"], compact_every)
+    return _trigger(
+        state.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out}/_checkpoints/free_periods")
+        .foreachBatch(lambda batch, batch_id: upsert(free_periods_of_spans(batch, limit), batch_id)),
+        once,
+    ).start()
+
+
+def free_periods_table(spark: SparkSession, out: str) -> DataFrame:
+    """All free periods known so far; those free at T have ``free_from <= T < free_until``."""
+    log = read_current(spark, f"{out}/free_periods", FREE_PERIOD_SCHEMA)
+    return latest_per_key(log, ["medallion", "free_from"]).select(*FREE_PERIOD_SCHEMA.fieldNames())
+
+
 def start_rule_counts(
     stream: DataFrame, out: str, once: bool = True, grid: Grid = NYC_GRID, compact_every: int = COMPACT_EVERY
 ) -> StreamingQuery:
