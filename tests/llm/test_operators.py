@@ -255,10 +255,10 @@ def test_long_conversations_keep_their_order(spark):
 
 
 def test_captures_meet_the_entries_of_their_time(spark):
-    captures = [(1, "http://a.b.org/x", "2024-01-05"), (2, "https://B.org.", "2024-02-01"), (3, None, None), (4, "http://c.org", "2024-01-05"), (5, "//u@a.b.org:80", "2024-03-01")]
+    captures = [(1, "http://a.b.org/x", "2024-01-05"), (2, "https://B.org.", "2024-02-01"), (3, None, None), (4, "http://c.org", "2024-01-05"), (5, "//u@a.b.org:80", "2024-03-01"), (5, "http://c.org", None), (None, "http://b.org", "2024-01-31"), (None, "http://b.org", "2024-01-31")]
     changes = [("bad", "b.org", "2024-01-01", True), ("bad", "b.org", "2024-02-01", False), ("spam", "a.b.org", "2024-01-05", True), (None, "c.org", "2024-01-01", True)]
     found = judge_captures(spark.createDataFrame(captures, "capture_id long, url string, fetched_at string"), spark.createDataFrame(changes, "list_name string, domain string, changed_at string, listed boolean"))
-    assert ordered(found.collect()) == ordered([(1, ["bad", "spam"], "a.b.org"), (2, [], None), (3, [], None), (4, [], None), (5, ["spam"], "a.b.org")])
+    assert ordered(found.collect()) == ordered([(1, ["bad", "spam"], "a.b.org"), (2, [], None), (3, [], None), (4, [], None), (5, ["spam"], "a.b.org"), (5, [], None), (None, ["bad"], "b.org"), (None, ["bad"], "b.org")])
 
 
 @pytest.mark.parametrize("html, text", [

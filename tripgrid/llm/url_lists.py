@@ -33,17 +33,22 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Find the list entries in force for each capture when it was fetched.
 
     ``captures`` has ``capture_id``, ``url`` and ``fetched_at``; an entry covers
-    its domain and all below it. Returns a row per capture_id: ``capture_id``,
-    ``lists`` (names of the lists that had it, sorted) and ``domain`` (the most
-    specific entry, null if none). URLs without a host and captures without a
-    time match nothing; rows that repeat a capture_id are judged together.
+    its domain and all below it. Returns a row per row of ``captures``:
+    ``capture_id``, ``lists`` (names of the lists that had it, sorted) and
+    ``domain`` (the most specific entry, null if none). URLs without a host and
+    captures without a time match nothing; ids may be null or repeat. An empty
+    table gives no rows.
     """
     entries = validity_intervals(changes)
-    labels = F.split(host_of(F.coalesce("url", F.lit(""))), r"\.")
+    rows = captures.select("capture_id", host_of(F.coalesce("url", F.lit(""))).alias("host"), F.col("fetched_at").alias("at"))
+    # The host and the time decide alone, so each pair of them is judged once.
+    labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     # Most captures are of hosts without entries; the host's own parents find those that have some.
-    asked = captures.select("capture_id", "fetched_at", F.explode(above).alias("asked"))
-    active = (F.col("asked") == F.col("domain")) & (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
+    asked = rows.select("host", "at").distinct().select("host", "at", F.explode(above).alias("asked"))
+    active = (F.col("asked") == F.col("domain")) & (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
     found = asked.join(entries, active, "left")
     longest = F.max(F.when(F.col("domain").isNotNull(), F.struct(F.length("domain").alias("length"), "domain")))
-    return found.groupBy("capture_id").agg(F.array_sort(F.collect_set("list_name")).alias("lists"), longest["domain"].alias("domain"))
+    judged = found.groupBy("host", "at").agg(F.array_sort(F.collect_set("list_name")).alias("lists"), longest["domain"].alias("domain"))
+    same = (F.col("r.host") == F.col("j.host")) & F.col("r.at").eqNullSafe(F.col("j.at"))
+    return rows.alias("r").join(judged.alias("j"), same).select("capture_id", "lists", "domain")
