@@ -31,6 +31,7 @@ CASES = [
     ("trip_map_levels", maps.TRIP_MAP_LEVELS_SQL),
     ("nearest_free_taxis", dispatch.NEAREST_FREE_TAXIS_SQL),
     ("live_free_taxis", dispatch.LIVE_FREE_TAXIS_SQL),
+    ("area_totals_by_rectangle", maps.AREA_TOTALS_BY_RECTANGLE_SQL),
 ]
 
 

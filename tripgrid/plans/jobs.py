@@ -409,6 +409,11 @@ def trip_map_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maps.trip_map_levels(prepared_fare_trips(spark, tables_dir))
 
 
+def area_totals_by_rectangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and money in the square of eleven by eleven cells around every pickup cell."""
+    return maps.totals_around_cells(prepared_fare_trips(spark, tables_dir))
+
+
 def estimate_trip_fare(spark: SparkSession, tables_dir: str, cut: str = fares.DEFAULT_CUT, out: str | None = None) -> DataFrame:
     """Fares quoted before the ride for all trips from ``cut`` on, learned from those before it."""
     return fares.estimate_trip_fare(spark, prepared_fare_trips(spark, tables_dir), out or new_output_path(spark, "fare-quotes"), cut)

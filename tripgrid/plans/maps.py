@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import day_of_week
-from tripgrid.functions.grid import NYC_GRID, Grid, tile_corner
+from tripgrid.functions.grid import NYC_GRID, Grid, grid_cells, tile_corner
 from tripgrid.functions.scores import mean_of
 from tripgrid.plans.common import stored_copy
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
@@ -16,6 +16,9 @@ from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
 LEVELS = 10
 SUMS = ("pickups", "dropoffs", "fares", "fare_count", "tips", "tip_count")
 TILE = ("tile_x", "tile_y", "weekday", "hour")
+# First and last cells of a rectangle, and what is added up in it.
+BOUNDS = ("west_x", "north_y", "east_x", "south_y")
+TOTALS = ("pickups", "dropoffs", "fares", "tips")
 
 
 def _cell_sums(trips: DataFrame) -> DataFrame:
@@ -37,6 +40,49 @@ def _cell_sums(trips: DataFrame) -> DataFrame:
     )
 
 
+def summed_areas(trips: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
+    """Totals of all cells from the grid's north-west corner to each cell, that cell included.
+
+    Columns: cell_x, cell_y, pickups, dropoffs, fares and tips, the last two of the
+    trips picked up there. One row per cell of the grid, however many trips there are.
+    """
+    cell = [(F.col("tile_x") + 1).alias("cell_x"), (F.col("tile_y") + 1).alias("cell_y")]
+    sums = _cell_sums(trips).groupBy(*cell).agg(*[F.sum(c).alias(c) for c in TOTALS])
+    rows = grid_cells(trips.sparkSession, grid).select("cell_x", "cell_y").join(sums, ["cell_x", "cell_y"], "left").na.fill(0)
+    for along, across in (("cell_x", "cell_y"), ("cell_y", "cell_x")):
+        so_far = Window.partitionBy(across).orderBy(along).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumns({c: F.sum(c).over(so_far) for c in TOTALS})
+    return rows
+
+
+def rectangle_totals(areas: DataFrame, rectangles: DataFrame, grid: Grid = NYC_GRID) -> DataFrame:
+    """Trips and money in rectangles of cells, from four rows of ``summed_areas`` for each.
+
+    ``rectangles`` has the first and last cells ``west_x``, ``north_y``, ``east_x`` and
+    ``south_y``, all included; parts outside the grid hold nothing. One row per distinct
+    rectangle: its bounds, pickups, dropoffs, fares and tips.
+    """
+    inside = lambda c: F.least(F.greatest(c, F.lit(0)), F.lit(grid.size)).cast("bigint")
+    corner = lambda x, y, sign: F.struct(inside(x).alias("cell_x"), inside(y).alias("cell_y"), F.lit(sign).alias("sign"))
+    west, north, east, south = F.col("west_x") - 1, F.col("north_y") - 1, F.col("east_x"), F.col("south_y")
+    corners = F.array(corner(east, south, 1), corner(west, south, -1), corner(east, north, -1), corner(west, north, 1))
+    asked = rectangles.select(*BOUNDS).distinct().select(*BOUNDS, F.explode(corners).alias("c")).select(*BOUNDS, "c.*")
+    # Nothing lies before the first row and column, so corners there find no row.
+    found = asked.join(areas, ["cell_x", "cell_y"], "left").groupBy(*BOUNDS)
+    kinds = dict(zip(TOTALS, ("bigint", "bigint", "decimal(20,2)", "decimal(20,2)")))
+    return found.agg(*[F.coalesce(F.sum(F.col(c) * F.col("sign")), F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()])
+
+
+def totals_around_cells(trips: DataFrame, reach: int = 5, grid: Grid = NYC_GRID) -> DataFrame:
+    """Trips and money within ``reach`` cells of every cell with a pickup, as ``rectangle_totals``."""
+    x, y = F.col("pickup_x"), F.col("pickup_y")
+    around = trips.select("pickup_x", "pickup_y").distinct().select(
+        (x - reach).alias("west_x"), (y - reach).alias("north_y"), (x + reach).alias("east_x"), (y + reach).alias("south_y")
+    )
+    return rectangle_totals(summed_areas(trips, grid), around, grid)
+
+
+
 def trip_map_levels(trips: DataFrame, levels: int = LEVELS, grid: Grid = NYC_GRID) -> DataFrame:
     """Pickups, drop-offs and takings per tile, weekday and hour, at every zoom level.
 
@@ -79,3 +125,20 @@ SELECT level, CAST(floor((x - 1) / size) AS BIGINT) AS tile_x, CAST(floor((y - 1
 FROM ends CROSS JOIN levels GROUP BY ALL
 """
 )
+
+
+# Every rectangle adds up its own cells.
+AREA_TOTALS_BY_RECTANGLE_SQL = (
+    PREPARED_FARE_TRIPS_SQL
+    + """
+, picks AS (
+  SELECT pickup_x AS x, pickup_y AS y, count(*) AS n, sum(fare_amount) AS fares, sum(tip_amount) AS tips FROM prepared GROUP BY ALL
+)
+, drops AS (SELECT dropoff_x AS x, dropoff_y AS y, count(*) AS n FROM prepared GROUP BY ALL)
+SELECT c.x - 5 AS west_x, c.y - 5 AS north_y, c.x + 5 AS east_x, c.y + 5 AS south_y, CAST(sum(p.n) AS BIGINT) AS pickups,
+       (SELECT CAST(coalesce(sum(d.n), 0) AS BIGINT) FROM drops d WHERE abs(d.x - c.x) <= 5 AND abs(d.y - c.y) <= 5) AS dropoffs,
+       coalesce(sum(p.fares), 0) AS fares, coalesce(sum(p.tips), 0) AS tips
+FROM picks c JOIN picks p ON abs(p.x - c.x) <= 5 AND abs(p.y - c.y) <= 5
+GROUP BY c.x, c.y
+"""
+)

@@ -15,6 +15,7 @@ from tripgrid.functions.clock import (
     month_relevance,
     time_of_day,
     to_micros,
+    window_day,
 )
 from tripgrid.operators.anchors import (
     MAX_BROADCAST_ANCHORS,
@@ -155,8 +156,9 @@ def seasonal_routes_at_anchors(
 ) -> DataFrame:
     """``seasonal_frequent_routes`` for every distinct (anchor, weekday) of a table.
 
-    Trips are paired with the anchors whose clock range holds them through a
-    wrapped clock-bucket join, then weighted by closeness to each anchor.
+    Anchors that differ in their date alone share their trips: these are paired
+    with clock times and counted per route and day first. Each anchor then weighs
+    the counts by the distance of the day.
     Columns: anchor, weekday, rank, the route and frequency.
     """
     start, end, _ = _trip_arc(window)
@@ -167,12 +169,15 @@ def seasonal_routes_at_anchors(
     rows = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime").select(
         "*", F.explode(candidates).alias("weekday")
     )
+    when = ["weekday", "clock"]
     keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
-    small = has_at_most(anchors, MAX_BROADCAST_ANCHORS)
-    paired = pair_with_clock_anchors(rows, start, end, keyed, to_micros(window), small, ("weekday",))
+    times = keyed.select(*when).distinct()
+    small = has_at_most(times, MAX_BROADCAST_ANCHORS)
+    paired = pair_with_clock_anchors(rows, start, end, times, to_micros(window), small, ("weekday",))
     paired = paired.where(_end_weekday(F.col("clock")) == F.col("weekday"))
-    weight = month_relevance("pickup_datetime", F.col("anchor"), relevance_days)
-    counts = weighted_route_counts(paired, weight, ["anchor", "weekday"])
+    daily = route_counts(paired.withColumn("_day", window_day("pickup_datetime", F.col("clock"))), [*when, "_day"])
+    weight = month_relevance("_day", F.col("anchor"), relevance_days) * F.col("frequency")
+    counts = weighted_route_counts(daily.join(keyed, when), weight, ["anchor", "weekday"])
     return top_k(counts, route_order(), k, ["anchor", "weekday"]).select(
         "anchor", "weekday", *RANKED_ROUTE_COLUMNS
     )
