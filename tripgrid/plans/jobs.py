@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, chains, dispatch, fares, flow, forecast, ingest, maps, requests, routes, sketches, stored, waits
+from tripgrid.plans import areas, chains, dispatch, fares, flow, forecast, ingest, maps, requests, routes, sketches, stored, traffic, waits
 from tripgrid.streaming import jobs as streaming
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -409,6 +409,11 @@ def trip_map_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maps.trip_map_levels(prepared_fare_trips(spark, tables_dir))
 
 
+def traffic_speed_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median speed of the trips that cross each cell, by hour of day."""
+    return traffic.traffic_speed_map(prepared_fare_trips(spark, tables_dir))
+
+
 def area_totals_by_rectangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and money in the square of eleven by eleven cells around every pickup cell."""
     return maps.totals_around_cells(prepared_fare_trips(spark, tables_dir))
