@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, run_sql
-from tripgrid.plans import areas, dispatch, ingest, jobs, maps, routes, traffic, waits
+from tripgrid.plans import areas, dispatch, ingest, jobs, maps, publication, routes, traffic, waits
 from tripgrid.plans import requests as requests_plan
 
 CASES = [
@@ -31,6 +31,7 @@ CASES = [
     ("trip_map_levels", maps.TRIP_MAP_LEVELS_SQL),
     ("nearest_free_taxis", dispatch.NEAREST_FREE_TAXIS_SQL),
     ("live_free_taxis", dispatch.LIVE_FREE_TAXIS_SQL),
+    ("publish_anonymous_trips", publication.PUBLISH_ANONYMOUS_TRIPS_SQL),
     ("traffic_speed_map", traffic.TRAFFIC_SPEED_MAP_SQL),
     ("area_totals_by_rectangle", maps.AREA_TOTALS_BY_RECTANGLE_SQL),
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.operators.areas import Seasonal
 from tripgrid.functions.clock import FOUR_WEEK_TIERS
-from tripgrid.plans import areas, chains, dispatch, fares, flow, forecast, ingest, maps, requests, routes, sketches, stored, traffic, waits
+from tripgrid.plans import areas, chains, dispatch, fares, flow, forecast, ingest, maps, publication, requests, routes, sketches, stored, traffic, waits
 from tripgrid.streaming import jobs as streaming
 from tripgrid.plans.common import (
     DEFAULT_AT,
@@ -414,6 +414,11 @@ def traffic_speed_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.traffic_speed_map(prepared_fare_trips(spark, tables_dir))
 
 
+def publish_anonymous_trips(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Trips per weekday, hour and tiles, in as much detail as hides every taxi and driver."""
+    return publication.publish_anonymous_trips(prepared_fare_trips(spark, tables_dir), out or new_output_path(spark, "open-trips"))
+
+
 def area_totals_by_rectangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and money in the square of eleven by eleven cells around every pickup cell."""
     return maps.totals_around_cells(prepared_fare_trips(spark, tables_dir))
