@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tripgrid.functions.clock import MICROS_PER_SECOND, micros, to_micros
+from tripgrid.functions.clock import micros, to_micros
 from tripgrid.functions.grid import NYC_GRID, Grid
-from tripgrid.plans.common import HALF_HOUR, stored_copy
+from tripgrid.plans.common import HALF_HOUR
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
 
 CELL_METRES = 500.0
-# Width of the tiles searched in each round, in cells; the last covers any grid.
-TILES = (2, 8, 32, 1 << 20)
-SLOT = 300 * MICROS_PER_SECOND
 CALL = ("pickup_datetime", "pickup_longitude", "pickup_latitude")
+# Coordinates have this many decimals; as whole numbers, their differences are exact.
+DECIMALS = 14
+# Pairs of a call and a taxi compared at once in a task.
+PAIRS = 1_000_000
 
 
 def free_periods(trips: DataFrame, limit: timedelta = HALF_HOUR) -> DataFrame:
@@ -30,17 +36,16 @@ def free_periods(trips: DataFrame, limit: timedelta = HALF_HOUR) -> DataFrame:
     Events are dealt by taxi and span of time, so no task holds a taxi's history.
     """
     length = to_micros(limit)
+    span = lambda at: F.floor(at / F.lit(12 * length))
     place = F.struct("dropoff_x", "dropoff_y", "dropoff_longitude", "dropoff_latitude")
-
-    def event(at: Column, back: int, stand: Column | None = None) -> Column:
-        none = F.when(F.lit(False), place)
-        return F.struct(at.alias("at"), (F.floor(at / F.lit(length)) - back).alias("span"), (none if stand is None else stand).alias("place"))
-
-    pickup, dropoff = micros("pickup_datetime"), micros("dropoff_datetime")
-    # What ends a period lies in the drop-off's span or in the next one.
-    events = F.array(event(dropoff, 0, place), event(dropoff, 1), event(pickup, 0), event(pickup, 1))
-    seen = trips.select("medallion", F.explode(events).alias("e")).groupBy("medallion", "e.span", "e.at").agg(F.min("e.place").alias("place"))
-    later = F.lag("at").over(Window.partitionBy("medallion", "span").orderBy(F.desc("at")))
+    pickup = F.struct(micros("pickup_datetime").alias("at"), F.when(F.lit(False), place).alias("place"))
+    dropoff = F.struct(micros("dropoff_datetime").alias("at"), place.alias("place"))
+    events = trips.select("medallion", F.explode(F.array(pickup, dropoff)).alias("e")).select("medallion", "e.*")
+    # What ends a period may lie at the start of the next span, so such events go to both.
+    spans = F.explode(F.array_distinct(F.array(span(F.col("at")), span(F.col("at") - length))))
+    dealt = events.select("*", spans.alias("span")).withColumn("place", F.when(F.col("span") == span(F.col("at")), F.col("place")))
+    seen = dealt.repartition("medallion", "span").groupBy("medallion", "span", "at").agg(F.min("place").alias("place"))
+    later = F.lead("at").over(Window.partitionBy("medallion", "span").orderBy("at"))
     until = F.least(later, F.col("at") + length)
     return seen.withColumn("until", until).where("place IS NOT NULL").select(
         "medallion",
@@ -51,6 +56,71 @@ def free_periods(trips: DataFrame, limit: timedelta = HALF_HOUR) -> DataFrame:
     )
 
 
+def _pairs(first: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and all numbers of their ranges ``first`` to ``last`` (not included), in parts of whole rows.
+
+    Both arrays have one row per call and one column per range.
+    """
+    sizes = last - first
+    ends = np.cumsum(sizes.sum(axis=1))
+    begin = 0
+    while begin < len(ends):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + PAIRS, "right")))
+        size = sizes[begin:end].ravel()
+        rows = np.repeat(np.arange(begin, end), sizes[begin:end].sum(axis=1))
+        starts = np.cumsum(size) - size
+        yield rows, np.arange(size.sum()) + np.repeat(first[begin:end].ravel() - starts, size)
+        begin = end
+
+
+def _nearest(calls: pa.Table, taxis: pa.Table, k: int, lon_step: float, lat_step: float) -> tuple[np.ndarray, ...]:
+    """Numbers of calls and of their ``k`` nearest free taxis, with rank and metres.
+
+    A call looks at its own tile and the eight around it. If its last rank lies
+    nearer than any taxi outside them can be, it is answered; the others look
+    again in tiles twice as wide. The more taxis there are, the smaller the first tiles.
+    """
+    at, lon, lat = (calls[c].to_numpy() for c in ("at", "lon", "lat"))
+    order = pc.sort_indices(taxis["medallion"]).to_numpy()
+    since, until, taxi_lon, taxi_lat = (taxis[c].to_numpy()[order] for c in ("since", "until", "lon", "lat"))
+    scale = 10.0**DECIMALS
+    east, south = min(lon.min(), taxi_lon.min()), min(lat.min(), taxi_lat.min())
+    place = lambda x, y: ((x - east) / scale / lon_step, (y - south) / scale / lat_step)
+    (x, y), (taxi_x, taxi_y) = place(lon, lat), place(taxi_lon, taxi_lat)
+    extent = max(x.max(), y.max(), taxi_x.max(), taxi_y.max())
+    width = 64 / np.sqrt(len(order))
+    left, found = np.arange(len(at)), []
+    while len(left):
+        # Tiles are numbered along columns, with an empty one between columns.
+        column = int(extent / width) + 3
+        tile = lambda x, y: (x // width).astype("int64") * column + (y // width).astype("int64")
+        tiles = tile(taxi_x, taxi_y)
+        by_tile = np.argsort(tiles, kind="stable")
+        tiles = tiles[by_tile]
+        own = tile(x[left], y[left])[:, None] + np.array([-column, 0, column])
+        answered = np.zeros(len(left), bool)
+        for row, taxi in _pairs(np.searchsorted(tiles, own - 1), np.searchsorted(tiles, own + 1, "right")):
+            call, taxi = left[row], by_tile[taxi]
+            free = (since[taxi] <= at[call]) & (at[call] < until[taxi])
+            row, call, taxi = row[free], call[free], taxi[free]
+            across, along = (lon[call] - taxi_lon[taxi]) / scale / lon_step, (lat[call] - taxi_lat[taxi]) / scale / lat_step
+            metres = np.sqrt(across * across + along * along) * CELL_METRES
+            best = np.lexsort((taxi, metres, row))
+            row = row[best]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            answered[row[(rank == k - 1) & (metres[best] < width * CELL_METRES)]] = True
+            if width > extent:
+                answered[row] = True
+            kept = (rank < k) & answered[row]
+            best = best[kept]
+            found.append((call[best], order[taxi[best]], rank[kept].astype("int32"), metres[best]))
+        if width > extent:
+            break
+        left, width = left[~answered], width * 2
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
 def nearest_free_taxis(trips: DataFrame, k: int = 3, limit: timedelta = HALF_HOUR, grid: Grid = NYC_GRID) -> DataFrame:
     """The ``k`` nearest free taxis for every distinct time and place of a pickup.
 
@@ -58,43 +128,33 @@ def nearest_free_taxis(trips: DataFrame, k: int = 3, limit: timedelta = HALF_HOU
     ties by medallion), medallion, free_since and metres. Calls with fewer free
     taxis have fewer rows.
 
-    A call first looks at its own tile and the eight around it. If its last rank
-    lies nearer than any taxi outside them can be, it is answered; the others
-    look further in the next round. Where taxis are many, the first tiles do.
+    Calls and free periods meet by slot of time, as long as ``limit``. Each slot is
+    searched where it lies, so only the answers leave it, never all pairs.
     """
     lon_step, lat_step = float(grid.lon_step), float(grid.lat_step)
+    slot = lambda at: F.floor(at / F.lit(to_micros(limit)))
 
-    def tile(longitude: str, latitude: str, width: int) -> tuple[Column, Column]:
-        x = (F.col(longitude).cast("double") - float(grid.west)) / lon_step
-        y = (float(grid.north) - F.col(latitude).cast("double")) / lat_step
-        return F.floor(x / width), F.floor(y / width)
-
-    slot = lambda at: F.floor(micros(at) / F.lit(SLOT))
-    slots = F.explode(F.sequence(slot("free_since"), slot("free_until"))).alias("slot")
-    taxis = stored_copy(free_periods(trips, limit).select("*", slots), "free-taxis")
-    calls = stored_copy(trips.select(*CALL).distinct(), "taxi-calls")
-    around = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-    found = []
-    for width in TILES:
-        x, y = tile("longitude", "latitude", width)
-        there = taxis.withColumns({"tile_x": x, "tile_y": y})
-        x, y = tile("pickup_longitude", "pickup_latitude", width)
-        tiles = F.explode(F.array(*[F.struct((x + dx).alias("tile_x"), (y + dy).alias("tile_y")) for dx, dy in around]))
-        asked = calls.select("*", slot("pickup_datetime").alias("slot"), tiles.alias("t")).select(*CALL, "slot", "t.*")
-        free = (F.col("free_since") <= F.col("pickup_datetime")) & (F.col("pickup_datetime") < F.col("free_until"))
-        east = (F.col("pickup_longitude") - F.col("longitude")).cast("double") / lon_step
-        north = (F.col("pickup_latitude") - F.col("latitude")).cast("double") / lat_step
-        near = asked.join(there, ["slot", "tile_x", "tile_y"]).where(free).withColumn("metres", F.sqrt(east * east + north * north) * CELL_METRES)
-        rank = F.row_number().over(Window.partitionBy(*CALL).orderBy("metres", "medallion"))
-        ranked = near.withColumn("rank", rank).where(F.col("rank") <= k)
-        ranked = stored_copy(ranked.select(*CALL, (F.col("rank") - 1).alias("rank"), "medallion", "free_since", "metres"), "near-taxis")
-        if width == TILES[-1]:
-            found.append(ranked)
-            break
-        done = ranked.where((F.col("rank") == k - 1) & (F.col("metres") < width * CELL_METRES)).select(*CALL)
-        found.append(ranked.join(done, [*CALL], "left_semi"))
-        calls = stored_copy(calls.join(done, [*CALL], "left_anti"), "open-taxi-calls")
-    return reduce(DataFrame.unionByName, found)
+    def whole(degrees: str) -> Column:
+        return (F.col(degrees) * F.lit(Decimal(10**DECIMALS))).cast("bigint")
+
+    calls = trips.select(*CALL, slot(micros("pickup_datetime")).alias("slot")).repartition("slot").distinct()
+    calls = calls.select("*", micros("pickup_datetime").alias("at"), whole("pickup_longitude").alias("lon"), whole("pickup_latitude").alias("lat"))
+    since, until = micros("free_since"), micros("free_until")
+    taxis = free_periods(trips, limit).select(
+        "medallion", "free_since", since.alias("since"), until.alias("until"), whole("longitude").alias("lon"), whole("latitude").alias("lat"),
+        F.explode(F.sequence(slot(since), slot(until - 1))).alias("slot"),
+    )
+    types = {field.name: field for side in (calls, taxis) for field in side.schema}
+    found = [*[types[c] for c in CALL], StructField("rank", IntegerType()), types["medallion"], types["free_since"], StructField("metres", DoubleType())]
+    names = [field.name for field in found]
+
+    def answer(calls: pa.Table, taxis: pa.Table) -> pa.Table:
+        none = np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0, "int32"), np.zeros(0)
+        call, taxi, rank, metres = _nearest(calls, taxis, k, lon_step, lat_step) if len(calls) and len(taxis) else none
+        asked, near = calls.select(list(CALL)).take(call), taxis.select(["medallion", "free_since"]).take(taxi)
+        return pa.table([*asked.columns, pa.array(rank), *near.columns, pa.array(metres)], names=names)
+
+    return calls.groupBy("slot").cogroup(taxis.groupBy("slot")).applyInArrow(answer, StructType(found))
 
 
 # Every call against the state of all taxis at its time.
