@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tripgrid.plans import jobs
+from tripgrid.plans import jobs, requests
+from tripgrid.plans.common import prepared_fare_trips, request_table
 
 CORE = [
     "frequent_routes",
@@ -34,6 +37,19 @@ def test_plan_has_no_python_and_no_pair_joins(spark, sf0001, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "answer_seasonal_area_requests",
+    ],
+)
+def test_trips_paired_with_requests_are_not_shuffled(spark, sf0001, name):
+    asked = request_table(spark, sf0001, "seasonal_requests" if "seasonal" in name else "route_requests")
+    plan = _plan(getattr(requests, name)(prepared_fare_trips(spark, sf0001), asked))
+    dealt = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert dealt and not [by for by in dealt if re.search("medallion|cell_x|pickup_x", by)]
+
+
 def test_window_and_cleaning_filters_reach_the_scan(spark, sf0001):
     plan = _plan(jobs.frequent_routes(spark, sf0001))
     assert "PushedFilters: [IsNotNull(pickup_datetime), IsNotNull(dropoff_datetime)" in plan

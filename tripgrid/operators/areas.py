@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.clock import THREE_WEEK_TIERS, tiered_influence, window_day
+from tripgrid.functions.clock import THREE_WEEK_TIERS, tiered_influence
 from tripgrid.functions.scores import effective_supply, mean_of, profit_per_taxi, shared_profit
 
 AREA_COLUMNS = ("cell_x", "cell_y", "revenue", "free_taxis", "score")
@@ -96,6 +96,23 @@ def recent_scores(free: DataFrame, revenue_rows: DataFrame, by: Sequence[str] =
     )
 
 
+def recent_scores_of_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``recent_scores`` from rows of free taxis and of takings (``taken``) per cell, counted in ``_n``."""
+    sums = totals.groupBy(*by, "cell_x", "cell_y").agg(
+        F.max("taken").alias("taken"), F.sum(F.when(~F.col("taken"), F.col("_n"))).alias("free_count"),
+        *[F.sum(c).alias(c) for c in ("_fs", "_fc", "_ts", "_tc")],
+    )
+    revenue = mean_of(F.col("_fs"), F.col("_fc")) + mean_of(F.col("_ts"), F.col("_tc"))
+    return sums.where("taken").withColumn("revenue", revenue).select(
+        *by,
+        "cell_x",
+        "cell_y",
+        "revenue",
+        F.coalesce(F.col("free_count"), F.lit(0)).cast("bigint").alias("free_taxis"),
+        shared_profit(F.col("revenue"), F.col("free_count")).alias("score"),
+    )
+
+
 def seasonal_components(
     free: DataFrame, revenue_rows: DataFrame, at: Column, seasonal: Seasonal = Seasonal(), by: Sequence[str] = ()
 ) -> DataFrame:
@@ -110,44 +127,37 @@ def seasonal_components(
     revenue_w = tiered_influence("dropoff_datetime", at, seasonal.tiers, seasonal.otherwise)
     supply = free_taxis_per_cell(free, by, supply_w)
     revenue = cell_revenue(revenue_rows, by, revenue_w)
-    return _seasonal_factors(revenue, supply, seasonal, by)
+    return _seasonal_factors(revenue_with_supply(revenue, supply, by), seasonal, by)
 
 
 def seasonal_components_by_day(
-    free: DataFrame, revenue_rows: DataFrame, anchors: DataFrame, seasonal: Seasonal = Seasonal()
+    totals: DataFrame, anchors: DataFrame, when: Sequence[str], seasonal: Seasonal = Seasonal()
 ) -> DataFrame:
-    """``seasonal_components`` for every ``anchor`` and ``weekday`` of a table, from rows paired by clock time.
+    """``seasonal_components`` for every ``anchor`` of a table, from free taxis and takings (``taken``) by day.
 
-    ``free`` and ``revenue_rows`` carry ``weekday`` and ``clock``, so anchors
-    that differ in their date alone share them. They are summed per cell and
-    day first; each anchor then weighs these sums by the distance of the day.
+    ``totals`` and ``anchors`` share the columns ``when`` (weekday and clock time), so
+    anchors that differ in their date alone share the totals. They are summed per cell
+    and day first; each anchor then weighs these sums by the distance of the day.
     """
-    when, clock, cell = ["weekday", "clock"], F.col("clock"), ["cell_x", "cell_y"]
-    by = ["anchor", "weekday"]
-    taxis = free.groupBy(
-        *when, F.col("dropoff_x").alias("cell_x"), F.col("dropoff_y").alias("cell_y"), window_day("last_dropoff", clock).alias("_day")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    takings = revenue_rows.groupBy(
-        *when, F.col("pickup_x").alias("cell_x"), F.col("pickup_y").alias("cell_y"), window_day("dropoff_datetime", clock).alias("_day")
-    ).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("fare_amount").alias("_fs"), F.count("fare_amount").alias("_fc"),
-        F.sum("tip_amount").alias("_ts"), F.count("tip_amount").alias("_tc"),
-    )
+    cell, taken, sums = ["cell_x", "cell_y"], F.col("taken"), ("_fs", "_fc", "_ts", "_tc")
+    daily = totals.groupBy(*when, *cell, "_day", "taken").agg(*[F.sum(c).alias(c) for c in ("_n", *sums)])
     weight = tiered_influence("_day", F.col("anchor"), seasonal.tiers, seasonal.otherwise)
-    mean_weight = F.try_divide(F.sum(F.col("_w") * F.col("_n")), F.sum(F.when(F.col("_w").isNotNull(), F.col("_n"))))
-    supply = taxis.join(anchors, when).withColumn("_w", weight).groupBy(*by, *cell).agg(
-        F.sum("_n").alias("free_count"), mean_weight.alias("supply_weight")
-    )
-    sums = takings.join(anchors, when).withColumn("_w", weight).groupBy(*by, *cell).agg(
-        *[F.sum(c).alias(c) for c in ("_fs", "_fc", "_ts", "_tc")], mean_weight.alias("revenue_weight")
-    )
+
+    def mean_weight(of: Column) -> Column:
+        weighed = F.when(of & F.col("_w").isNotNull(), F.col("_n"))
+        return F.try_divide(F.sum(F.col("_w") * weighed), F.sum(weighed))
+
+    joined = daily.join(anchors, list(when)).withColumn("_w", weight).groupBy(*when, "anchor", *cell).agg(
+        F.max("taken").alias("taken"), F.sum(F.when(~taken, F.col("_n"))).alias("free_count"),
+        mean_weight(~taken).alias("supply_weight"), mean_weight(taken).alias("revenue_weight"),
+        *[F.sum(c).alias(c) for c in sums],
+    ).where("taken")
     means = {"mean_fare": mean_of(F.col("_fs"), F.col("_fc")), "mean_tip": mean_of(F.col("_ts"), F.col("_tc"))}
-    revenue = sums.withColumns(means).withColumn("revenue", (F.col("mean_fare") + F.col("mean_tip")) * F.col("revenue_weight"))
-    return _seasonal_factors(revenue, supply, seasonal, by)
+    revenue = (F.col("mean_fare") + F.col("mean_tip")) * F.col("revenue_weight")
+    return _seasonal_factors(joined.withColumns(means).withColumn("revenue", revenue), seasonal, [*when, "anchor"])
 
 
-def _seasonal_factors(revenue: DataFrame, supply: DataFrame, seasonal: Seasonal, by: Sequence[str]) -> DataFrame:
-    joined = revenue_with_supply(revenue, supply, by)
+def _seasonal_factors(joined: DataFrame, seasonal: Seasonal, by: Sequence[str]) -> DataFrame:
     taxis = effective_supply(F.col("free_count"), F.col("supply_weight"))
     if seasonal.smooth:
         taxis = F.coalesce(taxis, F.lit(0)).cast("bigint")

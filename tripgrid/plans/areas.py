@@ -8,17 +8,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.functions.clock import MICROS_PER_DAY, counted_weekday, in_clock_window, in_trailing_window, micros, time_of_day, to_micros
+from tripgrid.functions.clock import MICROS_PER_DAY, counted_weekday, in_clock_window, in_trailing_window, micros, time_of_day, to_micros, window_day
 from tripgrid.operators.anchors import (
     MAX_BROADCAST_ANCHORS,
-    pair_with_anchors,
-    pair_with_clock_anchors,
+    floor_div,
     pair_with_clock_grid,
     pair_with_grid,
 )
-from tripgrid.operators.areas import AREA_COLUMNS, Seasonal, recent_scores, seasonal_components, seasonal_components_by_day
-from tripgrid.operators.fleet import free_taxis, latest_positions, taxi_activity_flags
-from tripgrid.operators.joins import has_at_most
+from tripgrid.operators.areas import (
+    AREA_COLUMNS,
+    Seasonal,
+    recent_scores,
+    recent_scores_of_totals,
+    seasonal_components,
+    seasonal_components_by_day,
+)
+from tripgrid.operators.fleet import free_taxis, latest_positions, occupied, packed_drop, taxi_activity_flags, unpack_drop
+from tripgrid.operators.joins import broadcast_if_small
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import counted_on_weekday, trailing_window
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
@@ -32,7 +38,6 @@ from tripgrid.plans.common import (
     QUARTER_HOUR,
     TOP_K,
     as_instant,
-    stored_copy,
 )
 from tripgrid.plans.routes import clock_label
 from tripgrid.sources.schemas import require_columns
@@ -213,6 +218,43 @@ def profitable_areas_every_window(
     return top_k(scores, area_order(), k, ["anchor"]).select("anchor", *RANKED_AREA_COLUMNS)
 
 
+def _cell_totals(paired: DataFrame, is_drop: Column, is_pick: Column, is_revenue: Column, by: list[str], day=None) -> DataFrame:
+    """Free taxis and takings per cell, from trips paired with the anchors that see them.
+
+    ``paired`` lies dealt by some of the columns ``by``, so all of this happens
+    where the pairs are made, and none of them is shuffled. ``day`` tells the day of
+    a drop-off where totals are kept apart by day. Columns: by, taken (takings,
+    else free taxis), cell_x, cell_y, _day, _n (trips or taxis), _fs, _fc, _ts, _tc.
+    """
+    day = day or (lambda at: F.lit(None).cast("timestamp"))
+    none = F.lit(None).cast("bigint")
+
+    def group(taken: bool, taxi: Column, x: Column, y: Column, on: Column) -> Column:
+        return F.struct(F.lit(taken).alias("taken"), taxi.alias("taxi"), x.alias("x"), y.alias("y"), on.alias("day"))
+
+    state = group(False, F.col("medallion"), none, none, F.lit(None).cast("timestamp"))
+    takings = group(True, F.lit(None).cast("string"), F.col("pickup_x"), F.col("pickup_y"), day("dropoff_datetime"))
+    events = paired.where(is_drop | is_pick | is_revenue).select(
+        *by, F.when(is_drop, F.col("drop")).alias("_d"), F.when(is_pick, F.col("pickup_datetime")).alias("_p"), *FARES,
+        F.explode(F.when(is_revenue, F.array(state, takings)).otherwise(F.array(state))).alias("_of"),
+    )
+    groups = events.groupBy(*by, "_of.taken", "_of.taxi", "_of.x", "_of.y", "_of.day").agg(
+        F.max("_d").alias("_d"), F.max("_p").alias("last_pickup"), F.count(F.lit(1)).alias("_n"),
+        F.sum("fare_amount").alias("_fs"), F.count("fare_amount").alias("_fc"),
+        F.sum("tip_amount").alias("_ts"), F.count("tip_amount").alias("_tc"),
+    )
+    taken = F.col("taken")
+    known = groups.where(taken | F.col("_d").isNotNull()).select("*", *unpack_drop("_d"))
+    return known.where(taken | ~occupied(known)).select(
+        *by, "taken",
+        F.when(taken, F.col("x")).otherwise(F.col("dropoff_x")).alias("cell_x"),
+        F.when(taken, F.col("y")).otherwise(F.col("dropoff_y")).alias("cell_y"),
+        F.when(taken, F.col("day")).otherwise(day("last_dropoff")).alias("_day"),
+        F.when(taken, F.col("_n")).otherwise(F.lit(1)).alias("_n"),
+        *[F.when(taken, F.col(c)).alias(c) for c in ("_fs", "_fc", "_ts", "_tc")],
+    )
+
+
 def profitable_areas_at_anchors(
     trips: DataFrame,
     anchors: DataFrame,
@@ -220,22 +262,27 @@ def profitable_areas_at_anchors(
     revenue_window: timedelta = QUARTER_HOUR,
     k: int = TOP_K,
 ) -> DataFrame:
-    """``profitable_areas`` for every distinct ``anchor`` of a table, in one pass."""
+    """``profitable_areas`` for every distinct ``anchor`` of a table, in one pass.
+
+    Trips are dealt once to the spans of time whose anchors may see them; each
+    span is then ranked where it lies.
+    """
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount"]
-    # Taxi state and revenue are paired apart; both read this narrow copy, not the trips.
-    rows = stored_copy(trips.select(*cols), "area-trips")
-    a = anchors.select("anchor")
-    small = has_at_most(a, MAX_BROADCAST_ANCHORS)
-    d, p = micros("dropoff_datetime"), micros("pickup_datetime")
     sw, rw = _span(supply_window), _span(revenue_window)
-
-    def pair(events: DataFrame) -> DataFrame:
-        return pair_with_anchors(events, F.col("lo"), F.col("hi"), a, max(sw, rw), small)
-
-    free, revenue_rows = _paired(rows, d, p, sw, rw, pair, ["anchor"])
-    scores = recent_scores(free, revenue_rows, ["anchor"])
-    return top_k(scores, area_order(), k, ["anchor"]).select("anchor", *RANKED_AREA_COLUMNS)
+    width = max(sw, rw)
+    span = lambda at: floor_div(at, width)
+    d, p = micros("dropoff_datetime"), micros("pickup_datetime")
+    spans = F.array_distinct(F.array(span(d), span(d) + 1, span(p), span(p) + 1))
+    asked = anchors.select("anchor", micros("anchor").alias("at")).withColumn("span", span(F.col("at")))
+    asked = broadcast_if_small(asked, MAX_BROADCAST_ANCHORS)
+    rows = trips.select(*cols, F.explode(spans).alias("span"))
+    paired = rows.repartition("span").withColumn("drop", packed_drop()).join(asked, "span")
+    after_drop, after_pick = F.col("at") - d, F.col("at") - p
+    within = lambda gap, window: (gap >= 0) & (gap < window)
+    by = ["span", "anchor"]
+    totals = _cell_totals(paired, within(after_drop, sw), within(after_pick, sw), within(after_drop, rw), by)
+    return top_k(recent_scores_of_totals(totals, by), area_order(), k, by).select("anchor", *RANKED_AREA_COLUMNS)
 
 
 def _seasonal_scores(rows: DataFrame, sw: int, rw: int, pair, by: list[str], seasonal: Seasonal) -> DataFrame:
@@ -255,33 +302,40 @@ def seasonal_areas_at_anchors(
 ) -> DataFrame:
     """``seasonal_profitable_areas`` for every distinct (anchor, weekday) of a table.
 
-    Rows are paired with the anchors' clock times through a wrapped
-    clock-bucket join, so the state of the taxis is found once for all dates.
-    Columns: anchor, weekday, rank, areas.
+    Trips are dealt once to the weekdays and spans of the clock whose anchors may
+    see them; each span is then ranked where it lies. The state of the taxis is
+    found once for all dates. Columns: anchor, weekday, rank, areas.
     """
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount", "day_of_week"]
     sw, rw = _span(supply_window), _span(revenue_window)
+    # Half a window wide, so that few clock times share a task.
+    width = max(sw, rw) // 2
+    if MICROS_PER_DAY % width:
+        raise ValueError("half the longer window must divide a day")
     td, tp = time_of_day("dropoff_datetime"), time_of_day("pickup_datetime")
-    # The weekday joins as a key. Windows that reach back over midnight may
-    # count a trip for the next day: trips with an end near midnight take part for both.
+    # Windows that reach back over midnight may count a trip for the next day:
+    # trips with an end near midnight take part for both.
     near = F.least(F.pmod(td + sw, F.lit(MICROS_PER_DAY)), F.pmod(tp + sw, F.lit(MICROS_PER_DAY))) < 2 * sw
     own = F.col("day_of_week")
     days = F.when(near, F.array(own, F.pmod(own + 1, F.lit(7)))).otherwise(F.array(own))
-    rows = stored_copy(trips.select(*cols, F.explode(days).alias("weekday")), "area-trips")
-    keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
-    small = has_at_most(keyed, MAX_BROADCAST_ANCHORS)
-    clocks = keyed.select("weekday", "clock").distinct()
-
-    def pair(events: DataFrame) -> DataFrame:
-        paired = pair_with_clock_anchors(events, F.col("lo"), F.col("hi"), clocks, max(sw, rw), small, ("weekday",))
-        return paired.where(F.col("weekday") == counted_weekday(own, tp, F.col("clock"), sw))
-
+    span = lambda clock: floor_div(F.pmod(clock, F.lit(MICROS_PER_DAY)), width)
+    spans = F.array_distinct(F.array(*[span(t + n * width) for t in (td, tp) for n in range(3)]))
+    keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor")).withColumn("span", span(F.col("clock")))
+    when = ["weekday", "span", "clock"]
+    keyed = broadcast_if_small(keyed, MAX_BROADCAST_ANCHORS)
+    # At most one for each weekday and microsecond of the day; whole minutes in requests.
+    clocks = broadcast_if_small(keyed.select(*when).distinct(), MAX_BROADCAST_ANCHORS)
+    rows = trips.select(*cols, F.explode(days).alias("weekday")).select("*", F.explode(spans).alias("span"))
+    paired = rows.repartition("weekday", "span").withColumn("drop", packed_drop()).join(clocks, ["weekday", "span"])
+    clock = F.col("clock")
+    paired = paired.where(F.col("weekday") == counted_weekday(own, tp, clock, sw))
     # Clock windows are closed at both ends: [t, t + window].
-    free, revenue_rows = _paired(rows, td, tp, sw + 1, rw + 1, pair, ["weekday", "clock"])
-    by = ["anchor", "weekday"]
-    scores = seasonal_components_by_day(free, revenue_rows, keyed, seasonal).select(*by, *AREA_COLUMNS)
-    return top_k(scores, area_order(), k, by).select(*by, *RANKED_AREA_COLUMNS)
+    after_drop, after_pick = (F.pmod(clock - t, F.lit(MICROS_PER_DAY)) for t in (td, tp))
+    totals = _cell_totals(paired, after_drop <= sw, after_pick <= sw, after_drop <= rw, when, lambda at: window_day(at, clock))
+    by = [*when, "anchor"]
+    scores = seasonal_components_by_day(totals, keyed, when, seasonal).select(*by, *AREA_COLUMNS)
+    return top_k(scores, area_order(), k, by).select("anchor", "weekday", *RANKED_AREA_COLUMNS)
 
 
 def seasonal_area_week_profile(
