@@ -43,6 +43,7 @@ def test_plan_has_no_python_and_no_pair_joins(spark, sf0001, name):
         "area_report_lines",
         "answer_seasonal_area_requests",
         "seasonal_area_report_lines",
+        "answer_seasonal_route_requests",
     ],
 )
 def test_trips_paired_with_requests_are_not_shuffled(spark, sf0001, name):

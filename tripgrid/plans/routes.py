@@ -20,12 +20,12 @@ from tripgrid.functions.clock import (
 from tripgrid.operators.anchors import (
     MAX_BROADCAST_ANCHORS,
     clock_arc,
+    floor_div,
     pair_with_anchors,
-    pair_with_clock_anchors,
     pair_with_clock_grid,
     pair_with_grid,
 )
-from tripgrid.operators.joins import has_at_most
+from tripgrid.operators.joins import broadcast_if_small, has_at_most
 from tripgrid.operators.prepare import prepare_plain_trips
 from tripgrid.operators.ranking import ROUTE, route_order, top_k
 from tripgrid.operators.routes import ROUTE_COLUMNS, route_counts, weighted_route_counts
@@ -158,29 +158,35 @@ def seasonal_routes_at_anchors(
 
     Anchors that differ in their date alone share their trips: these are paired
     with clock times and counted per route and day first. Each anchor then weighs
-    the counts by the distance of the day.
+    the counts by the distance of the day. Trips are dealt once to the weekdays and
+    spans of the clock whose anchors may see them; all counting happens where they lie.
     Columns: anchor, weekday, rank, the route and frequency.
     """
+    width = to_micros(window)
+    if MICROS_PER_DAY % width:
+        raise ValueError("the window must divide a day")
     start, end, _ = _trip_arc(window)
     # A window holding the trip ends on the pickup's day or the next one:
     # both weekdays join as keys, and the exact one is checked after.
     dow = day_of_week("pickup_datetime")
     candidates = F.array(dow, F.pmod(dow + F.lit(1), F.lit(7)).cast("int"))
-    rows = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime").select(
-        "*", F.explode(candidates).alias("weekday")
-    )
-    when = ["weekday", "clock"]
-    keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor"))
-    times = keyed.select(*when).distinct()
-    small = has_at_most(times, MAX_BROADCAST_ANCHORS)
-    paired = pair_with_clock_anchors(rows, start, end, times, to_micros(window), small, ("weekday",))
-    paired = paired.where(_end_weekday(F.col("clock")) == F.col("weekday"))
-    daily = route_counts(paired.withColumn("_day", window_day("pickup_datetime", F.col("clock"))), [*when, "_day"])
+    span = lambda clock: floor_div(F.pmod(clock, F.lit(MICROS_PER_DAY)), width)
+    # Trips that no window holds have an empty arc and go nowhere.
+    spans = F.when(F.col("start") <= F.col("end"), F.array_distinct(F.array(span(F.col("start")), span(F.col("end")))))
+    rows = trips.select(*ROUTE, "pickup_datetime", start.alias("start"), end.alias("end"))
+    rows = rows.select("*", F.explode(spans).alias("span")).select("*", F.explode(candidates).alias("weekday"))
+    when = ["weekday", "span", "clock"]
+    keyed = anchors.select("anchor", "weekday").withColumn("clock", time_of_day("anchor")).withColumn("span", span(F.col("clock")))
+    keyed = broadcast_if_small(keyed, MAX_BROADCAST_ANCHORS)
+    times = broadcast_if_small(keyed.select(*when).distinct(), MAX_BROADCAST_ANCHORS)
+    clock = F.col("clock")
+    inside = clock.between(F.col("start"), F.col("end")) | (clock + F.lit(MICROS_PER_DAY)).between(F.col("start"), F.col("end"))
+    paired = rows.repartition("weekday", "span").join(times, ["weekday", "span"]).where(inside & (_end_weekday(clock) == F.col("weekday")))
+    daily = route_counts(paired.withColumn("_day", window_day("pickup_datetime", clock)), [*when, "_day"])
     weight = month_relevance("_day", F.col("anchor"), relevance_days) * F.col("frequency")
-    counts = weighted_route_counts(daily.join(keyed, when), weight, ["anchor", "weekday"])
-    return top_k(counts, route_order(), k, ["anchor", "weekday"]).select(
-        "anchor", "weekday", *RANKED_ROUTE_COLUMNS
-    )
+    by = [*when, "anchor"]
+    counts = weighted_route_counts(daily.join(keyed, when), weight, by)
+    return top_k(counts, route_order(), k, by).select("anchor", "weekday", *RANKED_ROUTE_COLUMNS)
 
 
 def seasonal_route_week_profile(
