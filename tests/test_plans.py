@@ -44,6 +44,7 @@ def test_plan_has_no_python_and_no_pair_joins(spark, sf0001, name):
         "answer_seasonal_area_requests",
         "seasonal_area_report_lines",
         "answer_seasonal_route_requests",
+        "seasonal_route_report_lines",
     ],
 )
 def test_trips_paired_with_requests_are_not_shuffled(spark, sf0001, name):
