@@ -40,6 +40,7 @@ def test_plan_has_no_python_and_no_pair_joins(spark, sf0001, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "answer_area_requests",
         "area_report_lines",
         "answer_seasonal_area_requests",
         "seasonal_area_report_lines",
