@@ -55,6 +55,13 @@ def test_trips_paired_with_requests_are_not_shuffled(spark, sf0001, name):
     assert dealt and not [by for by in dealt if re.search("medallion|cell_x|pickup_x", by)]
 
 
+@pytest.mark.parametrize("name", ["answer_area_requests", "area_report_lines"])
+def test_states_of_taxis_are_not_kept_per_request(spark, sf0001, name):
+    plan = _plan(getattr(requests, name)(prepared_fare_trips(spark, sf0001), request_table(spark, sf0001, "route_requests")))
+    grouped = re.findall(r"Keys \[\d+\]: \[(.*?)\]\n", plan)
+    assert grouped and not [by for by in grouped if "anchor#" in by and re.search("medallion#|taxi#", by)]
+
+
 def test_window_and_cleaning_filters_reach_the_scan(spark, sf0001):
     plan = _plan(jobs.frequent_routes(spark, sf0001))
     assert "PushedFilters: [IsNotNull(pickup_datetime), IsNotNull(dropoff_datetime)" in plan

@@ -7,14 +7,15 @@ of trips.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import THREE_WEEK_TIERS, tiered_influence
 from tripgrid.functions.scores import effective_supply, mean_of, profit_per_taxi, shared_profit
+from tripgrid.operators.fleet import occupied, unpack_drop
 
 AREA_COLUMNS = ("cell_x", "cell_y", "revenue", "free_taxis", "score")
 
@@ -96,6 +97,46 @@ def recent_scores(free: DataFrame, revenue_rows: DataFrame, by: Sequence[str] =
     )
 
 
+def totals_of_groups(groups: DataFrame, by: Sequence[str], day: Callable[[str], Column]) -> DataFrame:
+    """Free taxis and takings per cell, from the states of taxis and the takings (``taken``) of cells.
+
+    A taxi's state is its last drop-off, packed in ``_d``, and its ``last_pickup``;
+    takings have their cell in ``x`` and ``y`` and their ``day``. ``day`` tells the day
+    of a drop-off. Columns: by, taken, cell_x, cell_y, _day, _n (trips or taxis), _fs, _fc, _ts, _tc.
+    """
+    taken = F.col("taken")
+    known = groups.where(taken | F.col("_d").isNotNull()).select("*", *unpack_drop("_d"))
+    return known.where(taken | ~occupied(known)).select(
+        *by, "taken",
+        F.when(taken, F.col("x")).otherwise(F.col("dropoff_x")).alias("cell_x"),
+        F.when(taken, F.col("y")).otherwise(F.col("dropoff_y")).alias("cell_y"),
+        F.when(taken, F.col("day")).otherwise(day("last_dropoff")).alias("_day"),
+        F.when(taken, F.col("_n")).otherwise(F.lit(1)).alias("_n"),
+        *[F.when(taken, F.col(c)).alias(c) for c in ("_fs", "_fc", "_ts", "_tc")],
+    )
+
+
+def totals_seen(events: DataFrame, supply: int, revenue: int) -> DataFrame:
+    """Free taxis and takings per cell, with the anchors from ``at`` to ``until`` that see them.
+
+    ``events`` lie dealt by ``span`` and tell at which time ``at`` a ``taxi`` had a drop-off
+    (packed in ``_d``) or a pickup (``last_pickup``), or a cell (``x``, ``y``) takings (``taken``). A taxi
+    stands free from its drop-off to its next event, so its state is kept once and not
+    once per anchor. Columns: as ``totals_of_groups``, by span, at and until.
+    """
+    of, sums = ["span", "taken", "taxi", "x", "y"], ("_fs", "_fc", "_ts", "_tc")
+    merged = events.groupBy(*of, "at").agg(
+        F.max("_d").alias("_d"), F.max("last_pickup").alias("last_pickup"), *[F.sum(c).alias(c) for c in sums]
+    )
+    after = F.lead("at").over(Window.partitionBy(*of).orderBy("at"))
+    free_until = F.least(after, F.col("at") + F.lit(supply)) - 1
+    none = F.lit(None).cast("timestamp")
+    groups = merged.withColumns({
+        "until": F.when(F.col("taken"), F.col("at") + F.lit(revenue - 1)).otherwise(free_until), "day": none, "_n": F.lit(1),
+    })
+    return totals_of_groups(groups, ["span", "at", "until"], lambda _: none)
+
+
 def recent_scores_of_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """``recent_scores`` from rows of free taxis and of takings (``taken``) per cell, counted in ``_n``."""
     sums = totals.groupBy(*by, "cell_x", "cell_y").agg(

@@ -22,8 +22,10 @@ from tripgrid.operators.areas import (
     recent_scores_of_totals,
     seasonal_components,
     seasonal_components_by_day,
+    totals_of_groups,
+    totals_seen,
 )
-from tripgrid.operators.fleet import free_taxis, latest_positions, occupied, packed_drop, taxi_activity_flags, unpack_drop
+from tripgrid.operators.fleet import free_taxis, latest_positions, packed_drop, taxi_activity_flags
 from tripgrid.operators.joins import broadcast_if_small
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import counted_on_weekday, trailing_window
@@ -243,16 +245,7 @@ def _cell_totals(paired: DataFrame, is_drop: Column, is_pick: Column, is_revenue
         F.sum("fare_amount").alias("_fs"), F.count("fare_amount").alias("_fc"),
         F.sum("tip_amount").alias("_ts"), F.count("tip_amount").alias("_tc"),
     )
-    taken = F.col("taken")
-    known = groups.where(taken | F.col("_d").isNotNull()).select("*", *unpack_drop("_d"))
-    return known.where(taken | ~occupied(known)).select(
-        *by, "taken",
-        F.when(taken, F.col("x")).otherwise(F.col("dropoff_x")).alias("cell_x"),
-        F.when(taken, F.col("y")).otherwise(F.col("dropoff_y")).alias("cell_y"),
-        F.when(taken, F.col("day")).otherwise(day("last_dropoff")).alias("_day"),
-        F.when(taken, F.col("_n")).otherwise(F.lit(1)).alias("_n"),
-        *[F.when(taken, F.col(c)).alias(c) for c in ("_fs", "_fc", "_ts", "_tc")],
-    )
+    return totals_of_groups(groups, by, day)
 
 
 def profitable_areas_at_anchors(
@@ -270,19 +263,34 @@ def profitable_areas_at_anchors(
     cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y",
             "fare_amount", "tip_amount"]
     sw, rw = _span(supply_window), _span(revenue_window)
-    width = max(sw, rw)
+    longest = max(sw, rw)
+    # A few windows long, so that few trips go to two spans.
+    width = 4 * longest
     span = lambda at: floor_div(at, width)
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
-    spans = F.array_distinct(F.array(span(d), span(d) + 1, span(p), span(p) + 1))
-    asked = anchors.select("anchor", micros("anchor").alias("at")).withColumn("span", span(F.col("at")))
+    spans = F.array_distinct(F.array(*[span(t + n) for t in (d, p) for n in (0, longest - 1)]))
+    asked = anchors.select("anchor", micros("anchor").alias("asked")).withColumn("span", span(F.col("asked")))
     asked = broadcast_if_small(asked, MAX_BROADCAST_ANCHORS)
-    rows = trips.select(*cols, F.explode(spans).alias("span"))
-    paired = rows.repartition("span").withColumn("drop", packed_drop()).join(asked, "span")
-    after_drop, after_pick = F.col("at") - d, F.col("at") - p
-    within = lambda gap, window: (gap >= 0) & (gap < window)
+    dealt = trips.select(*cols, F.explode(spans).alias("span")).repartition("span").withColumn("drop", packed_drop())
+    none = lambda kind: F.lit(None).cast(kind)
+
+    def event(taken: bool, at: Column, drop: Column, pick: Column) -> Column:
+        taxi, x, y = (none("string"), F.col("pickup_x"), F.col("pickup_y")) if taken else (F.col("medallion"), none("bigint"), none("bigint"))
+        fare, tip = (F.col(c) if taken else none("decimal(10,2)") for c in FARES)
+        return F.struct(
+            F.lit(taken).alias("taken"), at.alias("at"), taxi.alias("taxi"), x.alias("x"), y.alias("y"), drop.alias("_d"),
+            pick.alias("last_pickup"), fare.alias("_fs"), tip.alias("_ts"),
+        )
+
+    no_drop, no_pick = none("decimal(38,0)"), none("timestamp")
+    events = F.array(event(False, d, F.col("drop"), no_pick), event(False, p, no_drop, F.col("pickup_datetime")), event(True, d, no_drop, no_pick))
+    events = dealt.select("span", F.explode(events).alias("e")).select("span", "e.*")
+    # The other end of a trip may lie far from the span.
+    events = events.where(F.col("span").isin(span(F.col("at")), span(F.col("at") + longest - 1)))
+    events = events.withColumns({"_fc": F.col("_fs").isNotNull().cast("bigint"), "_tc": F.col("_ts").isNotNull().cast("bigint")})
+    seen = totals_seen(events, sw, rw).join(asked, "span").where(F.col("asked").between(F.col("at"), F.col("until")))
     by = ["span", "anchor"]
-    totals = _cell_totals(paired, within(after_drop, sw), within(after_pick, sw), within(after_drop, rw), by)
-    return top_k(recent_scores_of_totals(totals, by), area_order(), k, by).select("anchor", *RANKED_AREA_COLUMNS)
+    return top_k(recent_scores_of_totals(seen, by), area_order(), k, by).select("anchor", *RANKED_AREA_COLUMNS)
 
 
 def _seasonal_scores(rows: DataFrame, sw: int, rw: int, pair, by: list[str], seasonal: Seasonal) -> DataFrame:
