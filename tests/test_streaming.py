@@ -137,6 +137,24 @@ def test_live_rankings_equal_batch_replay(spark, sf0001, arriving, tmp_path, com
     assert_same_rows(streaming.live_area_rankings(spark, out).collect(), batch_areas.collect(), "live areas")
 
 
+def test_live_areas_keep_a_trip_once_and_not_per_anchor(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    streaming.start_live_areas(streaming.fare_trip_stream(spark, f"{sf0001}/fare_trips.parquet"), out).awaitTermination()
+    trips = prepared_fare_trips(spark, sf0001).count()
+    assert 0 < spark.read.parquet(f"{out}/taxi_partials").count() <= 2 * trips
+    assert 0 < spark.read.parquet(f"{out}/revenue_partials").count() <= trips
+
+
+def test_live_areas_with_windows_of_odd_lengths(spark, sf0001, tmp_path):
+    out, odd = str(tmp_path / "out"), {"step": timedelta(minutes=20), "supply_window": timedelta(minutes=50), "revenue_window": timedelta(minutes=70)}
+    stream = streaming.fare_trip_stream(spark, f"{sf0001}/fare_trips.parquet")
+    streaming.start_live_areas(stream, out, **odd).awaitTermination()
+    expected = areas.profitable_areas_every_window(
+        prepared_fare_trips(spark, sf0001), streaming.LIVE_FIRST_ANCHOR, streaming.LIVE_LAST_ANCHOR, **odd
+    )
+    assert_same_rows(streaming.live_area_rankings(spark, out).collect(), expected.collect(), "odd windows")
+
+
 def test_streams_read_a_table_of_parts_and_nothing_beside_it(spark, sf0001, tmp_path):
     """One file and a folder of parts give the same rows; a table with a similar name is ignored."""
     table = spark.read.parquet(f"{sf0001}/fare_trips.parquet")

@@ -19,8 +19,9 @@ belongs to, so final results do not depend on arrival order.
 from __future__ import annotations
 
 from datetime import timedelta
+from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -37,9 +38,9 @@ from pyspark.sql.types import (
 from tripgrid.functions.clock import micros, to_micros
 from tripgrid.functions.grid import NYC_GRID, Grid
 from tripgrid.functions.rules import FARE_RULES, broken_rules
-from tripgrid.functions.scores import mean_of, shared_profit
-from tripgrid.operators.anchors import pair_with_grid
-from tripgrid.operators.fleet import drop_and_pick_events, free_periods_of_spans, free_taxis, taxi_events
+from tripgrid.operators.anchors import ceil_div, floor_div, pair_with_grid
+from tripgrid.operators.areas import recent_scores_of_totals, totals_seen
+from tripgrid.operators.fleet import drop_and_pick_events, free_periods_of_spans, packed_drop, taxi_events
 from tripgrid.operators.prepare import prepare_plain_trips, prepare_trips, rejected_lines, rejected_trips
 from tripgrid.operators.ranking import ROUTE, area_order, route_order, top_k
 from tripgrid.operators.routes import route_counts
@@ -300,11 +301,11 @@ ROUTE_PARTIAL_SCHEMA = StructType(
     + [StructField("frequency", LongType())]
 )
 STATUS_PARTIAL_SCHEMA = StructType(
-    [StructField("anchor", TimestampType()), StructField("medallion", StringType()), StructField("_d", _DROP),
+    [StructField("slot", LongType()), StructField("medallion", StringType()), StructField("_d", DecimalType(38, 0)),
      StructField("last_pickup", TimestampType())]
 )
 REVENUE_PARTIAL_SCHEMA = StructType(
-    [StructField("anchor", TimestampType()), StructField("cell_x", LongType()), StructField("cell_y", LongType()),
+    [StructField("slot", LongType()), StructField("cell_x", LongType()), StructField("cell_y", LongType()),
      StructField("_fs", DecimalType(20, 2)), StructField("_fc", LongType()),
      StructField("_ts", DecimalType(20, 2)), StructField("_tc", LongType())]
 )
@@ -382,11 +383,11 @@ def live_route_rankings(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _merge_taxi_partials(log: DataFrame) -> DataFrame:
-    return log.groupBy("anchor", "medallion").agg(F.max("_d").alias("_d"), F.max("last_pickup").alias("last_pickup"))
+    return log.groupBy("slot", "medallion").agg(F.max("_d").alias("_d"), F.max("last_pickup").alias("last_pickup"))
 
 
 def _merge_revenue_partials(log: DataFrame) -> DataFrame:
-    return log.groupBy("anchor", "cell_x", "cell_y").agg(
+    return log.groupBy("slot", "cell_x", "cell_y").agg(
         F.sum("_fs").cast("decimal(20,2)").alias("_fs"), F.sum("_fc").alias("_fc"),
         F.sum("_ts").cast("decimal(20,2)").alias("_ts"), F.sum("_tc").alias("_tc"),
     )
@@ -397,40 +398,33 @@ def _area_batch(
 ):
     status_root, revenue_root, ranks_root = f"{out}/taxi_partials", f"{out}/revenue_partials", f"{out}/area_rankings"
     sw, rw = to_micros(supply), to_micros(revenue)
+    # Every anchor sees a slot of this length whole or not at all, so partials are
+    # kept once per slot and not once per anchor. A slot is named by its end.
+    length = gcd(step, sw, rw)
+
+    def slots(rows: DataFrame, at: Column, window: int) -> DataFrame:
+        end = ceil_div(at - F.lit(first), length) * length + F.lit(first)
+        return rows.withColumn("slot", end).where((F.col("slot") > first - window) & (F.col("slot") <= last))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cols = ["medallion", "pickup_datetime", "dropoff_datetime", "pickup_x", "pickup_y", "dropoff_x",
-                "dropoff_y", "fare_amount", "tip_amount"]
-        rows = batch.select(*cols)
         d, p = micros("dropoff_datetime"), micros("pickup_datetime")
-        drops = pair_with_grid(rows, d, d + F.lit(sw - 1), first, last, step)
-        picks = pair_with_grid(rows, p, p + F.lit(sw - 1), first, last, step)
-        events = drop_and_pick_events(drops, picks, ["anchor", "medallion"])
-        drop = F.struct(F.col("dropoff_datetime").alias("t"), (-F.col("dropoff_x")).alias("nx"),
-                        (-F.col("dropoff_y")).alias("ny"))
-        status_part = events.groupBy("anchor", "medallion").agg(
-            F.max(F.when(F.col("_is_drop"), drop)).alias("_d"),
+        events = drop_and_pick_events(slots(batch, d, sw), slots(batch, p, sw), ["slot", "medallion"])
+        states = events.groupBy("slot", "medallion").agg(
+            F.max(F.when(F.col("_is_drop"), packed_drop())).alias("_d"),
             F.max(F.when(F.col("_is_pick"), F.col("pickup_datetime"))).alias("last_pickup"),
         )
-        revenue_rows = pair_with_grid(rows, d, d + F.lit(rw - 1), first, last, step)
-        revenue_part = revenue_rows.groupBy(
-            "anchor", F.col("pickup_x").alias("cell_x"), F.col("pickup_y").alias("cell_y")
+        takings = slots(batch, d, rw).groupBy(
+            "slot", F.col("pickup_x").alias("cell_x"), F.col("pickup_y").alias("cell_y")
         ).agg(
             F.sum("fare_amount").cast("decimal(20,2)").alias("_fs"), F.count("fare_amount").alias("_fc"),
             F.sum("tip_amount").cast("decimal(20,2)").alias("_ts"), F.count("tip_amount").alias("_tc"),
         )
-        write_batch(status_part, status_root, batch_id)
-        write_batch(revenue_part, revenue_root, batch_id)
+        write_batch(states, status_root, batch_id)
+        write_batch(takings, revenue_root, batch_id)
         s_log = read_current(spark, status_root, STATUS_PARTIAL_SCHEMA)
         r_log = read_current(spark, revenue_root, REVENUE_PARTIAL_SCHEMA)
-        # Bounded by the anchor grid, as in _touched.
-        touched = F.broadcast(
-            s_log.where(F.col("batch_id") == batch_id).select("anchor")
-            .union(r_log.where(F.col("batch_id") == batch_id).select("anchor"))
-            .distinct()
-        )
-        write_batch(_rank_areas(s_log.join(touched, "anchor"), r_log.join(touched, "anchor"), k), ranks_root, batch_id)
+        write_batch(_rank_areas(s_log, r_log, batch_id, first, last, step, sw, rw, k), ranks_root, batch_id)
         if batch_id > 0 and batch_id % compact_every == 0:
             compact(spark, status_root, STATUS_PARTIAL_SCHEMA, _merge_taxi_partials, batch_id)
             compact(spark, revenue_root, REVENUE_PARTIAL_SCHEMA, _merge_revenue_partials, batch_id)
@@ -439,30 +433,40 @@ def _area_batch(
     return run
 
 
-def _rank_areas(status_log: DataFrame, revenue_log: DataFrame, k: int) -> DataFrame:
-    """Merge partial taxi states and revenue sums per anchor, score and rank."""
-    status = status_log.groupBy("anchor", "medallion").agg(
-        F.max("_d").alias("_d"), F.max("last_pickup").alias("last_pickup")
-    ).where(F.col("_d").isNotNull())
-    status = status.select(
-        "anchor", "medallion", F.col("_d.t").alias("last_dropoff"), (-F.col("_d.nx")).alias("dropoff_x"),
-        (-F.col("_d.ny")).alias("dropoff_y"), "last_pickup",
-    )
-    supply = free_taxis(status).groupBy(
-        "anchor", F.col("dropoff_x").alias("cell_x"), F.col("dropoff_y").alias("cell_y")
-    ).agg(F.count(F.lit(1)).alias("free_count"))
-    revenue = revenue_log.groupBy("anchor", "cell_x", "cell_y").agg(
-        F.sum("_fs").alias("_fs"), F.sum("_fc").alias("_fc"), F.sum("_ts").alias("_ts"), F.sum("_tc").alias("_tc")
-    )
-    revenue = revenue.withColumn(
-        "revenue", mean_of(F.col("_fs"), F.col("_fc")) + mean_of(F.col("_ts"), F.col("_tc"))
+def _rank_areas(
+    status_log: DataFrame, revenue_log: DataFrame, batch_id: int, first: int, last: int, step: int, sw: int, rw: int, k: int
+) -> DataFrame:
+    """Rank the anchors that see a slot of this batch, from the taxi states and takings of all slots they see.
+
+    Slots are dealt once to spans of a few windows; their anchors are then ranked
+    where the span lies, so that no pair of a slot and an anchor is shuffled.
+    """
+    longest = max(sw, rw)
+    width = 4 * longest
+    none = lambda kind: F.lit(None).cast(kind)
+    states = status_log.select(
+        "batch_id", F.col("slot").alias("at"), F.lit(False).alias("taken"), F.col("medallion").alias("taxi"), none("bigint").alias("x"),
+        none("bigint").alias("y"), "_d", "last_pickup",
+        *[none(t).alias(c) for c, t in (("_fs", "decimal(20,2)"), ("_fc", "bigint"), ("_ts", "decimal(20,2)"), ("_tc", "bigint"))],
     )
-    scored = revenue.join(supply, ["anchor", "cell_x", "cell_y"], "left").select(
-        "anchor", "cell_x", "cell_y", "revenue",
-        F.coalesce(F.col("free_count"), F.lit(0)).cast("bigint").alias("free_taxis"),
-        shared_profit(F.col("revenue"), F.col("free_count")).alias("score"),
+    takings = revenue_log.select(
+        "batch_id", F.col("slot").alias("at"), F.lit(True).alias("taken"), none("string").alias("taxi"), F.col("cell_x").alias("x"),
+        F.col("cell_y").alias("y"), none("decimal(38,0)").alias("_d"), none("timestamp").alias("last_pickup"), "_fs", "_fc", "_ts", "_tc",
     )
-    return top_k(scored, area_order(), k, ["anchor"]).select(*RANKED_AREA_SCHEMA.fieldNames())
+    partials = states.unionByName(takings)
+    seen_until = lambda taken: F.col("at") + F.when(taken, rw - 1).otherwise(sw - 1)
+    # Bounded by the anchor grid, as in _touched.
+    new = partials.where(F.col("batch_id") == batch_id).select("at", seen_until(F.col("taken")).alias("until")).distinct()
+    touched = pair_with_grid(new, F.col("at"), F.col("until"), first, last, step).select("anchor").distinct()
+    touched_spans = touched.select(floor_div(micros("anchor"), width).alias("span")).distinct()
+    spans = F.array_distinct(F.array(floor_div(F.col("at"), width), floor_div(F.col("at") + longest - 1, width)))
+    dealt = partials.drop("batch_id").withColumn("span", F.explode(spans)).join(F.broadcast(touched_spans), "span", "left_semi")
+    totals = totals_seen(dealt.repartition("span"), sw, rw)
+    start = F.col("span") * F.lit(width)
+    paired = pair_with_grid(totals, F.greatest("at", start), F.least(F.col("until"), start + F.lit(width - 1)), first, last, step)
+    by = ["span", "anchor"]
+    scores = recent_scores_of_totals(paired.join(F.broadcast(touched), "anchor", "left_semi"), by)
+    return top_k(scores, area_order(), k, by).select(*RANKED_AREA_SCHEMA.fieldNames())
 
 
 def start_live_areas(
