@@ -62,6 +62,13 @@ def test_states_of_taxis_are_not_kept_per_request(spark, sf0001, name):
     assert grouped and not [by for by in grouped if "anchor#" in by and re.search("medallion#|taxi#", by)]
 
 
+@pytest.mark.parametrize("name", ["seasonal_route_report_lines"])
+def test_dealt_trips_are_spread_over_all_tasks(spark, sf0001, name):
+    asked = request_table(spark, sf0001, "seasonal_requests" if "seasonal" in name else "route_requests")
+    plan = _plan(getattr(requests, name)(prepared_fare_trips(spark, sf0001), asked))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_window_and_cleaning_filters_reach_the_scan(spark, sf0001):
     plan = _plan(jobs.frequent_routes(spark, sf0001))
     assert "PushedFilters: [IsNotNull(pickup_datetime), IsNotNull(dropoff_datetime)" in plan

@@ -21,3 +21,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     sides (with adaptive execution free to re-plan at run time).
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Deal rows by ``by`` to all shuffle partitions, for work that makes many rows of each.
+
+    Without a number, adaptive execution merges partitions by the size of these few
+    rows, and one task then holds what many should.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

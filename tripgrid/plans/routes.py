@@ -25,7 +25,7 @@ from tripgrid.operators.anchors import (
     pair_with_clock_grid,
     pair_with_grid,
 )
-from tripgrid.operators.joins import broadcast_if_small, has_at_most
+from tripgrid.operators.joins import broadcast_if_small, has_at_most, spread
 from tripgrid.operators.prepare import prepare_plain_trips
 from tripgrid.operators.ranking import ROUTE, route_order, top_k
 from tripgrid.operators.routes import ROUTE_COLUMNS, route_counts, weighted_route_counts
@@ -181,7 +181,7 @@ def seasonal_routes_at_anchors(
     times = broadcast_if_small(keyed.select(*when).distinct(), MAX_BROADCAST_ANCHORS)
     clock = F.col("clock")
     inside = clock.between(F.col("start"), F.col("end")) | (clock + F.lit(MICROS_PER_DAY)).between(F.col("start"), F.col("end"))
-    paired = rows.repartition("weekday", "span").join(times, ["weekday", "span"]).where(inside & (_end_weekday(clock) == F.col("weekday")))
+    paired = spread(rows, "weekday", "span").join(times, ["weekday", "span"]).where(inside & (_end_weekday(clock) == F.col("weekday")))
     daily = route_counts(paired.withColumn("_day", window_day("pickup_datetime", clock)), [*when, "_day"])
     weight = month_relevance("_day", F.col("anchor"), relevance_days) * F.col("frequency")
     by = [*when, "anchor"]
