@@ -26,7 +26,7 @@ from tripgrid.operators.areas import (
     totals_seen,
 )
 from tripgrid.operators.fleet import free_taxis, latest_positions, packed_drop, taxi_activity_flags
-from tripgrid.operators.joins import broadcast_if_small
+from tripgrid.operators.joins import broadcast_if_small, spread
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import counted_on_weekday, trailing_window
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
@@ -271,7 +271,8 @@ def profitable_areas_at_anchors(
     spans = F.array_distinct(F.array(*[span(t + n) for t in (d, p) for n in (0, longest - 1)]))
     asked = anchors.select("anchor", micros("anchor").alias("asked")).withColumn("span", span(F.col("asked")))
     asked = broadcast_if_small(asked, MAX_BROADCAST_ANCHORS)
-    dealt = trips.select(*cols, F.explode(spans).alias("span")).repartition("span").withColumn("drop", packed_drop())
+    dealt = trips.select(*cols, F.explode(spans).alias("span"))
+    dealt = spread(dealt, "span").withColumn("drop", packed_drop())
     none = lambda kind: F.lit(None).cast(kind)
 
     def event(taken: bool, at: Column, drop: Column, pick: Column) -> Column:
@@ -335,7 +336,7 @@ def seasonal_areas_at_anchors(
     # At most one for each weekday and microsecond of the day; whole minutes in requests.
     clocks = broadcast_if_small(keyed.select(*when).distinct(), MAX_BROADCAST_ANCHORS)
     rows = trips.select(*cols, F.explode(days).alias("weekday")).select("*", F.explode(spans).alias("span"))
-    paired = rows.repartition("weekday", "span").withColumn("drop", packed_drop()).join(clocks, ["weekday", "span"])
+    paired = spread(rows, "weekday", "span").withColumn("drop", packed_drop()).join(clocks, ["weekday", "span"])
     clock = F.col("clock")
     paired = paired.where(F.col("weekday") == counted_weekday(own, tp, clock, sw))
     # Clock windows are closed at both ends: [t, t + window].

@@ -41,6 +41,7 @@ from tripgrid.functions.rules import FARE_RULES, broken_rules
 from tripgrid.operators.anchors import ceil_div, floor_div, pair_with_grid
 from tripgrid.operators.areas import recent_scores_of_totals, totals_seen
 from tripgrid.operators.fleet import drop_and_pick_events, free_periods_of_spans, packed_drop, taxi_events
+from tripgrid.operators.joins import spread
 from tripgrid.operators.prepare import prepare_plain_trips, prepare_trips, rejected_lines, rejected_trips
 from tripgrid.operators.ranking import ROUTE, area_order, route_order, top_k
 from tripgrid.operators.routes import route_counts
@@ -461,7 +462,7 @@ def _rank_areas(
     touched_spans = touched.select(floor_div(micros("anchor"), width).alias("span")).distinct()
     spans = F.array_distinct(F.array(floor_div(F.col("at"), width), floor_div(F.col("at") + longest - 1, width)))
     dealt = partials.drop("batch_id").withColumn("span", F.explode(spans)).join(F.broadcast(touched_spans), "span", "left_semi")
-    totals = totals_seen(dealt.repartition("span"), sw, rw)
+    totals = totals_seen(spread(dealt, "span"), sw, rw)
     start = F.col("span") * F.lit(width)
     paired = pair_with_grid(totals, F.greatest("at", start), F.least(F.col("until"), start + F.lit(width - 1)), first, last, step)
     by = ["span", "anchor"]
