@@ -62,7 +62,7 @@ def test_states_of_taxis_are_not_kept_per_request(spark, sf0001, name):
     assert grouped and not [by for by in grouped if "anchor#" in by and re.search("medallion#|taxi#", by)]
 
 
-@pytest.mark.parametrize("name", ["seasonal_route_report_lines", "seasonal_area_report_lines"])
+@pytest.mark.parametrize("name", ["seasonal_route_report_lines", "seasonal_area_report_lines", "answer_area_requests"])
 def test_dealt_trips_are_spread_over_all_tasks(spark, sf0001, name):
     asked = request_table(spark, sf0001, "seasonal_requests" if "seasonal" in name else "route_requests")
     plan = _plan(getattr(requests, name)(prepared_fare_trips(spark, sf0001), asked))
