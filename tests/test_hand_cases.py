@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import instant, month_relevance, tiered_influence
 from tripgrid.functions.grid import cell_x, cell_y, grid_cells, inside_box
-from tripgrid.operators.areas import cell_revenue
+from tripgrid.operators.areas import cell_revenue, totals_of_events
 from tripgrid.functions.scores import effective_supply
 from tripgrid.plans import areas, routes
 from tripgrid.plans.maps import trip_map_levels
@@ -215,3 +215,18 @@ def test_seasonal_request_parsing(spark):
     for request_id, *_, weekday, month_anchor, anchor in rows:
         r = got[request_id]
         assert (r.weekday, r.month_anchor, r.anchor) == (weekday, month_anchor, anchor), request_id
+
+
+def test_events_of_a_taxi_at_one_time_give_one_state(spark):
+    cells = "pickup_x long, pickup_y long, dropoff_x long, dropoff_y long, fare_amount decimal(10,2), tip_amount decimal(10,2)"
+    trip = lambda x, y: (1, 1, x, y, Decimal(5), None)
+    none = (None,) * 6
+    events = [
+        *[(0, "A", 10, *e) for e in (trip(4, 2), trip(3, 9), none, trip(3, 8))],  # free at the smallest cell
+        (0, "A", 15, *none),
+        (0, "B", 10, *trip(7, 7)),
+    ]
+    found = totals_of_events(spark.createDataFrame(events, f"span long, medallion string, at long, {cells}"), 30, 15)
+    free = found.where("NOT taken").select("at", "until", "cell_x", "cell_y").collect()
+    assert sorted(map(tuple, free)) == [(10, 14, 3, 8), (10, 39, 7, 7)]
+    assert [tuple(r) for r in found.where("taken").groupBy("until").agg({"_fs": "sum", "_fc": "sum", "_tc": "sum"}).select("until", "sum(_fs)", "sum(_fc)", "sum(_tc)").collect()] == [(24, Decimal(20), 4, 0)]

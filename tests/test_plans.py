@@ -69,6 +69,13 @@ def test_dealt_trips_are_spread_over_all_tasks(spark, sf0001, name):
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
 
 
+def test_each_span_of_requests_gets_a_task(spark, sf0001):
+    asked = [(10 * day + hour, f"2013-01-{day + 1:02}", f"{2 * hour + 1:02}:00") for day in range(5) for hour in range(10)]
+    asked = spark.createDataFrame(asked, "request_id long, request_date string, request_time string")
+    plan = _plan(requests.answer_area_requests(prepared_fare_trips(spark, sf0001), asked))
+    assert re.search(r"hashpartitioning\(span#\d+L?, 50\), REPARTITION_BY_NUM", plan)
+
+
 def test_window_and_cleaning_filters_reach_the_scan(spark, sf0001):
     plan = _plan(jobs.frequent_routes(spark, sf0001))
     assert "PushedFilters: [IsNotNull(pickup_datetime), IsNotNull(dropoff_datetime)" in plan

@@ -116,6 +116,31 @@ def totals_of_groups(groups: DataFrame, by: Sequence[str], day: Callable[[str],
     )
 
 
+def totals_of_events(events: DataFrame, supply: int, revenue: int) -> DataFrame:
+    """Free taxis and takings per cell, with the anchors from ``at`` to ``until`` that see them.
+
+    ``events`` lie dealt by ``span`` and tell at which time ``at`` a taxi had a pickup, or a
+    drop-off with the trip's cells and takings (else null). Of drop-offs at one time, the smallest
+    cell counts. Columns: span, at, until, taken, cell_x, cell_y, _n, _fs, _fc, _ts, _tc.
+    """
+    # The last row of a taxi and a time tells its state; those before it end at once.
+    order = ["at", F.desc_nulls_first("dropoff_x"), F.desc_nulls_first("dropoff_y")]
+    after = F.lead("at").over(Window.partitionBy("span", "medallion").orderBy(*order))
+    free_until = F.least(after, F.col("at") + F.lit(supply)) - 1
+
+    def total(taken: bool, until: Column, x: str, y: str) -> Column:
+        sums = [F.when(F.lit(taken), F.col(c)).alias(n) for c, n in (("fare_amount", "_fs"), ("tip_amount", "_ts"))]
+        return F.struct(F.lit(taken).alias("taken"), until.alias("until"), F.col(x).alias("cell_x"), F.col(y).alias("cell_y"), *sums)
+
+    drops = events.withColumn("free_until", free_until).where("dropoff_x IS NOT NULL")
+    free = total(False, F.col("free_until"), "dropoff_x", "dropoff_y")
+    takings = total(True, F.col("at") + F.lit(revenue - 1), "pickup_x", "pickup_y")
+    totals = drops.select("span", "at", F.explode(F.array(free, takings)).alias("of")).select("span", "at", "of.*")
+    return totals.where("until >= at").withColumns(
+        {"_n": F.lit(1), "_fc": F.col("_fs").isNotNull().cast("bigint"), "_tc": F.col("_ts").isNotNull().cast("bigint")}
+    )
+
+
 def totals_seen(events: DataFrame, supply: int, revenue: int) -> DataFrame:
     """Free taxis and takings per cell, with the anchors from ``at`` to ``until`` that see them.
 

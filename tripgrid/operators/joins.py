@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# More tasks than this cost more than they spare.
+MAX_SPAN_TASKS = 10_000
+
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows.
@@ -30,3 +33,15 @@ def spread(df: DataFrame, *by: str) -> DataFrame:
     rows, and one task then holds what many should.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def spread_spans(df: DataFrame, spans: DataFrame) -> DataFrame:
+    """Rows of the wanted ``spans`` (distinct, in a column ``span``), dealt to about one task for each.
+
+    The rows of one span fit in a task's memory; those of many, as a fixed number of
+    tasks would hold on a large table, may not.
+    """
+    count = spans.limit(MAX_SPAN_TASKS + 1).count()
+    wanted = F.broadcast(spans) if count <= MAX_SPAN_TASKS else spans
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(count, MAX_SPAN_TASKS))
+    return df.join(wanted, "span", "left_semi").repartition(tasks, "span")

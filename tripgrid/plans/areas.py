@@ -22,11 +22,11 @@ from tripgrid.operators.areas import (
     recent_scores_of_totals,
     seasonal_components,
     seasonal_components_by_day,
+    totals_of_events,
     totals_of_groups,
-    totals_seen,
 )
 from tripgrid.operators.fleet import free_taxis, latest_positions, packed_drop, taxi_activity_flags
-from tripgrid.operators.joins import broadcast_if_small, spread
+from tripgrid.operators.joins import broadcast_if_small, spread, spread_spans
 from tripgrid.operators.ranking import area_order, top_k
 from tripgrid.operators.windows import counted_on_weekday, trailing_window
 from tripgrid.plans.ingest import PREPARED_FARE_TRIPS_SQL
@@ -270,26 +270,17 @@ def profitable_areas_at_anchors(
     d, p = micros("dropoff_datetime"), micros("pickup_datetime")
     spans = F.array_distinct(F.array(*[span(t + n) for t in (d, p) for n in (0, longest - 1)]))
     asked = anchors.select("anchor", micros("anchor").alias("asked")).withColumn("span", span(F.col("asked")))
-    asked = broadcast_if_small(asked, MAX_BROADCAST_ANCHORS)
     dealt = trips.select(*cols, F.explode(spans).alias("span"))
-    dealt = spread(dealt, "span").withColumn("drop", packed_drop())
-    none = lambda kind: F.lit(None).cast(kind)
-
-    def event(taken: bool, at: Column, drop: Column, pick: Column) -> Column:
-        taxi, x, y = (none("string"), F.col("pickup_x"), F.col("pickup_y")) if taken else (F.col("medallion"), none("bigint"), none("bigint"))
-        fare, tip = (F.col(c) if taken else none("decimal(10,2)") for c in FARES)
-        return F.struct(
-            F.lit(taken).alias("taken"), at.alias("at"), taxi.alias("taxi"), x.alias("x"), y.alias("y"), drop.alias("_d"),
-            pick.alias("last_pickup"), fare.alias("_fs"), tip.alias("_ts"),
-        )
-
-    no_drop, no_pick = none("decimal(38,0)"), none("timestamp")
-    events = F.array(event(False, d, F.col("drop"), no_pick), event(False, p, no_drop, F.col("pickup_datetime")), event(True, d, no_drop, no_pick))
-    events = dealt.select("span", F.explode(events).alias("e")).select("span", "e.*")
+    dealt = spread_spans(dealt, asked.select("span").distinct())
+    asked = broadcast_if_small(asked, MAX_BROADCAST_ANCHORS)
+    none = F.lit(None).cast("bigint")
+    cells = ("pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
+    drop = F.struct(d.alias("at"), *cells, *FARES)
+    pick = F.struct(p.alias("at"), *[none.alias(c) for c in cells], *[F.lit(None).cast("decimal(10,2)").alias(c) for c in FARES])
+    events = dealt.select("span", "medallion", F.explode(F.array(drop, pick)).alias("e")).select("span", "medallion", "e.*")
     # The other end of a trip may lie far from the span.
     events = events.where(F.col("span").isin(span(F.col("at")), span(F.col("at") + longest - 1)))
-    events = events.withColumns({"_fc": F.col("_fs").isNotNull().cast("bigint"), "_tc": F.col("_ts").isNotNull().cast("bigint")})
-    seen = totals_seen(events, sw, rw).join(asked, "span").where(F.col("asked").between(F.col("at"), F.col("until")))
+    seen = totals_of_events(events, sw, rw).join(asked, "span").where(F.col("asked").between(F.col("at"), F.col("until")))
     by = ["span", "anchor"]
     return top_k(recent_scores_of_totals(seen, by), area_order(), k, by).select("anchor", *RANKED_AREA_COLUMNS)
 
