@@ -24,7 +24,7 @@ from tripgrid.llm.quotes import link_quotes
 from tripgrid.llm.rendering import render, render_pages
 from tripgrid.llm.shards import fill_slots, place_on_shards
 from tripgrid.llm.similar import link_blocks, one_of_each_group, similar_documents
-from tripgrid.llm.token_files import TokenFileReader, TokenFileWriter, token_round_trip
+from tripgrid.llm.token_files import TokenFileReader, TokenFileWriter, WordEncoder, token_round_trip
 from tripgrid.llm.url_lists import judge_captures
 
 DOCS = "doc_id long, text string, lang string, source string, shard string"
@@ -223,6 +223,20 @@ def test_token_files_give_back_all_ids(docs, empty):
     assert token_round_trip(empty, path).collect() == []
 
 
+def test_words_are_encoded_once_whatever_sign_follows(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    encoder, whole, asked = WordEncoder(tokenizer), Tokenizer.from_str(tokenizer), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: asked.extend(words) or encode(words))
+    # Made-up texts; some hold the mark between words, special tokens or letters that fold to two signs.
+    for text in ("harbour light", "harbour, light. harbour?!", "a\x01 b\x01, \x01", "\u0130, e\u0301. \u00b2: <|endoftext|>. it's,", " \n\t.", ""):
+        assert encoder(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert asked.count("harbour") == asked.count("light") == 1 and "harbour," not in asked
+
+
 def test_reader_opens_only_wanted_frames_and_finds_damage():
     file = io.BytesIO()
     writer = TokenFileWriter(file, frame_bytes=40)

@@ -8,11 +8,11 @@ of the file, then decompresses only frames with documents it wants.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import BinaryIO, NamedTuple
@@ -36,6 +36,10 @@ SKIPPABLE, SEEKABLE, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("known", "<u1"), ("frame", "<u4"), ("start", "<u8"), ("ids", "<u8")])
 ID = np.dtype("<u4")
 CACHED_WORDS = 500_000
+# A character that words hardly ever hold, to part words encoded in one go.
+MARK = "\x01"
+# How tokenizers write that they keep letters, single digits and other signs apart.
+SIGNS_APART = r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class Frame(NamedTuple):
@@ -119,7 +123,8 @@ class TokenFileReader:
 class WordEncoder:
     """Token ids of texts by a tokenizer that drops white space, so that words encode apart.
 
-    Most words of a text occurred before; their ids are looked up.
+    Most words of a text occurred before; their ids are looked up. If the tokenizer
+    keeps signs apart from letters, a word is known with any full stop or comma behind it.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -127,6 +132,10 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        cuts = json.loads(tokenizer)["pre_tokenizer"] or {}
+        patterns = [cut.get("pattern", {}).get("Regex", "") for cut in cuts.get("pretokenizers", [cuts])[:1]]
+        self.ends = ".,;:!?" if patterns[0].endswith(SIGNS_APART) else ""
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -136,12 +145,31 @@ class WordEncoder:
             if len(self.known) > CACHED_WORDS:
                 # Words still in use return from the older half.
                 self.known, self.older, new = {}, self.known, set(words)
-            self.known.update((w, self.older[w]) for w in new if w in self.older)
-            unseen = list(new.difference(self.known))
-            for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[str]) -> None:
+        cut = {}
+        for word in words:
+            if (stem := word.rstrip(self.ends)) != word and stem[-1:].lower().isalnum():
+                cut[word] = stem, word[len(stem) :]
+        whole = words.difference(cut).union(*cut.values()).difference(self.known)
+        self.known.update((w, self.older[w]) for w in whole if w in self.older)
+        unseen = list(whole.difference(self.known))
+        self.known.update(zip(unseen, self._encode(unseen)))
+        self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in cut.items())
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text of all of them unless a word holds the mark."""
+        if words and len(self.mark) == 1:
+            text = f" {MARK} ".join(words)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
+            marks = np.flatnonzero(ids == self.mark[0])
+            if len(marks) == len(words) - 1:
+                data, at = ids.tobytes(), marks * ID.itemsize
+                return [data[x:y] for x, y in zip([0, *(at + ID.itemsize).tolist()], [*at.tolist(), len(data)])]
+        return [np.array(found.ids, ID).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> WordEncoder:
