@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, run_sql
 from tripgrid.functions.rules import FARE_RULES, broken_rules
-from tripgrid.operators.fleet import latest_positions
+from tripgrid.operators.fleet import free_periods_of_spans, latest_positions, taxi_events
 from tripgrid.operators.prepare import rejected_lines, rejected_trips
 from tripgrid.plans import areas, dispatch, jobs, routes
 from tripgrid.plans.common import fare_trips, prepared_fare_trips, prepared_plain_trips, trip_lines
@@ -111,6 +112,43 @@ def test_status_and_rule_counts_with_restart(spark, odd, arriving, tmp_path, com
     assert_same_rows(streaming.rule_counts_table(spark, out).collect(), counts.collect(), "rule counts")
 
 
+def test_free_periods_of_dense_trips(spark):
+    """Made-up trips of whole five minutes: events at one time, at the ends of spans, repeated, or in the wrong order."""
+    random, start, minute = Random(7), datetime(2013, 1, 1, 1), timedelta(minutes=1)
+    time = lambda: start + 5 * minute * random.randrange(60)
+    trips = [(random.choice("ab "), time(), time(), random.randrange(3), random.randrange(3)) for _ in range(60)]
+    trips += [*trips[:9], ("late", start, start + 60 * minute, 1, 1), ("late", start + 90 * minute, start + 900 * minute, 1, 2)]
+    columns = "medallion string, pickup_datetime timestamp, dropoff_datetime timestamp, dropoff_x bigint, dropoff_y bigint"
+    events = taxi_events(spark.createDataFrame(trips, columns), 30 * minute)
+    found = free_periods_of_spans(events.groupBy("taxi", "span").agg(F.collect_set("trip").alias("trips")), 30 * minute)
+    expected = []
+    for taxi, at in {(t[0], t[2]) for t in trips}:
+        mine = [t for t in trips if t[0] == taxi]
+        ends = [(p, 0, "pickup") for _, p, *_ in mine] + [(d, 1, "dropoff") for _, _, d, *_ in mine] + [(at + 30 * minute, 2, "timeout")]
+        until, _, ended_by = min(e for e in ends if e[0] > at)
+        expected.append((taxi, at, *min(t[3:] for t in mine if t[2] == at), until, ended_by))
+    assert_same_rows(found.collect(), expected, "free periods")
+
+
+def test_free_periods_are_found_where_the_state_lies(spark, sf0001, tmp_path, monkeypatch):
+    plans = []
+
+    def planned(spans, limit):
+        periods = free_periods_of_spans(spans, limit)
+        plans.append(periods._jdf.queryExecution().executedPlan().toString())
+        return periods
+
+    monkeypatch.setattr(streaming, "free_periods_of_spans", planned)
+    stream = streaming.fare_trip_stream(spark, f"{sf0001}/fare_trips.parquet")
+    streaming.start_free_periods(stream, str(tmp_path / "out")).awaitTermination()
+    assert len(plans) == 1 and "Window" in plans[0] and "Exchange" not in plans[0]
+
+
+def test_most_trips_belong_to_one_span(spark, sf0001):
+    trips = prepared_fare_trips(spark, sf0001)
+    assert trips.count() <= taxi_events(trips, timedelta(minutes=30)).count() < 1.5 * trips.count()
+
+
 @pytest.mark.parametrize("compact_every", [streaming.COMPACT_EVERY, 1])
 def test_live_rankings_equal_batch_replay(spark, sf0001, arriving, tmp_path, compact_every):
     folder, add = arriving(sf0001, "fare_trips", parts=3)

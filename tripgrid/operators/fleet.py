@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid.functions.clock import micros, to_micros
+from tripgrid.operators.anchors import floor_div
 from tripgrid.operators.joins import broadcast_if_small
 
 # Offsets tables up to this many rows are broadcast in the timeline numbering.
@@ -147,49 +148,59 @@ def taxi_timeline(trips: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
-def taxi_events(trips: DataFrame, limit: timedelta) -> DataFrame:
-    """Pickups and drop-offs dealt by taxi and span of time, each span as long as ``limit``.
+# A span of time is so many times as long as the longest free period: the longer it is,
+# the fewer trips belong to two spans, and the more trips a late one makes work for.
+_PERIODS_A_SPAN = 4
 
-    Whatever ends a free period lies in the span of its drop-off or in the next
-    one, so every event also goes to the span before its own. Columns: medallion,
-    span and event (at, picked, home, cell_x, cell_y); ``home`` marks a drop-off in
-    its own span.
-    """
-    length = F.lit(to_micros(limit))
 
-    def event(at: Column, back: int, picked: bool) -> Column:
-        home = not picked and back == 0
-        cell = [(F.col(c) if home else F.lit(None).cast("bigint")).alias(n) for c, n in (("dropoff_x", "cell_x"), ("dropoff_y", "cell_y"))]
-        return F.struct(
-            (F.floor(at / length) - back).alias("span"),
-            F.struct(at.alias("at"), F.lit(picked).alias("picked"), F.lit(home).alias("home"), *cell).alias("event"),
-        )
+def _span(at: Column, limit: timedelta) -> Column:
+    return floor_div(at, _PERIODS_A_SPAN * to_micros(limit))
+
+
+def taxi_events(trips: DataFrame, limit: timedelta) -> DataFrame:
+    """Trips dealt by taxi and span of time, a few times as long as ``limit``.
 
+    Whatever ends a free period lies within ``limit`` after its drop-off. A trip
+    therefore goes to the spans of its pickup and drop-off, and to the span before
+    if one of them lies that near to its end. Columns: taxi, span and trip
+    (picked_up, dropped_off, cell_x, cell_y), with times in microseconds.
+    """
     pickup, dropoff = micros("pickup_datetime"), micros("dropoff_datetime")
-    dealt = F.array(*[event(at, back, picked) for at, picked in ((pickup, True), (dropoff, False)) for back in (0, 1)])
-    return trips.select("medallion", F.explode(dealt).alias("e")).select("medallion", "e.span", "e.event")
+    spans = [_span(at - F.lit(back), limit) for at in (pickup, dropoff) for back in (0, to_micros(limit))]
+    trip = F.struct(
+        pickup.alias("picked_up"), dropoff.alias("dropped_off"), F.col("dropoff_x").alias("cell_x"), F.col("dropoff_y").alias("cell_y")
+    )
+    # Under a name of its own, Spark still knows after a stream's state that rows lie dealt by taxi.
+    return trips.select(F.col("medallion").alias("taxi"), trip.alias("trip"), F.explode(F.array_distinct(F.array(*spans))).alias("span"))
 
 
 def free_periods_of_spans(spans: DataFrame, limit: timedelta) -> DataFrame:
-    """When and where taxis stand free, from all ``events`` of a taxi in a span.
+    """When and where taxis stand free, from all ``trips`` of a ``taxi`` in a ``span``.
 
     One row per taxi and time of a drop-off, at the smallest cell if several tie.
     A period ends with the taxi's next pickup or drop-off after it, or after
     ``limit``; of ends at the same time, ``ended_by`` names the first in this order.
     Columns: medallion, free_from, cell_x, cell_y, free_until, ended_by.
     """
-    times = spans.select("medallion", "span", F.explode("events").alias("e")).groupBy("medallion", "span", "e.at").agg(
-        F.max("e.picked").alias("picked"), F.min(F.when(F.col("e.home"), F.struct("e.cell_x", "e.cell_y"))).alias("cell")
-    )
-    order = Window.partitionBy("medallion", "span").orderBy("at")
+    trips = spans.select("taxi", "span", F.explode("trips").alias("trip")).select("taxi", "span", "trip.*")
+
+    def event(at: str, picked: bool) -> Column:
+        # A drop-off outside the span only ends periods, as a pickup does.
+        home = F.lit(not picked) & (_span(F.col(at), limit) == F.col("span"))
+        return F.struct(F.col(at).alias("at"), F.lit(picked).alias("picked"), *[F.when(home, F.col(c)).alias(c) for c in ("cell_x", "cell_y")])
+
+    events = trips.select("taxi", "span", F.explode(F.array(event("picked_up", True), event("dropped_off", False))).alias("e")).select("taxi", "span", "e.*")
+    # Of the events at one time, the first tells whether it has a pickup, the last the smallest cell of a drop-off.
+    order = Window.partitionBy("taxi", "span").orderBy("at", F.desc("picked"), F.desc_nulls_first("cell_x"), F.desc_nulls_first("cell_y"))
+    followed = events.withColumns({"next": F.lead("at").over(order), "next_picked": F.lead("picked").over(order)})
+    ended = followed.where("cell_x IS NOT NULL AND (next IS NULL OR next > at)")
     timeout = F.col("at") + F.lit(to_micros(limit))
-    ended = times.withColumns({"next": F.lead("at").over(order), "next_picked": F.lead("picked").over(order)}).where("cell IS NOT NULL")
     ended_by = F.when(F.coalesce(F.col("next") > timeout, F.lit(True)), "timeout").when(F.col("next_picked"), "pickup").otherwise("dropoff")
     return ended.select(
-        "medallion",
+        F.col("taxi").alias("medallion"),
         F.timestamp_micros("at").alias("free_from"),
-        "cell.cell_x",
-        "cell.cell_y",
+        "cell_x",
+        "cell_y",
         F.timestamp_micros(F.least("next", timeout)).alias("free_until"),
         ended_by.alias("ended_by"),
     )

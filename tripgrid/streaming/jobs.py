@@ -247,14 +247,14 @@ def start_free_periods(
 ) -> StreamingQuery:
     """Keep a record of when and where each taxi becomes free and stops being free.
 
-    Spark's state holds the distinct events of a taxi in each span of time, a
+    Spark's state holds the distinct trips of a taxi in each span of time, a
     bounded number. Every batch works out the periods of the spans it changed and
     upserts them by taxi and drop-off time, so late trips correct what they affect.
 
     A new period is written at once with its latest possible end. It therefore
     runs out on time even if the taxi, or the whole feed, sends nothing more.
     """
-    state = taxi_events(prepare_trips(stream, grid), limit).groupBy("medallion", "span").agg(F.collect_set("event").alias("events"))
+    state = taxi_events(prepare_trips(stream, grid), limit).groupBy("taxi", "span").agg(F.collect_set("trip").alias("trips"))
     upsert = _upsert(f"{out}/free_periods", FREE_PERIOD_SCHEMA, ["medallion", "free_from"], compact_every)
     return _trigger(
         state.writeStream.outputMode("update")
