@@ -18,6 +18,7 @@ from tripgrid.plans import areas, dispatch, jobs, routes
 from tripgrid.plans.common import fare_trips, prepared_fare_trips, prepared_plain_trips, trip_lines
 from tripgrid.sources.lines import parse_trip_lines
 from tripgrid.streaming import jobs as streaming
+from tripgrid.streaming.logs import latest_batch_rows
 
 FIVE = timedelta(minutes=5)
 
@@ -183,6 +184,28 @@ def test_live_areas_keep_a_trip_once_and_not_per_anchor(spark, sf0001, tmp_path)
     assert 0 < spark.read.parquet(f"{out}/revenue_partials").count() <= trips
 
 
+def test_live_areas_take_both_events_of_a_trip_from_one_scan(spark, sf0001, tmp_path, monkeypatch):
+    plans, write = {}, streaming.write_batch
+
+    def planned(df, root, batch_id):
+        plans[os.path.basename(root)] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(streaming, "write_batch", planned)
+    out = str(tmp_path / "out")
+    streaming.start_live_areas(streaming.fare_trip_stream(spark, f"{sf0001}/fare_trips.parquet"), out).awaitTermination()
+    assert plans["taxi_partials"].count("Scan ") == 1 and "Exchange" not in plans["taxi_partials"]
+    rankings = streaming.live_area_rankings(spark, out)
+    assert rankings._jdf.queryExecution().executedPlan().toString().count("Scan ") == 1
+
+
+def test_the_latest_batch_of_each_key_is_kept_whole(spark):
+    rows = [("a", 1, 0), ("a", 2, 1), ("a", 2, 1), ("a", 3, 1), ("b", 4, 0), ("b", 5, 0), (None, 6, 2)]
+    found = latest_batch_rows(spark.createDataFrame(rows, "key string, value int, batch_id int"), "key")
+    assert found.columns == ["key", "value"]
+    assert_same_rows(found.collect(), [("a", 2), ("a", 2), ("a", 3), ("b", 4), ("b", 5)], "latest batches")
+
+
 def test_live_areas_with_windows_of_odd_lengths(spark, sf0001, tmp_path):
     out, odd = str(tmp_path / "out"), {"step": timedelta(minutes=20), "supply_window": timedelta(minutes=50), "revenue_window": timedelta(minutes=70)}
     stream = streaming.fare_trip_stream(spark, f"{sf0001}/fare_trips.parquet")

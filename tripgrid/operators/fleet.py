stream_profitable_areas: take drop-offs and pickups from one scan of a batch

Symptom: stream_profitable_areas read each batch of trips three times, and the logs of rankings and of taxi states more often than needed.
Evidence: drop-offs and pickups came from two scans joined by a union, then were shuffled to merge taxi states that hardly ever shared a slot (2.57 million rows became 2.47 million). Finding the changed anchors read all partial results, and the table of rankings read its log twice.
Fix: one scan gives both events of a trip, and they are stored where they are read; ranking and compaction merge them as before. Changed anchors come from the slots of the taxi states alone, and the latest ranking of each anchor from one pass over the log, which live routes use too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1152 -> 1112 s, shuffle 3.49 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.18 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 592 -> 592 MB; at 6 GB of input CPU 5299 -> 3406 s, shuffle 19.96 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 22.12 -> 12.85 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 2291 -> 2291 MB; with hot keys, at 1 GB of input CPU 1195 -> 956 s, shuffle 3.01 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.17 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 576 -> 576 MB.

@@ -66,16 +66,15 @@ def latest_positions(rows: DataFrame, is_drop: Column, is_pick: Column, by: Sequ
     )
 
 
-def drop_and_pick_events(drops: DataFrame, picks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One frame of candidate events from separately filtered drops and picks.
+def drop_and_pick_events(trips: DataFrame, drop_key: Column, pick_key: Column, name: str) -> DataFrame:
+    """Every trip's drop-off and its pickup as candidate events, from one pass over the trips.
 
-    Used when drops and picks belong to different anchors; the result carries
-    ``_is_drop`` and ``_is_pick`` flags for ``latest_positions``.
+    Used when drops and picks belong to different anchors; the result carries the
+    event's key as ``name``, and ``_is_drop`` and ``_is_pick`` flags for ``latest_positions``.
     """
-    cols = [*keep, "dropoff_datetime", "dropoff_x", "dropoff_y", "pickup_datetime"]
-    d = drops.select(*cols).withColumns({"_is_drop": F.lit(True), "_is_pick": F.lit(False)})
-    p = picks.select(*cols).withColumns({"_is_drop": F.lit(False), "_is_pick": F.lit(True)})
-    return d.unionByName(p)
+    drop = F.struct(drop_key.alias(name), F.lit(True).alias("_is_drop"), F.lit(False).alias("_is_pick"))
+    pick = F.struct(pick_key.alias(name), F.lit(False).alias("_is_drop"), F.lit(True).alias("_is_pick"))
+    return trips.withColumn("_event", F.explode(F.array(drop, pick))).select("*", "_event.*").drop("_event")
 
 
 def occupied(status: DataFrame) -> Column:

@@ -403,19 +403,21 @@ def _area_batch(
     # kept once per slot and not once per anchor. A slot is named by its end.
     length = gcd(step, sw, rw)
 
-    def slots(rows: DataFrame, at: Column, window: int) -> DataFrame:
-        end = ceil_div(at - F.lit(first), length) * length + F.lit(first)
-        return rows.withColumn("slot", end).where((F.col("slot") > first - window) & (F.col("slot") <= last))
+    def slot(at: Column) -> Column:
+        return ceil_div(at - F.lit(first), length) * length + F.lit(first)
+
+    seen = (F.col("slot") > first - max(sw, rw)) & (F.col("slot") <= last)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         d, p = micros("dropoff_datetime"), micros("pickup_datetime")
-        events = drop_and_pick_events(slots(batch, d, sw), slots(batch, p, sw), ["slot", "medallion"])
-        states = events.groupBy("slot", "medallion").agg(
-            F.max(F.when(F.col("_is_drop"), packed_drop())).alias("_d"),
-            F.max(F.when(F.col("_is_pick"), F.col("pickup_datetime"))).alias("last_pickup"),
+        # A taxi rarely has two events in a slot, so they are merged only when they are ranked or compacted.
+        states = drop_and_pick_events(batch, slot(d), slot(p), "slot").where(seen).select(
+            "slot", "medallion",
+            F.when(F.col("_is_drop"), packed_drop()).alias("_d"),
+            F.when(F.col("_is_pick"), F.col("pickup_datetime")).alias("last_pickup"),
         )
-        takings = slots(batch, d, rw).groupBy(
+        takings = batch.withColumn("slot", slot(d)).where(seen).groupBy(
             "slot", F.col("pickup_x").alias("cell_x"), F.col("pickup_y").alias("cell_y")
         ).agg(
             F.sum("fare_amount").cast("decimal(20,2)").alias("_fs"), F.count("fare_amount").alias("_fc"),
@@ -455,10 +457,10 @@ def _rank_areas(
         F.col("cell_y").alias("y"), none("decimal(38,0)").alias("_d"), none("timestamp").alias("last_pickup"), "_fs", "_fc", "_ts", "_tc",
     )
     partials = states.unionByName(takings)
-    seen_until = lambda taken: F.col("at") + F.when(taken, rw - 1).otherwise(sw - 1)
-    # Bounded by the anchor grid, as in _touched.
-    new = partials.where(F.col("batch_id") == batch_id).select("at", seen_until(F.col("taken")).alias("until")).distinct()
-    touched = pair_with_grid(new, F.col("at"), F.col("until"), first, last, step).select("anchor").distinct()
+    # Bounded by the anchor grid, as in _touched. Takings lie in slots of drop-offs, which have states too.
+    until = F.col("slot") + F.lit(longest - 1)
+    new = status_log.where(F.col("batch_id") == batch_id).select("slot", until.alias("until")).distinct()
+    touched = pair_with_grid(new, F.col("slot"), F.col("until"), first, last, step).select("anchor").distinct()
     touched_spans = touched.select(floor_div(micros("anchor"), width).alias("span")).distinct()
     spans = F.array_distinct(F.array(floor_div(F.col("at"), width), floor_div(F.col("at") + longest - 1, width)))
     dealt = partials.drop("batch_id").withColumn("span", F.explode(spans)).join(F.broadcast(touched_spans), "span", "left_semi")

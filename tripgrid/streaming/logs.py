@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -63,8 +63,8 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
 
 def latest_batch_rows(log: DataFrame, key: str) -> DataFrame:
     """All rows of the latest batch per ``key`` (for rankings emitted per anchor)."""
-    newest = log.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, [key, "batch_id"]).drop("batch_id")
+    age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("batch_id")))
+    return log.where(F.col(key).isNotNull()).withColumn("_age", age).where("_age = 1").drop("_age", "batch_id")
 
 
 
