@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -86,6 +87,37 @@ def test_a_stop_loses_and_doubles_nothing(spark, table, monkeypatch, step):
     assert len(glob.glob(f"{table}/pickup_date=*/*.parquet")) == 3
 
 
+def test_only_files_to_merge_are_read_again(spark, table, monkeypatch):
+    """Files are sized in one pass, and those of finished dates are left alone after it."""
+    passes, merged = [], []
+    sizes, merge = compaction._file_sizes, compaction._merge
+    monkeypatch.setattr(compaction, "_file_sizes", lambda trips: passes.append(1) or sizes(trips))
+    monkeypatch.setattr(compaction, "_merge", lambda trips, *args: merged.append(trips.inputFiles()) or merge(trips, *args))
+    compact_table(spark, table)
+    spark.createDataFrame([_trip(0)], PREPARED_FARE_SCHEMA).coalesce(1).write.mode("append").partitionBy("pickup_date").parquet(table)
+    assert [r[1:] for r in _report(compact_table(spark, table))] == [(67, 2, 1), (67, 1, 1), (67, 1, 1)]
+    assert len(passes) == 2 and [len(files) for files in merged] == [30, 2]
+
+
+def test_a_large_file_with_the_name_of_a_small_one(spark, table):
+    """One task gives its files of all dates one name; only the small one is merged."""
+    rows = [_trip(3 * k) for k in range(800)] + [_trip(1)]
+    spark.createDataFrame(rows, PREPARED_FARE_SCHEMA).coalesce(1).write.mode("append").partitionBy("pickup_date").parquet(table)
+    large = max(glob.glob(f"{table}/pickup_date=2013-01-01/*.parquet"), key=os.path.getsize)
+    assert os.path.exists(large.replace("2013-01-01", "2013-01-02"))
+    before = _rows(spark, table)
+    compact_table(spark, table, target_bytes=os.path.getsize(large))
+    assert _rows(spark, table) == before and os.path.exists(large)
+
+
+def test_rows_without_a_date_stay_as_they_are(spark, table):
+    dateless = spark.createDataFrame([(*_trip(k)[:-1], None) for k in range(2)], PREPARED_FARE_SCHEMA)
+    dateless.repartition(2).write.mode("append").partitionBy("pickup_date").parquet(table)
+    assert [r[2:] for r in _report(compact_table(spark, table))] == [(10, 1)] * 3
+    assert read_live(spark, table).where("pickup_date IS NULL").count() == 2
+    assert len(glob.glob(f"{table}/pickup_date=__HIVE*/*.parquet")) == 2
+
+
 def test_no_files(spark):
     path = new_output_path(spark, "no-trips")
     spark.createDataFrame([], PREPARED_FARE_SCHEMA).write.partitionBy("pickup_date").parquet(path)

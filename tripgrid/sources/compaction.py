@@ -12,13 +12,16 @@ belong to the table are moved to its ``_replaced`` folder and never deleted.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripgrid.sources.schemas import PREPARED_FARE_SCHEMA
-from tripgrid.sources.writers import list_folders, path_exists, publish, use_micros_timestamps
+from tripgrid.sources.writers import list_folders, publish, use_micros_timestamps
 
 TARGET_BYTES = 128 << 20
 MERGED = "merged-"
@@ -51,19 +54,23 @@ def _files(spark: SparkSession, path: str, schema: StructType) -> tuple[list[str
     return sorted(live - replaced), sorted(lost | (there & replaced))
 
 
+def _read(spark: SparkSession, path: str, schema: StructType, files: list[str]) -> DataFrame:
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*[f"{path}/{f}" for f in files]) if files else spark.createDataFrame([], schema)
+
+
 def read_live(spark: SparkSession, path: str, schema: StructType = PREPARED_FARE_SCHEMA) -> DataFrame:
     """The rows of a table stored by ``pickup_date``, whether or not it was compacted.
 
     Each row is read once, also after a compaction that stopped part way.
     """
-    files, _ = _files(spark, path, schema)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*[f"{path}/{f}" for f in files]) if files else spark.createDataFrame([], schema)
+    return _read(spark, path, schema, _files(spark, path, schema)[0])
 
 
 def _file_sizes(trips: DataFrame) -> DataFrame:
-    """One row for each data file with rows: ``pickup_date``, ``file``, ``size``, ``rows``."""
-    return trips.groupBy("pickup_date", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("size")).agg(
+    """One row for each data file of a date, if it has rows: ``pickup_date``, ``file``, ``size``, ``rows``."""
+    dated = trips.where("pickup_date IS NOT NULL")
+    return dated.groupBy("pickup_date", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("size")).agg(
         F.count(F.lit(1)).alias("rows")
     )
 
@@ -74,18 +81,15 @@ def _digest(trips: DataFrame) -> dict:
     return {r[0]: (r[1], r[2]) for r in trips.groupBy("pickup_date").agg(F.count(F.lit(1)), total).collect()}
 
 
-def _merge(trips: DataFrame, small: DataFrame, target: int, out: str) -> None:
-    """Write the rows of the small files to as few files a date as the target size allows."""
-    per_date = small.groupBy("pickup_date").agg(F.ceil(F.sum("size") / target).cast("int").alias("slots"))
-    # One row a date.
-    ahead = F.coalesce(F.sum("slots").over(Window.orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    dates = per_date.select("pickup_date", "slots", ahead.cast("int").alias("first"))
-    files = dates.agg(F.sum("slots")).first()[0]
-    names = F.broadcast(small.select(F.col("file").alias("small_file")))
+def _merge(trips: DataFrame, slots: dict[date, int], out: str) -> None:
+    """Write the rows of small files to as many files a date as ``slots`` says."""
+    # One row a date, with the number of its first file.
+    places = zip(slots, slots.values(), accumulate(slots.values(), initial=0))
+    dates = trips.sparkSession.createDataFrame([*places], "pickup_date date, slots int, first int")
     # A row keeps its place in its file, so tasks that run again deal it the same way.
     rows = trips.select("*", F.col("_metadata.file_name").alias("small_file"), F.col("_metadata.row_index").alias("row_index"))
     slot = F.col("first") + F.pmod(F.xxhash64("small_file", "row_index"), "slots").cast("int")
-    dealt = rows.join(names, "small_file", "left_semi").join(F.broadcast(dates), "pickup_date").repartitionById(int(files), slot)
+    dealt = rows.join(F.broadcast(dates), "pickup_date").repartitionById(sum(slots.values()), slot)
     dealt.select(*trips.columns).sortWithinPartitions("pickup_date", "pickup_datetime").write.partitionBy("pickup_date").parquet(out)
 
 
@@ -111,33 +115,37 @@ def compact_table(spark: SparkSession, path: str, target_bytes: int = TARGET_BYT
     compaction of a table may run at a time. Read the table with ``read_live``.
     """
     use_micros_timestamps(spark)
-    _put_away(spark, path, _files(spark, path, schema)[1])
-    trips = read_live(spark, path, schema)
-    if not path_exists(spark, path) or not trips.inputFiles():
-        return spark.createDataFrame([], "pickup_date date, rows bigint, files_before bigint, files_after bigint")
-    before = _file_sizes(trips)
-    small = before.where(F.col("size") < target_bytes)
-    dates = small.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.min(F.col("file").startswith(MERGED)).alias("merged"))
-    gains = dates.where((F.col("files") > F.ceil(F.col("bytes") / target_bytes)) & ~F.col("merged"))
-    # One row for each small file, as many as the driver lists anyway.
-    chosen = small.join(gains, "pickup_date", "left_semi").select("pickup_date", "file", "size").collect()
-    counts = before.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("files_before"))
-    counted = spark.createDataFrame(counts.collect(), "pickup_date date, files_before bigint")
-    if chosen:
+    live, leftovers = _files(spark, path, schema)
+    _put_away(spark, path, leftovers)
+    files = defaultdict(list)
+    if live:
+        # One row for each file, as many as the driver lists anyway.
+        for file in _file_sizes(_read(spark, path, schema, live)).collect():
+            files[file.pickup_date].append(file)
+    old, slots, files_after = [], {}, {day: len(of_day) for day, of_day in files.items()}
+    for day, of_day in sorted(files.items()):
+        small = [f for f in of_day if f.size < target_bytes]
+        needed = -(-sum(f.size for f in small) // target_bytes)
+        if len(small) > needed and not all(f.file.startswith(MERGED) for f in small):
+            slots[day] = needed
+            old += [f"pickup_date={day}/{f.file}" for f in small]
+            files_after[day] -= len(small)
+    if old:
         run = uuid.uuid4().hex
         staged = f"{path}/_compaction/staged/{run}"
-        _merge(trips, spark.createDataFrame(chosen, "pickup_date date, file string, size bigint"), target_bytes, staged)
-        old = [f"pickup_date={r.pickup_date}/{r.file}" for r in chosen]
-        source = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{f}" for f in old])
+        source = _read(spark, path, schema, old)
+        _merge(source, slots, staged)
         merged = spark.read.schema(schema).parquet(staged)
         if _digest(source) != _digest(merged):
             raise RuntimeError(f"merged files of {path} do not hold the rows of the old ones; nothing was replaced")
         new = []
         for file in map(_relative, merged.inputFiles()):
-            date, name = file.split("/")
-            new.append(f"{date}/{MERGED}{run}-{name}")
+            folder, name = file.split("/")
+            new.append(f"{folder}/{MERGED}{run}-{name}")
             publish(spark, f"{staged}/{file}", f"{path}/{new[-1]}")
+            files_after[date.fromisoformat(folder.partition("=")[2])] += 1
         _commit(spark, path, run, new, old)
         _put_away(spark, path, old)
-    after = _file_sizes(read_live(spark, path, schema)).groupBy("pickup_date").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files_after"))
-    return after.join(F.broadcast(counted), "pickup_date").select("pickup_date", "rows", "files_before", "files_after")
+    # The check above has found every row of the old files in the new ones.
+    report = [(day, sum(f.rows for f in of_day), len(of_day), files_after[day]) for day, of_day in sorted(files.items())]
+    return spark.createDataFrame(report, "pickup_date date, rows bigint, files_before bigint, files_after bigint")
